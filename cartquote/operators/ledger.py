@@ -55,6 +55,10 @@ LAST_COPY = f"IF(best_line_only, {FIRST_COPY}, copies)"
 LAST_COPY_AMOUNT = """IF(best_line_only, amount,
     try_subtract(amount, try_multiply(copy_amount, copies - 1)))"""
 
+_OTHER_COPY_AMOUNT = "IF(copies > 1 AND NOT best_line_only, copy_amount, NULL)"
+LOWEST_COPY_AMOUNT = f"least({LAST_COPY_AMOUNT}, {_OTHER_COPY_AMOUNT})"
+HIGHEST_COPY_AMOUNT = f"greatest({LAST_COPY_AMOUNT}, {_OTHER_COPY_AMOUNT})"
+
 
 def apply_discounts(shares: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> DataFrame:
     """The ledger: what each step of each path takes off each line.

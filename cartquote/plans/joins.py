@@ -47,5 +47,4 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
     """Left join on ``keys``, with null as a key value of its own."""
     renamed = {key: f"lookup_{key}" for key in keys}
     same_keys = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    other_side = broadcast_if_small(lookup).withColumnsRenamed(renamed)
-    return rows.join(other_side, same_keys, "left").drop(*renamed.values())
+    return rows.join(lookup.withColumnsRenamed(renamed), same_keys, "left").drop(*renamed.values())

@@ -69,11 +69,13 @@ class Colocated(Layout):
 
     @classmethod
     def sized_for(cls, lines: DataFrame) -> Colocated:
-        """A partition per core, and for large inputs up to the session's shuffle partitions."""
+        """Two partitions per core, and for large inputs up to the session's shuffle partitions."""
         spark = lines.sparkSession
-        wanted = stored_bytes(lines) // _LINE_BYTES_PER_PARTITION
-        allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls(partitions=max(spark.sparkContext.defaultParallelism, min(wanted, allowed)))
+        least = 2 * spark.sparkContext.defaultParallelism
+        usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(least, min(stored_bytes(lines) // _LINE_BYTES_PER_PARTITION, usual))
+        # A shuffle just like that of a preceding join is dropped, and then merged after all.
+        return cls(partitions=partitions - 1 if partitions == usual else partitions)
 
     def gather(self, rows):
         return rows.repartition(self.partitions, "cart_id")

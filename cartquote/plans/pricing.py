@@ -18,7 +18,6 @@ from cartquote.operators import (
     quote,
     selection,
 )
-from cartquote.plans.joins import broadcast_if_small
 from cartquote.plans.layouts import Colocated, Layout, Spread
 from cartquote.plans.scratch import materialize
 from cartquote.sources.inputs import Inputs
@@ -207,7 +206,7 @@ def with_carts(inputs: Inputs, batch: DataFrame) -> Inputs:
         .selectExpr("min(cart_id)", "max(cart_id)", "min(cart_day)", "max(cart_day)")
         .first()
     )
-    ids = broadcast_if_small(batch.select("cart_id"))
+    ids = batch.select("cart_id")
 
     def of_batch(rows: DataFrame) -> DataFrame:
         return rows.where(rows.cart_id.between(first_id, last_id)).join(ids, "cart_id", "left_semi")
@@ -233,7 +232,7 @@ def _split_by_cart_size(inputs: Inputs) -> list[CartBatch]:
     colocated = Colocated.sized_for(inputs.cart_lines)
     if oversized.isEmpty():
         return [CartBatch(inputs, colocated)]
-    oversized = broadcast_if_small(materialize(oversized))
+    oversized = materialize(oversized)
 
     def part(how: str) -> Inputs:
         return inputs.replace(
