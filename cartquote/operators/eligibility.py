@@ -27,10 +27,13 @@ IS_UNEXPIRED = "(expires_at IS NULL OR expires_at >= as_of)"
 MEETS_PAYMENT_TERMS = "(pay_in_full OR NOT needs_pay_in_full)"
 HAS_ATTRIBUTE = "(NOT is_restricted OR array_contains(unlocked, discount_id) IS TRUE)"
 
+REACHES_MINIMUM = "line_count >= min_count"
+
 # Groups within a cart. Each extends the one before, so a single sort serves them all.
 DISCOUNT = ("needs_code", "discount_id")
 ENTITY = (*DISCOUNT, "entity_id")
 CANDIDATE = (*ENTITY, "code")
+OFFER = (*CANDIDATE, "line_id")
 
 
 def active_discounts(discounts: DataFrame) -> DataFrame:
@@ -140,7 +143,7 @@ def count_lines(matches: DataFrame, layout: Layout) -> DataFrame:
     Matches without an entity count towards the minimum, but link nothing.
     """
     counted = layout.with_totals(
-        layout.prepare(matches, [*CANDIDATE, "line_id"]),
+        layout.prepare(matches, OFFER),
         CANDIDATE,
         line_count="sum(copies)",
         lead_line="min(line_id)",
@@ -152,7 +155,7 @@ def count_lines(matches: DataFrame, layout: Layout) -> DataFrame:
 
 def candidates(offers: DataFrame) -> DataFrame:
     """Keep the rows of each discount, entity and code that reaches the minimum."""
-    return offers.where("line_count >= min_count")
+    return offers.where(REACHES_MINIMUM)
 
 
 def auto_candidates(offers: DataFrame) -> DataFrame:

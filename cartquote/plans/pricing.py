@@ -39,6 +39,11 @@ class Contest:
         self.layout = layout
         self.keep = keep
 
+    @classmethod
+    def rerun(cls, offers: DataFrame, layout: Layout, keep: Sequence[str] = ()) -> Contest:
+        """A contest between gathered offers that were changed or copied into scenarios."""
+        return cls(layout.prepare(offers, eligibility.OFFER), layout, keep)
+
     @cached_property
     def rivals(self) -> DataFrame:
         """The candidates that survive pruning, with their terms."""
@@ -95,6 +100,11 @@ class CartBatch:
         codes = eligibility.valid_codes(inputs.cart_codes, inputs.discount_codes)
         return eligibility.count_lines(eligibility.attach_codes(matches, codes), self.layout)
 
+    @cached_property
+    def contending_offers(self) -> DataFrame:
+        """The offers that can affect a quote. A code below its minimum still takes up sessions."""
+        return self.offers.where(f"{eligibility.REACHES_MINIMUM} OR needs_code")
+
     @cached_property
     def contest(self) -> Contest:
         """The offers in competition."""

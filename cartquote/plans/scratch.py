@@ -3,15 +3,34 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartquote.sources import files
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """An unused path that every executor can reach and that lasts as long as the application."""
-    return f"{files.make_temporary_folder(spark, _shared_folder(spark))}/{name}"
+    """An unused path that every executor can reach.
+
+    It lasts until the enclosing :func:`scratch_scope`, or else the application, ends.
+    """
+    folder = files.TemporaryFolder(spark, _shared_folder(spark))
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return f"{folder.path}/{name}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the working tables made inside on leaving, so that long runs do not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

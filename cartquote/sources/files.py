@@ -1,6 +1,6 @@
 """Small file operations on any file system that the Spark session can reach.
 
-Nothing here overwrites or removes existing files.
+Nothing here overwrites a file, and only a temporary folder can remove anything: itself.
 """
 
 from __future__ import annotations
@@ -60,13 +60,19 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was published by another writer")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder under ``parent`` that is removed when the application ends."""
-    path = f"{parent}/cartquote-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A newly made folder under ``parent`` that lasts until the application ends at most."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/cartquote-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path: str):
