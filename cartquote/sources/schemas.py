@@ -15,9 +15,11 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-ID = LongType()
+ID = COUNT = CENTS = LongType()
+RANK = IntegerType()
 FLAG = BooleanType()
 TEXT = StringType()
+DAY = DateType()
 TIME = TimestampNTZType()
 AMOUNT = DecimalType(18, 2)
 
@@ -67,7 +69,7 @@ INPUT_SCHEMAS: dict[str, StructType] = {
         customer_id=ID,
         person_id=ID,
         person_type=TEXT,
-        issued_date=DateType(),
+        issued_date=DAY,
         voided_id=ID,
     ),
     "invoice_items": schema_of(invoice_id=ID, product_id=ID),
