@@ -1 +1,7 @@
 """Discounts and deposits for whole tables of household carts, on Spark."""
+
+from cartquote.jobs.price import price_carts
+from cartquote.plans.pricing import Pricing
+from cartquote.sources.inputs import InputError, Inputs
+
+__all__ = ["InputError", "Inputs", "Pricing", "price_carts"]

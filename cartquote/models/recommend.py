@@ -21,7 +21,7 @@ from cartquote.sources.schemas import ID, RANK, schema_of
 
 _SCHEMA = schema_of(household_id=ID, rank_no=RANK, product_id=ID)
 
-_FACTORS = 12
+_FACTORS = 16
 
 # The catalog is scored in slices of this many products, which bounds each broadcast to about a
 # megabyte and each task's score matrix to a few hundred.
@@ -53,10 +53,10 @@ def recommend_products(
     blocks = spark.sparkContext.defaultParallelism
     model = ALS(
         rank=_FACTORS,
-        maxIter=8,
+        maxIter=5,
         implicitPrefs=True,
         alpha=10.0,
-        regParam=1.0,
+        regParam=0.3,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=0,

@@ -48,7 +48,7 @@ class Inputs:
         """Bind each table to the Parquet file or folder ``<folder>/<name>.parquet``."""
         names = list(names)
         read = inheritable_thread_target(spark)(lambda name: _read_parquet(spark, folder, name))
-        with ThreadPoolExecutor(len(names)) as pool:
+        with ThreadPoolExecutor(len(ALL_TABLES)) as pool:
             return cls(spark, dict(zip(names, pool.map(read, names))), run_time)
 
     @classmethod

@@ -4,12 +4,12 @@ WITH RECURSIVE due AS MATERIALIZED (
     SELECT cart_id, step_no, line_id, copy_no, path_no, discount_id, step.entity_type, entity_id,
            code, product_id, student_id, coalesce(account_id, product_account_id) AS account_id,
            dense_rank() OVER (PARTITION BY cart_id, path_no ORDER BY step_no) AS turn,
-           (link.price * 100)::HUGEINT AS price,
-           (share * 100)::HUGEINT AS share,
-           (exact_price * 100)::HUGEINT AS target,
-           (percent_rate * 10000)::HUGEINT AS line_rate,
-           (total_rate * 10000)::HUGEINT AS cart_rate,
-           (total * 100)::HUGEINT AS list_total,
+           (link.price * 100::HUGEINT)::HUGEINT AS price,
+           (share * 100::HUGEINT)::HUGEINT AS share,
+           (exact_price * 100::HUGEINT)::HUGEINT AS target,
+           (percent_rate * 10000::HUGEINT)::HUGEINT AS line_rate,
+           (total_rate * 10000::HUGEINT)::HUGEINT AS cart_rate,
+           (total * 100::HUGEINT)::HUGEINT AS list_total,
            line_count,
            10000 * line_count AS unit,
            once_per_day AND lower(rtrim(kind, ' ')) NOT IN ('fixedpersession', 'totalpercent')

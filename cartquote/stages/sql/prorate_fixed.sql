@@ -1,8 +1,8 @@
 WITH weighed AS (
     SELECT cart_id, step_no, line_id, copy_no, path_no, discount_id, price, fixed_amount,
            coalesce(is_prorated AND fixed_amount != 0, false) AS is_spread,
-           (fixed_amount * 100)::HUGEINT * (price * 100)::HUGEINT AS part,
-           (sum(price) OVER (PARTITION BY cart_id, step_no) * 100)::HUGEINT AS whole
+           (fixed_amount * 100::HUGEINT)::HUGEINT * (price * 100::HUGEINT)::HUGEINT AS part,
+           (sum(price) OVER (PARTITION BY cart_id, step_no) * 100::HUGEINT)::HUGEINT AS whole
     FROM sequence_steps
     JOIN cap_session_lines USING (cart_id, discount_id, entity_id, code)
     JOIN split_household_codes USING (cart_id, discount_id, entity_id, code)

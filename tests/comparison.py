@@ -1,12 +1,17 @@
-"""Comparing Spark results with the DuckDB statements."""
+"""Running Spark queries and comparing their results."""
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cartquote import duckdb_sql
+from cartquote.plans.pricing import COLOCATED_CART_SIZE
 from cartquote.sources.inputs import ALL_TABLES
 
 
@@ -59,3 +64,23 @@ def assert_same(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
+
+
+def counted(rows: DataFrame) -> Counter:
+    """The rows as tuples, counted."""
+    return Counter(tuple(row) for row in rows.collect())
+
+
+def in_background(work: Callable, keys: Iterable) -> dict[object, Future]:
+    """Start ``work`` on every key. Planning dominates on small tables, so several run at once."""
+    pool = ThreadPoolExecutor(6)
+    futures = {key: pool.submit(work, key) for key in keys}
+    pool.shutdown(wait=False)
+    return futures
+
+
+def with_spread_carts(spark: SparkSession, above: int) -> SparkSession:
+    """A session that prices carts above a size in the spread layout."""
+    session = spark.newSession()
+    session.conf.set(COLOCATED_CART_SIZE, above)
+    return session
