@@ -117,11 +117,9 @@ def _fold_pools(links: DataFrame, layout: Layout) -> DataFrame:
     once-per-day step tells their lines apart, and it prefers the lowest line id, so a pool first
     gives up as many of its lowest lines as it has such steps.
     """
-    links = materialize(links)
-    linked = links.where("copies > 0")
     line = [*layout.key, "path_no", "line_id"]
     pool = ["path_no", "history"]
-    lines = linked.groupBy(line).agg(
+    lines = links.where("copies > 0").groupBy(line).agg(
         *named(
             history="sort_array(collect_list(struct(step_no, copies, price, ask, adjustment)))",
             singled_out="count_if(best_line_only)",
@@ -134,11 +132,8 @@ def _fold_pools(links: DataFrame, layout: Layout) -> DataFrame:
         "IF(place <= singled_out, line_id, last_line) AS stand_in",
         "IF(place <= singled_out, 1, pool_size - singled_out) AS stands_for",
     )
-    folded = _fold(linked.join(lines.where("stand_in = line_id"), line), layout.key, [])
-    results = folded.selectExpr(*layout.key, "step_no", "line_id AS stand_in", *_RESULT_COLUMNS)
-    ledger = attach(
-        links.join(lines, line, "left"), materialize(results), [*layout.key, "step_no", "stand_in"]
-    )
-    return materialize(
-        derive(ledger, is_applied="is_applied IS TRUE").drop("stand_in", "stands_for")
-    )
+    links = materialize(attach(links, lines, line))
+    stand_ins = _fold(links.where("copies > 0 AND stand_in = line_id"), layout.key, ["stand_in"])
+    link = [*layout.key, "step_no", "stand_in"]
+    ledger = attach(links, materialize(stand_ins.select(*link, *_RESULT_COLUMNS)), link)
+    return derive(ledger, is_applied="is_applied IS TRUE").drop("stand_in", "stands_for")

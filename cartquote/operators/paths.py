@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cartquote.functions.columns import derive
 from cartquote.functions.money import RATE_SCALE, rounded_quotient
-from cartquote.operators.eligibility import OFFER
+from cartquote.operators.eligibility import CANDIDATE
 from cartquote.plans.layouts import Layout
 
 # A pricing rule: a cart's steps after this one still compete, but are never applied.
@@ -48,7 +48,7 @@ def assign_paths(candidates: DataFrame, layout: Layout) -> DataFrame:
     A stackable student discount is also cloned onto its own path, so that one student can take
     it while another takes an exclusive offer.
     """
-    numbered = layout.with_running_total(candidates, [], OFFER, "candidate_no", "INT(is_lead)")
+    numbered = layout.with_running_total(candidates, [], CANDIDATE, "candidate_no", "INT(is_lead)")
     roles = "IF(is_stackable AND entity_type = 'Student', array(false, true), array(false))"
     return derive(
         numbered.selectExpr("*", f"explode({roles}) AS is_clone"),
@@ -58,4 +58,5 @@ def assign_paths(candidates: DataFrame, layout: Layout) -> DataFrame:
 
 def sequence_steps(paths: DataFrame, layout: Layout) -> DataFrame:
     """Add ``step_no``: the cart-wide order, by ``discount_order`` (null first), clones last."""
-    return layout.with_running_total(paths, [], [*STEP, "line_id"], "step_no", "INT(is_lead)")
+    in_order = layout.prepare(paths, [*STEP, "line_id"])
+    return layout.with_running_total(in_order, [], STEP, "step_no", "INT(is_lead)")

@@ -21,16 +21,16 @@ def discount_rows(granted: DataFrame) -> DataFrame:
     )
 
 
-def post_amounts(lines: DataFrame, granted: DataFrame, layout: Layout) -> DataFrame:
-    """Sum the granted amounts per line (``is_line``) and per discount row, in one frame.
+def post_amounts(
+    carts: DataFrame, lines: DataFrame, granted: DataFrame, layout: Layout
+) -> DataFrame:
+    """Sum the granted amounts per line (``is_line``) and per discount row, and add the cart.
 
     Posting every amount twice lets one pass over the ledger and one shuffle serve both halves of
-    a quote. ``lines`` carry the columns of their normalized cart, and each gets a row. A discount
-    row has its discount as ``product_id``.
+    a quote. Every line of a cart gets a row. A discount row has its discount as ``product_id``.
     """
     postings = granted.selectExpr(
         "cart_id",
-        "cart_day",
         "student_id",
         "amount",
         """stack(2,
@@ -38,20 +38,11 @@ def post_amounts(lines: DataFrame, granted: DataFrame, layout: Layout) -> DataFr
             true, line_id, product_id, '', NULL
         ) AS (is_line, line_id, product_id, code, account_id)""",
     )
-    openings = lines.selectExpr(
-        "cart_id",
-        "cart_day",
-        "student_id",
-        "true AS is_line",
-        "line_id",
-        "product_id",
-        "'' AS code",
-        "additional_deposit",
-    )
     return (
-        layout.gather(union_all([postings, openings]))
+        layout.gather(union_all([postings, derive(lines, is_line="true", code="''")]))
         .groupBy([column for column in postings.columns if column != "amount"])
-        .agg(*named(amount="try_sum(amount)", additional_deposit="max(additional_deposit)"))
+        .agg(*named(amount="try_sum(amount)"))
+        .join(carts, "cart_id")
     )
 
 

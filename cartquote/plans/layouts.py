@@ -54,7 +54,10 @@ class Layout(ABC):
     def with_running_total(
         self, rows: DataFrame, within: Sequence[str], order: Sequence[str], name: str, value: str
     ) -> DataFrame:
-        """Add ``name``: the sum of ``value`` over the group's rows up to this one in ``order``."""
+        """Add ``name``: the group's sum of ``value`` up to this row and its ties in ``order``.
+
+        A row whose ``value`` is null takes no part, and its result is undefined.
+        """
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -93,13 +96,13 @@ class Colocated(Layout):
 
     def with_running_total(self, rows, within, order, name, value):
         window = f"PARTITION BY {', '.join([*self.key, *within])} ORDER BY {', '.join(order)}"
-        return derive(rows, **{name: f"sum({value}) OVER ({window} ROWS UNBOUNDED PRECEDING)"})
+        return derive(rows, **{name: f"sum({value}) OVER ({window})"})
 
 
 class Spread(Layout):
     """A cart's rows stay spread over many partitions; totals are pre-aggregated and joined back.
 
-    Each total reads the rows twice, so they are written out after every shuffle.
+    Each total reads the rows once more, so they are written out after every shuffle.
     """
 
     def gather(self, rows):
@@ -114,10 +117,17 @@ class Spread(Layout):
 
     def with_totals(self, rows, within, **aggregates):
         keys = [*self.key, *within]
-        totals = materialize(rows.groupBy(keys).agg(*named(**aggregates)))
-        joined = attach(rows, totals, keys)
-        return joined if is_small(totals) else materialize(joined)
+        return _join_back(rows, rows.groupBy(keys).agg(*named(**aggregates)), keys)
 
     def with_running_total(self, rows, within, order, name, value):
         keys = [*self.key, *within]
-        return materialize(ranges.with_running_total(rows, keys, order, name, value))
+        parts = rows.groupBy(*keys, *order).agg(*named(part=f"sum({value})")).dropna(subset="part")
+        totals = ranges.with_running_total(parts, keys, order, name, "part").drop("part")
+        return _join_back(rows, totals, [*keys, *order])
+
+
+def _join_back(rows: DataFrame, totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    totals = materialize(totals)
+    if is_small(totals):
+        return attach(rows, totals.hint("broadcast"), keys)
+    return materialize(attach(rows, totals, keys))

@@ -113,8 +113,11 @@ class CartBatch:
     @cached_property
     def entries(self) -> DataFrame:
         """The discount rows and, as ``is_line``, the listed lines with net price and deposit."""
-        postings = quote.post_amounts(booked_lines(self.inputs), self.contest.granted, self.layout)
-        return quote.deposit_rows(quote.net_lines(postings, self.inputs.products))
+        inputs = self.inputs
+        postings = quote.post_amounts(
+            normalized_carts(inputs), inputs.cart_lines, self.contest.granted, self.layout
+        )
+        return quote.deposit_rows(quote.net_lines(postings, inputs.products))
 
     @cached_property
     def quotes(self) -> DataFrame:

@@ -50,8 +50,8 @@ def _with_carry(
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
     carries = (
         blocks.groupBy("block", *keys)
-        .agg(*named(part=per_block))
-        .selectExpr("block", *keys, f"{across_blocks}(part) OVER ({earlier_blocks}) AS carry")
+        .agg(*named(summary=per_block))
+        .selectExpr("block", *keys, f"{across_blocks}(summary) OVER ({earlier_blocks}) AS carry")
         .where("carry IS NOT NULL")
     )
-    return attach(blocks, materialize(carries), ["block", *keys])
+    return attach(blocks, carries, ["block", *keys])

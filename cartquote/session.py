@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One pricing plan generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The plan is long, and Spark would otherwise describe it in full after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -14,15 +14,14 @@ from tests.tables import Tables, random_tables
 @pytest.fixture(scope="session")
 def spark():
     session = get_session(
-        "local[4]",
+        "local[8]",
         {
             "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.shuffle.partitions": "3",
+            "spark.default.parallelism": "1",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time, on which no result may depend.
             "spark.sql.session.timeZone": "America/New_York",
-            # The tables are tiny, so optimizing the generated code would cost more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("OFF")

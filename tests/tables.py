@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
-from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -23,7 +22,7 @@ class Tables:
     """The eleven input tables as lists of rows, each an attribute named after the table."""
 
     def __init__(self) -> None:
-        self._ids = count(1000)
+        self._ids = iter(range(1000, 10**9))
         for name in INPUT_SCHEMAS:
             setattr(self, name, [])
 
