@@ -52,7 +52,9 @@ def cart_examples(inputs: Inputs) -> DataFrame:
         carts.join(_household_days(carts, inputs.invoices), ["household_id", "cart_day"])
         .join(contents, "cart_id", "left")
         .fillna(0, ["lines", "list_total", "codes"])
-        .select("cart_id", "household_id", "cart_day", "list_total", "converted", *named(**FEATURES))
+        .select(
+            "cart_id", "household_id", "cart_day", "list_total", "converted", *named(**FEATURES)
+        )
     )
 
 

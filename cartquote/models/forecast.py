@@ -64,7 +64,8 @@ def forecast_days(daily: DataFrame, series: list[str], cutoff: date, last_day: d
     )
     terms = _calendar_terms((cutoff - first_day).days)
     assembler = VectorAssembler(inputCols=list(terms), outputCol="features")
-    days = materialize(assembler.transform(derive(days, **terms)).select("day", *series, "features"))
+    encoded = assembler.transform(derive(days, **terms))
+    days = materialize(encoded.select("day", *series, "features"))
     past, future = days.where(f"day < DATE '{cutoff}'"), days.where(f"day >= DATE '{cutoff}'")
     for name in series:
         future = _with_prediction(past, future, name)

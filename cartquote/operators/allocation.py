@@ -35,7 +35,9 @@ def prorate_fixed(steps: DataFrame, layout: Layout) -> DataFrame:
         is_spread="(is_prorated AND fixed_amount != 0) IS TRUE",
     )
     links = layout.with_totals(
-        links, STEP, spread_base="try_sum(IF(is_spread, try_multiply(price, nullif(copies, 0)), NULL))"
+        links,
+        STEP,
+        spread_base="try_sum(IF(is_spread AND copies > 0, try_multiply(price, copies), NULL))",
     )
     by_price = rounded_fraction("fixed_amount", "price", "nullif(spread_base, 0)")
     return derive(

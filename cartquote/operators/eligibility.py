@@ -86,16 +86,13 @@ def resolve_scope(matches: DataFrame) -> DataFrame:
     )
 
 
-def with_unlocked_discounts(
-    lines: DataFrame, student_attributes: DataFrame, discount_attributes: DataFrame
-) -> DataFrame:
-    """Add ``unlocked``: the discounts that ask for one of the student's attributes.
+def unlocked_discounts(student_attributes: DataFrame, discount_attributes: DataFrame) -> DataFrame:
+    """Per student, as ``unlocked``, the discounts that ask for one of their attributes.
 
-    Students are looked up before lines fan out into matches. The set cannot outgrow the catalog.
+    The set cannot outgrow the catalog.
     """
     unlocks = student_attributes.join(broadcast_if_small(discount_attributes), "attribute_id")
-    students = lookup_table(unlocks, ["student_id"], unlocked="collect_set(discount_id)")
-    return lines.join(students, "student_id", "left")
+    return lookup_table(unlocks, ["student_id"], unlocked="collect_set(discount_id)")
 
 
 def filter_attributes(matches: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from cartquote.functions.money import RATE_SCALE, rounded_fraction
 
 _START = """CAST(struct(0, array()) AS STRUCT<
     stacked BIGINT,
-    entries ARRAY<STRUCT<is_applied BOOLEAN, amount BIGINT, copy_amount BIGINT, balance BIGINT>>>)"""
+    entries ARRAY<STRUCT<is_applied BOOLEAN, amount BIGINT, copy_amount BIGINT, balance BIGINT>>
+    >)"""
 
 
 def applied_links(cart_links: str, cart_total: str) -> str:
@@ -50,7 +51,8 @@ def _step_positions() -> str:
 def _earlier_positions() -> str:
     """For each link, the position of the one before it on the same line and path, or null."""
     return _let(
-        by_line="sort_array(transform(links, (link, at) -> struct(link.path_no, link.line_id, at)))",
+        by_line="""sort_array(transform(links,
+            (link, at) -> struct(link.path_no, link.line_id, at)))""",
         result="""sort_array(transform(by_line, (this, n) -> struct(
             this.at,
             IF(n > 0 AND by_line[n - 1].line_id = this.line_id
@@ -72,7 +74,7 @@ def _tried_links(cart_total: str) -> str:
         IF(links[at].total_rate = 0, links[at].ask, links[at].ask + {by_cart_rate}) AS ask))"""
 
     def floored(ask: str) -> str:
-        # An ask stops at a balance of zero, and a null ask takes all of it. A target price does not.
+        # An ask stops at a balance of zero, and a null ask takes it all. Target prices do not stop.
         return f"IF(it.link.is_exact, {ask}, greatest({ask}, try_subtract(0L, it.balance)))"
 
     each_copy, last_copy = floored("it.ask"), floored("it.ask + it.link.adjustment")

@@ -91,6 +91,7 @@ def keep_best_line(ledger: DataFrame, layout: Layout) -> DataFrame:
 def _fold(links: DataFrame, key: Sequence[str], labels: Sequence[str]) -> DataFrame:
     """Add the result columns. A link counts ``stands_for`` times in the cart's running total."""
     fields = ", ".join([*_LINK_COLUMNS, "stands_for", *labels])
+    applied = applied_links("cart_links", "cart_total")
     return (
         links.groupBy(*key)
         .agg(
@@ -99,7 +100,7 @@ def _fold(links: DataFrame, key: Sequence[str], labels: Sequence[str]) -> DataFr
                 **{column: f"first({column})" for column in _CART_COLUMNS},
             )
         )
-        .selectExpr(*key, *_CART_COLUMNS, f"inline_outer({applied_links('cart_links', 'cart_total')})")
+        .selectExpr(*key, *_CART_COLUMNS, f"inline_outer({applied})")
         .selectExpr(
             *key,
             *_CART_COLUMNS,

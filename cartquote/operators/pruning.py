@@ -44,15 +44,13 @@ def list_by_holder(billed: DataFrame) -> DataFrame:
 
 
 def redemptions(invoices: DataFrame, invoice_items: DataFrame, discounts: DataFrame) -> DataFrame:
-    """Each billing of a once-per-day discount, by day and holder. Repeated items repeat."""
-    items = billed_discounts(invoice_items, discounts.where("once_per_day"))
-    return list_by_holder(items.join(standing_invoices(invoices), "invoice_id"))
-
+    """Per holder id and day, the once-per-day discounts billed and under which type of holder.
 
-def redemptions_by_day(redeemed: DataFrame) -> DataFrame:
-    """What was redeemed under each holder id on each day. The set cannot outgrow the catalog."""
+    The set cannot outgrow the catalog.
+    """
+    items = billed_discounts(invoice_items, discounts.where("once_per_day"))
     return lookup_table(
-        redeemed,
+        list_by_holder(items.join(standing_invoices(invoices), "invoice_id")),
         ["holder_id", "issued_date"],
         redeemed="collect_set(struct(holder_type, discount_id))",
     )

@@ -28,7 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _tidy(links: DataFrame) -> DataFrame:
     """Each link between ``a`` and ``b`` once, from ``high`` to ``low``."""
-    return links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
+    edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    return edges.distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -21,7 +21,10 @@ from cartquote.plans import ranges
 from cartquote.plans.joins import attach, is_small, stored_bytes
 from cartquote.plans.scratch import materialize
 
-_LINE_BYTES_PER_PARTITION = 1024 * 1024
+# Sizes of stored lines: the least that is worth a task, and the least that adaptive execution
+# leaves as a partition of its own.
+_WORTH_A_TASK_BYTES = 80 * 1024
+_MERGED_BELOW_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -72,13 +75,15 @@ class Colocated(Layout):
 
     @classmethod
     def sized_for(cls, lines: DataFrame) -> Colocated:
-        """Two partitions per core, and for large inputs up to the session's shuffle partitions."""
-        spark = lines.sparkSession
-        least = 2 * spark.sparkContext.defaultParallelism
+        """Enough partitions to busy all cores, and for large inputs the session's usual number."""
+        spark, size = lines.sparkSession, stored_bytes(lines)
+        cores = spark.sparkContext.defaultParallelism
         usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = max(least, min(stored_bytes(lines) // _LINE_BYTES_PER_PARTITION, usual))
-        # A shuffle just like that of a preceding join is dropped, and then merged after all.
-        return cls(partitions=partitions - 1 if partitions == usual else partitions)
+        if size > cores * _MERGED_BELOW_BYTES:
+            return cls(partitions=max(cores, min(size // _MERGED_BELOW_BYTES, usual)))
+        partitions = min(size // _WORTH_A_TASK_BYTES, cores)
+        # A shuffle just like that of a preceding join would be dropped, and merged after all.
+        return cls(partitions=max(partitions - 1 if partitions == usual else partitions, 2))
 
     def gather(self, rows):
         return rows.repartition(self.partitions, "cart_id")

@@ -19,6 +19,7 @@ from cartquote.operators import (
     selection,
 )
 from cartquote.plans.layouts import Colocated, Layout, Spread
+from cartquote.plans.lookups import Lookups
 from cartquote.plans.scratch import materialize
 from cartquote.sources.inputs import Inputs
 
@@ -81,8 +82,9 @@ class Contest:
 class CartBatch:
     """Carts that are priced in the same layout."""
 
-    def __init__(self, inputs: Inputs, layout: Layout) -> None:
+    def __init__(self, inputs: Inputs, lookups: Lookups, layout: Layout) -> None:
         self.inputs = inputs
+        self.lookups = lookups
         self.layout = layout
 
     @cached_property
@@ -92,10 +94,9 @@ class CartBatch:
         Lines fan out into offers only after the shuffle by cart, against the catalog.
         """
         inputs = self.inputs
-        lines = carts.look_up_products(lines_with_history(inputs), inputs.products)
-        matches = eligibility.match_products(
-            carts.with_cart_figures(lines, self.layout), covering_rules(inputs)
-        )
+        lines = self.lookups.enrich(inputs.cart_lines, normalized_carts(inputs))
+        lines = carts.with_cart_figures(carts.look_up_products(lines, inputs.products), self.layout)
+        matches = eligibility.match_products(lines, self.lookups.rules)
         matches = pruning.exclude_redeemed(eligibility.filter_attributes(matches))
         codes = eligibility.valid_codes(inputs.cart_codes, inputs.discount_codes)
         return eligibility.count_lines(eligibility.attach_codes(matches, codes), self.layout)
@@ -129,9 +130,11 @@ class CartBatch:
 class Pricing:
     """Pricing of all carts in the inputs, whatever their size."""
 
-    def __init__(self, inputs: Inputs) -> None:
-        self.inputs = inputs
-        self.batches = _split_by_cart_size(inputs)
+    def __init__(self, inputs: Inputs, lookups: Lookups | None = None) -> None:
+        self.lookups = lookups or Lookups.of(inputs)
+        self.batches = [
+            CartBatch(part, self.lookups, layout) for part, layout in _split_by_cart_size(inputs)
+        ]
 
     def each(self, stage: Callable[[CartBatch], DataFrame]) -> DataFrame:
         """The rows of one stage, for the carts of all layouts."""
@@ -174,33 +177,6 @@ def normalized_carts(inputs: Inputs) -> DataFrame:
     return carts.normalize_carts(inputs.carts, inputs.run_time)
 
 
-def booked_lines(inputs: Inputs) -> DataFrame:
-    """The lines that have a cart, with its normalized columns."""
-    return inputs.cart_lines.join(normalized_carts(inputs), "cart_id")
-
-
-def lines_with_history(inputs: Inputs) -> DataFrame:
-    """The booked lines with what their student has unlocked and what was redeemed that day.
-
-    These lookups are in large tables, so they happen while there is still one row per line.
-    """
-    history = pruning.redemptions_by_day(
-        pruning.redemptions(inputs.invoices, inputs.invoice_items, inputs.discounts)
-    )
-    headers = pruning.with_redeemed(normalized_carts(inputs), history, "household")
-    lines = eligibility.with_unlocked_discounts(
-        inputs.cart_lines, inputs.student_attributes, inputs.discount_attributes
-    )
-    return pruning.with_redeemed(lines.join(headers, "cart_id"), history, "student")
-
-
-def covering_rules(inputs: Inputs) -> DataFrame:
-    """The rules of the inputs, once for each product that they cover."""
-    return eligibility.covering_rules(
-        inputs.discounts, inputs.discount_products, inputs.discount_attributes
-    )
-
-
 def only_carts(inputs: Inputs, wanted: DataFrame) -> Inputs:
     """The inputs cut down to the carts whose ``cart_id`` is in ``wanted``."""
     ids = wanted.select("cart_id").distinct()
@@ -231,7 +207,7 @@ def with_carts(inputs: Inputs, batch: DataFrame) -> Inputs:
     )
 
 
-def _split_by_cart_size(inputs: Inputs) -> list[CartBatch]:
+def _split_by_cart_size(inputs: Inputs) -> list[tuple[Inputs, Layout]]:
     limit = int(inputs.spark.conf.get(COLOCATED_CART_SIZE, str(DEFAULT_COLOCATED_CART_SIZE)))
     parts = inputs.cart_lines.selectExpr("cart_id", "true AS is_line").union(
         inputs.cart_codes.selectExpr("cart_id", "false")
@@ -244,13 +220,14 @@ def _split_by_cart_size(inputs: Inputs) -> list[CartBatch]:
     )
     colocated = Colocated.sized_for(inputs.cart_lines)
     if oversized.isEmpty():
-        return [CartBatch(inputs, colocated)]
+        return [(inputs, colocated)]
     oversized = materialize(oversized)
 
     def part(how: str) -> Inputs:
         return inputs.replace(
+            carts=inputs.carts.join(oversized, "cart_id", how),
             cart_lines=inputs.cart_lines.join(oversized, "cart_id", how),
             cart_codes=inputs.cart_codes.join(oversized, "cart_id", how),
         )
 
-    return [CartBatch(part("left_anti"), colocated), CartBatch(part("left_semi"), Spread())]
+    return [(part("left_anti"), colocated), (part("left_semi"), Spread())]

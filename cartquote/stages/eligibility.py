@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cartquote.functions.columns import named
 from cartquote.functions.money import money_columns
 from cartquote.operators import eligibility, pruning
-from cartquote.plans.pricing import CartBatch, booked_lines, covering_rules, lines_with_history
+from cartquote.plans.lookups import Lookups
+from cartquote.plans.pricing import CartBatch, normalized_carts
 from cartquote.sources.inputs import Source, read_inputs
 from cartquote.stages.views import (
     ATTRIBUTE_TABLES,
@@ -29,13 +30,13 @@ def active_discounts(spark: SparkSession, source: Source) -> DataFrame:
 
 def match_products(spark: SparkSession, source: Source) -> DataFrame:
     """Each line with every live discount that covers it, and who would qualify."""
-    return _match_rows(_matches(spark, source))
+    return _match_rows(_matches(spark, source, *MATCH_TABLES))
 
 
 def resolve_scope(spark: SparkSession, source: Source) -> DataFrame:
     """Who could qualify for each discount in a cart, and with how many covered lines."""
     return (
-        _matches(spark, source)
+        _matches(spark, source, *MATCH_TABLES)
         .groupBy("cart_id", "discount_id", "entity_type", "entity_id")
         .agg(*named(covered_lines="sum(copies)"))
     )
@@ -43,9 +44,7 @@ def resolve_scope(spark: SparkSession, source: Source) -> DataFrame:
 
 def filter_attributes(spark: SparkSession, source: Source) -> DataFrame:
     """The matches whose student has an attribute that the discount asks for, if it asks."""
-    inputs = read_inputs(spark, source, *ATTRIBUTE_TABLES).others_empty()
-    matches = eligibility.match_products(lines_with_history(inputs), covering_rules(inputs))
-    return _match_rows(eligibility.filter_attributes(matches))
+    return _match_rows(eligibility.filter_attributes(_matches(spark, source, *ATTRIBUTE_TABLES)))
 
 
 def valid_codes(spark: SparkSession, source: Source) -> DataFrame:
@@ -92,9 +91,11 @@ def prune_kind_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     return _candidate_rows(rivals)
 
 
-def _matches(spark: SparkSession, source: Source) -> DataFrame:
-    inputs = read_inputs(spark, source, *MATCH_TABLES).others_empty()
-    return eligibility.match_products(booked_lines(inputs), covering_rules(inputs))
+def _matches(spark: SparkSession, source: Source, *tables: str) -> DataFrame:
+    inputs = read_inputs(spark, source, *tables).others_empty()
+    lookups = Lookups.of(inputs)
+    lines = lookups.enrich(inputs.cart_lines, normalized_carts(inputs))
+    return eligibility.match_products(lines, lookups.rules)
 
 
 def _links(batch: CartBatch) -> DataFrame:

@@ -40,7 +40,8 @@ WITH RECURSIVE due AS MATERIALIZED (
         FROM (
             SELECT due.*, so_far,
                    price + coalesce(
-                       list_sum([e.cents FOR e IN so_far IF e.line_id = due.line_id]), 0) AS balance,
+                       list_sum([e.cents FOR e IN so_far IF e.line_id = due.line_id]), 0
+                   ) AS balance,
                    share * unit + line_rate * price * line_count + cart_rate
                        * (list_total + coalesce(list_sum([e.cents FOR e IN so_far]), 0)) AS raw
             FROM progress

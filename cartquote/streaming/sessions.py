@@ -66,7 +66,8 @@ def join_sessions(sessions: DataFrame) -> DataFrame:
     """
     slots = _combine(derive(sessions, together=slot_start("session_start", SESSION_GAP_MINUTES)))
     in_order = "PARTITION BY household_id ORDER BY session_start"
-    end_so_far = f"max(session_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier_rows = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    end_so_far = f"max(session_end) OVER ({in_order} {earlier_rows})"
     marked = derive(
         slots, is_new=f"session_start > {end_so_far} + INTERVAL {SESSION_GAP_MINUTES} MINUTES"
     )

@@ -97,11 +97,12 @@ class HandPricer:
         balances = {line.line_id: self.price(line) for line in self.lines}
         for offer in steps:
             running = total(balances.values())
-            new = [
-                Entry(offer, line, self._amount(offer, line, share, balances[line.line_id], running))
-                for line, share in offer.shares
-            ]
-            if offer.rule.once_per_day and offer.kind not in ("fixedpersession", "totalpercent", None):
+            new = []
+            for line, share in offer.shares:
+                amount = self._amount(offer, line, share, balances[line.line_id], running)
+                new.append(Entry(offer, line, amount))
+            keeps_all_lines = offer.kind in ("fixedpersession", "totalpercent", None)
+            if offer.rule.once_per_day and not keeps_all_lines:
                 new = sorted(new, key=lambda entry: null_first(entry.amount))[:1]
             for entry in new:
                 if entry.amount is not None:
@@ -166,7 +167,8 @@ class HandPricer:
 
         coverage = Counter(row.product_id for row in own(tables.discount_products))
         asked = {row.attribute_id for row in own(tables.discount_attributes)}
-        marked = {m.student_id for m in tables.student_attributes if m.attribute_id in asked - {None}}
+        marks = tables.student_attributes
+        marked = {mark.student_id for mark in marks if mark.attribute_id in asked - {None}}
         pairs = self._code_pairs(own(tables.discount_codes)) if rule.needs_code else {"": 1}
         offers: dict[tuple, Offer] = {}
         for line in self.lines:
@@ -201,7 +203,8 @@ class HandPricer:
                 person = (plain(bill.person_type), bill.person_id)
                 if None not in person and person == (plain(entity_type), entity_id):
                     return True
-                if entity_type != "Student" and self.cart.household_id in {bill.customer_id} - {None}:
+                is_customer = self.cart.household_id in {bill.customer_id} - {None}
+                if is_customer and entity_type != "Student":
                     return True
         return False
 
@@ -227,7 +230,9 @@ class HandPricer:
         return [o for o in offers if o.kind not in clashing or first[o.rule.discount_id] is o]
 
     def _in_order(self, offers: list[Offer]) -> list[Offer]:
-        offers.sort(key=lambda o: (o.code != "", o.rule.discount_id, null_first(o.entity[1]), o.code))
+        offers.sort(
+            key=lambda o: (o.code != "", o.rule.discount_id, null_first(o.entity[1]), o.code)
+        )
         numbered = list(enumerate(offers, start=1))
         steps = [replace(o, path=0 if o.rule.is_stackable else n) for n, o in numbered]
         for number, offer in numbered:
@@ -253,7 +258,8 @@ class HandPricer:
         for offer in self.steps[:999]:
             lines = [line for line in offer.links if line.product_id in self.products]
             amount = self._fixed_amount(offer)
-            shares = self._spread(amount, lines) if amount and is_prorated else [amount] * len(lines)
+            is_spread = amount and is_prorated
+            shares = self._spread(amount, lines) if is_spread else [amount] * len(lines)
             offer.shares = tuple(zip(lines, shares))
 
     def _spread(self, amount: Fraction, lines: list[Row]) -> list[Fraction | None]:

@@ -115,7 +115,7 @@ def random_tables(seed: int, carts: int = 400) -> Tables:
     discounts = [_random_discount(tables, rng, products) for _ in range(60)]
     households = [None, 0, *range(1, 15)]
     # In New York the clocks skip from 02:00 to 03:00 on the second of these days.
-    days = [datetime(2024, 12, 31), datetime(2025, 3, 9), NOON.replace(hour=0), datetime(2025, 8, 2)]
+    days = [datetime(*day) for day in ((2024, 12, 31), (2025, 3, 9), (2025, 3, 10), (2025, 8, 2))]
 
     def students_of(household):
         return [None, *(3 * (household or 0) + n for n in (0, 0, 1, 1, 2))]

@@ -81,7 +81,7 @@ def test_repricing_equals_pricing_everything_anew(spark, odd_tables, odd_folder,
     assert stored_quotes(store) == new
 
 
-def test_current_quotes_survive_a_stop_and_a_repeated_batch(spark, odd_tables, odd_folder, tmp_path):
+def test_current_quotes_survive_a_stop_and_a_repeat(spark, odd_tables, odd_folder, tmp_path):
     inputs = Inputs.from_folder(spark, odd_folder)
     paid, unpaid = (
         inputs.replace(carts=inputs.carts.where(f"pay_in_full {test}"))
@@ -101,7 +101,9 @@ def test_current_quotes_survive_a_stop_and_a_repeated_batch(spark, odd_tables, o
     latest = {cart.household_id: cart for cart in in_order if cart.household_id is not None}
     current = {cart.cart_id: (cart.household_id, time_of(cart)) for cart in latest.values()}
     assert counted(table.read()) == Counter(
-        (*current[row[0]], *row) for row in quotes_by_hand(odd_tables).elements() if row[0] in current
+        (*current[row[0]], *row)
+        for row in quotes_by_hand(odd_tables).elements()
+        if row[0] in current
     )
 
 

@@ -78,7 +78,7 @@ def test_recommendations_beat_the_most_popular_products(spark, sample_folder):
     assert hits(offered) > 2 * hits(popular)
 
 
-def test_a_household_gets_all_remaining_products_across_catalog_slices(spark, tmp_path, monkeypatch):
+def test_a_household_gets_all_products_that_remain(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(recommend, "_PRODUCTS_PER_SLICE", 2)
     tables = Tables()
     products = [tables.product(10) for _ in range(5)]
@@ -132,7 +132,9 @@ def test_uplift_finds_a_planted_effect_and_sees_through_a_confounder(spark, tmp_
     tables = Tables()
     promoted, ordinary = tables.product(100), tables.product(100)
     effective = tables.discount("Fixed", -5, [promoted])
-    idle = tables.discount("Percent", -0.3, [promoted, ordinary], attributes=[1], needs_pay_in_full=True)
+    idle = tables.discount(
+        "Percent", -0.3, [promoted, ordinary], attributes=[1], needs_pay_in_full=True
+    )
     unused = tables.discount("Fixed", -5, [])
     tables.add("student_attributes", student_id=1, attribute_id=1)
     for household in range(6000):

@@ -9,7 +9,8 @@ import pytest
 from cartquote import Inputs, Pricing
 from cartquote.plans import joins, ranges
 from cartquote.plans.layouts import Colocated, Spread
-from cartquote.plans.pricing import lines_with_history, only_carts
+from cartquote.plans.lookups import Lookups
+from cartquote.plans.pricing import normalized_carts, only_carts
 from tests.by_hand import quotes_by_hand
 from tests.comparison import counted, with_spread_carts
 from tests.tables import Tables
@@ -66,7 +67,10 @@ def test_a_cart_is_spread_for_its_lines_or_for_its_codes(spark, tmp_path):
     session = with_spread_carts(spark, above=10)
 
     batches = Pricing(Inputs.from_folder(session, tables.write(tmp_path))).batches
-    carts = {type(b.layout): {row.cart_id for row in b.inputs.cart_lines.collect()} for b in batches}
+    carts = {
+        type(batch.layout): {line.cart_id for line in batch.inputs.cart_lines.collect()}
+        for batch in batches
+    }
     assert carts == {Colocated: {small}, Spread: {many_lines, many_codes}}
 
 
@@ -82,8 +86,9 @@ def test_the_lookup_of_a_hot_student_is_split(large_tables_session, odd_folder):
         "1000L AS product_id",
         "IF(id % 3 = 0, 1, id) AS student_id",
     )
-    inputs = Inputs.from_folder(session, odd_folder).replace(cart_lines=lines)
-    looked_up = lines_with_history(inputs).selectExpr("max(hash(*))")
+    inputs = Inputs.from_folder(session, odd_folder)
+    enriched = Lookups.of(inputs).enrich(lines, normalized_carts(inputs))
+    looked_up = enriched.selectExpr("max(hash(*))")
 
     looked_up.collect()
     assert re.search(r"SortMergeJoin\(skew=true\) \[student_id#\d+L\]", plan_of(looked_up))
@@ -93,7 +98,9 @@ def test_ordered_functions_carry_a_large_group_across_blocks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.sql.shuffle.partitions", 7)
-    rows = session.range(500).selectExpr("IF(id % 5 < 3, NULL, id % 17) AS team", "hash(id) AS turn")
+    rows = session.range(500).selectExpr(
+        "IF(id % 5 < 3, NULL, id % 17) AS team", "hash(id) AS turn"
+    )
     in_order = "OVER (PARTITION BY team ORDER BY turn)"
 
     totals = ranges.with_running_total(rows, ["team"], ["turn"], "result", "turn")

@@ -96,7 +96,8 @@ def exclusive_saving(pricer):
 @pytest.fixture(scope="module")
 def searches(spark, odd_folder):
     return in_background(
-        lambda size: best_possible_savings(spark, odd_folder, exhaustive_up_to=size).collect(), [2, 4]
+        lambda size: best_possible_savings(spark, odd_folder, exhaustive_up_to=size).collect(),
+        [2, 4],
     )
 
 
@@ -113,7 +114,8 @@ def test_search_against_trying_every_mix_and_order(searches, odd_tables, exhaust
         assert row.quoted_discount == saved(pricer.granted())
         assert row.missed_saving == row.quoted_discount - row.best_discount >= 0
         if row.best_option == "stack":
-            assert row.best_discount == stack_saving(pricer, map(int, row.best_discounts.split(",")))
+            plan = map(int, row.best_discounts.split(","))
+            assert row.best_discount == stack_saving(pricer, plan)
         else:
             assert row.best_discount == exclusive_saving(pricer)
 
