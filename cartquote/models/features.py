@@ -21,9 +21,9 @@ FEATURES = {
     "log_lines": "log1p(lines)",
     "has_code": "DOUBLE(codes > 0)",
     "log_codes": "log1p(codes)",
-    "log_days_asked": "log1p(days_asked)",
-    "log_days_billed": "log1p(days_billed)",
-    "billed_share": "least((days_billed + 1) / (days_asked + 2), 1)",
+    # Shares rather than counts, which would grow with time and push later scores up.
+    "familiarity": "days_asked / (days_asked + 3)",
+    "billed_share": "least(days_billed / (days_asked + 3), 1)",
     "log_asked_last_week": "log1p(asked_last_week)",
     "log_billed_last_week": "log1p(billed_last_week)",
 }

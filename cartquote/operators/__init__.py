@@ -5,6 +5,8 @@ Terms:
 entity
     Who qualifies for a discount: a student, the household or, with a null type and id 0, nobody
     in particular.
+offer
+    A discount for an entity under a code, on one covered line.
 candidate
     A discount, entity and code that have enough covered lines. The code of an automatic
     discount is empty.

@@ -1,8 +1,9 @@
 """The array expression that applies one cart's steps in order.
 
-The fold's state holds an entry for every link so far, with the balance that its line was left
-with, and the sum of all amounts on path 0. Each link knows the position of the entry before it on
-the same line and path, so a step touches only its own links.
+The fold's state holds the outcome of every link so far, with the balance that its line was left
+with, and the sum of all amounts on path 0. Each link knows the position of the one before it on
+the same line and path, so a step looks only at its own links. Spark copies the state after every
+step, which is far cheaper for plain arrays than for an array of structs.
 
 Everything is bound inside one expression. As separate columns, the parts could be inlined into
 the loops by a pushed-down filter and be computed again for every link.
@@ -10,24 +11,26 @@ the loops by a pushed-down filter and be computed again for every link.
 
 from cartquote.functions.money import RATE_SCALE, rounded_fraction
 
-_START = """CAST(struct(0, array()) AS STRUCT<
-    stacked BIGINT,
-    entries ARRAY<STRUCT<is_applied BOOLEAN, amount BIGINT, copy_amount BIGINT, balance BIGINT>>
-    >)"""
+_START = """struct(
+    0L AS stacked,
+    CAST(array() AS ARRAY<BOOLEAN>) AS is_applied,
+    CAST(array() AS ARRAY<BIGINT>) AS amount,
+    CAST(array() AS ARRAY<BIGINT>) AS copy_amount,
+    CAST(array() AS ARRAY<BIGINT>) AS balance)"""
 
 
 def applied_links(cart_links: str, cart_total: str) -> str:
-    """For an array of a cart's links, an array with each ``link`` and its ledger ``entry``."""
-    apply_step = _let(
-        tried=_tried_links(cart_total),
-        best_line=_best_line(),
-        result=_next_state(),
-    )
+    """For an array of a cart's links, an array with each ``link`` and what it was given."""
+    apply_step = _let(tried=_tried_links(cart_total), best_line=_best_line(), result=_next_state())
     return _let(
         links=f"sort_array({cart_links})",
         earlier=_earlier_positions(),
-        entries=f"aggregate({_step_positions()}, {_START}, (state, step) -> {apply_step}).entries",
-        result="zip_with(links, entries, (link, entry) -> struct(link, entry))",
+        done=f"aggregate({_step_positions()}, {_START}, (state, step) -> {apply_step})",
+        result="""transform(links, (link, at) -> struct(
+            link,
+            done.is_applied[at] AS is_applied,
+            IF(done.is_applied[at], done.amount[at], NULL) AS amount,
+            done.copy_amount[at] AS copy_amount))""",
     )
 
 
@@ -70,7 +73,7 @@ def _tried_links(cart_total: str) -> str:
     )
     opened = f"""transform(step, at -> struct(
         links[at] AS link,
-        IF(earlier[at] IS NULL, links[at].price, state.entries[earlier[at]].balance) AS balance,
+        IF(earlier[at] IS NULL, links[at].price, state.balance[earlier[at]]) AS balance,
         IF(links[at].total_rate = 0, links[at].ask, links[at].ask + {by_cart_rate}) AS ask))"""
 
     def floored(ask: str) -> str:
@@ -98,13 +101,12 @@ def _best_line() -> str:
 
 def _next_state() -> str:
     is_applied = "it.link.copies > 0 AND (best_line IS NULL OR it.link.line_id = best_line)"
+    takes_effect = f"{is_applied} AND it.amount IS NOT NULL"
     return f"""struct(
-        aggregate(tried, state.stacked, (total, it) -> IF(
-            it.link.path_no = 0 AND {is_applied} AND it.amount IS NOT NULL,
-            try_add(total, try_multiply(it.amount, it.link.stands_for)),
-            total)) AS stacked,
-        concat(state.entries, transform(tried, it -> IF({is_applied},
-            struct(true AS is_applied, it.amount, it.copy_amount,
-                   try_add(it.balance, coalesce(it.amount, 0)) AS balance),
-            struct(false AS is_applied, BIGINT(NULL) AS amount, it.copy_amount, it.balance)
-        ))) AS entries)"""
+        aggregate(tried, state.stacked, (total, it) -> IF(it.link.path_no = 0 AND {takes_effect},
+            try_add(total, try_multiply(it.amount, it.link.stands_for)), total)) AS stacked,
+        concat(state.is_applied, transform(tried, it -> {is_applied})) AS is_applied,
+        concat(state.amount, tried.amount) AS amount,
+        concat(state.copy_amount, tried.copy_amount) AS copy_amount,
+        concat(state.balance, transform(tried,
+            it -> IF({takes_effect}, try_add(it.balance, it.amount), it.balance))) AS balance)"""

@@ -105,7 +105,7 @@ def _fold(links: DataFrame, key: Sequence[str], labels: Sequence[str]) -> DataFr
             *key,
             *_CART_COLUMNS,
             *(f"link.{column}" for column in [*_LINK_COLUMNS, *labels]),
-            *(f"entry.{column}" for column in _RESULT_COLUMNS),
+            *_RESULT_COLUMNS,
         )
     )
 

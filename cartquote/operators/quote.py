@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cartquote.functions.columns import derive, named, union_all
 from cartquote.functions.money import to_money
 from cartquote.operators.carts import look_up_products
-from cartquote.plans.joins import broadcast_if_small
+from cartquote.plans.joins import broadcast_if_small, is_small
 from cartquote.plans.layouts import Layout
 from cartquote.sources.schemas import QUOTE_SCHEMA
 
@@ -101,5 +101,7 @@ def assemble_quote(
     labelled = rows.join(
         broadcast_if_small(labels, products, discounts), ["product_id", "is_deposit"]
     )
+    if not is_small(products, discounts):
+        labelled = layout.gather(labelled)
     ordered = layout.sort(labelled, _QUOTE_ORDER, descending=["amount"])
     return ordered.selectExpr(*QUOTE_SCHEMA.names, "cart_day")

@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from cartquote.functions.columns import derive, named, union_all
+from cartquote.plans.joins import lookup_table
 from cartquote.plans.scratch import materialize
 from cartquote.sources.inputs import Source, read_inputs
 
@@ -78,10 +79,11 @@ def _frequent_sets(baskets: DataFrame, threshold: int, max_size: int) -> DataFra
             .where(f"cart_count >= {threshold}")
         )
         found.append(frequent)
-        extensions = frequent.groupBy(*named(stem="slice(products, 1, size(products) - 1)")).agg(
-            *named(frequent_next="collect_list(element_at(products, -1))")
+        stems = frequent.selectExpr(
+            "slice(products, 1, size(products) - 1) AS products", "element_at(products, -1) AS next"
         )
-        promising = sets.join(extensions.withColumnRenamed("stem", "products"), "products")
+        extensions = lookup_table(stems, ["products"], frequent_next="collect_list(next)")
+        promising = sets.join(extensions, "products")
         sets = _extend(derive(promising, rest="array_intersect(rest, frequent_next)"))
     return union_all(found)
 

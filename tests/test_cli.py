@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 from cartquote.cli import main
+from cartquote.jobs.current_quotes import CurrentQuotes
+from cartquote.jobs.quote_store import QuoteStore
 from cartquote.queries import QUERIES
+from cartquote.sources.inputs import ALL_TABLES
 from cartquote.streaming.sessions import ShoppingSessionStream
 from tests.by_hand import quotes_by_hand
 from tests.comparison import counted
@@ -18,6 +22,30 @@ def test_price_writes_the_quotes(spark, odd_tables, odd_folder, tmp_path):
     assert counted(spark.read.parquet(output)) == quotes_by_hand(odd_tables)
 
 
+def test_requests_flow_from_json_into_the_stores(spark, tmp_path, capsys):
+    tables = Tables()
+    camp = tables.product(100, deposit=30)
+    tables.discount("Fixed", -10, [camp])
+    for name in ALL_TABLES:
+        if not name.startswith("cart"):
+            write_rows(name, getattr(tables, name), tmp_path / "in" / f"{name}.parquet")
+    lines = [{"line_id": 1, "product_id": camp}]
+    request = {"cart_id": 1, "household_id": 7, "lines": lines, "codes": []}
+    (tmp_path / "requests").write_text(json.dumps(request))
+    requests, folder, history, changes, current = (
+        str(tmp_path / name) for name in ("requests", "in", "history", "changes", "current")
+    )
+
+    assert main(["ingest", requests, folder]) == 0
+    assert main(["backfill", folder, history, "--first-day", "2026-01-01"]) == 0
+    assert main(["reprice", folder, history, changes]) == 0
+    assert main(["upsert", folder, current]) == 0
+
+    assert capsys.readouterr().out == "1 accepted\n1 days priced\n0 carts changed\n"
+    for stored in (QuoteStore(spark, history).quotes(), CurrentQuotes(spark, current).read()):
+        assert sorted(row.amount for row in stored.collect()) == [-10, 30]
+
+
 def test_a_query_needs_only_its_own_tables(spark, tmp_path, capsys):
     tables = Tables()
     tables.cart([], as_of=None)
