@@ -76,7 +76,10 @@ def _disguised(text: str) -> Iterator[Span]:
     national = [Span("phone", *match.span()) for match in numbers if _is_phone(match[0])]
     for span in with_added(_identifiers(plain.text), national, KINDS):
         start, end = plain.source_span(span.start, span.end)
-        if text[start:end] != plain.text[span.start : span.end]:
+        found = plain.text[span.start : span.end]
+        # A stuttered word such as "un un un" spells digits too.
+        is_stutter = span.kind in ("card", "phone") and len(set(_DIGIT.findall(found))) == 1
+        if text[start:end] != found and not is_stutter:
             yield Span(span.kind, start, end, is_base=False)
 
 
