@@ -2,8 +2,8 @@
 
 A text's score is the sum of the weights of its distinct words and word stems, and the chance that
 its grade is above k is ``sigmoid(score - threshold[k])``. All grades share the weights; only the
-rising thresholds differ. Grade 0 is clean. Scores are not divided by length, so harmless text cannot
-dilute an insult.
+rising thresholds differ. Grade 0 is clean. Scores are not divided by length, so harmless text
+cannot dilute an insult.
 
 Scoring gives one row per input row, repeated rows and null ids included, and shuffles nothing. A
 null or empty text has score 0. Long texts are read whole. A tie between grades goes to the lower.
@@ -38,7 +38,7 @@ MAX_EXAMPLES = 30_000
 MAX_FEATURES = 2_000
 
 _STEM_BYTES = 5
-_PENALTY = 1.5
+_PENALTY = 0.5
 _STEPS = 300
 
 # A feature is considered if its texts' mean grade is this many standard errors above the overall.
@@ -73,8 +73,8 @@ def train_on_grades(
 ) -> SeverityModel:
     """Fit a model to ``grades``: a ``doc_id`` and a whole ``grade`` from 0 up.
 
-    It learns from at most ``max_examples`` labelled documents, chosen by a hash of their id, and from
-    the ``max_features`` features that rise most clearly with the grade. Labels with a null are
+    It learns from at most ``max_examples`` labelled documents, chosen by a hash of their id, and
+    from the ``max_features`` features that rise most clearly with the grade. Labels with a null are
     ignored, and of several labels the highest counts. Copies of a text count once. Without labels
     above 0, the model calls every text clean.
     """
@@ -108,8 +108,8 @@ def grade_texts(
 ) -> DataFrame:
     """The ``keep`` columns and the model's view of each ``text``.
 
-    ``expected_severity`` is the mean grade and ``grade`` the median one. ``toxic_probability`` is the
-    chance of any grade above 0, and ``is_toxic`` says that it is over a half.
+    ``expected_severity`` is the mean grade and ``grade`` the median one. ``toxic_probability`` is
+    the chance of any grade above 0, and ``is_toxic`` says that it is over a half.
     """
     used = model.weights != 0
     features, weights, thresholds = model.features[used], model.weights[used], model.thresholds
@@ -184,17 +184,19 @@ def _sample(docs: DataFrame, grades: DataFrame, max_examples: int, max_features:
 
 
 def _rising_features(examples: DataFrame, most: int) -> np.ndarray:
-    """The features with the clearest trend towards higher grades, by the Cochran-Armitage test."""
-    total, mean, spread = examples.selectExpr("count(*)", "avg(grade)", "var_pop(grade)").first()
-    if not spread:
-        return np.zeros(0, np.uint64)
-    variance = f"{spread}D * count(*) * (1 - count(*) / {total})"
+    """The features that go most clearly with any abuse or with higher grades (Cochran-Armitage)."""
+    trends = []
+    for outcome in ("sign(grade)", "grade"):
+        summary = examples.selectExpr("count(*)", f"avg({outcome})", f"var_pop({outcome})")
+        total, mean, spread = (value or 0 for value in summary.first())
+        variance = f"{spread}D * count(*) * (1 - count(*) / {total or 1})"
+        trends.append(f"try_divide(sum({outcome} - {mean}D), sqrt({variance}))")
     rising = (
         examples.select("grade", F.explode("features").alias("feature"))
         .groupBy("feature")
-        .agg(*named(texts="count(*)", trend=f"try_divide(sum(grade - {mean}D), sqrt({variance}))"))
+        .agg(*named(texts="count(*)", trend=f"round(greatest({', '.join(trends)}), 6)"))
         .where(f"texts > 1 AND trend >= {_MIN_TREND}")
-        .orderBy(F.round("trend", 6).desc(), "feature")
+        .orderBy(F.desc("trend"), "feature")
         .limit(most)
     )
     return np.sort(np.array([row.feature for row in rising.collect()], np.int64).view(np.uint64))
