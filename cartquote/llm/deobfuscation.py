@@ -117,7 +117,7 @@ _SIGNS = re.compile(
 )
 
 _TRANSDUCERS = (
-    Transducer(re.compile(r"[^\x00-\x9f\xc0-ɏ]"), _plain_character),
+    Transducer(re.compile(r"[^\x00-\x9f\xc0-\u024f]"), _plain_character),
     Transducer(
         re.compile(rf"\b({_DIGIT_NAME})\b(?:(?:,? |-)(?=(?:{_DIGIT_NAME})\b))?"),
         lambda match: _DIGITS.get(match[1].lower(), match[0]),

@@ -89,13 +89,13 @@ def _blocks(batch: pa.RecordBatch, arguments: Sequence[pa.Array]) -> Iterator[pa
         yield batch.slice(start, end - start)
 
 
-def stored_lookup(rows: DataFrame) -> DataFrame:
-    """Compute narrow ``rows`` once, count them, and mark them for broadcast if they are few.
+def stored_lookup(rows: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Compute ``rows`` of a fixed width once, count them, and mark them for broadcast if few.
 
     Otherwise they meet a join straight from a shuffle, so adaptive execution can split hot keys.
     """
     stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    return F.broadcast(stored) if stored.count() <= most_rows else stored
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -1,17 +1,17 @@
 """Where to cut 64-bit fingerprints, and how far to search around each part.
 
 This is the general pigeonhole principle of Qin et al., "GPH: Similarity Search in Hamming Space"
-(2018). Cut the bits into m parts and give each a threshold, so that the thresholds plus one each sum
-to the distance plus one. Two fingerprints within that distance are then within the threshold on at
-least one part; a part with threshold -1 is not searched. Every such plan finds every link, so the
-statistics here decide the cost of a search and never its result.
+(2018). Cut the bits into m parts and give each a threshold, so that the thresholds plus one each
+sum to the distance plus one. Two fingerprints within that distance are then within the threshold on
+at least one part; a part with threshold -1 is not searched. Every such plan finds every link, so
+the statistics here decide the cost of a search and never its result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import combinations
+from itertools import batched, combinations
 from math import comb
 from typing import NamedTuple
 
@@ -50,7 +50,8 @@ def plan_search(fingerprints: DataFrame, max_distance: int) -> list[Part]:
     """The parts to probe for a column of distinct ``fingerprint`` values, from counts over all."""
     correlation = _bit_correlation(fingerprints)
     cuts = [group_bits(correlation, count) for count in range(1, min(max_distance + 2, BITS) + 1)]
-    histograms = _histograms(fingerprints, {m for cut in cuts for bits in cut for m in _slices(bits)})
+    masks = {mask for cut in cuts for bits in cut for mask in _slices(bits)}
+    histograms = _histograms(fingerprints, masks)
     plans = []
     for cut in cuts:
         costs = [_costs(bits, histograms, max_distance) for bits in cut]
@@ -95,7 +96,7 @@ def allocate_thresholds(
 
 
 def _slices(bits: Sequence[int]) -> list[int]:
-    return [mask_of(bits[start : start + _SLICE_BITS]) for start in range(0, len(bits), _SLICE_BITS)]
+    return [mask_of(each) for each in batched(bits, _SLICE_BITS)]
 
 
 def _costs(bits: Sequence[int], histograms: dict[int, np.ndarray], most: int) -> list[float]:
@@ -135,7 +136,8 @@ def _bit_correlation(fingerprints: DataFrame) -> np.ndarray:
             sums += signs.T @ signs
         yield pa.record_batch({"cell": np.arange(sums.size), "agreement": sums.ravel()})
 
-    by_task = fingerprints.select("fingerprint").mapInArrow(agreements, "cell long, agreement double")
+    values = fingerprints.select("fingerprint")
+    by_task = values.mapInArrow(agreements, "cell long, agreement double")
     totals = dict(by_task.groupBy("cell").sum("agreement").collect())
     sums = np.array([totals.get(cell, 0.0) for cell in range(BITS * BITS)]).reshape(BITS, BITS)
     return sums / max(sums[0, 0], 1)

@@ -4,9 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartquote.llm import bpe, personal_data, simhash, spans, toxicity
+from cartquote.llm import (
+    bpe,
+    decontamination,
+    main_text,
+    personal_data,
+    secret_scan,
+    simhash,
+    spans,
+    threads,
+    toxicity,
+    urls,
+)
 from cartquote.llm.frames import read_table
 
+URL_RULES_SQL = """
+    SELECT * FROM VALUES
+        ('com', '/', 'allow'),
+        ('example.com', '/en/', 'block'),
+        ('www.example.com', '/en/', 'allow'),
+        ('net', '/es/', 'block'),
+        ('net', '/fr/', 'block')
+    AS rules(host, path, verdict)
+"""
+
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of BPE tokens, and the SHA-256 of its ids and of their decoding."""
@@ -14,6 +35,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.with_checksums(tokens).drop("packed_ids")
 
 
+def threaded_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per message: its place in reply order, what it replies to, and its text without quotes."""
+    return threads.thread_messages(read_table(spark, folder, "conversations"))
+
+
 def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its severity by a model trained on the ``toxic`` flags in ``labels``."""
     docs = read_table(spark, folder, "documents")
@@ -21,6 +47,17 @@ def toxicity_grades(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.grade_texts(docs, model)
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: whether it holds items of ``benchmark``, and the one that it holds most of."""
+    docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, benchmark)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: its main text."""
+    return main_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its SimHash in hexadecimal and the lowest id among its near duplicates."""
     return simhash.near_duplicates(read_table(spark, folder, "documents")).selectExpr(
@@ -28,7 +65,21 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: whether its address is allowed, by the rules above or else by its words."""
+    pages = read_table(spark, folder, "pages")
+    model = urls.train_on_words(pages, urls.page_unigrams(pages))
+    return urls.judge_urls(pages, spark.sql(URL_RULES_SQL), model)
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its e-mail and IP addresses and card and phone numbers, counted and located."""
     found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
     return spans.summarize(found, personal_data.KINDS)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its secrets, counted and located, by a tagger trained on the same table."""
+    docs = read_table(spark, folder, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.train_on_planted(docs))
+    return spans.summarize(found, secret_scan.BASE_KINDS)

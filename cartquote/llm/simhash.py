@@ -2,10 +2,12 @@
 
 Documents link if their 64-bit fingerprints differ in few bits, and a group is all that links reach.
 Equal fingerprints are merged before the search, so any number of copies costs one row. The search
-is exact: it probes the parts that :mod:`cartquote.llm.pigeonhole` chooses and verifies the distance.
+is exact: it probes the parts that :mod:`cartquote.llm.pigeonhole` chooses and verifies the
+distance.
 
-A null, empty or blank text has fingerprint zero and links like any other. Long texts are read whole.
-Repeated rows are copies of each other. A null ``doc_id`` never names a group that has another id.
+A null, empty or blank text has fingerprint zero and links like any other. Long texts are read
+whole. Repeated rows are copies of each other. A null ``doc_id`` never names a group that has
+another id.
 """
 
 from __future__ import annotations
@@ -37,8 +39,8 @@ _SHINGLES_AT_ONCE = 50_000
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The bits that are set in over half of the XXH64 hashes of a text's shingles, signed.
 
-    Words are split at ASCII white space, with A to Z in lower case. A text with too few words is one
-    shingle.
+    Words are split at ASCII white space, with A to Z in lower case. A text with too few words is
+    one shingle.
     """
     words = text.lower().split()
     width = min(shingle_words, len(words))
@@ -107,8 +109,8 @@ def link_fingerprints(
 ) -> DataFrame:
     """Links within ``max_distance`` that connect all ``fingerprint`` values that any such links do.
 
-    A probe is compared with at most ``max_bucket`` fingerprints. Those that lie in or probe a fuller
-    bucket are linked through their midpoints instead, so the limit never changes the groups.
+    A probe is compared with at most ``max_bucket`` fingerprints. Those that lie in or probe a
+    fuller bucket are linked through their midpoints instead, so the limit never changes the groups.
     """
     parts = parts or plan_search(distinct, max_distance)
     index = _bucketed(distinct, [part._replace(threshold=0) for part in parts])
@@ -139,8 +141,8 @@ def _bucketed(distinct: DataFrame, parts: Sequence[Part]) -> DataFrame:
 def _links_by_midpoint(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Link dense fingerprints at a fixed cost each, without comparing pairs.
 
-    Two are within the distance just if some value lies within its smaller half of one and its larger
-    half of the other. All that reach a value are linked to the lowest one of the first kind.
+    Two are within the distance just if some value lies within its smaller half of one and its
+    larger half of the other. All that reach a value are linked to the lowest one of the first kind.
     """
     near = max_distance // 2
     masks = ", ".join(f"{flip}L" for flip in flips(range(BITS), max_distance - near))
