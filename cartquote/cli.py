@@ -11,11 +11,12 @@ from datetime import date, datetime
 from cartquote.jobs.current_quotes import CurrentQuotes
 from cartquote.jobs.ingest import ingest_requests
 from cartquote.jobs.price import price_carts
-from cartquote.jobs.quote_store import QuoteStore
+from cartquote.jobs.quote_store import CARTS_PER_COMMIT, DAYS_PER_COMMIT, QuoteStore
 from cartquote.queries import QUERIES
 from cartquote.session import get_session
 from cartquote.sources import files
-from cartquote.sources.inputs import ALL_TABLES, DEFAULT_RUN_TIME, InputError, Inputs, read_inputs
+from cartquote.sources.inputs import DEFAULT_RUN_TIME, InputError, Inputs, read_inputs
+from cartquote.sources.schemas import INPUT_SCHEMAS
 from cartquote.streaming.base import StreamJob, read_stream
 from cartquote.streaming.guessing import CodeGuessingStream
 from cartquote.streaming.quotes import HourlySavingsStream, LineRequoteStream, QuoteStream
@@ -53,7 +54,12 @@ def _backfill(arguments: Namespace) -> None:
     """Price the unfinished days of a range into a quote store."""
     inputs = _all_inputs(arguments)
     days = QuoteStore(inputs.spark, arguments.store).backfill(
-        inputs, arguments.first_day, arguments.last_day, arguments.rerun, arguments.days_per_commit
+        inputs,
+        arguments.first_day,
+        arguments.last_day,
+        arguments.rerun,
+        arguments.days_per_commit,
+        arguments.carts_per_commit,
     )
     print(f"{len(days)} days priced")
 
@@ -65,6 +71,14 @@ def _reprice(arguments: Namespace) -> None:
     print(f"{changes.count()} carts changed")
 
 
+def _refresh(arguments: Namespace) -> None:
+    """Update a quote store from the inputs BEFORE, and write the rows to withdraw and to add."""
+    inputs = _all_inputs(arguments)
+    before = Inputs.from_folder(inputs.spark, arguments.before, run_time=inputs.run_time)
+    deltas = QuoteStore(inputs.spark, arguments.store).refresh(before, inputs, arguments.output)
+    print(f"{deltas.count()} quote rows changed")
+
+
 def _upsert(arguments: Namespace) -> None:
     """Merge a batch of carts into the store of each household's latest quote."""
     inputs = _all_inputs(arguments)
@@ -109,7 +123,7 @@ def _list(_: Namespace) -> None:
 def _inputs(arguments: Namespace) -> Inputs:
     """The tables that the input folder has; a job names any other that it needs."""
     spark = get_session()
-    present = [n for n in ALL_TABLES if files.exists(spark, f"{arguments.input}/{n}.parquet")]
+    present = [n for n in INPUT_SCHEMAS if files.exists(spark, f"{arguments.input}/{n}.parquet")]
     return Inputs.from_folder(spark, arguments.input, present, arguments.run_time)
 
 
@@ -141,8 +155,10 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--first-day", type=date.fromisoformat, default=date.min)
     backfill.add_argument("--last-day", type=date.fromisoformat, default=date.max)
     backfill.add_argument("--rerun", action="store_true", help="replace complete days too")
-    backfill.add_argument("--days-per-commit", type=int, default=366)
+    backfill.add_argument("--days-per-commit", type=int, default=DAYS_PER_COMMIT)
+    backfill.add_argument("--carts-per-commit", type=int, default=CARTS_PER_COMMIT)
     command(_reprice, "input", "store", "output")
+    command(_refresh, "before", "input", "store", "output")
     command(_upsert, "input", "store")
     command(_ingest, "requests", "output")
     stream = command(_stream, "job", "input", "inbox", "store")

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartquote.functions.columns import derive, named, union_all
+from cartquote.plans.joins import key_filter
+from cartquote.plans.lookups import Lookups
 from cartquote.plans.pricing import Pricing, normalized_carts, only_carts
 from cartquote.plans.scratch import materialize, scratch_scope
 from cartquote.sources.inputs import Inputs
 from cartquote.sources.schemas import ID, QUOTE_SCHEMA, TIME, schema_of
-from cartquote.sources.stores import PartitionedTable
+from cartquote.sources.stores import BatchLog
 
 _SCHEMA = StructType([*schema_of(household_id=ID, as_of=TIME), *QUOTE_SCHEMA])
 _CART = ("household_id", "as_of", "cart_id")
@@ -20,34 +22,34 @@ class CurrentQuotes:
     """The quote of each household's latest cart, by time and then id. Guests have none.
 
     Each current cart also has a marker row without a product. Even if its quote is empty, an older
-    cart that arrives later thus cannot take its place.
+    cart that arrives later thus cannot take its place. A merge writes only the new quotes. The rows
+    that they supersede are gone for readers at once, and from the files when parts are combined.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16) -> None:
-        self.table = PartitionedTable(
-            spark, path, _SCHEMA, partition=f"pmod(xxhash64(household_id), {buckets})"
-        )
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = BatchLog(spark, path, _SCHEMA, "household_id", _without_superseded)
 
     def read(self) -> DataFrame:
         """The current quote rows, with their cart's household and time."""
         return self.table.read().where("product_id IS NOT NULL")
 
-    def merge(self, inputs: Inputs) -> None:
+    def merge(self, inputs: Inputs, lookups: Lookups | None = None) -> None:
         """Merge in the carts of ``inputs``, pricing only those that become current.
 
-        Batches may come in any order and more than once. A merge that stops changes nothing.
+        Batches may come in any order and more than once. A merge that stops changes nothing. Pass
+        stored ``lookups`` to share them between merges.
         """
         with scratch_scope():
             newer = materialize(self._newer_carts(inputs))
-            touched = self.table.partitions_of(newer)
-            if touched:
-                quotes = Pricing(only_carts(inputs, newer)).quotes
-                kept = self.table.read(touched).join(newer, "household_id", "left_anti")
-                self.table.replace(touched, union_all([kept, newer, quotes.join(newer, "cart_id")]))
+            if not newer.isEmpty():
+                quotes = Pricing(only_carts(inputs, newer), lookups).quotes
+                rows = union_all([newer, quotes.join(newer, "cart_id")])
+                self.table.append(self.table.next_batch(), rows)
 
     def _newer_carts(self, inputs: Inputs) -> DataFrame:
         arrivals = normalized_carts(inputs).where("household_id IS NOT NULL").select(*_CART)
-        stored = self.table.read(self.table.partitions_of(arrivals)).where("product_id IS NULL")
+        of_batch = key_filter(arrivals, "household_id")
+        stored = self.table.read(lambda rows: of_batch(rows.where("product_id IS NULL")))
         return (
             union_all([derive(arrivals, is_stored="false"), derive(stored, is_stored="true")])
             .groupBy("household_id")
@@ -55,3 +57,9 @@ class CurrentQuotes:
             .where("NOT latest.is_stored")
             .selectExpr("household_id", "latest.as_of", "latest.cart_id")
         )
+
+
+def _without_superseded(rows: DataFrame) -> DataFrame:
+    markers = rows.where("product_id IS NULL").groupBy("household_id")
+    current = markers.agg(*named(cart_id="max(struct(as_of, cart_id)).cart_id"))
+    return rows.join(current, "cart_id", "left_semi").select(_SCHEMA.names)

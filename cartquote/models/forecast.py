@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -24,6 +24,15 @@ _HARMONICS = 10
 _FULL_WEIGHT_ERROR = 0.1
 _REWEIGHTINGS = 2
 
+# A day counts half after this long, so that a stray date long ago has no pull on the trend.
+_HALF_LIFE_DAYS = 2 * _YEAR
+
+# Days without carts count as zeros up to this long a run. A longer one is a gap in the records.
+_LONGEST_LULL_DAYS = 90
+
+# The penalty on the terms weighs as much as this many days, so it fades as the history grows.
+_PRIOR_DAYS = 0.05
+
 
 def forecast_daily_savings(
     spark: SparkSession,
@@ -53,45 +62,49 @@ def forecast_daily_savings(
 def forecast_days(daily: DataFrame, series: list[str], cutoff: date, last_day: date) -> DataFrame:
     """Each ``day`` of the forecast with every series and its ``predicted_`` counterpart.
 
-    ``daily`` has at most one row per day; a missing day counts as 0.
+    ``daily`` has at most one row per day; a missing day counts as 0. Every history gets the same
+    terms, and a penalty holds back those that a short one cannot settle.
     """
-    (first_day,) = daily.selectExpr(f"least(min(day), DATE '{cutoff - timedelta(1)}')").first()
-    calendar = daily.sparkSession.range((last_day - first_day).days + 1, numPartitions=1)
-    days = (
-        calendar.selectExpr(f"date_add(DATE '{first_day}', INT(id)) AS day", "id AS age")
-        .join(daily, "day", "left")
-        .fillna(0)
+    start = f"DATE '{cutoff}'"
+    following = f"coalesce(lead(day) OVER (ORDER BY day), {start})"
+    lull = f"IF(datediff(following, day) <= {_LONGEST_LULL_DAYS}, following - 1, day)"
+    eve = daily.sparkSession.sql(f"SELECT {start} - 1 AS day")
+    observed = daily.select("day").where(f"day < {start}").union(eve).distinct()
+    calendar = (
+        derive(observed, following=following)
+        .selectExpr(f"explode(sequence(day, {lull})) AS day")
+        .union(eve.selectExpr(f"explode(sequence({start}, DATE '{last_day}', INTERVAL 1 DAY))"))
     )
-    terms = _calendar_terms((cutoff - first_day).days)
+    days = derive(calendar.join(daily, "day", "left").fillna(0), age=f"datediff(day, {start})")
+    terms = _calendar_terms()
     assembler = VectorAssembler(inputCols=list(terms), outputCol="features")
-    encoded = assembler.transform(derive(days, **terms))
-    days = materialize(encoded.select("day", *series, "features"))
-    past, future = days.where(f"day < DATE '{cutoff}'"), days.where(f"day >= DATE '{cutoff}'")
+    encoded = assembler.transform(derive(days, recency=f"pow(2, age / {_HALF_LIFE_DAYS})", **terms))
+    days = materialize(encoded.select("day", *series, "recency", "features").sort("day"))
+    past, future = days.where(f"day < {start}"), days.where(f"day >= {start}")
     for name in series:
         future = _with_prediction(past, future, name)
-    return future.drop("features")
+    return future.drop("recency", "features")
 
 
-def _calendar_terms(history_days: int) -> dict[str, str]:
-    """The season takes a year of history to learn, and the trend some overlap beyond it."""
-    terms = {f"weekday_{n}": f"DOUBLE(weekday(day) = {n})" for n in range(6)}
-    if history_days >= int(_YEAR):
-        for n in range(1, _HARMONICS + 1):
-            angle = f"2 * pi() * {n} * age / {_YEAR}"
-            terms |= {f"sin_{n}": f"sin({angle})", f"cos_{n}": f"cos({angle})"}
-    if history_days >= 1.25 * _YEAR:
-        terms["trend"] = f"DOUBLE(age) / {_YEAR}"
-    return terms
+def _calendar_terms() -> dict[str, str]:
+    """The smaller a term is scaled, the more evidence it takes: short waves and trend need most."""
+    terms = {f"weekday_{n}": f"DOUBLE(weekday(day) = {n})" for n in range(7)}
+    for n in range(1, _HARMONICS + 1):
+        angle = f"2 * pi() * {n} * age / {_YEAR}"
+        terms |= {f"sin_{n}": f"sin({angle}) / {2 * n}", f"cos_{n}": f"cos({angle}) / {2 * n}"}
+    return terms | {"trend": f"DOUBLE(age) / {8 * _YEAR}"}
 
 
 def _with_prediction(past: DataFrame, future: DataFrame, name: str) -> DataFrame:
     # Well above the unit, asinh is a logarithm, which makes the terms multiply. Unlike a logarithm
     # it also takes days without carts and the negative sums of discounts.
-    (unit,) = past.selectExpr(f"greatest(avg(abs({name})) / 10, 1)").first()
-    labelled = derive(past, label=f"asinh({name} / {unit}D)", weight="1D")
-    regression = LinearRegression(weightCol="weight", regParam=0.001, solver="normal")
+    unit, history = past.selectExpr(f"greatest(avg(abs({name})) / 10, 1)", "sum(recency)").first()
+    labelled = derive(past, label=f"asinh({name} / {unit}D)", weight="recency")
+    regression = LinearRegression(
+        weightCol="weight", regParam=_PRIOR_DAYS / history, solver="normal", standardization=False
+    )
     model = regression.fit(labelled)
-    weight = f"{_FULL_WEIGHT_ERROR} / greatest(abs(label - prediction), {_FULL_WEIGHT_ERROR})"
+    weight = f"recency / greatest(abs(label - prediction) / {_FULL_WEIGHT_ERROR}, 1)"
     for _ in range(_REWEIGHTINGS):
         model = regression.fit(derive(model.transform(labelled), weight=weight).drop("prediction"))
     predicted = {f"predicted_{name}": f"sinh(prediction) * {unit}D"}

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
-from itertools import batched
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from cartquote.functions.columns import derive, named, union_all
+from cartquote.functions.columns import derive, named
 from cartquote.models import DEFAULT_CUTOFF
 from cartquote.plans import ranges
 from cartquote.plans.scratch import materialize
@@ -23,10 +21,12 @@ _SCHEMA = schema_of(household_id=ID, rank_no=RANK, product_id=ID)
 
 _FACTORS = 16
 
-# The catalog is scored in slices of this many products, which bounds each broadcast to about a
-# megabyte and each task's score matrix to a few hundred.
+# Scores are worked out in tiles of a block of households by a slice of the catalog, 32 MB at most.
+_HOUSEHOLDS_PER_BLOCK = 2_048
 _PRODUCTS_PER_SLICE = 4_096
 
+_BOOKINGS_PER_ALS_BLOCK = 2_000_000
+
 
 def recommend_products(
     spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF, top: int = 10
@@ -47,10 +47,11 @@ def recommend_products(
         "household_id",
         "user",
     )
-    if histories.isEmpty():
+    households, bookings = histories.selectExpr("count(*)", "sum(size(booked))").first()
+    if not households:
         return files.empty_frame(spark, _SCHEMA)
 
-    blocks = spark.sparkContext.defaultParallelism
+    blocks = max(spark.sparkContext.defaultParallelism, bookings // _BOOKINGS_PER_ALS_BLOCK)
     model = ALS(
         rank=_FACTORS,
         maxIter=5,
@@ -66,8 +67,8 @@ def recommend_products(
     traits = products.join(model.itemFactors.toDF("item", "factors"), "item", "left").selectExpr(
         "item", "product_id", f"coalesce(factors, array_repeat(0F, {_FACTORS})) AS factors"
     )
-    slices = batched(traits.toLocalIterator(), _PRODUCTS_PER_SLICE)
-    scored = union_all(_best_in_slice(tastes, rows, top) for rows in slices)
+    tiles = -(-households // _HOUSEHOLDS_PER_BLOCK), -(-products.count() // _PRODUCTS_PER_SLICE)
+    scored = _best_per_tile(tastes, traits, *tiles, top)
     return scored.selectExpr(
         "household_id",
         "row_number() OVER (PARTITION BY household_id ORDER BY score DESC, product_id) AS rank_no",
@@ -81,27 +82,39 @@ def _numbered(rows: DataFrame, key: str, name: str) -> DataFrame:
     return materialize(derive(numbered, **{name: f"INT({name})"}).drop("whole"))
 
 
-def _best_in_slice(tastes: DataFrame, products: tuple[Row, ...], top: int) -> DataFrame:
-    """Each household's ``top`` unbooked products among ``products``, with their scores."""
-    columns = [np.array(column) for column in zip(*sorted(products))]
-    shared = tastes.sparkSession.sparkContext.broadcast(columns)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        items, product_ids, traits = shared.value
-        for batch in batches:
-            scores = np.stack(batch["factors"]) @ traits.T
-            booked = np.concatenate(batch["booked"])
-            rows = np.repeat(np.arange(len(batch)), batch["booked"].map(len))
-            in_slice = np.isin(booked, items)
-            scores[rows[in_slice], np.searchsorted(items, booked[in_slice])] = -np.inf
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :top]
-            picks = pd.DataFrame(
-                {
-                    "household_id": batch["household_id"].to_numpy().repeat(best.shape[1]),
-                    "product_id": product_ids[best].ravel(),
-                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
-                }
-            )
-            yield picks[np.isfinite(picks["score"])]
-
-    return tastes.mapInPandas(score, "household_id BIGINT, product_id BIGINT, score DOUBLE")
+def _best_per_tile(
+    tastes: DataFrame, traits: DataFrame, blocks: int, slices: int, top: int
+) -> DataFrame:
+    """Each household's ``top`` unbooked products in each slice, with their scores, in one pass."""
+
+    def score(block: pa.Table, products: pa.Table) -> pa.Table:
+        block, products = block.combine_chunks(), products.sort_by("item").combine_chunks()
+        wants, offers = (
+            side["factors"].chunk(0).flatten().to_numpy().reshape(-1, _FACTORS)
+            for side in (block, products)
+        )
+        scores, items = wants @ offers.T, products["item"].to_numpy()
+        histories = block["booked"].chunk(0)
+        rows, booked = histories.value_parent_indices().to_numpy(), histories.flatten().to_numpy()
+        in_slice = np.isin(booked, items)
+        scores[rows[in_slice], np.searchsorted(items, booked[in_slice])] = -np.inf
+        count = min(top, len(items))
+        best = np.argpartition(scores, -count, axis=1)[:, -count:]
+        picks = {
+            "household_id": block["household_id"].to_numpy().repeat(count),
+            "product_id": products["product_id"].to_numpy()[best].ravel(),
+            "score": np.take_along_axis(scores, best, axis=1).ravel(),
+        }
+        return pa.table(picks).filter(np.isfinite(picks["score"]))
+
+    def tiled(rows: DataFrame, number: str, own: str, other: str) -> DataFrame:
+        counts = {"block": blocks, "slice": slices}
+        every = f"explode(sequence(0, {counts[other] - 1})) AS {other}"
+        return rows.selectExpr("*", f"{number} % {counts[own]} AS {own}", every)
+
+    return (
+        tiled(tastes, "user", "block", "slice")
+        .groupBy("block", "slice")
+        .cogroup(tiled(traits, "item", "slice", "block").groupBy("block", "slice"))
+        .applyInArrow(score, "household_id BIGINT, product_id BIGINT, score FLOAT")
+    )

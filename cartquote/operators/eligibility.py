@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from cartquote.functions.columns import derive, named
 from cartquote.functions.money import RATE_SCALE
 from cartquote.functions.text import canonical, plain
-from cartquote.plans.joins import broadcast_if_small, lookup_table
-from cartquote.plans.layouts import Layout
+from cartquote.plans.joins import broadcast_if_small
+from cartquote.plans.layouts import Colocated, Layout
 
 # The kinds of discount, as the catalog spells them.
 KINDS = ("Fixed", "FixedPerSession", "Percent", "TotalPercent", "Exact")
@@ -87,21 +87,35 @@ def resolve_scope(matches: DataFrame) -> DataFrame:
 
 
 def unlocked_discounts(student_attributes: DataFrame, discount_attributes: DataFrame) -> DataFrame:
-    """Per student, as ``unlocked``, the discounts that ask for one of their attributes.
-
-    The set cannot outgrow the catalog.
-    """
+    """Pairs of a ``student_id`` and a ``discount_id`` that asks for one of their attributes."""
     unlocks = student_attributes.join(broadcast_if_small(discount_attributes), "attribute_id")
-    return lookup_table(unlocks, ["student_id"], unlocked="collect_set(discount_id)")
+    return unlocks.select("student_id", "discount_id")
 
 
 def filter_attributes(matches: DataFrame) -> DataFrame:
-    """Keep a match if its discount asks for no attribute or is among the line's ``unlocked``."""
+    """Keep a match if its discount asks for no attribute or is among the line's ``unlocked``.
+
+    Uses up the rule's ``is_restricted`` and the ``unlocked`` that ``Lookups.enrich`` gave the line.
+    """
     return matches.where(HAS_ATTRIBUTE).drop("is_restricted", "unlocked")
 
 
+def usable_codes(discount_codes: DataFrame) -> DataFrame:
+    """The issued, unused codes per discount and ``plain_code``, with their ``listings``."""
+    return (
+        discount_codes.where(f"{IS_USABLE_CODE} AND discount_id IS NOT NULL AND rtrim(code) != ''")
+        .groupBy("discount_id", *named(plain_code=plain("code")))
+        .agg(*named(code="min(code)", listings="count(*)"))
+    )
+
+
 def valid_codes(cart_codes: DataFrame, discount_codes: DataFrame) -> DataFrame:
-    """Resolve typed codes to issued, unused catalog codes, in the catalog's spelling.
+    """Resolve typed codes to issued, unused catalog codes, in the catalog's spelling."""
+    return look_up_codes(cart_codes, usable_codes(discount_codes))
+
+
+def look_up_codes(cart_codes: DataFrame, usable: DataFrame) -> DataFrame:
+    """Each ``cart_id`` with the ``discount_id`` and ``code`` of the usable codes typed into it.
 
     ``pair_count`` is the number of pairs of a typed and a catalog row. Both sides are counted
     before the join, so the pairs themselves are never formed.
@@ -109,23 +123,22 @@ def valid_codes(cart_codes: DataFrame, discount_codes: DataFrame) -> DataFrame:
     typed = cart_codes.groupBy("cart_id", *named(plain_code=plain("code"))).agg(
         *named(entries="count(*)")
     )
-    usable = (
-        discount_codes.where(f"{IS_USABLE_CODE} AND discount_id IS NOT NULL AND rtrim(code) != ''")
-        .groupBy("discount_id", *named(plain_code=plain("code")))
-        .agg(*named(code="min(code)", listings="count(*)"))
-    )
     return typed.join(usable, "plain_code").selectExpr(
         "cart_id", "discount_id", "code", "entries * listings AS pair_count"
     )
 
 
-def attach_codes(matches: DataFrame, codes: DataFrame) -> DataFrame:
-    """Give automatic matches an empty code, and repeat coded ones for each of the cart's codes."""
+def attach_codes(matches: DataFrame, codes: DataFrame, layout: Layout) -> DataFrame:
+    """Add ``code``: empty for automatic matches; coded ones repeat for each of the valid codes."""
     entered = codes.selectExpr(
-        "cart_id AS code_cart_id", "array(discount_id) AS unlocks", "code", "pair_count"
+        "cart_id AS code_cart_id", "discount_id AS unlocks", "code", "pair_count"
     )
-    # With the cart as the only equality, the join keeps the matches partitioned by cart.
-    is_unlocked = "cart_id = code_cart_id AND needs_code AND array_contains(unlocks, discount_id)"
+    # The lines times codes of a colocated cart are few. There the discount is tested in a form that
+    # is no join key, which keeps the matches partitioned by cart.
+    fits = "unlocks = discount_id"
+    if isinstance(layout, Colocated):
+        fits = "array_contains(array(unlocks), discount_id)"
+    is_unlocked = f"cart_id = code_cart_id AND needs_code AND {fits}"
     coded = matches.join(entered, F.expr(is_unlocked), "left").where(
         "NOT needs_code OR code IS NOT NULL"
     )

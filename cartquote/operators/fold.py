@@ -3,7 +3,8 @@
 The fold's state holds the outcome of every link so far, with the balance that its line was left
 with, and the sum of all amounts on path 0. Each link knows the position of the one before it on
 the same line and path, so a step looks only at its own links. Spark copies the state after every
-step, which is far cheaper for plain arrays than for an array of structs.
+step, which is far cheaper for plain arrays than for an array of structs. Only applied steps get
+here, and the pricing rules limit their number, so the work is linear in the links.
 
 Everything is bound inside one expression. As separate columns, the parts could be inlined into
 the loops by a pushed-down filter and be computed again for every link.
@@ -20,7 +21,7 @@ _START = """struct(
 
 
 def applied_links(cart_links: str, cart_total: str) -> str:
-    """For an array of a cart's links, an array with each ``link`` and what it was given."""
+    """For a non-empty array of links, an array with each ``link`` and what it was given."""
     apply_step = _let(tried=_tried_links(cart_total), best_line=_best_line(), result=_next_state())
     return _let(
         links=f"sort_array({cart_links})",
@@ -34,6 +35,30 @@ def applied_links(cart_links: str, cart_total: str) -> str:
     )
 
 
+def full_ask(running_total: str, link: str = "") -> str:
+    """What a link asks for, with its part of a cart rate. ``link`` prefixes its fields."""
+    divisor = f"{link}line_count * {RATE_SCALE}"
+    by_cart_rate = rounded_fraction(f"{link}total_rate", running_total, divisor)
+    return f"IF({link}total_rate = 0, {link}ask, {link}ask + {by_cart_rate})"
+
+
+def amounts(ask: str, balance: str, link: str = "") -> dict[str, str]:
+    """The ``copy_amount`` and the ``amount`` of all copies that an ask takes from a balance."""
+
+    def floored(wanted: str) -> str:
+        # An ask stops at a balance of zero, and a null ask takes it all. Target prices do not stop.
+        return f"IF({link}is_exact, {wanted}, greatest({wanted}, try_subtract(0L, {balance})))"
+
+    each_copy, last_copy = floored(ask), floored(f"{ask} + {link}adjustment")
+    return {
+        "copy_amount": each_copy,
+        "amount": f"""CASE
+            WHEN {link}copies = 1 THEN {last_copy}
+            WHEN {link}best_line_only THEN least({each_copy}, {last_copy})
+            ELSE try_add(try_multiply({each_copy}, {link}copies - 1), {last_copy}) END""",
+    }
+
+
 def _let(*, result: str, **values: str) -> str:
     """``result``, with each value computed once and known by name to all that follow it."""
     for name, value in reversed(values.items()):
@@ -66,41 +91,25 @@ def _earlier_positions() -> str:
 
 def _tried_links(cart_total: str) -> str:
     """What each link of the step would take, given the state that the step starts from."""
-    by_cart_rate = rounded_fraction(
-        "links[at].total_rate",
-        f"try_add({cart_total}, IF(links[at].path_no = 0, state.stacked, 0))",
-        f"links[at].line_count * {RATE_SCALE}",
-    )
+    running_total = f"try_add({cart_total}, IF(links[at].path_no = 0, state.stacked, 0))"
     opened = f"""transform(step, at -> struct(
         links[at] AS link,
         IF(earlier[at] IS NULL, links[at].price, state.balance[earlier[at]]) AS balance,
-        IF(links[at].total_rate = 0, links[at].ask, links[at].ask + {by_cart_rate}) AS ask))"""
-
-    def floored(ask: str) -> str:
-        # An ask stops at a balance of zero, and a null ask takes it all. Target prices do not stop.
-        return f"IF(it.link.is_exact, {ask}, greatest({ask}, try_subtract(0L, it.balance)))"
-
-    each_copy, last_copy = floored("it.ask"), floored("it.ask + it.link.adjustment")
+        {full_ask(running_total, "links[at].")} AS ask))"""
+    taken = amounts("it.ask", "it.balance", "it.link.")
     return f"""transform({opened}, it -> struct(
-        it.link,
-        it.balance,
-        {each_copy} AS copy_amount,
-        CASE
-            WHEN it.link.copies = 1 THEN {last_copy}
-            WHEN it.link.best_line_only THEN least({each_copy}, {last_copy})
-            ELSE try_add(try_multiply({each_copy}, it.link.copies - 1), {last_copy})
-        END AS amount))"""
+        it.link, it.balance, {taken["copy_amount"]} AS copy_amount, {taken["amount"]} AS amount))"""
 
 
 def _best_line() -> str:
     """The one line that a once-per-day step keeps; null for other steps."""
-    standing = "struct(it.link.copies = 0 AS is_unlinked, it.amount, it.link.line_id)"
+    standing = "struct(it.amount, it.link.line_id)"
     return f"""IF(tried[0].link.best_line_only,
         array_min(transform(tried, it -> {standing})).line_id, NULL)"""
 
 
 def _next_state() -> str:
-    is_applied = "it.link.copies > 0 AND (best_line IS NULL OR it.link.line_id = best_line)"
+    is_applied = "(best_line IS NULL OR it.link.line_id = best_line)"
     takes_effect = f"{is_applied} AND it.amount IS NOT NULL"
     return f"""struct(
         aggregate(tried, state.stacked, (total, it) -> IF(it.link.path_no = 0 AND {takes_effect},

@@ -1,8 +1,9 @@
 """Applying the steps of every path in order.
 
 This is the one sequential part of pricing: a step sees what the earlier ones left of each line
-and of the cart. It runs as a fold over the cart's links with Spark's array functions. A cart that
-is too large to collect is first reduced to one line for every pool of lines that fare alike.
+and of the cart. Links that depend on others in this way go through a fold with Spark's array
+functions; the rest are plain arithmetic. A cart that is too large to collect is first reduced to
+one line for every pool of lines that fare alike.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from cartquote.functions.columns import derive, named
 from cartquote.functions.money import RATE_SCALE, rounded_fraction
-from cartquote.operators.fold import applied_links
+from cartquote.operators.fold import amounts, applied_links, full_ask
 from cartquote.plans.joins import attach
 from cartquote.plans.layouts import Layout, Spread
 from cartquote.plans.scratch import materialize
@@ -44,10 +45,14 @@ _LABEL_COLUMNS = (
     "product_id",
     "student_id",
     "account_id",
+    "is_overflow",
 )
 
 _RESULT_COLUMNS = ("is_applied", "amount", "copy_amount")
 
+# An exclusive path has one step, so its links matter to each other only if it must pick one line.
+_IS_FOLDED = "copies > 0 AND (path_no = 0 OR best_line_only)"
+
 # A ledger row stands for the copies from the first to the last given here. The last one has its
 # own amount and all others have ``copy_amount``.
 FIRST_COPY = "IF(best_line_only AND amount < copy_amount, copies, 1)"
@@ -67,19 +72,32 @@ def apply_discounts(shares: DataFrame, layout: Layout, keep: Sequence[str] = ())
     ``amount`` is the total over the row's applied copies, and ``copy_amount`` the amount of one
     copy without the rounding adjustment. Columns named in ``keep`` are handed through.
     """
-    by_rate = rounded_fraction("percent_rate", "price", str(RATE_SCALE))
-    links = derive(
-        shares.where("copies > 0 OR is_lead"),
-        ask=f"IF(exact_price IS NULL, share + {by_rate}, exact_price - price)",
-        is_exact="exact_price IS NOT NULL",
-        best_line_only="(once_per_day AND kind NOT IN ('FixedPerSession', 'TotalPercent')) IS TRUE",
-        account_id="coalesce(discount_account_id, product_account_id)",
-    )
     labels = [*_LABEL_COLUMNS, *keep]
-    links = links.selectExpr(*layout.key, *_CART_COLUMNS, *_LINK_COLUMNS, *labels)
+    links = _links(shares.where("copies > 0 OR is_lead"), layout, labels)
     if isinstance(layout, Spread):
-        return _fold_pools(links, layout)
-    return _fold(derive(links, stands_for="1L"), layout.key, labels)
+        folded = _fold_pools(links, layout)
+    else:
+        folded = _fold(derive(links, stands_for="1L"), layout.key, labels)
+    is_alone = f"copies > 0 AND NOT ({_IS_FOLDED})"
+    return derive(
+        derive(folded, ask_alone=full_ask("cart_total")),
+        is_applied=f"{is_alone} OR is_applied IS TRUE",
+        **{
+            name: f"IF({is_alone}, {value}, {name})"
+            for name, value in amounts("ask_alone", "price").items()
+        },
+    ).drop("ask_alone")
+
+
+def stack_links(shares: DataFrame, layout: Layout) -> DataFrame:
+    """The links of path 0 with their asks, few enough per cart to be collected.
+
+    Each link ``stands_for`` that many lines which fare alike in any order of the steps.
+    """
+    links = _links(shares.where("path_no = 0 AND copies > 0"), layout, ["discount_id"])
+    if isinstance(layout, Spread):
+        return _with_pools(links, layout).where("stand_in = line_id").drop("stand_in")
+    return derive(links, stands_for="1L")
 
 
 def keep_best_line(ledger: DataFrame, layout: Layout) -> DataFrame:
@@ -88,19 +106,44 @@ def keep_best_line(ledger: DataFrame, layout: Layout) -> DataFrame:
     return derive(counted.where("is_applied"), dropped_links="links - 1").drop("links")
 
 
+def _links(shares: DataFrame, layout: Layout, labels: Sequence[str]) -> DataFrame:
+    """``is_overflow`` marks an ask that is null only because a figure outgrew 64 bits."""
+    by_rate = rounded_fraction("percent_rate", "price", str(RATE_SCALE))
+    links = derive(
+        shares,
+        ask=f"IF(exact_price IS NULL, share + {by_rate}, exact_price - price)",
+        is_exact="exact_price IS NOT NULL",
+        best_line_only="(once_per_day AND kind NOT IN ('FixedPerSession', 'TotalPercent')) IS TRUE",
+        account_id="coalesce(discount_account_id, product_account_id)",
+    )
+    has_figures = "price IS NOT NULL AND value IS NOT NULL"
+    checked = derive(links, is_overflow=f"{has_figures} AND {full_ask('cart_total')} IS NULL")
+    return checked.selectExpr(*layout.key, *_CART_COLUMNS, *_LINK_COLUMNS, *labels)
+
+
 def _fold(links: DataFrame, key: Sequence[str], labels: Sequence[str]) -> DataFrame:
-    """Add the result columns. A link counts ``stands_for`` times in the cart's running total."""
-    fields = ", ".join([*_LINK_COLUMNS, "stands_for", *labels])
-    applied = applied_links("cart_links", "cart_total")
+    """Add the result columns, null for the links that pass by the fold.
+
+    A link counts ``stands_for`` times in the cart's running total.
+    """
+    link = f"struct({', '.join([*_LINK_COLUMNS, 'stands_for', *labels])})"
+    untouched = f"""struct({link} AS link,
+        false AS is_applied, BIGINT(NULL) AS amount, BIGINT(NULL) AS copy_amount)"""
+    applied = applied_links("folded", "cart_total")
     return (
         links.groupBy(*key)
         .agg(
             *named(
-                cart_links=f"collect_list(struct({fields}))",
+                folded=f"collect_list(IF({_IS_FOLDED}, {link}, NULL))",
+                passing=f"collect_list(IF({_IS_FOLDED}, NULL, {untouched}))",
                 **{column: f"first({column})" for column in _CART_COLUMNS},
             )
         )
-        .selectExpr(*key, *_CART_COLUMNS, f"inline_outer({applied})")
+        .selectExpr(
+            *key,
+            *_CART_COLUMNS,
+            f"inline_outer(IF(size(folded) = 0, passing, concat({applied}, passing)))",
+        )
         .selectExpr(
             *key,
             *_CART_COLUMNS,
@@ -111,7 +154,17 @@ def _fold(links: DataFrame, key: Sequence[str], labels: Sequence[str]) -> DataFr
 
 
 def _fold_pools(links: DataFrame, layout: Layout) -> DataFrame:
-    """Add the result columns for carts of any size, by folding only one line of each pool.
+    """Add the result columns for carts of any size, by folding only one line of each pool."""
+    links = materialize(_with_pools(links, layout))
+    by_path = [*layout.key, "path"]
+    chosen = derive(links.where(f"{_IS_FOLDED} AND stand_in = line_id"), path="path_no")
+    link = [*layout.key, "step_no", "stand_in"]
+    outcomes = materialize(_fold(chosen, by_path, ["stand_in"]).select(*link, *_RESULT_COLUMNS))
+    return attach(links, outcomes, link).drop("stand_in", "stands_for")
+
+
+def _with_pools(links: DataFrame, layout: Layout) -> DataFrame:
+    """Add the line that is the ``stand_in`` for a folded link's line, and how many it stands for.
 
     Lines with the same price and the same asks in the same steps get the same amounts. The number
     of such pools depends on the catalog and the applied steps, not on the number of lines. Only a
@@ -120,7 +173,7 @@ def _fold_pools(links: DataFrame, layout: Layout) -> DataFrame:
     """
     line = [*layout.key, "path_no", "line_id"]
     pool = ["path_no", "history"]
-    lines = links.where("copies > 0").groupBy(line).agg(
+    lines = links.where(_IS_FOLDED).groupBy(line).agg(
         *named(
             history="sort_array(collect_list(struct(step_no, copies, price, ask, adjustment)))",
             singled_out="count_if(best_line_only)",
@@ -133,8 +186,4 @@ def _fold_pools(links: DataFrame, layout: Layout) -> DataFrame:
         "IF(place <= singled_out, line_id, last_line) AS stand_in",
         "IF(place <= singled_out, 1, pool_size - singled_out) AS stands_for",
     )
-    links = materialize(attach(links, lines, line))
-    stand_ins = _fold(links.where("copies > 0 AND stand_in = line_id"), layout.key, ["stand_in"])
-    link = [*layout.key, "step_no", "stand_in"]
-    ledger = attach(links, materialize(stand_ins.select(*link, *_RESULT_COLUMNS)), link)
-    return derive(ledger, is_applied="is_applied IS TRUE").drop("stand_in", "stands_for")
+    return attach(links, lines, line)

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from cartquote.functions.columns import derive
 from cartquote.functions.text import canonical
 from cartquote.operators.eligibility import DISCOUNT, ENTITY
-from cartquote.plans.joins import broadcast_if_small, lookup_table
+from cartquote.plans.joins import broadcast_if_small
 from cartquote.plans.layouts import Layout
 
 PERSON_TYPE = canonical("person_type", ("Student", "Household"))
 
 # An invoice to the household as customer also uses up its household and unscoped discounts.
 IS_REDEEMED = """(once_per_day AND CASE entity_type
-    WHEN 'Student' THEN array_contains(student_redeemed, ('Student' AS holder_type, discount_id))
+    WHEN 'Student' THEN array_contains(student_redeemed, discount_id)
     WHEN 'Household'
         THEN array_contains(household_redeemed, ('Household' AS holder_type, discount_id))
         OR array_contains(household_redeemed, ('Customer' AS holder_type, discount_id))
@@ -27,10 +27,13 @@ def standing_invoices(invoices: DataFrame) -> DataFrame:
     return invoices.where("voided_id IS NULL AND issued_date IS NOT NULL").drop("voided_id")
 
 
-def billed_discounts(invoice_items: DataFrame, discounts: DataFrame) -> DataFrame:
-    """The invoice items that are one of ``discounts``, as ``invoice_id`` and ``discount_id``."""
+def billed_discounts(
+    invoice_items: DataFrame, discounts: DataFrame, condition: str = "true"
+) -> DataFrame:
+    """The items that are ``discounts`` meeting a condition: ``invoice_id`` and ``discount_id``."""
     items = invoice_items.selectExpr("invoice_id", "product_id AS discount_id")
-    return items.join(broadcast_if_small(discounts.select("discount_id")), "discount_id")
+    wanted = discounts.where(condition).select("discount_id")
+    return items.join(broadcast_if_small(wanted, discounts), "discount_id")
 
 
 def list_by_holder(billed: DataFrame) -> DataFrame:
@@ -44,31 +47,16 @@ def list_by_holder(billed: DataFrame) -> DataFrame:
 
 
 def redemptions(invoices: DataFrame, invoice_items: DataFrame, discounts: DataFrame) -> DataFrame:
-    """Per holder id and day, the once-per-day discounts billed and under which type of holder.
-
-    The set cannot outgrow the catalog.
-    """
-    items = billed_discounts(invoice_items, discounts.where("once_per_day"))
-    return lookup_table(
-        list_by_holder(items.join(standing_invoices(invoices), "invoice_id")),
-        ["holder_id", "issued_date"],
-        redeemed="collect_set(struct(holder_type, discount_id))",
-    )
-
-
-def with_redeemed(rows: DataFrame, history: DataFrame, holder: str) -> DataFrame:
-    """Add ``<holder>_redeemed``: the ``history`` of the row's ``<holder>_id`` on its cart's day."""
-    return rows.join(
-        history.toDF(f"{holder}_id", "cart_day", f"{holder}_redeemed"),
-        [f"{holder}_id", "cart_day"],
-        "left",
-    )
+    """The once-per-day discounts on standing invoices, as :func:`list_by_holder` lists them."""
+    items = billed_discounts(invoice_items, discounts, "once_per_day")
+    return list_by_holder(items.join(standing_invoices(invoices), "invoice_id"))
 
 
 def exclude_redeemed(matches: DataFrame) -> DataFrame:
     """Drop once-per-day discounts that the entity was already invoiced for on the cart's day.
 
-    The test is the same on all lines of a candidate, so it can run before they are counted.
+    The test is the same on all lines of a candidate, so it can run before they are counted. It uses
+    up the ``student_redeemed`` and ``household_redeemed`` that ``Lookups.enrich`` gave the lines.
     """
     return matches.where(f"NOT {IS_REDEEMED}").drop("student_redeemed", "household_redeemed")
 
@@ -77,7 +65,7 @@ def cap_session_lines(offers: DataFrame, layout: Layout) -> DataFrame:
     """Limit a per-session discount to ``min_count`` links per entity, across all its codes.
 
     Codes that miss the minimum take up places too, so this runs before they are dropped. Links
-    of unlisted products take up none.
+    of unlisted products take up none. Takes the rows of ``count_lines`` and lowers ``copies``.
     """
     is_capped = "kind = 'FixedPerSession' AND is_known"
     counted = layout.with_running_total(

@@ -22,26 +22,39 @@ def discount_rows(granted: DataFrame) -> DataFrame:
 
 
 def post_amounts(
-    carts: DataFrame, lines: DataFrame, granted: DataFrame, layout: Layout
+    carts: DataFrame, lines: DataFrame, ranked: DataFrame, layout: Layout
 ) -> DataFrame:
     """Sum the granted amounts per line (``is_line``) and per discount row, and add the cart.
 
-    Posting every amount twice lets one pass over the ledger and one shuffle serve both halves of
-    a quote. Every line of a cart gets a row. A discount row has its discount as ``product_id``.
+    Posting every amount twice lets one pass over the ledger serve both halves of a quote. The lines
+    are brought to where their cart's ledger lies, so that it is summed without moving. Every line
+    of a cart gets a row. A discount row has its discount as ``product_id``. ``is_overflow`` marks
+    a line on which a figure was too large to hold, on any path, since that can sway the choice.
     """
-    postings = granted.selectExpr(
-        "cart_id",
-        "student_id",
-        "amount",
-        """stack(2,
-            false, NULL, discount_id, code, account_id,
-            true, line_id, product_id, '', NULL
-        ) AS (is_line, line_id, product_id, code, account_id)""",
+    is_lost = "price IS NOT NULL AND (amount IS NULL OR path_total IS NULL)"
+    postings = (
+        derive(ranked, is_overflow=f"is_overflow OR {is_lost}")
+        .where("is_applied AND (is_chosen OR is_overflow)")
+        .selectExpr(
+            "cart_id",
+            "student_id",
+            "IF(is_chosen, amount, NULL) AS amount",
+            "is_overflow",
+            "is_chosen",
+            """stack(2,
+                false, NULL, discount_id, code, account_id,
+                true, line_id, product_id, '', NULL
+            ) AS (is_line, line_id, product_id, code, account_id)""",
+        )
+        .where("is_chosen OR is_line")
+        .drop("is_chosen")
     )
+    all_lines = derive(layout.gather(lines), is_line="true", code="''")
+    # Spark drops this second gathering wherever it sees that both halves are gathered already.
     return (
-        layout.gather(union_all([postings, derive(lines, is_line="true", code="''")]))
-        .groupBy([column for column in postings.columns if column != "amount"])
-        .agg(*named(amount="try_sum(amount)"))
+        layout.gather(union_all([postings, all_lines]))
+        .groupBy(postings.drop("amount", "is_overflow").columns)
+        .agg(*named(amount="try_sum(amount)", is_overflow="any(is_overflow) IS TRUE"))
         .join(carts, "cart_id")
     )
 
@@ -83,7 +96,8 @@ def assemble_quote(
 ) -> DataFrame:
     """The discount and deposit rows of each cart, by amount descending, with its ``cart_day``.
 
-    Descriptions can be long, so they are looked up last.
+    ``is_overflow`` marks a row whose amount is wrong because it is too large to hold. Descriptions
+    can be long, so they are looked up last.
     """
     rows = entries.selectExpr(
         "cart_id",
@@ -94,6 +108,7 @@ def assemble_quote(
         "IF(is_line, deposit_account_id, account_id) AS account_id",
         "coalesce(student_id, 0) AS student_id",
         "cart_day",
+        f"is_overflow OR amount IS NOT NULL AND {to_money('amount')} IS NULL AS is_overflow",
     )
     labels = derive(deposit_labels(products), is_deposit="true").union(
         discounts.selectExpr("discount_id", "coalesce(description, '')", "false")
@@ -101,7 +116,7 @@ def assemble_quote(
     labelled = rows.join(
         broadcast_if_small(labels, products, discounts), ["product_id", "is_deposit"]
     )
-    if not is_small(products, discounts):
+    if not is_small(labels, products, discounts):
         labelled = layout.gather(labelled)
     ordered = layout.sort(labelled, _QUOTE_ORDER, descending=["amount"])
-    return ordered.selectExpr(*QUOTE_SCHEMA.names, "cart_day")
+    return ordered.selectExpr(*QUOTE_SCHEMA.names, "cart_day", "is_overflow")

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartquote.functions.columns import named
 
-# Counted in stored, compressed bytes.
-BROADCAST_LIMIT_BYTES = 8 * 1024 * 1024
+# Counted as the rows lie in memory. Files that take an eighth of this are not even measured.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+_FIELD_BYTES = 8
+
+# Up to this many keys of a batch are handed to the scan one by one; beyond it, their range.
+_LISTED_KEYS = 1_000
+
+_measures: WeakKeyDictionary[DataFrame, tuple[int, int]] = WeakKeyDictionary()
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -18,18 +25,48 @@ def stored_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_small(*tables: DataFrame) -> bool:
-    """Whether the tables together are small enough to broadcast."""
-    return sum(map(stored_bytes, tables)) <= BROADCAST_LIMIT_BYTES
+def is_small(rows: DataFrame, *bounds: DataFrame) -> bool:
+    """Whether ``rows`` fit a broadcast, by their number, their columns and their texts.
+
+    For rows that are costly to compute, pass as ``bounds`` the stored tables that together have at
+    least as many rows and as much text, and these are measured instead.
+    """
+    tables = bounds or [rows]
+    if 8 * sum(map(stored_bytes, tables)) > BROADCAST_LIMIT_BYTES:
+        return False
+    count, text_bytes = map(sum, zip(*map(_measure, tables)))
+    return count * _FIELD_BYTES * (len(rows.columns) + 1) + text_bytes <= BROADCAST_LIMIT_BYTES
+
+
+def _measure(table: DataFrame) -> tuple[int, int]:
+    """A small file can hold any number of rows, so they and their texts are counted, once."""
+    if table not in _measures:
+        varying = [name for name, kind in table.dtypes if kind == "string" or "<" in kind]
+        lengths = (f" + coalesce(sum(octet_length(STRING({name}))), 0)" for name in varying)
+        (measure,) = table.coalesce(1).selectExpr("count(*)", f"0{''.join(lengths)}").collect()
+        _measures[table] = tuple(measure)
+    return _measures[table]
 
 
 def broadcast_if_small(rows: DataFrame, *bounds: DataFrame) -> DataFrame:
-    """Mark ``rows`` for broadcast if they are small; otherwise leave the join to a shuffle.
+    """Mark ``rows`` for broadcast if :func:`is_small`; otherwise leave the join to a shuffle."""
+    return rows.hint("broadcast") if is_small(rows, *bounds) else rows
+
+
+def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows whose whole-number ``key`` is in a stored ``batch``.
 
-    Spark overrates the size of joined rows by far. Pass as ``bounds`` the stored tables that
-    ``rows`` cannot outgrow, and their size is checked instead.
+    The keys also reach the scans, which then skip the files and row groups that cannot hold them.
     """
-    return rows.hint("broadcast") if is_small(*(bounds or [rows])) else rows
+    keys = batch.select(key).dropna()
+    first, last, count = keys.selectExpr(f"min({key})", f"max({key})", "count(*)").first()
+    if count <= _LISTED_KEYS:
+        listed = ", ".join(f"{value}L" for (value,) in keys.collect()) or "NULL"
+        return lambda rows: rows.where(f"{key} IN ({listed})")
+    wanted = keys.distinct()
+    if 2 * _FIELD_BYTES * count <= BROADCAST_LIMIT_BYTES:
+        wanted = wanted.hint("broadcast")
+    return lambda rows: rows.where(F.col(key).between(first, last)).join(wanted, key, "left_semi")
 
 
 def lookup_table(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:

@@ -21,10 +21,13 @@ from cartquote.plans import ranges
 from cartquote.plans.joins import attach, is_small, stored_bytes
 from cartquote.plans.scratch import materialize
 
-# Sizes of stored lines: the least that is worth a task, and the least that adaptive execution
-# leaves as a partition of its own.
+# Sizes of stored lines: the least that is worth a task, and the most that one should get. That is
+# about a million lines, which fan out into ten million links.
 _WORTH_A_TASK_BYTES = 80 * 1024
-_MERGED_BELOW_BYTES = 1024 * 1024
+_FULL_TASK_BYTES = 8 * 1024 * 1024
+
+# Spark reports far more than this for rows whose size it does not know.
+_UNKNOWN_BYTES = 1 << 50
 
 
 @dataclass(frozen=True)
@@ -75,15 +78,14 @@ class Colocated(Layout):
 
     @classmethod
     def sized_for(cls, lines: DataFrame) -> Colocated:
-        """Enough partitions to busy all cores, and for large inputs the session's usual number."""
+        """Enough partitions to busy all cores, and more in proportion to the lines."""
         spark, size = lines.sparkSession, stored_bytes(lines)
         cores = spark.sparkContext.defaultParallelism
         usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        if size > cores * _MERGED_BELOW_BYTES:
-            return cls(partitions=max(cores, min(size // _MERGED_BELOW_BYTES, usual)))
-        partitions = min(size // _WORTH_A_TASK_BYTES, cores)
+        needed = usual if size >= _UNKNOWN_BYTES else size // _FULL_TASK_BYTES
+        partitions = max(needed, min(size // _WORTH_A_TASK_BYTES, cores), 2)
         # A shuffle just like that of a preceding join would be dropped, and merged after all.
-        return cls(partitions=max(partitions - 1 if partitions == usual else partitions, 2))
+        return cls(partitions=2 * partitions if partitions == usual else partitions)
 
     def gather(self, rows):
         return rows.repartition(self.partitions, "cart_id")

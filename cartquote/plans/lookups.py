@@ -6,45 +6,63 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from cartquote.functions.columns import derive, union_all
 from cartquote.operators import eligibility, pruning
-from cartquote.plans.joins import broadcast_if_small
+from cartquote.plans.joins import broadcast_if_small, lookup_table
 from cartquote.plans.scratch import materialize
 from cartquote.sources.inputs import Inputs
 
 
 @dataclass(frozen=True)
 class Lookups:
-    """Rules by product, unlocked discounts by student, and redemptions by holder and day."""
+    """Rules by product, usable codes, facts by student, and redemptions by household and day."""
 
     rules: DataFrame
-    unlocked: DataFrame
-    redeemed: DataFrame
+    codes: DataFrame
+    students: DataFrame
+    households: DataFrame
 
     @classmethod
     def of(cls, inputs: Inputs) -> Lookups:
-        """The lookups as part of the plan that uses them."""
+        """The lookups as part of the plan that uses them. Catalog and calendar bound their sets."""
+        redeemed = pruning.redemptions(inputs.invoices, inputs.invoice_items, inputs.discounts)
+        student_facts = [
+            eligibility.unlocked_discounts(inputs.student_attributes, inputs.discount_attributes),
+            redeemed.where("holder_type = 'Student'").selectExpr(
+                "holder_id AS student_id", "struct(issued_date, discount_id) AS redemption"
+            ),
+        ]
         return cls(
             eligibility.covering_rules(
                 inputs.discounts, inputs.discount_products, inputs.discount_attributes
             ),
-            eligibility.unlocked_discounts(inputs.student_attributes, inputs.discount_attributes),
-            pruning.redemptions(inputs.invoices, inputs.invoice_items, inputs.discounts),
+            eligibility.usable_codes(inputs.discount_codes),
+            lookup_table(
+                union_all(student_facts),
+                ["student_id"],
+                unlocked="collect_set(discount_id)",
+                redemptions="collect_set(redemption)",
+            ),
+            lookup_table(
+                redeemed.where("holder_type != 'Student'"),
+                ["holder_id", "issued_date"],
+                redeemed="collect_set(struct(holder_type, discount_id))",
+            ).toDF("household_id", "cart_day", "household_redeemed"),
         )
 
     def stored(self) -> Lookups:
         """The lookups computed once, for a job that prices many batches of carts."""
-        return Lookups(
-            broadcast_if_small(materialize(self.rules)),
-            materialize(self.unlocked),
-            materialize(self.redeemed),
-        )
+        large = map(materialize, (self.codes, self.students, self.households))
+        return Lookups(broadcast_if_small(materialize(self.rules)), *large)
 
     def enrich(self, lines: DataFrame, carts: DataFrame) -> DataFrame:
-        """The lines of normalized carts, with what is unlocked for them and what is redeemed.
+        """Add the normalized cart, ``unlocked``, ``student_redeemed`` and ``household_redeemed``.
 
         These joins are with large tables, so they happen while there is still one row per line.
+        The lines move once by cart and once by student.
         """
-        booked = lines.join(self.unlocked, "student_id", "left").join(
-            pruning.with_redeemed(carts, self.redeemed, "household"), "cart_id"
-        )
-        return pruning.with_redeemed(booked, self.redeemed, "student")
+        asked = carts.join(self.households, ["household_id", "cart_day"], "left")
+        return derive(
+            lines.join(asked, "cart_id").join(self.students, "student_id", "left"),
+            student_redeemed="filter(redemptions, it -> it.issued_date = cart_day).discount_id",
+        ).drop("redemptions")

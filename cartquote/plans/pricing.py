@@ -18,6 +18,7 @@ from cartquote.operators import (
     quote,
     selection,
 )
+from cartquote.plans.joins import key_filter
 from cartquote.plans.layouts import Colocated, Layout, Spread
 from cartquote.plans.lookups import Lookups
 from cartquote.plans.scratch import materialize
@@ -98,8 +99,9 @@ class CartBatch:
         lines = carts.with_cart_figures(carts.look_up_products(lines, inputs.products), self.layout)
         matches = eligibility.match_products(lines, self.lookups.rules)
         matches = pruning.exclude_redeemed(eligibility.filter_attributes(matches))
-        codes = eligibility.valid_codes(inputs.cart_codes, inputs.discount_codes)
-        return eligibility.count_lines(eligibility.attach_codes(matches, codes), self.layout)
+        codes = eligibility.look_up_codes(inputs.cart_codes, self.lookups.codes)
+        coded = eligibility.attach_codes(matches, codes, self.layout)
+        return eligibility.count_lines(coded, self.layout)
 
     @cached_property
     def contending_offers(self) -> DataFrame:
@@ -116,13 +118,13 @@ class CartBatch:
         """The discount rows and, as ``is_line``, the listed lines with net price and deposit."""
         inputs = self.inputs
         postings = quote.post_amounts(
-            normalized_carts(inputs), inputs.cart_lines, self.contest.granted, self.layout
+            normalized_carts(inputs), inputs.cart_lines, self.contest.ranked, self.layout
         )
         return quote.deposit_rows(quote.net_lines(postings, inputs.products))
 
     @cached_property
     def quotes(self) -> DataFrame:
-        """The quote rows, with ``cart_day``."""
+        """The quote rows, with ``cart_day`` and ``is_overflow``."""
         inputs = self.inputs
         return quote.assemble_quote(self.entries, inputs.products, inputs.discounts, self.layout)
 
@@ -155,10 +157,15 @@ class Pricing:
         """Every line of a listed product, with its discount, net price and deposit."""
         return self.entries.where("is_line")
 
+    @cached_property
+    def checked_quotes(self) -> DataFrame:
+        """The quote rows, with ``cart_day`` and ``is_overflow``."""
+        return self.each(lambda batch: batch.quotes)
+
     @cached_property
     def dated_quotes(self) -> DataFrame:
         """The quote rows, with ``cart_day``."""
-        return self.each(lambda batch: batch.quotes)
+        return self.checked_quotes.drop("is_overflow")
 
     @cached_property
     def quotes(self) -> DataFrame:
@@ -186,24 +193,16 @@ def only_carts(inputs: Inputs, wanted: DataFrame) -> Inputs:
 def with_carts(inputs: Inputs, batch: DataFrame) -> Inputs:
     """The inputs for pricing a stored ``batch`` of carts.
 
-    The batch's ranges of ids and days become filters on the other tables, so that the scans skip
-    files outside them.
+    The batch's ids and days become filters on the other tables, so that the scans skip files
+    outside them. Its lines are stored, since pricing reads them thrice and is sized by them.
     """
     inputs = inputs.replace(carts=batch)
-    first_id, last_id, first_day, last_day = (
-        normalized_carts(inputs)
-        .selectExpr("min(cart_id)", "max(cart_id)", "min(cart_day)", "max(cart_day)")
-        .first()
-    )
-    ids = batch.select("cart_id")
-
-    def of_batch(rows: DataFrame) -> DataFrame:
-        return rows.where(rows.cart_id.between(first_id, last_id)).join(ids, "cart_id", "left_semi")
-
+    days = normalized_carts(inputs).selectExpr("min(cart_day)", "max(cart_day)").first()
+    of_batch = key_filter(batch, "cart_id")
     return inputs.replace(
-        cart_lines=of_batch(inputs.cart_lines),
+        cart_lines=materialize(of_batch(inputs.cart_lines)),
         cart_codes=of_batch(inputs.cart_codes),
-        invoices=inputs.invoices.where(inputs.invoices.issued_date.between(first_day, last_day)),
+        invoices=inputs.invoices.where(inputs.invoices.issued_date.between(*days)),
     )
 
 

@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cartquote.jobs import price, quote_store
-from cartquote.models import conversion, forecast, recommend, uplift
+from cartquote.jobs import price, quote_store, reminders
+from cartquote.models import conversion, forecast, recommend, trials, uplift
 from cartquote.reports import (
     audits,
     billing,
@@ -25,6 +25,7 @@ from cartquote.stages import carts, eligibility, results, steps
 _FUNCTIONS = (
     price.price_carts,
     quote_store.backfill_daily_quotes,
+    reminders.abandoned_cart_reminders,
     carts.load_inputs,
     carts.normalize_carts,
     carts.price_lines,
@@ -91,6 +92,7 @@ _FUNCTIONS = (
     recommend.recommend_products,
     forecast.forecast_daily_savings,
     uplift.estimate_discount_uplift,
+    trials.measure_trial_uplift,
 )
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {query.__name__: query for query in _FUNCTIONS}

@@ -121,7 +121,6 @@ def _input_checks(inputs: Inputs) -> dict[str, tuple[DataFrame, DataFrame]]:
     """For each check, the table that it looks at and the offenders that it finds."""
     carts, lines, codes = inputs.carts, inputs.cart_lines, inputs.cart_codes
     coverage, items = inputs.discount_products, inputs.invoice_items
-    typed = derive(codes, code=plain("code")).where("code != ''")
     return {
         "cart_no_household": (carts, _offenders(carts.where("household_id IS NULL"))),
         "cart_no_lines": (carts, _orphans(carts, lines.select("cart_id").distinct(), "cart_id")),
@@ -129,7 +128,7 @@ def _input_checks(inputs: Inputs) -> dict[str, tuple[DataFrame, DataFrame]]:
         "line_no_product": (lines, _orphans(lines, inputs.products, "product_id")),
         "line_no_student": (lines, _offenders(lines.where("student_id IS NULL"))),
         "code_no_cart": (codes, _orphans(codes, carts, "cart_id")),
-        "code_repeated": (codes, _repeats(typed)),
+        "code_repeated": (codes, _repeated_codes(codes)),
         "coverage_repeated": (coverage, _repeats(coverage.dropna())),
         "item_no_invoice": (items, _orphans(items, inputs.invoices, "invoice_id")),
     }
@@ -152,5 +151,14 @@ def _repeats(rows: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_codes(codes: DataFrame) -> DataFrame:
+    """The rows as typed. Of a cart's rows with one code, one of the first spelling is in order."""
+    first = f"min(code) OVER (PARTITION BY cart_id, {plain('code')})"
+    spellings = codes.where("rtrim(code) != ''").groupBy(codes.columns).count()
+    return spellings.selectExpr(
+        f"{_as_json(codes)} AS offending_row", f"count - INT(code = {first}) AS row_count"
+    ).where("row_count > 0")
+
+
 def _as_json(rows: DataFrame) -> str:
     return f"to_json(struct({', '.join(rows.columns)}), map('ignoreNullFields', 'false'))"

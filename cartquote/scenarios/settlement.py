@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,11 +11,15 @@ from cartquote.functions.columns import derive, named, union_all
 from cartquote.functions.money import money_columns, total_cents
 from cartquote.functions.text import plain
 from cartquote.operators import eligibility
-from cartquote.plans.joins import lookup_table
+from cartquote.plans.joins import attach, key_filter, lookup_table
 from cartquote.plans.layouts import Layout
 from cartquote.plans.pricing import Contest, Pricing, only_carts
-from cartquote.plans.scratch import materialize, scratch_path
+from cartquote.plans.scratch import materialize, scratch_path, scratch_scope
 from cartquote.sources.inputs import Inputs, Source, read_inputs
+from cartquote.sources.stores import BatchLog, latest_rows
+
+# A cart's wish for one claim, or with a null claim for all its other discounts.
+_WISH = ("cart_id", "as_of", "claim")
 
 _CODE_CLAIM = "IF(code != '', struct(discount_id, code), NULL)"
 
@@ -85,50 +90,70 @@ def settle_in_order(inputs: Inputs, claim: str) -> Settlement:
     everything were free. Each pass then closes a claim to the carts after its first winner, and
     prices again only the carts for which something closed or reopened. A cart depends on earlier
     carts alone, so this ends in the one-by-one result, after as many passes as the longest chain
-    of carts that push each other to another offer.
+    of carts that push each other to another offer. A pass writes only the carts that it prices.
     """
     parts = [
         (materialize(derive(batch.contending_offers, claim=claim)), batch.layout)
         for batch in Pricing(inputs).batches
     ]
-    wishes = union_all(
-        offers.where("claim IS NOT NULL").selectExpr(
-            "cart_id", "as_of", "claim", "false AS is_closed"
+    wishes = union_all(offers.select(*_WISH) for offers, _ in parts)
+    first_pass = _outcomes(derive(wishes, is_closed="false", is_won="false"), parts, claim, 0)
+    path = scratch_path(inputs.spark, "claims")
+    log = BatchLog(inputs.spark, path, first_pass.schema, "cart_id", latest_rows(*_WISH))
+    independent = priced = log.append(0, first_pass)
+    for version in count(1):
+        with scratch_scope():
+            turned = materialize(_turned_wishes(log, priced))
+            if turned.isEmpty():
+                return Settlement(independent.where("is_won"), log.read().where("is_won"))
+            of_carts = key_filter(turned, "cart_id")
+            wishes = attach(log.read(of_carts), turned, ["cart_id", "claim"])
+            wishes = materialize(derive(wishes, is_closed="coalesce(closes, is_closed)"))
+            closed = wishes.where("is_closed")
+            still_open = [
+                (of_carts(offers).join(closed, ["cart_id", "claim"], "left_anti"), layout)
+                for offers, layout in parts
+            ]
+            priced = log.append(version, _outcomes(wishes, still_open, claim, version))
+
+
+def _outcomes(
+    wishes: DataFrame, parts: list[tuple[DataFrame, Layout]], claim: str, version: int
+) -> DataFrame:
+    """Price the offers, and say of each wish whether it ``is_won`` now and whether that is news."""
+    wins = (
+        Contest.rerun(layout.gather(offers), layout, keep=["once_per_day"]).granted.selectExpr(
+            "cart_id", "as_of", f"{claim} AS claim", "amount", "true AS wins"
         )
-        for offers, _ in parts
-    ).distinct()
-    independent = won = materialize(union_all(_wins(*part, claim) for part in parts))
-    while True:
-        wishes = materialize(_close_after_first_winner(wishes, won))
-        affected = wishes.where("has_changed").select("cart_id")
-        if affected.isEmpty():
-            return Settlement(independent, won)
-        closed = wishes.where("is_closed")
-        outcomes = [won.join(affected, "cart_id", "left_anti")]
-        for offers, layout in parts:
-            still_open = offers.join(affected, "cart_id", "left_semi").join(
-                closed, ["cart_id", "claim"], "left_anti"
+        for offers, layout in parts
+    )
+    return (
+        union_all([wishes.select(*_WISH, "is_closed", "is_won"), *wins])
+        .groupBy(*_WISH)
+        .agg(
+            *named(
+                version=str(version),
+                is_closed="any(is_closed)",
+                is_won="count(wins) > 0",
+                is_news="any(is_won) != (count(wins) > 0)",
+                amount=total_cents("amount"),
             )
-            outcomes.append(_wins(still_open, layout, claim))
-        won = materialize(union_all(outcomes))
-
-
-def _wins(offers: DataFrame, layout: Layout, claim: str) -> DataFrame:
-    granted = Contest.rerun(layout.gather(offers), layout, keep=["once_per_day"]).granted
-    return granted.groupBy("cart_id", "as_of", *named(claim=claim)).agg(
-        *named(amount=total_cents("amount"))
+        )
     )
 
 
-def _close_after_first_winner(wishes: DataFrame, won: DataFrame) -> DataFrame:
+def _turned_wishes(log: BatchLog, priced: DataFrame) -> DataFrame:
+    """The wishes that close or reopen, among those for claims that were just won or lost."""
+    news = priced.where("is_news AND claim IS NOT NULL")
+    claims = lookup_table(news, ["claim"], carts="count(*)")
+    wishes = log.read(lambda rows: rows.join(claims, "claim", "left_semi"))
     turn = "struct(as_of, cart_id)"
-    winners = lookup_table(won.where("claim IS NOT NULL"), ["claim"], first_turn=f"min({turn})")
-    is_closed = f"({turn} > first_turn) IS TRUE"
-    return derive(
-        wishes.join(winners, "claim", "left"),
-        has_changed=f"({is_closed}) != is_closed",
-        is_closed=is_closed,
-    ).drop("first_turn")
+    winners = lookup_table(wishes.where("is_won"), ["claim"], first_turn=f"min({turn})")
+    return (
+        derive(wishes.join(winners, "claim", "left"), closes=f"({turn} > first_turn) IS TRUE")
+        .where("closes != is_closed")
+        .select("cart_id", "claim", "closes")
+    )
 
 
 def _carts_sharing_a_limit(inputs: Inputs) -> DataFrame:

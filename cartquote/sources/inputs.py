@@ -11,9 +11,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cartquote.sources import files
-from cartquote.sources.schemas import INPUT_SCHEMAS
+from cartquote.sources.schemas import INPUT_SCHEMAS, PRICING_SCHEMAS
 
-ALL_TABLES = tuple(INPUT_SCHEMAS)
+# All that pricing reads. A job that needs one of the other input tables names it.
+ALL_TABLES = tuple(PRICING_SCHEMAS)
 
 # Carts without a time of their own are priced as of the run time. It is a parameter and never
 # the clock, so that a rerun gives the same quotes.

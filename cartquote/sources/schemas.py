@@ -29,7 +29,7 @@ def schema_of(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
-INPUT_SCHEMAS: dict[str, StructType] = {
+PRICING_SCHEMAS: dict[str, StructType] = {
     "carts": schema_of(
         cart_id=ID, household_id=ID, additional_deposit=FLAG, pay_in_full=FLAG, as_of=TIME
     ),
@@ -75,6 +75,11 @@ INPUT_SCHEMAS: dict[str, StructType] = {
     "invoice_items": schema_of(invoice_id=ID, product_id=ID),
 }
 
+INPUT_SCHEMAS = PRICING_SCHEMAS | {
+    "invoice_carts": schema_of(invoice_id=ID, cart_id=ID),
+    "discount_trials": schema_of(cart_id=ID, discount_id=ID, is_withheld=FLAG),
+}
+
 QUOTE_SCHEMA = schema_of(
     cart_id=ID,
     product_id=ID,

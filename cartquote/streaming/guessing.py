@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from cartquote.functions.clock import month_start
 from cartquote.functions.columns import named
 from cartquote.functions.text import plain
-from cartquote.plans.joins import lookup_table
+from cartquote.plans.joins import key_filter
 from cartquote.plans.scratch import materialize
 from cartquote.sources.inputs import Source, read_inputs
 from cartquote.sources.schemas import COUNT, ID, TEXT, TIME, schema_of
-from cartquote.sources.stores import PartitionedTable
+from cartquote.sources.stores import BatchLog
 from cartquote.streaming.base import StreamJob
 
 _WINDOW = "window(as_of, '60 minutes', '15 minutes')"
+_ALERT_KEY = ["household_id", "window_start"]
 
 
 class CodeGuessingStream(StreamJob):
@@ -29,18 +32,17 @@ class CodeGuessingStream(StreamJob):
         super().__init__(spark, path)
         self.inputs = read_inputs(spark, source, "carts", "discount_codes")
         self.min_codes = min_codes
-        self.tallies = PartitionedTable(
-            spark,
-            f"{path}/tallies",
-            schema_of(household_id=ID, window_start=TIME, plain_code=TEXT, guesses=COUNT),
-            partition=month_start("window_start"),
-        )
-        self.alerts = PartitionedTable(
-            spark,
-            f"{path}/alerts",
-            schema_of(household_id=ID, window_start=TIME, distinct_codes=COUNT, guess_count=COUNT),
-            partition=month_start("window_start"),
-        )
+        self.listed: DataFrame | None = None
+        window = {"household_id": ID, "window_start": TIME}
+        tallies = schema_of(**window, plain_code=TEXT, guesses=COUNT)
+        alerts = schema_of(**window, distinct_codes=COUNT, guess_count=COUNT)
+        self.tallies = BatchLog(spark, f"{path}/tallies", tallies, "household_id", _add_up_guesses)
+        self.store = BatchLog(spark, f"{path}/alerts", alerts, "household_id", _highest_alerts)
+
+    def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
+        codes = self.inputs.discount_codes.selectExpr(f"{plain('code')} AS plain_code")
+        self.listed = self.listed or materialize(codes.distinct())
+        return super().start(*streams, **trigger)
 
     def changes(self, cart_codes: DataFrame) -> DataFrame:
         typed = cart_codes.selectExpr("cart_id", f"{plain('code')} AS plain_code")
@@ -48,36 +50,35 @@ class CodeGuessingStream(StreamJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         guesses = materialize(self._guesses(batch))
-
-        def add_to(stored: DataFrame) -> DataFrame:
-            return (
-                stored.unionByName(guesses)
-                .groupBy("household_id", "window_start", "plain_code")
-                .agg(*named(guesses="sum(guesses)"))
-            )
-
-        self.tallies.merge_batch(batch_id, guesses, add_to)
+        if not self.tallies.has_batch(batch_id):
+            self.tallies.append(batch_id, guesses)
+        of_batch = key_filter(guesses, "household_id")
+        touched = guesses.select(_ALERT_KEY).distinct()
         alerts = (
-            self.tallies.read(self.tallies.partitions_of(guesses))
-            .groupBy("household_id", "window_start")
+            self.tallies.read(lambda rows: of_batch(rows).join(touched, _ALERT_KEY, "left_semi"))
+            .groupBy(_ALERT_KEY)
             .agg(*named(distinct_codes="count(*)", guess_count="sum(guesses)"))
             .where(f"distinct_codes >= {self.min_codes}")
         )
-        self.alerts.merge_batch(batch_id, guesses, lambda outdated: alerts)
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+        self.store.append(batch_id, alerts)
 
     def _guesses(self, entries: DataFrame) -> DataFrame:
-        listed = lookup_table(
-            self.inputs.discount_codes.selectExpr(f"{plain('code')} AS plain_code"),
-            ["plain_code"],
-            listings="count(*)",
-        )
-        return (
+        carts = key_filter(entries, "cart_id")(self.inputs.carts)
+        return _add_up_guesses(
             entries.groupBy("cart_id", "plain_code")
             .agg(*named(guesses="count(*)"))
-            .join(listed, "plain_code", "left_anti")
-            .join(self.inputs.carts.dropna(subset=["household_id", "as_of"]), "cart_id")
+            .join(self.listed, "plain_code", "left_anti")
+            .join(carts.dropna(subset=["household_id", "as_of"]), "cart_id")
             .selectExpr("household_id", f"{_WINDOW}.start AS window_start", "plain_code", "guesses")
         )
+
+
+def _add_up_guesses(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*_ALERT_KEY, "plain_code").agg(*named(guesses="sum(guesses)"))
+
+
+def _highest_alerts(alerts: DataFrame) -> DataFrame:
+    """Counts only grow, so the highest are the latest."""
+    return alerts.groupBy(_ALERT_KEY).agg(
+        *named(distinct_codes="max(distinct_codes)", guess_count="max(guess_count)")
+    )

@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from cartquote.functions.clock import month_start
 from cartquote.functions.columns import derive, named
 from cartquote.operators.pruning import billed_discounts, list_by_holder, standing_invoices
 from cartquote.sources.inputs import Source, read_inputs
 from cartquote.sources.schemas import COUNT, DAY, ID, TEXT, schema_of
-from cartquote.sources.stores import PartitionedTable
+from cartquote.sources.stores import BatchLog
 from cartquote.streaming.base import StreamJob
 
+# No row is too late to count, so the state only grows. RocksDB keeps it off the heap, and with a
+# changelog a batch saves only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class RedemptionIndexStream(StreamJob):
     """Keeps how many invoices redeemed each once-per-day discount, per day and holder.
@@ -24,42 +36,39 @@ class RedemptionIndexStream(StreamJob):
 
     def __init__(self, spark: SparkSession, source: Source, path: str) -> None:
         super().__init__(spark, path)
-        self.limited = read_inputs(spark, source, "discounts").discounts.where("once_per_day")
-        self.index = PartitionedTable(
-            spark,
-            f"{path}/index",
-            schema_of(
-                issued_date=DAY,
-                discount_id=ID,
-                holder_type=TEXT,
-                holder_id=ID,
-                invoice_count=COUNT,
-                first_invoice_id=ID,
-            ),
-            partition=month_start("issued_date"),
+        self.discounts = read_inputs(spark, source, "discounts").discounts
+        schema = schema_of(
+            issued_date=DAY,
+            discount_id=ID,
+            holder_type=TEXT,
+            holder_id=ID,
+            invoice_count=COUNT,
+            first_invoice_id=ID,
         )
+        self.store = BatchLog(spark, f"{path}/index", schema, "issued_date", _add_up_invoices)
+
+    def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
+        # A stream copies the session's settings as it starts, so they can be put back at once.
+        settings = self.spark.conf
+        with ExitStack() as restore:
+            for name, value in _STATE_SETTINGS.items():
+                if (earlier := settings.get(name, None)) is None:
+                    restore.callback(settings.unset, name)
+                else:
+                    restore.callback(settings.set, name, earlier)
+                settings.set(name, value)
+            return super().start(*streams, **trigger)
 
     def changes(self, invoices: DataFrame, invoice_items: DataFrame) -> DataFrame:
-        items = billed_discounts(invoice_items, self.limited).dropDuplicates()
+        items = billed_discounts(invoice_items, self.discounts, "once_per_day").dropDuplicates()
         return list_by_holder(items.join(standing_invoices(invoices), "invoice_id"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        additions = derive(batch, invoice_count="1L").withColumnRenamed(
-            "invoice_id", "first_invoice_id"
-        )
-
-        def add_to(stored: DataFrame) -> DataFrame:
-            return (
-                stored.unionByName(additions)
-                .groupBy("issued_date", "discount_id", "holder_type", "holder_id")
-                .agg(
-                    *named(
-                        invoice_count="sum(invoice_count)", first_invoice_id="min(first_invoice_id)"
-                    )
-                )
-            )
+        additions = derive(batch, invoice_count="1L", first_invoice_id="invoice_id")
+        self.store.append(batch_id, _add_up_invoices(additions))
 
-        self.index.merge_batch(batch_id, additions, add_to)
 
-    def result(self) -> DataFrame:
-        return self.index.read()
+def _add_up_invoices(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("issued_date", "discount_id", "holder_type", "holder_id").agg(
+        *named(invoice_count="sum(invoice_count)", first_invoice_id="min(first_invoice_id)")
+    )

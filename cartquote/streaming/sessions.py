@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartquote.functions.clock import slot_start
 from cartquote.functions.columns import derive, named
 from cartquote.sources.schemas import COUNT, ID, TIME, schema_of
-from cartquote.sources.stores import PartitionedTable
+from cartquote.sources.stores import BatchLog
 from cartquote.streaming.base import StreamJob
 
 SESSION_GAP_MINUTES = 30
@@ -17,49 +17,42 @@ class ShoppingSessionStream(StreamJob):
     """Keeps the sessions of each household: runs of carts at most 30 minutes apart.
 
     A late cart can extend a stored session or join two. Spark's own session windows would need a
-    watermark for this, or else rewrite every session in every batch.
+    watermark for this, or else rewrite every session in every batch. Here a batch writes its own
+    sessions, and the store joins them to the stored ones on reading and when it combines parts.
     """
 
     streamed_tables = ("carts",)
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.sessions = PartitionedTable(
-            spark,
-            f"{path}/sessions",
-            schema_of(
-                household_id=ID,
-                session_start=TIME,
-                session_end=TIME,
-                first_cart_id=ID,
-                last_cart_id=ID,
-                cart_count=COUNT,
-            ),
-            partition=f"pmod(xxhash64(household_id), {buckets})",
+        schema = schema_of(
+            household_id=ID,
+            session_start=TIME,
+            session_end=TIME,
+            first_cart_id=ID,
+            last_cart_id=ID,
+            cart_count=COUNT,
         )
+        self.store = BatchLog(spark, f"{path}/sessions", schema, "household_id", join_sessions)
 
     def changes(self, carts: DataFrame) -> DataFrame:
-        """Each cart with a household and a time, as a session of its own."""
-        return carts.dropna(subset=["household_id", "as_of"]).selectExpr(
-            "household_id",
-            "as_of AS session_start",
-            "as_of AS session_end",
-            "cart_id AS first_cart_id",
-            "cart_id AS last_cart_id",
-            "1L AS cart_count",
-        )
+        return single_cart_sessions(carts, cart_count="1L")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self.sessions.merge_batch(
-            batch_id, batch, lambda stored: join_sessions(stored.unionByName(batch))
-        )
+        self.store.append(batch_id, join_sessions(batch))
 
-    def result(self) -> DataFrame:
-        return self.sessions.read()
+
+def single_cart_sessions(carts: DataFrame, **counts: str) -> DataFrame:
+    """Each cart with a household and a time as a session of its own, with ``<name>_count``s."""
+    return carts.dropna(subset=["household_id", "as_of"]).select(
+        "household_id",
+        *named(session_start="as_of", session_end="as_of"),
+        *named(first_cart_id="cart_id", last_cart_id="cart_id", **counts),
+    )
 
 
 def join_sessions(sessions: DataFrame) -> DataFrame:
-    """Join the sessions of a household that overlap or lie within the gap of each other.
+    """Join the sessions of a household that overlap or lie within the gap, adding up their counts.
 
     Sessions that start in the same gap-long slot always join, so they are aggregated first. That
     leaves the window a number of rows bounded by the calendar, however busy the household is.
@@ -75,14 +68,17 @@ def join_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def _combine(sessions: DataFrame) -> DataFrame:
+    sums = {name: f"sum({name})" for name in sessions.columns if name.endswith("_count")}
     return (
         sessions.groupBy("household_id", "together")
         .agg(
             *named(
-                opening="min(struct(session_start, first_cart_id))",
-                closing="max(struct(session_end, last_cart_id))",
-                cart_count="sum(cart_count)",
+                session_start="min(session_start)",
+                session_end="max(session_end)",
+                first_cart_id="min(struct(session_start, first_cart_id)).first_cart_id",
+                last_cart_id="max(struct(session_end, last_cart_id)).last_cart_id",
+                **sums,
             )
         )
-        .selectExpr("household_id", "opening.*", "closing.*", "cart_count")
+        .drop("together")
     )

@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cartquote import duckdb_sql
 from cartquote.plans.pricing import COLOCATED_CART_SIZE
-from cartquote.sources.inputs import ALL_TABLES
+from cartquote.sources.schemas import INPUT_SCHEMAS
 
 
 class Expected:
@@ -21,7 +23,7 @@ class Expected:
     def __init__(self, folder: str) -> None:
         self.connection = duckdb.connect()
         self.computed: set[str] = set()
-        for name in ALL_TABLES:
+        for name in INPUT_SCHEMAS:
             self.connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
 
     def __getitem__(self, name: str) -> pa.Table:
@@ -84,3 +86,8 @@ def with_spread_carts(spark: SparkSession, above: int) -> SparkSession:
     session = spark.newSession()
     session.conf.set(COLOCATED_CART_SIZE, above)
     return session
+
+
+def rows_written(folder: Path) -> int:
+    """The rows in all Parquet files under a folder, whether or not they are still in use."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))

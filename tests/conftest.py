@@ -31,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_folder():
     """The path of the sample tables at a scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], f"sf{scale}")
 
 

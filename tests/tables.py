@@ -19,7 +19,7 @@ NOON = datetime(2025, 3, 10, 12)
 
 
 class Tables:
-    """The eleven input tables as lists of rows, each an attribute named after the table."""
+    """The input tables as lists of rows, each an attribute named after the table."""
 
     def __init__(self) -> None:
         self._ids = iter(range(1000, 10**9))
@@ -151,6 +151,9 @@ def random_tables(seed: int, carts: int = 400) -> Tables:
     tables.add("invoice_items", product_id=discounts[0])
     tables.add("discount_products", product_id=products[0])
     tables.add("discount_products", discount_id=2, product_id=products[0])
+    cart_ids = [1, *(cart.cart_id for cart in tables.carts)]
+    for invoice_id in [1, *(invoice.invoice_id for invoice in tables.invoices)]:
+        tables.add("invoice_carts", invoice_id=invoice_id, cart_id=rng.choice([None, *cart_ids]))
     return tables
 
 

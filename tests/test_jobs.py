@@ -1,11 +1,11 @@
-"""The jobs that keep stores: backfill, repricing, current quotes and ingestion."""
+"""The jobs that keep stores: backfill, repricing, current quotes, reminders and ingestion."""
 
 from __future__ import annotations
 
 import copy
 import json
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -14,8 +14,10 @@ from cartquote import Inputs
 from cartquote.jobs.current_quotes import CurrentQuotes
 from cartquote.jobs.ingest import ingest_requests
 from cartquote.jobs.quote_store import QuoteStore
+from cartquote.jobs.reminders import abandoned_cart_reminders
+from cartquote.jobs.stale import carts_touched
 from tests.by_hand import quotes_by_hand, time_of
-from tests.comparison import counted
+from tests.comparison import counted, rows_written
 from tests.stops import Stopped, stop_at_commit
 from tests.tables import NOON, Tables
 
@@ -54,6 +56,108 @@ def test_rerun_replaces_its_own_days_only(spark, tmp_path):
     assert totals == {1: 30, 2: 40}
 
 
+@pytest.mark.parametrize("rerun_again", [False, True])
+def test_a_stopped_rerun_resumes_with_its_unfinished_days(spark, tmp_path, rerun_again):
+    tables = Tables()
+    camp = tables.product(100, deposit=30)
+    for day in (1, 2):
+        tables.cart([(camp, 1)], as_of=datetime(2025, 5, day))
+    store = QuoteStore(spark, str(tmp_path / "store"))
+    store.backfill(Inputs.from_folder(spark, tables.write(tmp_path / "before")))
+
+    tables.products[0].deposit = Decimal(40)
+    corrected = Inputs.from_folder(spark, tables.write(tmp_path / "after"))
+    with stop_at_commit(2, after=True), pytest.raises(Stopped):
+        store.backfill(corrected, rerun=True, carts_per_commit=1)
+
+    assert store.complete_days() == {date(2025, 5, 1)}
+    assert store.backfill(corrected, rerun=rerun_again) == [date(2025, 5, 2)]
+    assert store.backfill(corrected) == []
+    assert stored_quotes(store) == quotes_by_hand(tables)
+
+
+def test_refreshing_equals_pricing_everything_anew(spark, odd_tables, odd_folder, tmp_path):
+    before = Inputs.from_folder(spark, odd_folder)
+    store = QuoteStore(spark, str(tmp_path / "store"))
+    store.backfill(before)
+    changed = copy.deepcopy(odd_tables)
+    changed.products[0].price = Decimal(90)
+    del changed.discount_codes[:6], changed.student_attributes[:9], changed.invoices[:30]
+    inputs = Inputs.from_folder(spark, changed.write(tmp_path / "changed"))
+
+    deltas = {row[:-1]: row.copies_delta for row in store.refresh(before, inputs).collect()}
+
+    old, new = quotes_by_hand(odd_tables), quotes_by_hand(changed)
+    assert deltas == {row: new[row] - old[row] for row in old | new if new[row] != old[row]}
+    assert deltas and store.refresh(before, inputs).isEmpty()
+    assert stored_quotes(store) == new
+
+
+def test_each_kind_of_change_touches_only_its_own_carts(spark, tmp_path):
+    tables = Tables()
+    camp, care, hat = tables.product(100), tables.product(40), tables.product(5)
+    daily = tables.discount("Fixed", -5, [camp], codes=["K"], once_per_day=True)
+    tables.discount("Fixed", -1, [hat])
+    touched = [
+        tables.cart([(care, 1)]),
+        tables.cart([(hat, 1)]),
+        tables.cart([(camp, 1)], ["k "]),
+        tables.cart([(camp, 2)]),
+        tables.cart([(camp, 3)]),
+        tables.cart([(camp, 1)], household_id=8),
+        tables.cart([]),
+    ]
+    tables.cart([(camp, 1)], ["draft"])
+    tables.cart([(camp, 3)], household_id=8, as_of=NOON + timedelta(1))
+    before = Inputs.from_folder(spark, tables.write(tmp_path / "before"))
+
+    tables.products[1].deposit = Decimal(1)
+    tables.discounts[1].min_count = 2
+    tables.discount_codes[0].is_applied = True
+    tables.add("discount_codes", discount_id=daily, code="draft", is_issued=False)
+    tables.add("student_attributes", student_id=2, attribute_id=1)
+    tables.invoice([daily], customer_id=8, person_id=3, person_type="Student")
+    tables.invoice([camp], customer_id=7)
+    tables.add("cart_lines", cart_id=touched[-1], line_id=1)
+    after = Inputs.from_folder(spark, tables.write(tmp_path / "after"))
+
+    assert sorted(row.cart_id for row in carts_touched(before, after).collect()) == touched
+
+
+def test_an_unbilled_sitting_gets_a_reminder_with_a_fresh_quote(spark, tmp_path):
+    tables = Tables()
+    camp = tables.product(100, deposit=30)
+    tables.discount("Percent", -0.2, [camp], expires_at=NOON + timedelta(1))
+    lasting = tables.discount("Percent", -0.1, [camp], expires_at=NOON + timedelta(30))
+    earlier = NOON - timedelta(minutes=30)
+    voided, last = tables.cart([], as_of=earlier), tables.cart([(camp, 1)])
+    billed = tables.cart([], household_id=8, as_of=earlier)
+    tables.cart([(camp, 2)], household_id=8)
+    tables.cart([(None, 3)], household_id=9)
+    tables.add("invoice_carts", invoice_id=tables.invoice([], voided_id=1), cart_id=voided)
+    tables.add("invoice_carts", invoice_id=tables.invoice([], issued_date=None), cart_id=billed)
+
+    reminders = abandoned_cart_reminders(spark, tables.write(tmp_path), str(tmp_path / "out"))
+
+    due, expiry = NOON + timedelta(7), NOON + timedelta(30)
+    assert counted(reminders) == {(last, 7, due, 70, 90, 30, expiry): 1}
+    quotes = spark.read.parquet(str(tmp_path / "out" / "quotes")).collect()
+    assert [(row.product_id, row.amount) for row in quotes] == [(camp, 30), (lasting, -10)]
+
+
+def test_a_merge_writes_rows_in_proportion_to_its_batch(spark, tmp_path):
+    tables = Tables()
+    camp = tables.product(100)
+    carts = [tables.cart([(camp, 1)], household_id=number % 2000) for number in range(2100)]
+    inputs = Inputs.from_folder(spark, tables.write(tmp_path / "in"))
+    table = CurrentQuotes(spark, str(tmp_path / "store"))
+
+    for test in ("<", ">="):
+        table.merge(inputs.replace(carts=inputs.carts.where(f"cart_id {test} {carts[2000]}")))
+    assert rows_written(tmp_path / "store") == 2 * 2100
+    assert sorted(row.cart_id for row in table.read().collect()) == carts[100:]
+
+
 def test_repricing_equals_pricing_everything_anew(spark, odd_tables, odd_folder, tmp_path):
     store = QuoteStore(spark, str(tmp_path / "store"))
     store.backfill(Inputs.from_folder(spark, odd_folder))
@@ -87,7 +191,7 @@ def test_current_quotes_survive_a_stop_and_a_repeat(spark, odd_tables, odd_folde
         inputs.replace(carts=inputs.carts.where(f"pay_in_full {test}"))
         for test in ("IS TRUE", "IS NOT TRUE")
     )
-    table = CurrentQuotes(spark, str(tmp_path), buckets=3)
+    table = CurrentQuotes(spark, str(tmp_path))
     table.merge(paid)
     before = counted(table.read())
     with stop_at_commit(1), pytest.raises(Stopped):

@@ -17,7 +17,9 @@ from cartquote.models import DEFAULT_CUTOFF, recommend
 from cartquote.models.conversion import predict_cart_conversion
 from cartquote.models.features import cart_examples
 from cartquote.models.forecast import forecast_daily_savings, forecast_days
+from cartquote.models.trials import measure_trial_uplift
 from cartquote.models.uplift import estimate_discount_uplift
+from cartquote.models.verdicts import verdict
 from tests.comparison import Expected
 from tests.tables import NOON, Tables
 
@@ -80,6 +82,7 @@ def test_recommendations_beat_the_most_popular_products(spark, sample_folder):
 
 def test_a_household_gets_all_products_that_remain(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(recommend, "_PRODUCTS_PER_SLICE", 2)
+    monkeypatch.setattr(recommend, "_HOUSEHOLDS_PER_BLOCK", 1)
     tables = Tables()
     products = [tables.product(10) for _ in range(5)]
     tables.cart([(product, 1) for product in products[:4]], household_id=2**40)
@@ -109,11 +112,26 @@ def test_forecast_beats_the_mean_of_the_past(spark, sample_folder):
         assert error < 0.7 * (past.astype(float).mean() - actual.astype(float)).abs().mean()
 
 
-def test_forecast_ignores_spikes_and_the_future(spark):
-    def usual(day):
-        season = 1 + 0.5 * math.sin(2 * math.pi * day.toordinal() / 365.25)
-        return round(100_000 * season * (0.5 if day.weekday() == 5 else 1))
+def usual(day):
+    season = 1 + 0.5 * math.sin(2 * math.pi * day.toordinal() / 365.25)
+    return round(100_000 * season * (0.5 if day.weekday() == 5 else 1))
+
+
+def test_forecast_has_no_cliff_at_a_year_and_shrugs_off_a_stray_date(spark):
+    def error(history_days, strays=()):
+        days = [DEFAULT_CUTOFF - timedelta(n + 1) for n in range(history_days)]
+        history = [*((day, usual(day)) for day in days), *strays]
+        daily = spark.createDataFrame(history, "day DATE, sales BIGINT")
+        rows = forecast_days(daily, ["sales"], DEFAULT_CUTOFF, date(2025, 12, 31)).collect()
+        return mean(abs(row.predicted_sales / usual(row.day) - 1) for row in rows)
 
+    errors = [error(365), error(364), error(365, [(date(1970, 1, 1), 50)])]
+    assert max(errors) < 0.02 and max(errors) - min(errors) < 0.005
+    # A month cannot show the season, but must not do worse than its own mean, which errs by 1.04.
+    assert error(30) < 1
+
+
+def test_forecast_ignores_spikes_and_the_future(spark):
     days = [date(2024, 1, 1) + timedelta(n) for n in range(731)]
     history = [(day, usual(day) * (30 if day.toordinal() % 60 == 0 else 1)) for day in days]
     daily = spark.createDataFrame(history, "day DATE, sales BIGINT")
@@ -142,11 +160,49 @@ def test_uplift_finds_a_planted_effect_and_sees_through_a_confounder(spark, tmp_
         tables.cart([(product, rng.choice([1, 2]))], household_id=household, pay_in_full=pays)
         if rng.random() < 0.25 + 0.2 * (product == promoted) + 0.3 * pays:
             tables.invoice([], customer_id=household, issued_date=NOON.date() + timedelta(7))
+    # Too recent to have an outcome, whatever a mistyped invoice date suggests.
+    tables.cart([(promoted, 1)], as_of=datetime(2025, 12, 30))
+    tables.invoice([], issued_date=date(2205, 1, 1))
+    promoted_carts = sum(line.product_id == promoted for line in tables.cart_lines) - 1
 
     rows = estimate_discount_uplift(spark, tables.write(tmp_path)).collect()
     found = {row.discount_id: row for row in rows}
+    assert found[effective].cart_count == promoted_carts
     assert found[effective].uplift == pytest.approx(0.2, abs=0.04)
     assert found[idle].uplift == pytest.approx(0, abs=0.04) and found[idle].conversion_rate > 0.6
     assert [found[d].verdict for d in (effective, idle, unused)] == ["pays", "costs", "unused"]
     # The error of a difference between two halves of 6,000 coin flips.
     assert found[effective].standard_error == pytest.approx(math.sqrt(4 * 0.22 / 6000), rel=0.15)
+
+
+@pytest.mark.parametrize(("degrees", "quantile"), [(1, 12.706), (4, 2.776), (30, 2.042)])
+def test_the_interval_widens_for_few_observations(spark, degrees, quantile):
+    rows = spark.range(-1, 2, 2).selectExpr(
+        f"{quantile} + id / 100 AS uplift",
+        *("1 AS cart_count", "1 AS standard_error", "0 AS break_even_uplift"),
+    )
+    verdicts = rows.selectExpr(verdict(str(degrees)), verdict("0")).collect()
+    assert verdicts == [("unclear", "unclear"), ("pays", "unclear")]
+
+
+def test_trials_compare_the_offered_carts_with_the_withheld(spark, tmp_path):
+    tables = Tables()
+    camp, care = tables.product(100), tables.product(100)
+    effective, idle = tables.discount("Fixed", -20, [camp]), tables.discount("Fixed", -50, [care])
+    groups = [(effective, camp, False, 70), (effective, camp, True, 40), (idle, care, False, 50)]
+    groups += [(idle, care, True, 50), (idle, care, None, 99), (5, camp, False, 10)]
+    for discount_id, product, is_withheld, billed in groups:
+        for number in range(100):
+            trial = {"cart_id": tables.cart([(product, 1)]), "is_withheld": is_withheld}
+            for _ in range(1 + number % 2):
+                tables.add("discount_trials", discount_id=discount_id, **trial)
+                invoice_id = tables.invoice([], voided_id=None if number < billed else 1)
+                tables.add("invoice_carts", invoice_id=invoice_id, cart_id=trial["cart_id"])
+
+    rows = measure_trial_uplift(spark, tables.write(tmp_path)).collect()
+    found = {r.discount_id: (r.cart_count, r.uplift, r.break_even_uplift, r.verdict) for r in rows}
+    assert found == {
+        effective: (200, pytest.approx(0.3), pytest.approx(0.4 * 20 / 80), "pays"),
+        idle: (200, 0, 0.5, "costs"),
+        5: (100, None, None, "unclear"),
+    }

@@ -7,10 +7,12 @@ import re
 import pytest
 
 from cartquote import Inputs, Pricing
+from cartquote.operators import eligibility
 from cartquote.plans import joins, ranges
 from cartquote.plans.layouts import Colocated, Spread
 from cartquote.plans.lookups import Lookups
 from cartquote.plans.pricing import normalized_carts, only_carts
+from cartquote.plans.scratch import materialize
 from tests.by_hand import quotes_by_hand
 from tests.comparison import counted, with_spread_carts
 from tests.tables import Tables
@@ -39,13 +41,49 @@ def test_pricing_is_one_stage_of_built_ins_behind_the_shuffle_by_cart(
     assert last_shuffle.startswith("hashpartitioning(cart_id")
     assert after_last_shuffle.count("Window ") == plan.count("Window ")
     assert plan.count("cart_lines.parquet") == 1 and "description" not in plan
+    assert plan.partition("cart_lines.parquet")[0].count("Exchange ") == 3
+
+
+def test_the_ledger_is_summed_without_moving(large_tables_session, odd_folder):
+    plan = plan_of(Pricing(Inputs.from_folder(large_tables_session, odd_folder)).quotes)
+    assert "Exchange " not in plan.partition("Window ")[0]
+
+
+def test_partitions_grow_with_the_lines(spark):
+    small, large = (Colocated.sized_for(spark.range(n << 30)).partitions for n in (1, 100))
+    assert large == 100 * small > 100
+
+
+def test_a_small_file_of_very_many_rows_is_not_broadcast(spark, odd_folder):
+    inputs = Inputs.from_folder(spark, odd_folder)
+    pairs = spark.range(12_000_000).selectExpr("id DIV 4000", "id % 4000")
+    many = materialize(pairs.toDF("discount_id", "product_id"))
+
+    def has_hint(coverage) -> bool:
+        rules = eligibility.covering_rules(inputs.discounts, coverage, inputs.discount_attributes)
+        return "broadcast" in rules._jdf.queryExecution().analyzed().toString()
+
+    assert 8 * joins.stored_bytes(many) < joins.BROADCAST_LIMIT_BYTES
+    assert has_hint(inputs.discount_products) and not has_hint(many)
+
+
+def test_codes_of_a_spread_cart_are_joined_by_discount(large_tables_session):
+    rows = large_tables_session.range(5000).selectExpr("id % 2 AS cart_id", "id AS discount_id")
+    matches = rows.selectExpr("*", "true AS needs_code", "1 AS copies")
+    codes = rows.selectExpr("*", "STRING(discount_id) AS code", "1 AS pair_count")
+
+    coded = eligibility.attach_codes(matches, codes, Spread())
+    assert re.search(r"Join \[cart_id#\d+L, discount_id#\d+L\]", plan_of(coded))
+    assert coded.count() == 5000
 
 
 def test_a_batch_of_carts_pushes_its_ranges_into_the_scans(large_tables_session, odd_folder):
     inputs = Inputs.from_folder(large_tables_session, odd_folder)
     batch = only_carts(inputs, inputs.carts.where("household_id = 3"))
 
-    assert "LessThanOrEqual(cart_id" in plan_of(batch.cart_lines)
+    assert "In(cart_id" in plan_of(batch.cart_codes)
+    many = joins.key_filter(large_tables_session.range(2000).toDF("cart_id"), "cart_id")
+    assert "LessThanOrEqual(cart_id" in plan_of(many(inputs.cart_lines))
     assert "LessThanOrEqual(issued_date" in plan_of(batch.invoices)
 
 
@@ -79,6 +117,7 @@ def test_the_lookup_of_a_hot_student_is_split(large_tables_session, odd_folder):
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "10k")
     session.conf.set("spark.sql.shuffle.partitions", 32)
     lines = session.range(60_000, numPartitions=8).selectExpr(
         "1100 + id % 300 AS cart_id",

@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from cartquote import price_carts
+from cartquote.jobs.price import OVERFLOWED_CARTS
 from cartquote.queries import QUERIES
 from tests.by_hand import quotes_by_hand
 from tests.comparison import assert_same, counted, in_background, with_spread_carts
@@ -60,18 +61,38 @@ def test_run_time_stands_in_for_a_missing_time(spark, tmp_path):
     assert price_carts(spark, folder, run_time=NOON + timedelta(seconds=1)).count() == 1
 
 
-def test_a_cart_that_overflows_does_not_fail_the_batch(spark, tmp_path):
+def test_a_cart_that_overflows_is_reported_and_does_not_fail_the_batch(spark, tmp_path):
     tables = Tables()
     camp, palace = tables.product(100), tables.product("9999999999999999.99", deposit=5)
-    tables.discount("Percent", -0.1, [camp])
+    castle, on_request = tables.product("9000000000000000.00"), tables.product(None)
+    tables.discount("Percent", -0.1, [camp, on_request])
+    tables.discount("Percent", -0.9, [castle])
     for kind in ("Percent", "TotalPercent", "Fixed", "Percent"):
         tables.discount(kind, "99999999999999.9999", [palace] * 3)
-    tables.cart([(palace, 1)])
-    tables.cart([(palace, student) for student in range(12)], additional_deposit=True)
-    sound = tables.cart([(camp, 1)])
+    overflowing = [
+        tables.cart([(palace, 1)]),
+        tables.cart([(palace, student) for student in range(12)], additional_deposit=True),
+        tables.cart([(castle, 1), (castle, 1)]),
+    ]
+    sound = tables.cart([(camp, 1), (on_request, 2)])
+
+    with pytest.warns(UserWarning, match="overflowed"):
+        quotes = price_carts(spark, tables.write(tmp_path), str(tmp_path / "out")).collect()
+    assert sorted(row.amount for row in quotes if row.cart_id == sound) == [-10, 0, 0, 0]
+    reported = pq.read_table(tmp_path / "out" / OVERFLOWED_CARTS)["cart_id"].to_pylist()
+    assert sorted(reported) == overflowing
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(quotes)
+
+
+def test_a_cart_of_thousands_of_students_gets_its_first_999_steps(spark, tmp_path):
+    tables = Tables()
+    camp = tables.product(100)
+    for _ in range(3):
+        tables.discount("Percent", -0.1, [camp], discount_scope="PerCamper")
+    tables.cart([(camp, student) for student in range(1, 10_001)])
 
-    quotes = price_carts(spark, tables.write(tmp_path)).collect()
-    assert sorted(row.amount for row in quotes if row.cart_id == sound) == [-10, 0]
+    ledger = QUERIES["apply_discounts"](spark, tables.write(tmp_path))
+    assert counted(ledger.select("student_id", "amount")) == {(n, -10): 1 for n in range(1, 1000)}
 
 
 @pytest.mark.parametrize("spread", [False, True])
@@ -100,6 +121,7 @@ SPREAD_QUERIES = [
     "keep_best_line",
     "pricing_anomalies",
     "marginal_discount_cost",
+    "pay_in_full_offers",
 ]
 
 

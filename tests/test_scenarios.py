@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import permutations
+from itertools import groupby, permutations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from cartquote.scenarios.search import best_possible_savings
 from cartquote.scenarios.settlement import enforce_daily_limits, redeem_codes_once
+from cartquote.scenarios.stacks import Link, best_plan
+from cartquote.sources.stores import BatchLog
 from tests.by_hand import HandPricer, plain, saved, time_of
-from tests.comparison import counted, in_background, with_spread_carts
+from tests.comparison import counted, with_spread_carts
 from tests.tables import NOON, Tables
 
+CHAIN = 20
+
 
 def in_turn(tables):
     return sorted(tables.carts, key=lambda cart: (time_of(cart), cart.cart_id))
@@ -59,6 +65,38 @@ def test_losing_a_code_pushes_a_cart_to_the_next_one(spark, tmp_path, spread):
     assert {row.code: row.cart_id for row in result} == {"C0": first, "C1": second, "C2": third}
 
 
+def test_later_passes_write_only_a_chain_of_displaced_carts(spark, tmp_path, monkeypatch):
+    tables = Tables()
+    camp = tables.product(100)
+    for number in range(CHAIN):
+        tables.discount("Fixed", number - 50, [camp], codes=[f"C{number}"], is_stackable=False)
+        tables.cart([(camp, 1)], [f"C{number - 1}", f"C{number}"])
+    tables.discount("Fixed", -1, [camp], codes=[f"own{number}" for number in range(500)])
+    for number in range(500):
+        tables.cart([(camp, 1)], [f"own{number}"])
+    append, sizes = BatchLog.append, []
+
+    def append_and_count(*arguments):
+        added = append(*arguments)
+        sizes.append(added.count())
+        return added
+
+    monkeypatch.setattr(BatchLog, "append", append_and_count)
+    result = counted(redeem_codes_once(spark, tables.write(tmp_path)))
+    assert result == Counter((*code, *use) for code, use in redeemed_one_by_one(tables).items())
+    assert sizes[0] > 500 and sizes[1:] == [2] * (CHAIN - 1)
+
+
+def test_a_spread_cart_loses_what_an_earlier_one_of_the_day_won(spark, tmp_path):
+    tables = Tables()
+    camp = tables.product(100)
+    tables.discount("Percent", -0.1, [camp], once_per_day=True)
+    _, later = tables.cart([(camp, 1)]), tables.cart([(camp, 1), (camp, 2)])
+
+    result = enforce_daily_limits(with_spread_carts(spark, above=1), tables.write(tmp_path))
+    assert counted(result) == {(later, -10, 0): 1}
+
+
 def test_daily_limits_hold_across_the_carts_of_a_day(spark, odd_tables, odd_folder):
     taken, expected = set(), Counter()
     for cart in in_turn(odd_tables):
@@ -93,17 +131,10 @@ def exclusive_saving(pricer):
     return min((sum(savings.values()) for savings in best.values()), default=0)
 
 
-@pytest.fixture(scope="module")
-def searches(spark, odd_folder):
-    return in_background(
-        lambda size: best_possible_savings(spark, odd_folder, exhaustive_up_to=size).collect(),
-        [2, 4],
-    )
-
-
-@pytest.mark.parametrize("exhaustive_up_to", [2, 4])
-def test_search_against_trying_every_mix_and_order(searches, odd_tables, exhaustive_up_to):
-    found = {row.cart_id: row for row in searches[exhaustive_up_to].result()}
+@pytest.mark.parametrize("spread", [False, True])
+def test_search_against_trying_every_mix_and_order(spark, odd_tables, odd_folder, spread):
+    session = with_spread_carts(spark, above=3) if spread else spark
+    found = {row.cart_id: row for row in best_possible_savings(session, odd_folder).collect()}
     pricers = {cart.cart_id: HandPricer(odd_tables, cart) for cart in odd_tables.carts}
     assert found.keys() == {cart_id for cart_id, pricer in pricers.items() if pricer.steps}
     assert any(row.missed_saving > 0 for row in found.values())
@@ -120,10 +151,44 @@ def test_search_against_trying_every_mix_and_order(searches, odd_tables, exhaust
             assert row.best_discount == exclusive_saving(pricer)
 
         stackable = {s.rule.discount_id for s in pricer.steps if s.path == 0 and s.shares}
-        assert row.is_proven or len(stackable) > exhaustive_up_to
-        if len(stackable) <= 5:
-            plans = (plan for size in range(6) for plan in permutations(stackable, size))
+        if len(stackable) <= 6:
+            plans = (plan for size in range(7) for plan in permutations(stackable, size))
             best = min(exclusive_saving(pricer), *(stack_saving(pricer, plan) for plan in plans))
-            assert row.best_discount == best or not row.is_proven
             reached.append(row.best_discount == best)
-    assert sum(reached) >= 0.95 * len(reached) > 100
+    assert sum(reached) == len(reached) > 100
+
+
+@st.composite
+def tangled_stacks(draw):
+    """Discounts that overshoot, charge, repeat and compound on a few cheap lines."""
+    prices = draw(st.lists(st.integers(-40, 120), min_size=1, max_size=3))
+    links = []
+    for step_no in range(draw(st.integers(2, 5))):
+        kind = draw(st.sampled_from(["plain", "plain", "free", "exact", "once", "cart"]))
+        rate = draw(st.sampled_from([-500, -4000, -12000, 3000])) if kind == "cart" else 0
+        for line in draw(st.sets(st.sampled_from(range(len(prices))), min_size=1)):
+            ask = {"free": None, "cart": 0}.get(kind, draw(st.integers(-130, 30)))
+            copies, adjustment = draw(st.sampled_from([1, 1, 2, 3])), draw(st.integers(-3, 3))
+            terms = copies, ask, adjustment, rate, 2, kind == "exact", kind == "once"
+            links.append(Link(step_no, line, step_no, prices[line], 1, *terms))
+    return links, sum(prices) + draw(st.sampled_from([0, 200]))
+
+
+@settings(max_examples=600, deadline=None, database=None)
+@given(tangled_stacks())
+def test_no_bound_cuts_off_the_best_stack(stack):
+    links, cart_total = stack
+    steps = {number: list(step) for number, step in groupby(links, lambda link: link.step_no)}
+
+    def total_of(plan) -> int:
+        balances, total = {link.line_id: link.price for link in links}, 0
+        for step in map(steps.get, plan):
+            taken = [(it.amount(balances[it.line_id], cart_total + total), it) for it in step]
+            for amount, link in sorted(taken)[: 1 if step[0].best_line_only else None]:
+                balances[link.line_id] += amount
+                total += amount
+        return total
+
+    total, plan = best_plan(links, cart_total)
+    plans = (plan for size in range(6) for plan in permutations(steps, size))
+    assert total == total_of(plan) == min(map(total_of, plans))

@@ -14,7 +14,7 @@ from cartquote.plans.scratch import materialize, scratch_path, scratch_scope
 from cartquote.sources import files
 from cartquote.sources.inputs import ALL_TABLES
 from cartquote.sources.schemas import ID, INPUT_SCHEMAS, schema_of
-from cartquote.sources.stores import BatchLog, PartitionedTable
+from cartquote.sources.stores import BatchLog, PartitionedTable, latest_rows
 from tests.comparison import counted
 from tests.tables import Tables, write_rows
 
@@ -80,11 +80,19 @@ def test_a_table_cannot_be_opened_with_other_partitions(spark, by_tens):
         PartitionedTable(spark, by_tens.path, by_tens.schema, partition="id div 7").read()
 
 
-def test_a_batch_is_merged_once(spark, by_tens):
-    batch = spark.range(1, 2)
-    for _ in range(2):
-        by_tens.merge_batch(0, batch, batch.union)
-    assert ids(by_tens.read(["0"])) == [0, 1, 5]
+def test_small_batches_are_combined_without_rewriting_a_large_one(spark, tmp_path):
+    schema = schema_of(id=ID, version=ID, ten=ID)
+    log = BatchLog(spark, str(tmp_path), schema, "id", latest_rows("id"))
+    large = log.append(0, spark.range(1000).selectExpr("id", "0L AS version", "0L AS ten"))
+    for n in range(1, 10):
+        assert log.next_batch() == n and not log.has_batch(n)
+        log.append(n, spark.range(2).selectExpr("id", f"{n}L AS version", f"{10 * n}L AS ten"))
+
+    assert counted(log.read().select("version", "ten")) == {(0, 0): 998, (9, 90): 2}
+    assert ids(log.read(lambda rows: rows.where("id = 1"))) == [1]
+    assert set(large.inputFiles()) < set(log.read().inputFiles())
+    assert len(log.read().inputFiles()) == 3
+    assert spark.read.parquet(*log.unused_folders()).count() == 16
 
 
 def test_a_batch_cannot_be_logged_twice(spark, tmp_path):
