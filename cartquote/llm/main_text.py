@@ -43,8 +43,9 @@ SHARD_BYTES = 4 << 20
 # A block goes with the substrings that cover this share of its words.
 _COVERED = 0.7
 
-# A shard has enough pages for a substring at the lowest share to be on this many of them.
-_PAGES_PER_FIND = 4
+# A shard has enough pages for a substring at the lowest share to be on this many of them. Rarer
+# ones then seldom get that far by chance, and are not sent to all the other shards.
+_PAGES_PER_FIND = 10
 
 # A block's level is 0 if it is unique, and else grows by one when its share of the pages doubles.
 _TEMPLATE_LEVEL = 99

@@ -56,7 +56,7 @@ def site(layout: str, first_id: int, pages: int) -> list[tuple]:
     return rows
 
 
-SITES = [*site("marked", 0, 6), *site("opaque", 100, 90), *site("flat", 200, 8)]
+SITES = [*site("marked", 0, 6), *site("opaque", 100, 200), *site("flat", 400, 8)]
 LONG = prose(Random(1), 60_000)
 ODD = [
     (900, None, None, ""),
