@@ -11,12 +11,15 @@ Every stage takes a null text as empty and reads long texts whole. Columns other
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartquote.functions.columns import derive
 from cartquote.llm import bpe, decontamination, personal_data, simhash, toxicity
 from cartquote.llm.frames import read_table
 from cartquote.plans.scratch import scratch_path, scratch_scope
+from cartquote.session import get_session
 from cartquote.sources.files import write_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -86,3 +89,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         with scratch_scope():
             docs = write_table(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the table of each stage")
+    arguments = parser.parse_args()
+    print(f"{run(get_session(), arguments.input, arguments.output).count()} documents tokenized")
