@@ -111,7 +111,7 @@ class CartBatch:
     @cached_property
     def contest(self) -> Contest:
         """The offers in competition."""
-        return Contest(self.offers, self.layout)
+        return Contest(self.contending_offers, self.layout)
 
     @cached_property
     def entries(self) -> DataFrame:
