@@ -203,7 +203,7 @@ def _article(texts: list[str], blocks: list[Block], levels: list[int]) -> list[s
         return []
     body = _body(texts, blocks, levels, prose)
     first = blocks[body[0]]
-    headline = max((no for no in left if no <= body[0] and blocks[no].is_headline), default=body[0])
+    headline = _headline(blocks, [no for no in left if no <= body[0]])
     around = _enclosing(blocks, headline, body[-1], first.article_depth or first.box_depth)
     # The body of a near copy recurs itself, so there only what recurs far more often is removed.
     own_level = min(levels[no] for no in nlargest(2, body, key=lambda no: len(texts[no])))
@@ -228,12 +228,20 @@ def _body(texts: list[str], blocks: list[Block], levels: list[int], prose: list[
     for no in prose:
         weight = (1 if levels[no] else 2) * (4 if blocks[no].article_depth else 1)
         weights[blocks[no].place] += weight * len(texts[no])
-    for place in {blocks[no].place for above, no in pairwise(prose) if blocks[above].is_headline}:
+    led = (no for above, no in pairwise(prose) if blocks[above].heading_rank == 1)
+    for place in {blocks[no].place for no in led}:
         weights[place] *= 8
     best = max(weights, key=weights.get)
     return [no for no in prose if blocks[no].place == best]
 
 
+def _headline(blocks: list[Block], up_to_body: list[int]) -> int:
+    """The last top heading, else any heading that opens the body or stands right before it."""
+    top = [no for no in up_to_body if blocks[no].heading_rank == 1]
+    near = [no for no in up_to_body[-2:] if blocks[no].heading_rank and no + 1 >= up_to_body[-1]]
+    return (top or near or up_to_body)[-1]
+
+
 def _enclosing(blocks: list[Block], first: int, last: int, depth: int) -> range:
     """The blocks of the innermost element, ``depth`` deep at most, that holds two given ones.
 

@@ -46,13 +46,16 @@ _FURNITURE_ROLES = frozenset(
     form""".split()
 )
 _FURNITURE_WORDS = frozenset(
-    """nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar footer foot
-    sidebar side aside widget ad ads advert adverts advertisement advertising sponsor sponsored
-    promo banner cookie cookies consent gdpr notice alert popup modal newsletter subscribe signup
-    login share sharing social related recommended comment comments reply replies disqus
-    copyright""".split()
+    """navigation pagination pager toolbar topbar skip foot copyright side aside rail widget ad ads
+    sponsor sponsored promo cta banner consent gdpr notice alert disclaimer popup modal overlay
+    paywall subscribe signup login share sharing social tags related recommended trending popular
+    comment reply replies responses discussion disqus""".split()
+)
+_FURNITURE_PARTS = re.compile(
+    "nav(?![a-z])|navbar|menu|breadcrumb|footer|sidebar|advert|cookie|newsletter|comment(s|list)"
 )
 _HEADER_WORDS = frozenset(("header", "masthead", "logo"))
+_ARTICLE_WORDS = frozenset(("article", "entry", "post", "story", "content"))
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -77,15 +80,15 @@ class Block(NamedTuple):
 
     ``place`` is a hash of the boxes around the block, so the paragraphs of one text share it.
     ``shared_depth`` is how many elements also hold the block before. ``article_depth`` is that of
-    the enclosing article, else of the main element, else 0.
+    the enclosing article, else of the main element, else 0. ``heading_rank`` is 1 to 6, or 0.
     """
 
     place: int
     box_depth: int
     shared_depth: int
     article_depth: int
+    heading_rank: int
     is_furniture: bool
-    is_headline: bool
     is_links: bool
 
 
@@ -119,14 +122,18 @@ def read_blocks(html: str) -> tuple[list[str], list[Block]]:
 def _hints(attributes: str) -> tuple[str, str, set[str], bool]:
     """An element's class and id, its role, the words in the former, and whether it is hidden."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = f"{values.get('class', '')} {values.get('id', '')}".strip()
+    names = f"{values.get('class', '')} {values.get('id', '')}"
     is_hidden = (
         "hidden" in values
         or values.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(values.get("style", "")))
     )
-    words = set(re.findall("[a-z]+", _DESCRIBING_CLASS.sub("", names)))
-    return _SERIAL_NUMBER.sub("", names), values.get("role", ""), words, is_hidden
+    names = _SERIAL_NUMBER.sub("", _DESCRIBING_CLASS.sub("", names)).strip()
+    return names, values.get("role", ""), set(re.findall("[a-z]+", names)), is_hidden
+
+
+def _names_furniture(names: str, words: set[str]) -> bool:
+    return bool(words & _FURNITURE_WORDS or _FURNITURE_PARTS.search(names))
 
 
 class _Reader:
@@ -188,8 +195,8 @@ class _Reader:
                     holder.box_depth,
                     self._shared_depth,
                     holder.article_depth or holder.main_depth,
+                    int(holder.block_tag[1]) if holder.block_tag in _HEADINGS else 0,
                     holder.is_furniture or holder.is_suspect,
-                    holder.block_tag == "h1",
                     3 * self._link_length >= 2 * len(text),
                 )
             )
@@ -199,20 +206,22 @@ class _Reader:
     def _push(self, tag: str, attributes: str) -> None:
         """Open an element. Forms and class words only raise a suspicion: they may wrap the page."""
         names, role, words, is_hidden = _hints(attributes) if attributes else ("", "", (), False)
-        is_main = "main" in (tag, role)
-        if is_main or tag == "h1" and not self._stack[-1].is_furniture:
+        is_main, is_block, is_box = "main" in (tag, role), tag in _BLOCKS, tag in _BOXES
+        is_header = tag == "header" or is_box and not _HEADER_WORDS.isdisjoint(words)
+        is_page_part = is_header or tag in ("nav", "article")
+        is_headline = tag == "h1" and not self._stack[-1].is_furniture
+        if is_main or is_headline or is_page_part and self._open["form"]:
             self._clear_suspicion()
         parent, depth = self._stack[-1], len(self._stack)
-        is_block, is_box = tag in _BLOCKS, tag in _BOXES
-        is_header = tag == "header" or is_box and not _HEADER_WORDS.isdisjoint(words)
+        in_article = parent.article_depth or parent.main_depth or _ARTICLE_WORDS.intersection(words)
         # Headings are named after their text, and the classes within code after its syntax.
-        is_content = is_main or tag in _HEADINGS or self._open["code"]
-        is_suspect = tag == "form" or not (is_content or _FURNITURE_WORDS.isdisjoint(words))
+        is_content = not names or is_main or tag in _HEADINGS or self._open["code"]
+        is_suspect = tag == "form" or not is_content and _names_furniture(names, words)
         is_furniture = (
             is_hidden
             or tag in _FURNITURE_TAGS
             or role in _FURNITURE_ROLES
-            or (is_header and not parent.article_depth and not parent.main_depth)
+            or (is_header and not in_article)
             or (is_suspect and not is_block)
         )
         has_own_place = is_box or is_block and names

@@ -107,6 +107,20 @@ def test_articles_of_all_layouts_and_odd_rows(spark):
     )
 
 
+def test_a_page_alone_on_its_host_is_judged_by_its_markup(spark):
+    layouts = [
+        "<table><tr><td><a>Home</a><br><a>Help</a><td><h1>Title</h1>{}<td class=side>More</table>",
+        "<div class=c1><h2>Title</h2><div class=c2>{}</div></div><div class=c3><p>Nice!</div>",
+        "<div class=post-header><h1>Title</h1></div><div>{}<div class=mainMenu>More</div></div>",
+        "<form><div id=header><h1>Site</h1></div><div id=content><h2>Title</h2>{}</div></form>",
+        "<main><h1>Title</h1><section>{}</section><div role=dialog>Accept all?</div></main>",
+    ]
+    body = "<p>The first paragraph.</p><ul><li>An item</li></ul>"
+    rows = [(n, f"http://{n}.example/", layout.format(body)) for n, layout in enumerate(layouts)]
+    found = main_text.extract_main_text(table(spark, SCHEMA, rows)).collect()
+    assert [row.text for row in sorted(found)] == ["Title\nThe first paragraph.\nAn item"] * 5
+
+
 def test_shards_change_nothing_and_share_one_shuffle(spark):
     pages = table(spark, SCHEMA, [row[:3] for row in SITES])
     whole = main_text.extract_main_text(pages, min_share=0.2)
