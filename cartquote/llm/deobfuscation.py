@@ -81,9 +81,8 @@ def _origin(rewrites: list[Rewrite], position: int) -> tuple[int, int]:
     return position, position + 1
 
 
-def _plain_character(match: re.Match) -> str:
+def _plain_character(character: str) -> str:
     """Nothing for an invisible character, and ASCII for one that looks or counts like it."""
-    character = match[0]
     if unicodedata.category(character) == "Cf":
         return ""
     if character.isdecimal():
@@ -101,6 +100,20 @@ def _any_word(words: list[str]) -> str:
     )
 
 
+def _character_transducers() -> tuple[Transducer, Transducer]:
+    """One for the characters with a plain form of equal length, in whole runs; one for the rest."""
+    unusual = r"[^\x00-\x9f\xc0-\u024f]"
+    characters = re.findall(unusual, "".join(map(chr, range(0x20000))))
+    forms = {each: plain for each in characters if (plain := _plain_character(each)) != each}
+    swaps = {ord(each): plain for each, plain in forms.items() if len(plain) == 1}
+    others = {each: plain for each, plain in forms.items() if len(plain) != 1}
+    any_other = f"{unusual}(?<=[{''.join(others)}])"
+    return (
+        Transducer(re.compile(f"{unusual}{unusual}*"), lambda match: match[0].translate(swaps)),
+        Transducer(re.compile(any_other), lambda match: others[match[0]]),
+    )
+
+
 _DIGIT_NAME = _any_word(list(_DIGITS))
 _AT, _DOT = "at|arroba|arobase", "dot|punkt|punto"
 _IN_BRACKETS = r"[\[({<] ?(?i:%s) ?[\])}>]"
@@ -117,7 +130,7 @@ _SIGNS = re.compile(
 )
 
 _TRANSDUCERS = (
-    Transducer(re.compile(r"[^\x00-\x9f\xc0-\u024f]"), _plain_character),
+    *_character_transducers(),
     Transducer(
         re.compile(rf"\b({_DIGIT_NAME})\b(?:(?:,? |-)(?=(?:{_DIGIT_NAME})\b))?"),
         lambda match: _DIGITS.get(match[1].lower(), match[0]),
