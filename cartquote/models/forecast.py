@@ -66,6 +66,7 @@ def forecast_days(daily: DataFrame, series: list[str], cutoff: date, last_day: d
     terms, and a penalty holds back those that a short one cannot settle.
     """
     start = f"DATE '{cutoff}'"
+    # One row per calendar day is little enough for a single window.
     following = f"coalesce(lead(day) OVER (ORDER BY day), {start})"
     lull = f"IF(datediff(following, day) <= {_LONGEST_LULL_DAYS}, following - 1, day)"
     eve = daily.sparkSession.sql(f"SELECT {start} - 1 AS day")

@@ -28,5 +28,34 @@ a straight line behind one shuffle. Two columns make that possible:
 ``is_lead``
     True on exactly one row of each candidate or step.
 
+Each operator takes the frame of the one before it. Those that look across a cart's rows also take a
+layout from :mod:`cartquote.plans.layouts`; ``Colocated.sized_for(cart_lines)`` is the usual one. In
+order, starting from ``cart_lines``, they add:
+
+=========================  ================================================================
+``Lookups.enrich``         the cart's columns, ``unlocked`` and the two ``*_redeemed`` sets
+``look_up_products``       ``is_known``, ``price``, ``deposit`` and the accounts
+``with_cart_figures``      ``cart_total``, ``student_count``
+``match_products``         the rule's terms, ``copies``, ``entity_type``, ``entity_id``
+``filter_attributes``      nothing; uses up ``unlocked``
+``exclude_redeemed``       nothing; uses up the ``*_redeemed`` sets
+``attach_codes``           ``code``
+``count_lines``            ``line_count``, ``is_lead``
+``cap_session_lines``      nothing; lowers ``copies``
+``candidates``             nothing; drops rows, as does ``prune_kind_conflicts`` after it
+``derive_terms``           ``fixed_amount``, ``percent_rate``, ``total_rate``, ``exact_price``
+``split_household_codes``  nothing; divides ``fixed_amount``
+``assign_paths``           ``candidate_no``, ``is_clone``, ``path_no``
+``sequence_steps``         ``step_no``
+``proration_gate``         ``is_prorated``
+``prorate_fixed``          ``is_spread``, ``share``
+``settle_remainder``       ``adjustment``
+``apply_discounts``        ``is_applied``, ``amount``, ``copy_amount``, ``account_id``
+``path_totals``            ``path_total``
+``best_path_per_entity``   ``is_best_path``
+``best_exclusive_scope``   ``is_best_scope``, ``exclusive_total``, ``stack_total``
+``choose_paths``           ``is_chosen``
+=========================  ================================================================
+
 Savings are negative. Amounts are whole cents until they are put into a result.
 """

@@ -17,6 +17,8 @@ def spark():
         "local[8]",
         {
             "spark.driver.memory": "6g",
+            # One session compiles thousands of plans, which would fill the default code cache.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "3",
             "spark.default.parallelism": "1",
             "spark.ui.showConsoleProgress": "false",
