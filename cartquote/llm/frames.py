@@ -32,6 +32,14 @@ def whole_text(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def text_hash() -> Column:
+    """A hash of ``text``, null for a null or empty one.
+
+    Being nullable, a key with it has the same type once stored, so a join needs no second shuffle.
+    """
+    return F.when(F.col("text") != "", F.xxhash64("text")).alias("text_hash")
+
+
 def document_key() -> Column:
     """What identifies a document in joins, also where ``doc_id`` is null or used twice."""
     return F.struct("doc_id", F.xxhash64(whole_text("text")).alias("text_hash"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartquote.functions.columns import derive, named, union_all
-from cartquote.llm.frames import number_rows, whole_text
+from cartquote.llm.frames import number_rows, stored_lookup, text_hash, whole_text
 from cartquote.plans.joins import attach, lookup_table
 from cartquote.plans.ranges import with_previous
 from cartquote.plans.scratch import materialize
@@ -41,10 +41,9 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     code is left alone. ``reply_to_turn`` is null for a conversation's first message, ``is_linked``
     says whether a quote settled it, and ``quote_depth`` is the deepest level in the message.
     """
-    text = whole_text("text")
     keyed = messages.select(
-        F.struct("conv_id", "turn", "role", F.xxhash64(text).alias("text_hash")).alias("key"),
-        F.replace(text, F.lit("\r\n"), F.lit("\n")).alias("text"),
+        F.struct("conv_id", "turn", "role", text_hash()).alias("key"),
+        F.replace(whole_text("text"), F.lit("\r\n"), F.lit("\n")).alias("text"),
     )
     tree = materialize(_reply_tree(keyed))
     placed = (
@@ -116,9 +115,16 @@ def _hashed(passages: DataFrame) -> DataFrame:
 
 
 def _quoted_parents(keyed: DataFrame) -> DataFrame:
-    """The ``source`` that each message's ``key`` replies to, as far as quotes tell."""
-    written = _hashed(keyed.select("key", _own_text().alias("passage")))
+    """The ``source`` that each message's ``key`` replies to, as far as quotes tell.
+
+    Only conversations with a quote need their passages hashed.
+    """
     quotes = keyed.select("key", F.explode(_quotes()).alias("passage"))
+    conversation = F.xxhash64("key.conv_id").alias("conversation")
+    quotable = keyed.select("*", conversation).join(
+        stored_lookup(quotes.select(conversation).distinct()), "conversation", "left_semi"
+    )
+    written = _hashed(quotable.select("key", _own_text().alias("passage")))
     sources = (
         _hashed(quotes.withColumn("level", _level(F.col("passage"))))
         .join(lookup_table(written, ["hash"], source="min(key)"), "hash")
@@ -142,10 +148,12 @@ def _reply_tree(keyed: DataFrame) -> DataFrame:
     """Each message's ``number`` in the table, and those of its ``parent`` and the ``first`` one."""
     numbered = number_rows(keyed.select("key").distinct(), ["key"], "number")
     quoted = _quoted_parents(keyed).join(numbered.toDF("source", "quoted"), "source")
+    links = quoted.join(numbered, "key").select("number", "quoted")
     members = derive(numbered, conv_id="key.conv_id")
+    firsts = members.groupBy("conv_id").agg(*named(first="min(number)"))
     return (
-        attach(members, lookup_table(members, ["conv_id"], first="min(number)"), ["conv_id"])
-        .join(quoted, "key", "left")
+        attach(members, stored_lookup(firsts), ["conv_id"])
+        .join(stored_lookup(links), "number", "left")
         .select(
             "key",
             "number",
@@ -180,7 +188,7 @@ def _branched_positions(tree: DataFrame) -> DataFrame:
             )
         )
     entries = union_all([*arrived, stops]).where("stop % 2 = 0")
-    return entries.selectExpr("stop DIV 2 AS number", "entered AS position")
+    return stored_lookup(entries.selectExpr("stop DIV 2 AS number", "entered AS position"))
 
 
 def _walk(replies: DataFrame) -> DataFrame:
