@@ -80,9 +80,12 @@ def train_on_planted(
     """
     start = f"1 + pmod(draw, greatest(length(text) - {example_chars}, 1))"
     passage = f"substring(text, {start}, {example_chars})"
+    # Only about twice the wanted draws leave their task, however many tasks there are.
+    highest = -(2**63) + (2**64 - 1) * 2 * max_examples // max(docs.count(), 2 * max_examples)
     sample = (
         docs.select(whole_text("text").alias("text"))
         .withColumn("draw", F.xxhash64("text"))
+        .where(F.col("draw") <= highest)
         .selectExpr("draw", f"{passage} AS passage")
         .orderBy("draw")
         .limit(max_examples)
