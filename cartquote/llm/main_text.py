@@ -11,7 +11,8 @@ result does not depend on the cut. The text is shuffled once, and that shuffle i
 
 Every input row gives one output row, repeated rows and null ids included. Null or empty html gives
 the empty text, and long pages are read whole. Pages with a null url or none of a host count as one
-host. Copies of a page never make its text boilerplate. Of equally good articles the first is taken.
+host. Copies and near copies of an article keep it, also where they fill their host. Of equally good
+articles the first is taken.
 """
 
 from __future__ import annotations
@@ -193,11 +194,9 @@ def _articles(shard: pa.Table, kept: Sequence[str], levels: list[np.ndarray]) ->
 
 def _article(texts: list[str], blocks: list[Block], levels: list[int]) -> list[str]:
     """The blocks of a page that are left, within the element that holds its body and headline."""
-    left = [
-        no
-        for no, block in enumerate(blocks)
-        if levels[no] < _TEMPLATE_LEVEL and not block.is_furniture
-    ]
+    left = [no for no, block in enumerate(blocks) if not block.is_furniture]
+    if not _is_the_hosts_only_story(texts, blocks, levels, left):
+        left = [no for no in left if levels[no] < _TEMPLATE_LEVEL]
     prose = [no for no in left if blocks[no].article_depth or not blocks[no].is_links]
     if not prose:
         return []
@@ -219,6 +218,18 @@ def _article(texts: list[str], blocks: list[Block], levels: list[int]) -> list[s
     return [texts[no] for no in left if no == headline or no in around and belongs(no)]
 
 
+def _is_the_hosts_only_story(
+    texts: list[str], blocks: list[Block], levels: list[int], unmarked: list[int]
+) -> bool:
+    """Whether the template would take a whole article, as when most pages are near copies of it."""
+    declared = [no for no in unmarked if blocks[no].article_depth]
+    headlines = [levels[no] for no in declared or unmarked if blocks[no].heading_rank == 1]
+    if min(headlines, default=_TEMPLATE_LEVEL) < _TEMPLATE_LEVEL:
+        return False
+    own = sum(len(texts[no]) for no in declared or unmarked if levels[no] < _TEMPLATE_LEVEL)
+    return bool(declared or headlines) and 10 * own <= sum(len(texts[no]) for no in declared)
+
+
 def _body(texts: list[str], blocks: list[Block], levels: list[int], prose: list[int]) -> list[int]:
     """The blocks of the place with the most text.
 

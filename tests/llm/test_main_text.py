@@ -64,6 +64,11 @@ ODD = [
     (902, None, "just  text &amp; no tags", "just text & no tags"),
     (903, "http://long.example/", "<div>" * 20_000 + LONG, LONG),
     *[(904, "http://copies.example/", f"<p>{SAYING}</p>", SAYING)] * 5,
+    *(
+        (905, f"http://{tag}.example/", f"<{tag}><h1>Hi</h1>{SAYING} {n}", f"Hi\n{SAYING} {n}")
+        for n in range(5)
+        for tag in ("article", "div")
+    ),
     (None, "http://alone.example/", "<div class=a>One.</div><div class=b>Three.", "One.\nThree."),
 ]
 
