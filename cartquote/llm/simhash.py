@@ -123,6 +123,8 @@ def link_fingerprints(
         .where(f"other < fingerprint AND bit_count(fingerprint ^ other) <= {max_distance}")
         .select("fingerprint", "other")
     )
+    if crowded.isEmpty():
+        return verified
     in_crowds = probes.join(crowded, bucket, "left_semi").select("fingerprint").distinct()
     return verified.union(_links_by_midpoint(in_crowds, max_distance))
 
