@@ -42,7 +42,7 @@ def text_hash() -> Column:
 
 def document_key() -> Column:
     """What identifies a document in joins, also where ``doc_id`` is null or used twice."""
-    return F.struct("doc_id", F.xxhash64(whole_text("text")).alias("text_hash"))
+    return F.struct("doc_id", text_hash())
 
 
 def map_texts(
