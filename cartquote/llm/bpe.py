@@ -47,8 +47,8 @@ _TOO_NEW = """
 """
 _SUPPLEMENTARY = re.compile("[\U00010000-\U0010ffff]")
 
-# Each Python worker remembers this many encoded pieces of this length at most, about 120 MB.
-_REMEMBERED_PIECES = 690_000
+# Each Python worker remembers this many encoded pieces of this length at most, about 60 MB.
+_REMEMBERED_PIECES = 340_000
 _REMEMBERED_LENGTH = 32
 
 _NO_SYMBOL = -1
