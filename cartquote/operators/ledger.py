@@ -72,21 +72,19 @@ def apply_discounts(shares: DataFrame, layout: Layout, keep: Sequence[str] = ())
     ``amount`` is the total over the row's applied copies, and ``copy_amount`` the amount of one
     copy without the rounding adjustment. Columns named in ``keep`` are handed through.
     """
-    labels = [*_LABEL_COLUMNS, *keep]
+    labels = [*_LABEL_COLUMNS, "ask_alone", *keep]
     links = _links(shares.where("copies > 0 OR is_lead"), layout, labels)
     if isinstance(layout, Spread):
         folded = _fold_pools(links, layout)
     else:
         folded = _fold(derive(links, stands_for="1L"), layout.key, labels)
     is_alone = f"copies > 0 AND NOT ({_IS_FOLDED})"
-    return derive(
-        derive(folded, ask_alone=full_ask("cart_total")),
-        is_applied=f"{is_alone} OR is_applied IS TRUE",
-        **{
-            name: f"IF({is_alone}, {value}, {name})"
-            for name, value in amounts("ask_alone", "price").items()
-        },
-    ).drop("ask_alone")
+    results = {
+        name: f"IF({is_alone}, {value}, {name})"
+        for name, value in amounts("ask_alone", "price").items()
+    }
+    ledger = derive(folded, is_applied=f"{is_alone} OR is_applied IS TRUE", **results)
+    return ledger.drop("ask_alone")
 
 
 def stack_links(shares: DataFrame, layout: Layout) -> DataFrame:
@@ -116,8 +114,10 @@ def _links(shares: DataFrame, layout: Layout, labels: Sequence[str]) -> DataFram
         best_line_only="(once_per_day AND kind NOT IN ('FixedPerSession', 'TotalPercent')) IS TRUE",
         account_id="coalesce(discount_account_id, product_account_id)",
     )
-    has_figures = "price IS NOT NULL AND value IS NOT NULL"
-    checked = derive(links, is_overflow=f"{has_figures} AND {full_ask('cart_total')} IS NULL")
+    checked = derive(
+        derive(links, ask_alone=full_ask("cart_total")),
+        is_overflow="ask_alone IS NULL AND price IS NOT NULL AND value IS NOT NULL",
+    )
     return checked.selectExpr(*layout.key, *_CART_COLUMNS, *_LINK_COLUMNS, *labels)
 
 
