@@ -19,7 +19,8 @@ from tests.tables import Tables, write_rows
 def test_price_writes_the_quotes(spark, odd_tables, odd_folder, tmp_path):
     output = str(tmp_path / "quotes")
     assert main(["price", odd_folder, output]) == 0
-    assert counted(spark.read.parquet(output)) == quotes_by_hand(odd_tables)
+    none_overflowed = {(*row, False): n for row, n in quotes_by_hand(odd_tables).items()}
+    assert counted(spark.read.parquet(output)) == none_overflowed
 
 
 def test_requests_flow_from_json_into_the_stores(spark, tmp_path, capsys):

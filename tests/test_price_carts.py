@@ -13,7 +13,6 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from cartquote import price_carts
-from cartquote.jobs.price import OVERFLOWED_CARTS
 from cartquote.queries import QUERIES
 from tests.by_hand import quotes_by_hand
 from tests.comparison import assert_same, counted, in_background, with_spread_carts
@@ -76,12 +75,12 @@ def test_a_cart_that_overflows_is_reported_and_does_not_fail_the_batch(spark, tm
     ]
     sound = tables.cart([(camp, 1), (on_request, 2)])
 
-    with pytest.warns(UserWarning, match="overflowed"):
+    with pytest.warns(UserWarning, match="3 carts overflowed"):
         quotes = price_carts(spark, tables.write(tmp_path), str(tmp_path / "out")).collect()
     assert sorted(row.amount for row in quotes if row.cart_id == sound) == [-10, 0, 0, 0]
-    reported = pq.read_table(tmp_path / "out" / OVERFLOWED_CARTS)["cart_id"].to_pylist()
-    assert sorted(reported) == overflowing
-    assert spark.read.parquet(str(tmp_path / "out")).count() == len(quotes)
+    written = pq.read_table(tmp_path / "out").to_pylist()
+    assert sorted({row["cart_id"] for row in written if row["is_overflow"]}) == overflowing
+    assert len(written) == len(quotes)
 
 
 def test_a_cart_of_thousands_of_students_gets_its_first_999_steps(spark, tmp_path):
