@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -50,9 +52,7 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all bytes of each slice, read eight at a time."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_at = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
-    lengths = ends - starts
+    eight_at, lengths = _eight_bytes_at(data), ends - starts
     heads = eight_at[starts] & _LOW_BYTES.take(lengths, mode="clip")
     hashes = combine(lengths.astype(np.uint64), heads)
     longer = np.flatnonzero(lengths > 8)
@@ -66,6 +66,21 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return hashes
 
 
+def hash_prefixes(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, sizes: Sequence[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each word and each of the ``sizes`` up to 8 that it reaches: its number and a hash."""
+    heads, lengths = _eight_bytes_at(data)[starts], ends - starts
+    numbers = [np.flatnonzero(lengths >= size) for size in sizes]
+    hashes = [mix(heads[reaching] & _LOW_BYTES[size]) for reaching, size in zip(numbers, sizes)]
+    return np.concatenate(numbers), np.concatenate(hashes)
+
+
+def _eight_bytes_at(data: np.ndarray) -> np.ndarray:
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+
+
 def find_hashes(hashes: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which ``hashes`` are in the sorted array ``wanted``, and where they are in it."""
     may_be_wanted = np.zeros(1 << 18, bool)

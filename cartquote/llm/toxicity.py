@@ -3,7 +3,8 @@
 A text's score is the sum of the weights of its distinct words and word stems, and the chance that
 its grade is above k is ``sigmoid(score - threshold[k])``. All grades share the weights; only the
 rising thresholds differ. Grade 0 is clean. Scores are not divided by length, so harmless text
-cannot dilute an insult.
+cannot dilute an insult. A stem is any beginning of three to eight bytes; the fit picks the lengths
+that suit a language, and so also knows forms of an insult that no label showed.
 
 Scoring gives one row per input row, repeated rows and null ids included, and shuffles nothing. A
 null or empty text has score 0. Long texts are read whole. A tie between grades goes to the lower.
@@ -24,20 +25,20 @@ from cartquote.functions.columns import named
 from cartquote.llm.arrays import (
     distinct_pairs,
     find_hashes,
+    hash_prefixes,
     hash_slices,
-    mix,
     owners,
     text_bytes,
     word_slices,
 )
 from cartquote.llm.descent import minimize
-from cartquote.llm.frames import map_blocks, map_texts, stored_lookup
+from cartquote.llm.frames import map_texts, stored_lookup
 from cartquote.plans.scratch import materialize, scratch_scope
 
 MAX_EXAMPLES = 30_000
 MAX_FEATURES = 2_000
 
-_STEM_BYTES = 5
+_STEM_BYTES = range(3, 9)
 _PENALTY = 0.5
 _STEPS = 300
 
@@ -129,9 +130,9 @@ def _text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text number and the hash of every word and of every stem, in lower case."""
     data, offsets = text_bytes(pc.utf8_lower(texts))
     starts, ends = word_slices(data)
-    stems = starts[ends - starts >= _STEM_BYTES]
-    hashes = [hash_slices(data, starts, ends), mix(hash_slices(data, stems, stems + _STEM_BYTES))]
-    return np.r_[owners(offsets, starts), owners(offsets, stems)], np.concatenate(hashes)
+    rows = owners(offsets, starts)
+    stemmed, stems = hash_prefixes(data, starts, ends, _STEM_BYTES)
+    return np.r_[rows, rows[stemmed]], np.r_[hash_slices(data, starts, ends), stems]
 
 
 def _known(rows: np.ndarray, hashes: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -163,20 +164,14 @@ def _sample(docs: DataFrame, grades: DataFrame, max_examples: int, max_features:
     )
     labelled = docs.select("doc_id", "text").join(stored_lookup(labels), "doc_id")
     examples = materialize(
-        map_texts(labelled, _feature_sets, "features array<long>", keep=["grade"])
-        .withColumn("content", F.xxhash64("features", "grade"))
-        .dropDuplicates(["content"])
+        labelled.withColumn("content", F.xxhash64("text", "grade")).dropDuplicates(["content"])
     )
     features = _rising_features(examples, max_features)
 
-    def columns_of(sets: pa.Array) -> list:
-        rows = np.repeat(np.arange(len(sets)), sets.value_lengths())
-        hashes = sets.flatten().to_numpy().view(np.uint64)
-        return [_as_lists(*_known(rows, hashes, features), len(sets))]
+    def columns_of(texts: pa.Array) -> list:
+        return [_as_lists(*_known(*_text_features(texts), features), len(texts))]
 
-    narrowed = map_blocks(
-        examples, columns_of, "columns array<long>", ["content", "grade"], [F.col("features")]
-    )
+    narrowed = map_texts(examples, columns_of, "columns array<long>", ["content", "grade"])
     table = narrowed.orderBy("content").limit(max_examples).toArrow()
     lists = table["columns"].combine_chunks()
     rows = np.repeat(np.arange(len(lists)), lists.value_lengths())
@@ -192,7 +187,8 @@ def _rising_features(examples: DataFrame, most: int) -> np.ndarray:
         variance = f"{spread}D * count(*) * (1 - count(*) / {total or 1})"
         trends.append(f"try_divide(sum({outcome} - {mean}D), sqrt({variance}))")
     rising = (
-        examples.select("grade", F.explode("features").alias("feature"))
+        map_texts(examples, _feature_sets, "features array<long>", keep=["grade"])
+        .select("grade", F.explode("features").alias("feature"))
         .groupBy("feature")
         .agg(*named(texts="count(*)", trend=f"round(greatest({', '.join(trends)}), 6)"))
         .where(f"texts > 1 AND trend >= {_MIN_TREND}")

@@ -47,6 +47,19 @@ def test_odd_rows_are_clean_and_length_hides_nothing(spark, model):
     assert [(row.doc_id, row.grade) for row in graded] == [(n, 3 * (n == 1)) for n, _ in rows]
 
 
+def test_unseen_forms_are_known_by_a_short_or_a_long_stem(spark):
+    random = Random(2)
+    is_insult = {"zug": 1, "wombleg": 1, "womblet": 0, "zun": 0}
+    rows = [
+        (doc_id, f"{prose(random, 9)} {stem}{random.randbytes(3).hex()}", is_insult[stem])
+        for doc_id, stem in enumerate(list(is_insult) * 60)
+    ]
+    schema = "doc_id long, text string, toxic int"
+    known, unseen = table(spark, schema, rows[:160]), table(spark, schema, rows[160:])
+    graded = toxicity.grade_texts(unseen, toxicity.train_on_flags(known, known), keep=["toxic"])
+    assert graded.where("is_toxic != (toxic = 1)").isEmpty()
+
+
 def test_without_labels_everything_is_clean(spark):
     empty = documents(spark, [])
     model = toxicity.train_on_flags(empty, table(spark, "doc_id long, toxic int", []))
