@@ -1,9 +1,8 @@
 """Byte-level BPE encoding and decoding with a ready-made vocabulary.
 
-A text is cut at special tokens and then into pieces such as words. The bytes of a piece form a
-doubly linked list, and a priority queue offers its adjacent pairs by merge rank, leftmost first.
-An entry whose pair has changed since it was queued is skipped, so a piece of n bytes costs
-O(n log n). Decoding concatenates the vocabulary's byte strings.
+A text is cut at special tokens and then into pieces such as words, whose bytes are merged into
+tokens by :mod:`cartquote.llm.merges`. A word is encoded once per block of texts, however often it
+occurs there. Decoding concatenates the vocabulary's byte strings.
 
 Every input row gives one output row, repeated rows and null ids included. A null text or id list
 counts as empty. Texts of any length are encoded whole. Nothing is shuffled.
@@ -14,12 +13,12 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import struct
 import sys
 from collections.abc import Sequence
 from functools import cache
-from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartquote.llm.frames import map_blocks, map_texts
+from cartquote.llm.merges import SHORT_PIECE, Merges, merge_tables
 from cartquote.sources import files
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # How byte-level vocabularies cut a text into pieces of letters, numbers, signs and white space.
 _PIECE = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
+_WORD = " ?(?:[{L}]+|[{N}]+)"
 
 # Letters and numbers newer than Unicode 16. The tokenizers library still takes them for signs.
 _TOO_NEW = """
@@ -47,11 +48,20 @@ _TOO_NEW = """
 """
 _SUPPLEMENTARY = re.compile("[\U00010000-\U0010ffff]")
 
-# Each Python worker remembers this many encoded pieces of this length at most, about 60 MB.
+# Each Python worker remembers this many encoded short pieces at most, about 60 MB.
 _REMEMBERED_PIECES = 340_000
-_REMEMBERED_LENGTH = 32
 
-_NO_SYMBOL = -1
+# Kinds of byte. A visible one starts a character that is no white space, but tells no more.
+_UNKNOWN, _BLANK, _VISIBLE, _SIGN, _LETTER, _DIGIT = range(6)
+_KINDS = np.full(256, _UNKNOWN, np.uint8)
+for _kind, _members in (
+    (_BLANK, string.whitespace.encode()),
+    (_SIGN, string.punctuation.encode()),
+    (_VISIBLE, [ord("'"), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]),
+    (_LETTER, string.ascii_letters.encode()),
+    (_DIGIT, string.digits.encode()),
+):
+    _KINDS[list(_members)] = _kind
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -84,20 +94,21 @@ def parse_vocabulary(tokenizer: dict) -> dict:
     strings = {ids[token]: bytes(map(byte_of.get, token)) for token in ids.keys() - specials}
     strings |= {number: token.encode() for token, number in specials.items()}
     merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+    pairs = [(ids[left], ids[right]) for left, right in merges]
     return {
-        "byte_ids": [ids[letter] for letter in letters],
-        "ranks": {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
-        "merged_ids": [ids[left + right] for left, right in merges],
+        "byte_ids": np.array([ids[letter] for letter in letters]),
+        "merges": merge_tables(pairs, [ids[left + right] for left, right in merges]),
         "specials": specials,
         "strings": pa.array([strings.get(number, b"") for number in range(max(strings) + 1)]),
-        "cutters": (_cutter(0xFFFF), _cutter(sys.maxunicode)),
+        "cutters": (_pattern(_PIECE, 0xFFFF), _pattern(_PIECE, sys.maxunicode)),
+        "word": _pattern(_WORD, 0xFFFF),
         "remembered": {},
     }
 
 
 @cache
-def _cutter(highest: int) -> re.Pattern:
-    """The pattern of pieces for texts up to a code point. Up to U+FFFF it is much faster."""
+def _pattern(template: str, highest: int) -> re.Pattern:
+    """A pattern for texts up to a code point. Up to U+FFFF it is much faster."""
     codes = np.arange(highest + 1, dtype="<u4")
     for bounds in (each.split("-") for each in _TOO_NEW.split()):
         codes[int(bounds[0], 16) : int(bounds[-1], 16) + 1] = 0
@@ -106,7 +117,7 @@ def _cutter(highest: int) -> re.Pattern:
     def members(kind: str) -> str:
         return "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(f"{kind}+", characters))
 
-    return re.compile(_PIECE.format(L=members(r"\p{L}"), N=members(r"\p{N}"), S=members(r"\s")))
+    return re.compile(template.format(L=members(r"\p{L}"), N=members(r"\p{N}"), S=members(r"\s")))
 
 
 def _byte_letters() -> list[str]:
@@ -121,24 +132,46 @@ class Codec:
 
     def __init__(
         self,
-        byte_ids: list[int],
-        ranks: dict[tuple[int, int], int],
-        merged_ids: list[int],
+        byte_ids: np.ndarray,
+        merges: dict,
         specials: dict[str, int],
         strings: pa.Array,
         cutters: tuple[re.Pattern, re.Pattern],
+        word: re.Pattern,
         remembered: dict[str, bytes],
     ) -> None:
-        self._byte_ids, self._ranks, self._merged_ids = byte_ids, ranks, merged_ids
+        self._byte_ids, self._merges, self._word = byte_ids, Merges(**merges), word
         self._specials, self._strings, self._remembered = specials, strings, remembered
         self._basic_cutter, self._full_cutter = cutters
         longest_first = map(re.escape, sorted(specials, key=len, reverse=True))
         self._special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text. A special token's string becomes that token."""
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The packed ids of each text. A special token's string becomes that token."""
+        uncut = [no for no, text in enumerate(texts.to_pylist()) if self._special.search(text)]
+        chunks, firsts = _chunks(texts, uncut)
+        chunks = chunks.dictionary_encode()
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
+        known = list(map(self._remembered.get, distinct))
+        unseen = [chunk for chunk, packed in zip(distinct, known) if not packed]
+        if uncut:
+            unseen = filterfalse(self._special.search, unseen)
+        learnt = self._learn_words(list(filter(self._word.fullmatch, unseen))).get
+        encoded = [
+            packed or learnt(chunk) or self._encode_chunk(chunk)
+            for chunk, packed in zip(distinct, known)
+        ]
+        data, offsets = _buffers(pa.array(encoded, pa.large_binary()).take(chunks.indices))
+        return _slices(data, offsets[firsts])
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of token ids. Unknown ids are left out and broken UTF-8 becomes U+FFFD."""
+        tokens = self._strings.take(ids[(ids >= 0) & (ids < len(self._strings))])
+        return str(tokens.buffers()[2][: tokens.total_values_length], "utf-8", "replace")
+
+    def _encode_chunk(self, chunk: str) -> bytes:
         packed, known = [], self._remembered.get
-        for index, part in enumerate(self._special.split(text)):
+        for index, part in enumerate(self._special.split(chunk)):
             if index % 2:
                 packed.append(struct.pack("<I", self._specials[part]))
             else:
@@ -146,44 +179,61 @@ class Codec:
                 packed += [known(piece) or self._learn(piece) for piece in cutter.findall(part)]
         return b"".join(packed)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of token ids. Unknown ids are left out and broken UTF-8 becomes U+FFFD."""
-        tokens = self._strings.take(ids[(ids >= 0) & (ids < len(self._strings))])
-        return str(tokens.buffers()[2][: tokens.total_values_length], "utf-8", "replace")
-
     def _learn(self, piece: str) -> bytes:
-        ids = self._merge([self._byte_ids[byte] for byte in piece.encode()])
+        ids = self._merges.apply(list(map(self._byte_ids.item, piece.encode())))
         packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(piece) <= _REMEMBERED_LENGTH:
-            if len(self._remembered) >= _REMEMBERED_PIECES:
-                # Common pieces are met early, so the latest ones are the least likely to return.
-                for _ in range(_REMEMBERED_PIECES // 4):
-                    self._remembered.popitem()
-            self._remembered[piece] = packed
+        if len(piece) <= SHORT_PIECE:
+            self._remember({piece: packed})
         return packed
 
-    def _merge(self, symbols: list[int]) -> list[int]:
-        rank_of, merged_ids = self._ranks.get, self._merged_ids
-        ranks = map(rank_of, pairwise(symbols))
-        queue = [(rank, left) for left, rank in enumerate(ranks) if rank is not None]
-        heapify(queue)
-        # One sentinel closes both ends of the list, since it is also at index -1.
-        symbols.append(_NO_SYMBOL)
-        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-        while queue:
-            rank, left = heappop(queue)
-            right = after[left]
-            if rank_of((symbols[left], symbols[right])) != rank:
-                continue
-            symbols[left] = merged = merged_ids[rank]
-            symbols[right] = _NO_SYMBOL
-            after[left] = following = after[right]
-            before[following] = left
-            if (rank := rank_of((symbols[before[left]], merged))) is not None:
-                heappush(queue, (rank, before[left]))
-            if (rank := rank_of((merged, symbols[following]))) is not None:
-                heappush(queue, (rank, left))
-        return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
+    def _learn_words(self, words: list[str]) -> dict[str, bytes]:
+        """The packed ids of the short ones among some single pieces."""
+        short = [word for word in words if len(word.encode()) <= SHORT_PIECE]
+        data, offsets = _buffers(pa.array(short, pa.string()))
+        ids, offsets = self._merges.apply_to_all(self._byte_ids[data], offsets)
+        learnt = dict(zip(short, _slices(ids.astype("<u4"), 4 * offsets)))
+        self._remember(learnt)
+        return learnt
+
+    def _remember(self, pieces: dict[str, bytes]) -> None:
+        self._remembered.update(pieces)
+        if len(self._remembered) > _REMEMBERED_PIECES:
+            # Common pieces are met early, so the latest ones are the least likely to return.
+            for _ in range(len(self._remembered) - _REMEMBERED_PIECES * 3 // 4):
+                self._remembered.popitem()
+
+
+def _chunks(texts: pa.Array, uncut: Sequence[int]) -> tuple[pa.Array, np.ndarray]:
+    """The texts in runs of whole pieces, mostly single ones, and where each text's runs start.
+
+    They are cut wherever the bytes alone show that a piece ends: between two kinds of ASCII
+    character, and before the space that opens a word. The texts numbered in ``uncut`` stay whole.
+    """
+    data, offsets = _buffers(texts)
+    kinds = _KINDS.take(data)
+    left, right = kinds[:-1], kinds[1:]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (left >= _SIGN) & (left != right) & ((right >= _SIGN) | (right == _BLANK))
+    is_cut[:-2] |= (data[:-1] == ord(" ")) & (right >= _VISIBLE)
+    for no in uncut:
+        is_cut[offsets[no] : offsets[no + 1]] = False
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return chunks, np.searchsorted(cuts, offsets)
+
+
+def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts or binary values, end to end, and the offsets around them."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _slices(data: np.ndarray, byte_offsets: np.ndarray) -> list[bytes]:
+    whole = data.tobytes()
+    return [whole[start:end] for start, end in pairwise(byte_offsets.tolist())]
 
 
 def encode(docs: DataFrame, vocabulary: Broadcast, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -191,7 +241,7 @@ def encode(docs: DataFrame, vocabulary: Broadcast, keep: Sequence[str] = ("doc_i
 
     def compute(texts: pa.Array) -> list:
         codec = Codec(**vocabulary.value)
-        return [[np.frombuffer(codec.encode(text), "<i4") for text in texts.to_pylist()]]
+        return [[np.frombuffer(packed, "<i4") for packed in codec.encode(texts)]]
 
     return map_texts(docs, compute, "token_ids array<int>", keep)
 
@@ -218,7 +268,7 @@ def round_trip(
 
     def compute(texts: pa.Array) -> list:
         codec = Codec(**vocabulary.value)
-        packed = [codec.encode(text) for text in texts.to_pylist()]
+        packed = codec.encode(texts)
         ids = [np.frombuffer(each, "<u4") for each in packed]
         return [list(map(len, ids)), packed, list(map(codec.decode, ids))]
 

@@ -6,9 +6,11 @@ import json
 import os
 import struct
 from hashlib import sha256
+from itertools import product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,18 +38,30 @@ def vocabulary(spark):
     return bpe.load_vocabulary(spark)
 
 
+def ids_of(codec: bpe.Codec, texts: list[str]) -> list[np.ndarray]:
+    block = pa.array(["before", *texts, "after"])[1:-1]
+    return [np.frombuffer(packed, "<u4") for packed in codec.encode(block)]
+
+
 @settings(max_examples=400, deadline=None, database=None)
 @given(st.lists(st.text(max_size=6) | st.sampled_from([*TRICKY, "<|endoftext|>"])).map("".join))
 def test_any_text_encodes_as_in_the_library(codec, library, text):
-    ids = np.frombuffer(codec.encode(text), "<u4")
+    (ids,) = ids_of(codec, [text])
     assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
     assert codec.decode(ids) == text
 
 
+def test_a_block_is_cut_only_between_pieces(codec, library):
+    parts = ["", "s", "1", ".", "'", " ", "\n", "é", "\xa0", "\u3000", "€", "\x1c", "<|endoftext|>"]
+    texts = list(map("".join, product(parts, repeat=4)))
+    expected = [each.ids for each in library.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in ids_of(codec, texts)] == expected
+
+
 def test_a_full_memory_of_pieces_changes_nothing(codec, library, monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED_PIECES", 8)
     text = " ".join(f"piece{chr(0x430 + n % 30)}" for n in range(90))
-    assert np.frombuffer(codec.encode(text), "<u4").tolist() == library.encode(text).ids
+    assert ids_of(codec, [text])[0].tolist() == library.encode(text).ids
 
 
 def test_odd_rows_make_the_round_trip(spark, vocabulary, library):
