@@ -7,7 +7,7 @@ markup. It takes linear time and no recursion, however deep the page is nested.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 from zlib import crc32
@@ -67,6 +67,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_TELLING_ATTRIBUTE = re.compile("class|id|role|hidden|style")
 _HIDING_STYLE = re.compile(r"display\s*+:\s*+none|visibility\s*+:\s*+hidden")
 
 # A class such as "has-sidebar" or "tag-ads" says what is near an element or what it is about.
@@ -74,6 +75,10 @@ _DESCRIBING_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*+"
 _SERIAL_NUMBER = re.compile("[0-9]{3,}")
 _OVERLONG_REFERENCE = re.compile("(?<=&#)0*([0-9]{1,8})[0-9]*")
 
+# The pages of a host use the same start tags again and again, so this many are remembered.
+_REMEMBERED_TAGS = 10_000
+_REMEMBERED_LENGTH = 200
+
 
 class Block(NamedTuple):
     """Where a block of text stands. Depths count the open elements.
@@ -103,6 +108,21 @@ class _Element(NamedTuple):
     is_suspect: bool = False
 
 
+class _Hints(NamedTuple):
+    """What a start tag says by itself. ``label`` is empty unless the element has its own place."""
+
+    label: bytes
+    is_main: bool
+    is_article: bool
+    is_header: bool
+    is_furniture: bool
+    names_article: bool
+    names_furniture: bool
+
+
+_remembered: dict[tuple[str, str], _Hints] = {}
+
+
 def read_blocks(html: str) -> tuple[list[str], list[Block]]:
     """The blocks that hold text, in order: decoded, with single spaces, and where they stand."""
     reader = _Reader()
@@ -119,21 +139,38 @@ def read_blocks(html: str) -> tuple[list[str], list[Block]]:
     return reader.texts, reader.blocks
 
 
-def _hints(attributes: str) -> tuple[str, str, set[str], bool]:
-    """An element's class and id, its role, the words in the former, and whether it is hidden."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = f"{values.get('class', '')} {values.get('id', '')}"
+def _hints(tag: str, attributes: str) -> _Hints:
+    attributes = attributes.lower()
+    key = tag, attributes if _TELLING_ATTRIBUTE.search(attributes) else ""
+    if hints := _remembered.get(key):
+        return hints
+    hints = _read_hints(*key)
+    if len(key[0]) + len(key[1]) <= _REMEMBERED_LENGTH:
+        if len(_remembered) >= _REMEMBERED_TAGS:
+            _remembered.clear()
+        _remembered[key] = hints
+    return hints
+
+
+def _read_hints(tag: str, attributes: str) -> _Hints:
+    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    names, role = f"{values.get('class', '')} {values.get('id', '')}", values.get("role", "")
     is_hidden = (
         "hidden" in values
         or values.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(values.get("style", "")))
     )
     names = _SERIAL_NUMBER.sub("", _DESCRIBING_CLASS.sub("", names)).strip()
-    return names, values.get("role", ""), set(re.findall("[a-z]+", names)), is_hidden
-
-
-def _names_furniture(names: str, words: set[str]) -> bool:
-    return bool(words & _FURNITURE_WORDS or _FURNITURE_PARTS.search(names))
+    words = set(re.findall("[a-z]+", names))
+    return _Hints(
+        label=f"{tag}.{names}".encode() if tag in _BOXES or tag in _BLOCKS and names else b"",
+        is_main="main" in (tag, role),
+        is_article="article" in (tag, role),
+        is_header=tag == "header" or tag in _BOXES and bool(words & _HEADER_WORDS),
+        is_furniture=is_hidden or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES,
+        names_article=bool(words & _ARTICLE_WORDS),
+        names_furniture=bool(words & _FURNITURE_WORDS or _FURNITURE_PARTS.search(names)),
+    )
 
 
 class _Reader:
@@ -142,7 +179,7 @@ class _Reader:
     def __init__(self) -> None:
         self.texts: list[str] = []
         self.blocks: list[Block] = []
-        self._stack, self._open = [_Element()], Counter()
+        self._stack, self._open = [_Element()], defaultdict(int)
         self._pieces: list[str] = []
         self._holder, self._link_length, self._shared_depth = self._stack[0], 0, 0
 
@@ -205,35 +242,28 @@ class _Reader:
 
     def _push(self, tag: str, attributes: str) -> None:
         """Open an element. Forms and class words only raise a suspicion: they may wrap the page."""
-        names, role, words, is_hidden = _hints(attributes) if attributes else ("", "", (), False)
-        is_main, is_block, is_box = "main" in (tag, role), tag in _BLOCKS, tag in _BOXES
-        is_header = tag == "header" or is_box and not _HEADER_WORDS.isdisjoint(words)
-        is_page_part = is_header or tag in ("nav", "article")
+        hints, is_block = _hints(tag, attributes), tag in _BLOCKS
+        is_page_part = hints.is_header or tag in ("nav", "article")
         is_headline = tag == "h1" and not self._stack[-1].is_furniture
-        if is_main or is_headline or is_page_part and self._open["form"]:
+        if hints.is_main or is_headline or is_page_part and self._open["form"]:
             self._clear_suspicion()
         parent, depth = self._stack[-1], len(self._stack)
-        in_article = parent.article_depth or parent.main_depth or _ARTICLE_WORDS.intersection(words)
+        in_article = parent.article_depth or parent.main_depth or hints.names_article
         # Headings are named after their text, and the classes within code after its syntax.
-        is_content = not names or is_main or tag in _HEADINGS or self._open["code"]
-        is_suspect = tag == "form" or not is_content and _names_furniture(names, words)
+        is_content = hints.is_main or tag in _HEADINGS or self._open["code"]
+        is_suspect = tag == "form" or hints.names_furniture and not is_content
         is_furniture = (
-            is_hidden
-            or tag in _FURNITURE_TAGS
-            or role in _FURNITURE_ROLES
-            or (is_header and not in_article)
-            or (is_suspect and not is_block)
+            hints.is_furniture or hints.is_header and not in_article or is_suspect and not is_block
         )
-        has_own_place = is_box or is_block and names
         self._open[tag] += 1
         self._stack.append(
             _Element(
                 tag,
                 tag if is_block else parent.block_tag,
-                crc32(f"{tag}.{names}".encode(), parent.place) if has_own_place else parent.place,
-                depth if is_box else parent.box_depth,
-                parent.article_depth or (depth if "article" in (tag, role) else 0),
-                parent.main_depth or (depth if is_main else 0),
+                crc32(hints.label, parent.place),
+                depth if tag in _BOXES else parent.box_depth,
+                parent.article_depth or (depth if hints.is_article else 0),
+                parent.main_depth or (depth if hints.is_main else 0),
                 parent.is_furniture or is_furniture,
                 parent.is_suspect or is_suspect,
             )
