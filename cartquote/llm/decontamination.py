@@ -1,9 +1,10 @@
 """Benchmark items inside documents, also with other numbers, names or units put in.
 
-A text's *template* is its words without case or punctuation, with a typed placeholder, or *slot*,
-for each number, unit and name. Windows of the documents' templates are hash-joined to those of the
-items. Windows that place an item at the same spot of a document form an *alignment*, which counts
-if its slots are filled consistently: equal values stay equal and different names stay different.
+A text's *template* is its words without case or punctuation, with a typed placeholder for each run
+of numbers, of units or of names, so that "Bo" stands for "Mary Ann" and "7" for "twenty-five".
+Windows of the documents' templates are hash-joined to those of the items. Windows that place an
+item at the same spot of a document form an *alignment*, which counts if the *slots* under its
+placeholders are filled consistently: equal values stay equal and different names stay different.
 
 Only DataFrame functions are used. Null and empty texts match nothing, nor do items with fewer than
 four fixed words. Long texts are read whole. Repeated document rows each get their result; items
@@ -16,7 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartquote.functions.columns import derive, named
-from cartquote.llm.frames import BROADCAST_ROWS, document_key, stored_lookup, whole_text
+from cartquote.llm.frames import document_key, stored_lookup, whole_text
+from cartquote.plans.joins import broadcast_if_small
+from cartquote.plans.scratch import materialize
 
 WINDOW_WORDS = 8
 MIN_WORDS = 13
@@ -66,29 +69,29 @@ def find_leaks(
     for a plain copy. An alignment is consistent if at most the share ``max_conflicts`` of its slots
     conflict, or if just one slot was changed, as by an edit.
     """
-    index = stored_lookup(_item_windows(benchmark, window_words), BROADCAST_ROWS // window_words)
-    widths = {window_words, *(row[0] for row in index.select(F.size("slots")).distinct().collect())}
-    aligned_words = (
-        _likely_windows(docs, index, widths)
-        .join(index, "hash")
-        .selectExpr("*", "posexplode(slots) AS (step, slot)")
+    windows = materialize(_item_windows(benchmark, window_words))
+    sizes = windows.select(F.size("parts")).distinct()
+    widths = {window_words, *(size for (size,) in sizes.collect())}
+    alignments = (
+        _likely_windows(docs, windows, widths)
+        .join(broadcast_if_small(windows), "hash")
+        .selectExpr("*", "posexplode(parts) AS (step, part)")
         .groupBy("key", "item", "has_names", F.expr("start - item_start"))
         .agg(
             *named(
-                words="""collect_set(struct(
-                    item_start + step AS position, slot.is_name, slot.value AS expected,
-                    IF(slot IS NULL, NULL, xxhash64(upper(get(found, step)))) AS actual))"""
+                parts="""collect_set(struct(part.position, part.is_name, part.expected,
+                    IF(part.expected IS NULL, NULL, get(found, step)) AS actual))"""
             )
         )
     )
     covered = (
-        _checked(aligned_words)
+        _checked(alignments)
         .where(f"conflicts <= {max_conflicts} * size(slots) OR changed <= 1")
         .groupBy("key", "item")
         .agg(
             *named(
-                matched_words="size(array_distinct(flatten(collect_list(words.position))))",
-                changed_slots="max(struct(size(words), changed)).changed",
+                matched_words="size(array_distinct(flatten(collect_list(positions))))",
+                changed_slots="max(struct(size(positions), changed)).changed",
             )
         )
     )
@@ -135,45 +138,76 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("words", F.regexp_extract_all(whole_text("text"), F.lit(_WORD), 0))
 
 
-def _template(has_names: str) -> str:
-    """SQL for the template of ``words``. A name has a capital first, but is not all capitals."""
+def _with_template(rows: DataFrame, has_names: str) -> DataFrame:
+    """Add the ``capitals`` and ``kinds`` of ``words``, and the ``cuts`` around the parts.
+
+    A part of a template is a fixed word, which is its own kind, or a run of words with the same
+    placeholder. A name has a capital first, but is not all capitals.
+    """
 
     def listed(words: list[str]) -> str:
         return ", ".join(f"'{word.upper()}'" for word in words)
 
-    return f"""zip_with(words, transform(words, word -> upper(word)), (word, capitals) -> CASE
-        WHEN word < 'A' OR capitals IN ({listed(_NUMBER_WORDS)}) THEN '<number>'
-        WHEN capitals IN ({listed(_UNITS)}) THEN '<unit>'
-        WHEN {has_names} AND ascii(word) = ascii(capitals) AND word != capitals THEN '<name>'
-        ELSE capitals END)"""
+    kinds = f"""zip_with(words, capitals, (word, capital) -> CASE
+        WHEN word < 'A' OR capital IN ({listed(_NUMBER_WORDS)}) THEN '<number>'
+        WHEN capital IN ({listed(_UNITS)}) THEN '<unit>'
+        WHEN {has_names} AND ascii(word) = ascii(capital) AND word != capital THEN '<name>'
+        ELSE capital END)"""
+    cuts = """filter(sequence(0, size(kinds)),
+        cut -> NOT (get(kinds, cut) <=> get(kinds, cut - 1) AND get(kinds, cut) LIKE '<%'))"""
+    capitalised = derive(rows, capitals="transform(words, word -> upper(word))")
+    return derive(derive(capitalised, kinds=kinds), cuts=cuts)
+
+
+def _with_starts(templates: DataFrame, width: int) -> DataFrame:
+    """A row per ``start`` of a window. A template with fewer parts is one window."""
+    last = f"greatest(size(cuts) - 1 - {width}, 0)"
+    return templates.selectExpr("*", f"explode(sequence(0, {last})) AS start")
+
+
+def _position(step: int) -> str:
+    """SQL for the number of the first word of a window's part."""
+    return f"get(cuts, start + {step})"
+
+
+def _kind(step: int) -> str:
+    """SQL for the kind of a window's part, null past the end of the template."""
+    return f"get(kinds, {_position(step)})"
+
+
+def _filling(step: int) -> str:
+    """SQL for the words of a window's part."""
+    return f"slice(capitals, {_position(step)} + 1, {_position(step + 1)} - {_position(step)})"
 
 
 def _window_hash(width: int) -> str:
-    """SQL for the hash of the template from ``start``. Words past its end change nothing."""
-    return f"xxhash64({', '.join(f'get(template, start + {step})' for step in range(width))})"
+    """SQL for the hash of the template from ``start``. Parts past its end change nothing."""
+    return f"xxhash64({', '.join(map(_kind, range(width)))})"
 
 
 def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """The windows of the items, each with a hash of the value in each of its ``slots``.
+    """The windows of the items, whose ``parts`` have the ``expected`` words of each placeholder.
 
-    An item shorter than a window is one window. Each is listed with and without placeholders for
-    names, since a copy all in capitals or all in lower case shows none.
+    Each is listed with and without placeholders for names, since a copy all in capitals or all in
+    lower case shows none.
     """
     items = _with_words(benchmark.select("item_id", "text")).groupBy("words")
-    templates = items.agg(*named(item_id="min(item_id)")).selectExpr(
+    variants = items.agg(*named(item_id="min(item_id)")).selectExpr(
         "struct(item_id, size(words) AS n_words, xxhash64(words) AS content) AS item",
         "words",
         "explode(array(true, false)) AS has_names",
     )
-    windows = derive(templates, template=_template("has_names")).selectExpr(
-        "*", f"explode(sequence(0, greatest(size(words) - {width}, 0))) AS start"
+    each_part = ", ".join(
+        f"""struct({_position(step)} AS position, {_kind(step)} = '<name>' AS is_name,
+            IF({_kind(step)} LIKE '<%', {_filling(step)}, NULL) AS expected)"""
+        for step in range(width)
     )
-    slots = f"""zip_with(slice(template, start + 1, {width}), slice(words, start + 1, {width}),
-        (kind, word) -> IF(kind LIKE '<%',
-            struct(kind = '<name>' AS is_name, xxhash64(upper(word)) AS value), NULL))"""
+    parts = f"filter(array({each_part}), part -> part.position < item.n_words)"
+    fixed_words = "size(filter(parts, part -> part.expected IS NULL))"
+    windows = _with_starts(_with_template(variants, "has_names"), width)
     return windows.select(
-        "item", "has_names", *named(item_start="start", hash=_window_hash(width), slots=slots)
-    ).where(f"size(filter(slots, slot -> slot IS NULL)) >= {min(_MIN_FIXED_WORDS, width)}")
+        "item", "has_names", *named(item_start="start", hash=_window_hash(width), parts=parts)
+    ).where(f"{fixed_words} >= {min(_MIN_FIXED_WORDS, width)}")
 
 
 def _likely_windows(docs: DataFrame, index: DataFrame, widths: set[int]) -> DataFrame:
@@ -185,26 +219,52 @@ def _likely_windows(docs: DataFrame, index: DataFrame, widths: set[int]) -> Data
     bit = "shiftleft(1L, CAST(shiftrightunsigned(hash, 58) AS int))"
     bitmap = index.groupBy(*named(cell=cell)).agg(*named(bits=f"bit_or({bit})"))
     worded = _with_words(docs.select(document_key().alias("key"), "text"))
+    found = f"array({', '.join(map(_filling, range(max(widths))))})"
     return (
-        worded.selectExpr("key", "words", f"{_template('true')} AS template")
-        .selectExpr("*", f"explode(sequence(0, greatest(size(words) - {min(widths)}, 0))) AS start")
+        _with_starts(_with_template(worded, "true"), min(widths))
         .selectExpr("*", f"explode(array({', '.join(map(_window_hash, sorted(widths)))})) AS hash")
         .join(F.broadcast(bitmap), F.expr(f"cell = {cell} AND bits & {bit} != 0"), "left_semi")
-        .selectExpr("key", "start", "hash", f"slice(words, start + 1, {max(widths)}) AS found")
+        .selectExpr("key", "start", "hash", f"{found} AS found")
     )
 
 
+def _slots() -> str:
+    """SQL for the slots under the placeholder ``part``: each an expected and an actual value.
+
+    Runs of equal length pair up word by word. Otherwise their common words pair up, and what is
+    left on both sides is one value, of which a name counts by its last word. The item's last run
+    can run on into the document, so there the rest says nothing.
+    """
+
+    def slot(expected: str, actual: str) -> str:
+        return f"struct(part.is_name AS is_name, {expected} AS expected, {actual} AS actual)"
+
+    def rest(own: str, other: str) -> str:
+        words = f"array_except(part.{own}, part.{other})"
+        return f"IF(part.is_name, try_element_at({words}, -1), array_join({words}, ' '))"
+
+    return f"""IF(size(part.expected) = size(part.actual),
+        zip_with(part.expected, part.actual, (old, new) -> {slot('old', 'new')}),
+        concat(
+            transform(array_intersect(part.expected, part.actual), word -> {slot('word', 'word')}),
+            filter(array({slot(rest('expected', 'actual'), rest('actual', 'expected'))}),
+                rest -> rest.expected != '' AND rest.actual != ''
+                    AND part.position + size(part.expected) < item.n_words)))"""
+
+
 def _checked(alignments: DataFrame) -> DataFrame:
     """Add each alignment's ``slots``, how many are ``changed``, and its ``conflicts``.
 
     A conflict is each further value that one value of the item turns into, and each further name of
-    the item that turns into the same name.
+    the item that turns into the same name. ``positions`` are the item's words that it covers: of a
+    run, no more than the document has there.
     """
     slotted = derive(
         alignments,
-        slots="""transform(filter(words, word -> word.expected IS NOT NULL),
-            word -> struct(word.is_name AS is_name, word.expected AS expected,
-                word.actual AS actual))""",
+        slots=f"""flatten(transform(filter(parts, part -> part.expected IS NOT NULL),
+            part -> {_slots()}))""",
+        positions="""flatten(transform(parts, part -> sequence(part.position, part.position
+            + coalesce(least(array_size(part.expected), array_size(part.actual)) - 1, 0))))""",
     )
     named_slots = derive(slotted, names="filter(slots, slot -> slot.is_name)")
     return derive(

@@ -9,6 +9,7 @@ import pytest
 
 from cartquote.llm import decontamination, queries
 from cartquote.llm.frames import read_table
+from cartquote.plans import joins
 from tests.llm.samples import documents, in_any_order, odd_documents, prose, table
 
 QUESTION = (
@@ -65,8 +66,31 @@ def test_only_the_slot_check_clears_the_inconsistent_variant(spark, benchmark):
     assert not any(word in plan for word in ("Python", "InArrow", "Cartesian", "NestedLoop"))
 
 
+def test_values_may_have_any_number_of_words(spark):
+    longer = QUESTION.format("Mary Ann", "Jo Li", "Mary Ann", "forty-two", 9, "forty-two", "km")
+    owing = "{0} lends {2} coins to {1} and asks what is now owed to {0}"
+    adding = "what is the sum of the values {} taken all together"
+    items = [
+        (1, ORIGINAL),
+        (2, owing.format("Eva Marie Berg", "Tom", "two hundred")),
+        (3, adding.format(" ".join(map(str, range(30))))),
+    ]
+    texts = [
+        longer,
+        longer.replace("If Mary Ann", "If Jo Li").replace("same forty-two", "same 8"),
+        f"Question: {owing.format('Al', 'Kim Park', 5)}? Answer below.",
+        f"Question: {items[1][1]}? Answer below.",
+        adding.format(7),
+    ]
+    leaks = decontamination.find_leaks(
+        documents(spark, list(enumerate(texts))), table(spark, "item_id long, text string", items)
+    )
+    found = sorted((row.key.doc_id, row.item_id, row.changed_slots) for row in leaks.collect())
+    assert found == [(0, 1, 9), (2, 2, 3), (3, 2, 0)]
+
+
 def test_a_benchmark_too_large_to_broadcast_drops_the_same_rows(spark, benchmark, monkeypatch):
-    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     docs = documents(spark, ROWS)
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
