@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
 from typing import NamedTuple
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters, dashes and stops, and the ASCII characters that they look like.
 _LOOKALIKES = str.maketrans(
@@ -22,6 +24,13 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+_DIGITS["oh"] = "0"
+
+# How often "double five" and its like repeat a digit.
+_REPEATS = {"double": 2, "doble": 2, "doppel": 2, "triple": 3}
+
+# Latin letters that pass for digits inside a number.
+_DIGIT_LOOKALIKES = str.maketrans("OoIl", "0011")
 
 
 class Rewrite(NamedTuple):
@@ -122,19 +131,42 @@ _DISGUISED_DOT = rf"(?: ?{_IN_BRACKETS % rf'{_DOT}|point|\.'}| (?i:{_DOT}) )"
 # Each alternative takes one character and then looks back at it, which lets the matcher skip
 # ahead. A bare "at" is an everyday word, so it counts only before a name with a disguised dot.
 _SIGNS = re.compile(
-    r"[ \[({<](?:"
-    rf"(?:(?<! )|(?<= )[\[({{<]) ?(?i:(?P<bracketed_at>{_AT}|@)|{_DOT}|point|\.) ?[\])}}>] ?"
+    r"[ \t\r\n\[({<](?:"
+    r"(?:(?<!\s)|(?<=\s)\s{0,3}+[\[({<])"
+    rf" ?(?i:(?P<bracketed_at>{_AT}|@)|{_DOT}|point|\.) ?[\])}}>]\s{{0,4}}+"
     r"|(?=[aAdDpP@])(?<=\w )(?:"
     rf"(?P<bare_at>(?i:{_AT}) (?=[\w.-]{{1,253}}+{_DISGUISED_DOT})|@ )|(?i:{_DOT}) )(?=\w)"
     r")"
 )
 
+# Between hyphens only capitals count, since the words in a link are joined that way too.
+_JOINED_DOT = r"[_-](?:(?<=\w_)(?i:dot)_|(?<=\w-)DOT-)(?=\w)"
+_JOINED_AT = rf"[_-](?:(?<=\w_)(?i:at)_|(?<=\w-)AT-)(?=[\w.-]{{1,253}}?{_JOINED_DOT})"
+
+# Character references of HTML, and the percent codes of "+", "." and "@" in a link.
+_ESCAPE = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus);|%(?:2[bBeE]|40)"
+
 _TRANSDUCERS = (
+    Transducer(re.compile(_ESCAPE), lambda match: html.unescape(unquote(match[0]))),
     *_character_transducers(),
+    Transducer(
+        re.compile(r"[0-9](?:[ .-][OoIl]{1,3}+(?=[0-9])|[OoIl]{1,3}+(?=[ .-]?[0-9]))"),
+        lambda match: match[0].translate(_DIGIT_LOOKALIKES),
+    ),
     Transducer(
         re.compile(rf"\b({_DIGIT_NAME})\b(?:(?:,? |-)(?=(?:{_DIGIT_NAME})\b))?"),
         lambda match: _DIGITS.get(match[1].lower(), match[0]),
     ),
+    Transducer(
+        re.compile(r"([dDtT](?<!\w.)[oOrR][a-zA-Z]{3,4}+)[ -]([0-9])"),
+        lambda match: match[2] * _REPEATS.get(match[1].lower(), 0) or match[0],
+    ),
     Transducer(re.compile(r"[pP](?<!\w.)(?i:lus) ?(?=[0-9])"), lambda match: "+"),
+    Transducer(re.compile(_JOINED_AT), lambda match: "@"),
+    Transducer(re.compile(_JOINED_DOT), lambda match: "."),
+    Transducer(
+        re.compile(r"@(?<=\w @) [\w-]++(?: \. [a-z0-9-]++)++"),
+        lambda match: match[0].replace(" . ", "."),
+    ),
     Transducer(_SIGNS, lambda match: "@" if match["bracketed_at"] or match["bare_at"] else "."),
 )

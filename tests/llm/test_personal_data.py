@@ -40,6 +40,7 @@ def plain_spans(text: str) -> list[tuple]:
 
 
 PIECES = [*"a@._+- (é0", "a.b", "@c.d", "1.2", ".256", ".007", "4111 1111", "+1", "000000", " dot "]
+DISGUISES = ["two", "\u200b", "ﬃ", "[at]", " dot ", "&#64;", "&#1;", "%2e", "_dot_", "triple "]
 
 
 @settings(max_examples=1500, deadline=None, database=None)
@@ -58,6 +59,15 @@ def test_base_spans_equal_the_plain_patterns(text):
         ("email", "jo @ example.com"),
         ("email", "jо\u200be＠ехample．com"),
         ("email", "oﬃce@example.org"),
+        ("email", "jo&#64;example&#x2e;c&#111;m"),
+        ("email", "jo%40example%2Ecom"),
+        ("email", "jo_at_mail_dot_example_DOT_com"),
+        ("email", "jo-AT-example-DOT-com"),
+        ("email", "jo @ mail . example . com"),
+        ("email", "jo\r\n[at]  example  [dot]\tcom"),
+        ("card", "4111 l111 1I11 1111"),
+        ("phone", "+44 2O 7946 O958"),
+        ("phone", "oh double seven double oh nine triple oh one two"),
         ("ip", "one nine two dot zero dot two dot Seven"),
         ("ip", "192[.]0[.]2[.]٤٢"),
         ("card", "four one one one, 1111 1111 １１１１".replace(",", "")),
@@ -77,16 +87,18 @@ def test_a_disguise_is_mapped_back_to_its_characters(kind, disguised):
         "Look at example.com at one or two. The dot is red.",
         "one plus two is three; order 1234567890 came on 2024-01-02",
         "un " * 12,
+        "example.com/a-look-at-the-dot-com-years, 100%40, 1234567890l, oh, double 2 trains 12345",
+        "a_at_" * 20_000 + " " * 100_000 + "&#" * 50_000 + "&#9999999; " + "1O" * 50_000,
         "a" * 300_000 + "@ " + "1" * 300_000 + ".1.1.1 " + "at " * 50_000 + "two " * 50_000,
     ],
-    ids=["everyday words", "numbers", "stutter", "long runs"],
+    ids=["everyday words", "numbers", "stutter", "links and code", "half disguises", "long runs"],
 )
 def test_ordinary_text_is_left_alone(text):
     assert personal_data.personal_spans(text) == []
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from(["X", " ", "two", "\u200b", "ﬃ", "[at]", " dot "])).map("".join))
+@given(st.lists(st.sampled_from(["X", " ", *DISGUISES])).map("".join))
 def test_untouched_characters_map_to_themselves(text):
     plain = PlainText(text)
     mapped = [plain.source_span(*match.span()) for match in re.finditer("X", plain.text)]
