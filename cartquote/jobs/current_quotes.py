@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartquote.functions.columns import derive, named, union_all
+from cartquote.operators.quote import overflowed_carts
 from cartquote.plans.joins import key_filter
 from cartquote.plans.lookups import Lookups
 from cartquote.plans.pricing import Pricing, normalized_carts, only_carts
 from cartquote.plans.scratch import materialize, scratch_scope
 from cartquote.sources.inputs import Inputs
-from cartquote.sources.schemas import ID, QUOTE_SCHEMA, TIME, schema_of
+from cartquote.sources.schemas import CHECKED_QUOTE_SCHEMA, ID, TIME, schema_of
 from cartquote.sources.stores import BatchLog
 
-_SCHEMA = StructType([*schema_of(household_id=ID, as_of=TIME), *QUOTE_SCHEMA])
+_SCHEMA = StructType([*schema_of(household_id=ID, as_of=TIME), *CHECKED_QUOTE_SCHEMA])
 _CART = ("household_id", "as_of", "cart_id")
 
 
@@ -31,7 +32,11 @@ class CurrentQuotes:
 
     def read(self) -> DataFrame:
         """The current quote rows, with their cart's household and time."""
-        return self.table.read().where("product_id IS NOT NULL")
+        return self.table.read().where("product_id IS NOT NULL").drop("is_overflow")
+
+    def overflowed_carts(self) -> DataFrame:
+        """The current carts whose quote is wrong because an amount is too large to hold."""
+        return overflowed_carts(self.table.read())
 
     def merge(self, inputs: Inputs, lookups: Lookups | None = None) -> None:
         """Merge in the carts of ``inputs``, pricing only those that become current.
@@ -42,7 +47,7 @@ class CurrentQuotes:
         with scratch_scope():
             newer = materialize(self._newer_carts(inputs))
             if not newer.isEmpty():
-                quotes = Pricing(only_carts(inputs, newer), lookups).quotes
+                quotes = Pricing(only_carts(inputs, newer), lookups).checked_quotes
                 rows = union_all([newer, quotes.join(newer, "cart_id")])
                 self.table.append(self.table.next_batch(), rows)
 

@@ -120,3 +120,8 @@ def assemble_quote(
         labelled = layout.gather(labelled)
     ordered = layout.sort(labelled, _QUOTE_ORDER, descending=["amount"])
     return ordered.selectExpr(*QUOTE_SCHEMA.names, "cart_day", "is_overflow")
+
+
+def overflowed_carts(checked_quotes: DataFrame) -> DataFrame:
+    """The ``cart_id`` of each quote that has a row marked ``is_overflow``."""
+    return checked_quotes.where("is_overflow").select("cart_id").distinct()

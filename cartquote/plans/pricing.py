@@ -162,15 +162,10 @@ class Pricing:
         """The quote rows, with ``cart_day`` and ``is_overflow``."""
         return self.each(lambda batch: batch.quotes)
 
-    @cached_property
-    def dated_quotes(self) -> DataFrame:
-        """The quote rows, with ``cart_day``."""
-        return self.checked_quotes.drop("is_overflow")
-
     @cached_property
     def quotes(self) -> DataFrame:
         """The quote rows; those of a cart are adjacent and ordered by amount descending."""
-        return self.dated_quotes.drop("cart_day")
+        return self.checked_quotes.drop("cart_day", "is_overflow")
 
 
 def rank_paths(amounts: DataFrame, layout: Layout) -> DataFrame:

@@ -90,3 +90,6 @@ QUOTE_SCHEMA = schema_of(
     account_id=ID,
     student_id=ID,
 )
+
+# As quotes are stored: with a mark on each row whose amount is wrong because it is too large.
+CHECKED_QUOTE_SCHEMA = StructType([*QUOTE_SCHEMA, *schema_of(is_overflow=FLAG)])

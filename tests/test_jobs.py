@@ -39,6 +39,29 @@ def test_backfill_resumes_with_the_unfinished_days(spark, odd_tables, odd_folder
     assert stored_quotes(store) == quotes_by_hand(odd_tables)
 
 
+def test_stores_list_overflowed_carts_until_their_prices_are_mended(spark, tmp_path):
+    tables = Tables()
+    camp, castle = tables.product(100), tables.product("9000000000000000.00")
+    tables.discount("Percent", -0.9, [camp, castle])
+    tables.cart([(camp, 1)], household_id=1)
+    costly = tables.cart([(castle, 1), (castle, 1), (camp, 2)], household_id=2)
+    before = Inputs.from_folder(spark, tables.write(tmp_path / "before"))
+    store = QuoteStore(spark, str(tmp_path / "store"))
+    current = CurrentQuotes(spark, str(tmp_path / "current"))
+    store.backfill(before)
+    current.merge(before)
+    assert store.overflowed_carts().collect() == [(costly,)]
+    assert current.overflowed_carts().collect() == [(costly,)]
+    assert counted(current.read().drop("household_id", "as_of")) == stored_quotes(store)
+
+    # A discount on a price on request is quoted as 0.00 too, so only the mark changes.
+    tables.products[1].price = None
+    after = Inputs.from_folder(spark, tables.write(tmp_path / "after"))
+    assert store.refresh(before, after).isEmpty()
+    assert store.overflowed_carts().isEmpty()
+    assert stored_quotes(store) == quotes_by_hand(tables)
+
+
 def test_rerun_replaces_its_own_days_only(spark, tmp_path):
     tables = Tables()
     camp = tables.product(100, deposit=30)
