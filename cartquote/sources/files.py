@@ -37,16 +37,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
+def last_number(spark: SparkSession, folder: str) -> int:
+    """The highest number that is a name in a folder, or -1."""
+    return max((int(name) for name in list_names(spark, folder) if name.isdigit()), default=-1)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return read_bytes(spark, path).decode()
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that readers see whole or not at all."""
     file_system, location = _locate(spark, path)
@@ -60,6 +76,17 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was published by another writer")
 
 
+def publish_table(rows: DataFrame, parent: str, name: str | int) -> None:
+    """Write ``rows`` as Parquet to a new folder that appears in ``parent`` only when it is whole."""
+    draft = f"{parent}-drafts/{uuid.uuid4().hex}"
+    rows.write.parquet(draft)
+    file_system, location = _locate(rows.sparkSession, f"{parent}/{name}")
+    file_system.mkdirs(location.getParent())
+    _, written = _locate(rows.sparkSession, draft)
+    if file_system.exists(location) or not file_system.rename(written, location):
+        raise FileExistsError(f"{parent}/{name} was published by another writer")
+
+
 class TemporaryFolder:
     """A newly made folder under ``parent`` that lasts until the application ends at most."""
 
