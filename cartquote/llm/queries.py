@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartquote.llm import (
+    alignment,
     bpe,
     decontamination,
     main_text,
     personal_data,
+    repeats,
     secret_scan,
     simhash,
     spans,
@@ -17,6 +19,7 @@ from cartquote.llm import (
     urls,
 )
 from cartquote.llm.frames import read_table
+from cartquote.plans.scratch import materialize
 
 URL_RULES_SQL = """
     SELECT * FROM VALUES
@@ -28,6 +31,33 @@ URL_RULES_SQL = """
     AS rules(host, path, verdict)
 """
 
+# What deduplicated_words returns, for DuckDB.
+DEDUPLICATED_WORDS_SQL = r"""
+WITH worded AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
+), windows AS (
+    SELECT *, if(count(*) OVER ahead = 50, string_agg(word, ' ') OVER ahead, NULL) AS phrase
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+), judged AS (
+    SELECT *, phrase IS NOT NULL AND min(doc_id) OVER (PARTITION BY phrase) < doc_id AS is_repeat
+    FROM windows
+), kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM (
+        SELECT * FROM judged
+        QUALIFY NOT bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING)
+    )
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(text, '')) AS kept_sha256
+FROM worded LEFT JOIN kept USING (doc_id)
+"""
+
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its number of BPE tokens, and the SHA-256 of its ids and of their decoding."""
@@ -83,3 +113,21 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     found = secret_scan.find_secrets(docs, secret_scan.train_on_planted(docs))
     return spans.summarize(found, secret_scan.BASE_KINDS)
+
+
+def tokenizer_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how two tokenizers line up on it, and how usual its links are in the corpus."""
+    tokenizers = alignment.load_tokenizers(spark)
+    docs, sizes = read_table(spark, folder, "documents"), ["n_a", "n_b", "n_groups"]
+    digest = "IF(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    aligned = alignment.align_texts(docs, tokenizers, [*sizes, "groups", "pairs"])
+    aligned = materialize(aligned.selectExpr("doc_id", *sizes, digest, "pairs"))
+    counts = alignment.count_pairs(aligned, tokenizers)
+    scored = alignment.score_links(aligned, counts, tokenizers, aligned.drop("pairs").columns)
+    return scored.select("doc_id", *sizes, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def deduplicated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many of its words repeat an earlier document, and a digest of the rest."""
+    kept = repeats.remove_repeats(read_table(spark, folder, "documents"), keep_spacing=False)
+    return kept.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
