@@ -4,7 +4,9 @@
 fall into a daylight saving gap. These expressions do not.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
+
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def time_literal(moment: datetime) -> str:
@@ -21,3 +23,18 @@ def slot_start(moment: str, minutes: int) -> str:
 def month_start(moment: str) -> str:
     """The first day of the month of a date or time."""
     return f"trunc(CAST({moment} AS DATE), 'month')"
+
+
+def interval_literal(length: timedelta) -> str:
+    """A length of time as a literal."""
+    return f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS"
+
+
+def to_micros(moment: str) -> str:
+    """A time as the microseconds since the start of 1970."""
+    return f"(({moment} - {_EPOCH}) div INTERVAL 1 MICROSECOND)"
+
+
+def from_micros(micros: str) -> str:
+    """The time that :func:`to_micros` gave a number for."""
+    return f"({_EPOCH} + {micros} * INTERVAL 1 MICROSECOND)"
