@@ -9,6 +9,23 @@ from cartquote.functions.money import rounded_fraction
 from cartquote.operators.paths import LAST_APPLIED_STEP, STEP
 from cartquote.plans.layouts import Layout
 
+FIXED_LINKS = "sum(IF(fixed_amount != 0 AND discount_account_id IS NULL, copies, 0))"
+
+SPREADING = {
+    "copies": f"IF(is_known AND step_no <= {LAST_APPLIED_STEP}, copies, 0)",
+    "is_spread": "(is_prorated AND fixed_amount != 0) IS TRUE",
+}
+SPREAD_BASE = "try_sum(IF(is_spread AND copies > 0, try_multiply(price, copies), NULL))"
+SHARE = f"""CASE
+    WHEN NOT is_spread THEN fixed_amount
+    WHEN price IS NULL OR copies = 0 THEN NULL
+    WHEN spread_base = 0 THEN 0
+    ELSE {rounded_fraction("fixed_amount", "price", "nullif(spread_base, 0)")} END"""
+
+SPREAD_TOTAL = "try_sum(IF(is_spread, try_multiply(share, copies), NULL))"
+REMAINDER = "try_subtract(fixed_amount, spread_total)"
+RECEIVER = "max(IF(abs(share) > abs(remainder), line_id, NULL))"
+
 
 def proration_gate(steps: DataFrame, layout: Layout) -> DataFrame:
     """Add ``is_prorated``: whether the cart's fixed amounts are spread or granted on every line.
@@ -16,11 +33,7 @@ def proration_gate(steps: DataFrame, layout: Layout) -> DataFrame:
     They are spread once the cart has two links, on any paths, of fixed discounts without an
     account. A discount that loses can therefore change what the winner is worth.
     """
-    counted = layout.with_totals(
-        steps,
-        [],
-        fixed_links="sum(IF(fixed_amount != 0 AND discount_account_id IS NULL, copies, 0))",
-    )
+    counted = layout.with_totals(steps, [], fixed_links=FIXED_LINKS)
     return derive(counted, is_prorated="fixed_links > 1")
 
 
@@ -29,25 +42,8 @@ def prorate_fixed(steps: DataFrame, layout: Layout) -> DataFrame:
 
     From here on, unlisted products and steps past the last applied one link nothing.
     """
-    links = derive(
-        steps,
-        copies=f"IF(is_known AND step_no <= {LAST_APPLIED_STEP}, copies, 0)",
-        is_spread="(is_prorated AND fixed_amount != 0) IS TRUE",
-    )
-    links = layout.with_totals(
-        links,
-        STEP,
-        spread_base="try_sum(IF(is_spread AND copies > 0, try_multiply(price, copies), NULL))",
-    )
-    by_price = rounded_fraction("fixed_amount", "price", "nullif(spread_base, 0)")
-    return derive(
-        links,
-        share=f"""CASE
-            WHEN NOT is_spread THEN fixed_amount
-            WHEN price IS NULL OR copies = 0 THEN NULL
-            WHEN spread_base = 0 THEN 0
-            ELSE {by_price} END""",
-    )
+    links = layout.with_totals(derive(steps, **SPREADING), STEP, spread_base=SPREAD_BASE)
+    return derive(links, share=SHARE)
 
 
 def settle_remainder(shares: DataFrame, layout: Layout) -> DataFrame:
@@ -55,14 +51,8 @@ def settle_remainder(shares: DataFrame, layout: Layout) -> DataFrame:
 
     They go to the last line whose share is larger than they are, and are lost if there is none.
     """
-    shares = layout.with_totals(
-        shares, STEP, spread_total="try_sum(IF(is_spread, try_multiply(share, copies), NULL))"
-    )
-    shares = layout.with_totals(
-        derive(shares, remainder="try_subtract(fixed_amount, spread_total)"),
-        STEP,
-        receiver="max(IF(abs(share) > abs(remainder), line_id, NULL))",
-    )
+    shares = layout.with_totals(shares, STEP, spread_total=SPREAD_TOTAL)
+    shares = layout.with_totals(derive(shares, remainder=REMAINDER), STEP, receiver=RECEIVER)
     return derive(shares, adjustment="IF(line_id = receiver, remainder, 0)").drop(
         "spread_total", "remainder", "receiver"
     )

@@ -12,6 +12,15 @@ from cartquote.functions.money import to_cents
 from cartquote.plans.joins import broadcast_if_small
 from cartquote.plans.layouts import Layout
 
+PRODUCT_TERMS = (
+    "product_id",
+    "true AS is_known",
+    f"{to_cents('price')} AS price",
+    "account_id AS product_account_id",
+    f"{to_cents('deposit')} AS deposit",
+    "deposit_account_id",
+)
+
 
 def normalize_carts(carts: DataFrame, run_time: datetime) -> DataFrame:
     """Give every cart definite payment flags, an evaluation time and its ``cart_day``."""
@@ -27,14 +36,7 @@ def normalize_carts(carts: DataFrame, run_time: datetime) -> DataFrame:
 
 def look_up_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add the product's price, deposit and accounts, and ``is_known``: whether it is listed."""
-    catalog = products.selectExpr(
-        "product_id",
-        "true AS is_known",
-        f"{to_cents('price')} AS price",
-        "account_id AS product_account_id",
-        f"{to_cents('deposit')} AS deposit",
-        "deposit_account_id",
-    )
+    catalog = products.selectExpr(*PRODUCT_TERMS)
     priced = lines.join(broadcast_if_small(catalog, products), "product_id", "left")
     return derive(priced, is_known="is_known IS NOT NULL")
 

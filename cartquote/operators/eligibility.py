@@ -22,6 +22,27 @@ IS_ACTIVE_DISCOUNT = f"is_active AND {plain('product_type')} = 'discount'"
 IS_LIVE_RULE = f"{IS_ACTIVE_DISCOUNT} AND min_count > 0"
 IS_USABLE_CODE = "is_issued AND NOT is_applied"
 
+# A discount with its terms tidied, given whether it ``is_restricted`` to some attributes.
+RULE_TERMS = (
+    "discount_id",
+    f"({IS_LIVE_RULE}) IS TRUE AS is_live",
+    f"coalesce({canonical('kind', KINDS)}, nvl2(kind, 'Other', NULL)) AS kind",
+    f"CAST(discount_value * {RATE_SCALE} AS BIGINT) AS value",
+    f"{ENTITY_TYPE} AS entity_type",
+    "min_count",
+    "discount_order",
+    "account_id AS discount_account_id",
+    "expires_at",
+    "needs_code",
+    "is_restricted IS TRUE AS is_restricted",
+    "is_stackable IS TRUE AS is_stackable",
+    "needs_pay_in_full IS TRUE AS needs_pay_in_full",
+    "once_per_day IS TRUE AS once_per_day",
+)
+
+ENTITY_ID = """CASE entity_type
+    WHEN 'Student' THEN student_id WHEN 'Household' THEN household_id ELSE 0 END"""
+
 # The tests that a line and a covering rule must pass.
 IS_UNEXPIRED = "(expires_at IS NULL OR expires_at >= as_of)"
 MEETS_PAYMENT_TERMS = "(pay_in_full OR NOT needs_pay_in_full)"
@@ -46,22 +67,7 @@ def covering_rules(
 ) -> DataFrame:
     """Every discount, live or not, once per product that it covers, with its terms tidied."""
     restricted = discount_attributes.selectExpr("discount_id", "true AS is_restricted").distinct()
-    rules = discounts.join(restricted, "discount_id", "left").selectExpr(
-        "discount_id",
-        f"({IS_LIVE_RULE}) IS TRUE AS is_live",
-        f"coalesce({canonical('kind', KINDS)}, nvl2(kind, 'Other', NULL)) AS kind",
-        f"CAST(discount_value * {RATE_SCALE} AS BIGINT) AS value",
-        f"{ENTITY_TYPE} AS entity_type",
-        "min_count",
-        "discount_order",
-        "account_id AS discount_account_id",
-        "expires_at",
-        "needs_code",
-        "is_restricted IS TRUE AS is_restricted",
-        "is_stackable IS TRUE AS is_stackable",
-        "needs_pay_in_full IS TRUE AS needs_pay_in_full",
-        "once_per_day IS TRUE AS once_per_day",
-    )
+    rules = discounts.join(restricted, "discount_id", "left").selectExpr(*RULE_TERMS)
     coverage = discount_products.groupBy("discount_id", "product_id").agg(*named(copies="count(*)"))
     return broadcast_if_small(coverage.join(rules, "discount_id"), discounts, discount_products)
 
@@ -79,11 +85,7 @@ def match_products(lines: DataFrame, rules: DataFrame) -> DataFrame:
 
 def resolve_scope(matches: DataFrame) -> DataFrame:
     """Add the ``entity_id`` of whoever would qualify through the match."""
-    return derive(
-        matches,
-        entity_id="""CASE entity_type
-            WHEN 'Student' THEN student_id WHEN 'Household' THEN household_id ELSE 0 END""",
-    )
+    return derive(matches, entity_id=ENTITY_ID)
 
 
 def unlocked_discounts(student_attributes: DataFrame, discount_attributes: DataFrame) -> DataFrame:

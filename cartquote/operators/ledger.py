@@ -36,7 +36,7 @@ _LINK_COLUMNS = (
     "best_line_only",
 )
 
-_LABEL_COLUMNS = (
+LABEL_COLUMNS = (
     "is_lead",
     "discount_id",
     "entity_type",
@@ -46,6 +46,7 @@ _LABEL_COLUMNS = (
     "student_id",
     "account_id",
     "is_overflow",
+    "ask_alone",
 )
 
 _RESULT_COLUMNS = ("is_applied", "amount", "copy_amount")
@@ -53,6 +54,24 @@ _RESULT_COLUMNS = ("is_applied", "amount", "copy_amount")
 # An exclusive path has one step, so its links matter to each other only if it must pick one line.
 _IS_FOLDED = "copies > 0 AND (path_no = 0 OR best_line_only)"
 
+ASKS = {
+    "ask": f"""IF(exact_price IS NULL,
+        share + {rounded_fraction("percent_rate", "price", str(RATE_SCALE))}, exact_price - price)""",
+    "is_exact": "exact_price IS NOT NULL",
+    "best_line_only": "(once_per_day AND kind NOT IN ('FixedPerSession', 'TotalPercent')) IS TRUE",
+    "account_id": "coalesce(discount_account_id, product_account_id)",
+}
+ASK_ALONE = full_ask("cart_total")
+
+# Whether an ask is null only because a figure outgrew 64 bits.
+ASK_OVERFLOWS = "ask_alone IS NULL AND price IS NOT NULL AND value IS NOT NULL"
+
+# The results of all links: from the fold, or worked out alone for those that passed by it.
+_IS_ALONE = f"copies > 0 AND NOT ({_IS_FOLDED})"
+OUTCOMES = {"is_applied": f"{_IS_ALONE} OR is_applied IS TRUE"} | {
+    name: f"IF({_IS_ALONE}, {value}, {name})" for name, value in amounts("ask_alone", "price").items()
+}
+
 # A ledger row stands for the copies from the first to the last given here. The last one has its
 # own amount and all others have ``copy_amount``.
 FIRST_COPY = "IF(best_line_only AND amount < copy_amount, copies, 1)"
@@ -72,19 +91,13 @@ def apply_discounts(shares: DataFrame, layout: Layout, keep: Sequence[str] = ())
     ``amount`` is the total over the row's applied copies, and ``copy_amount`` the amount of one
     copy without the rounding adjustment. Columns named in ``keep`` are handed through.
     """
-    labels = [*_LABEL_COLUMNS, "ask_alone", *keep]
+    labels = [*LABEL_COLUMNS, *keep]
     links = _links(shares.where("copies > 0 OR is_lead"), layout, labels)
     if isinstance(layout, Spread):
         folded = _fold_pools(links, layout)
     else:
         folded = _fold(derive(links, stands_for="1L"), layout.key, labels)
-    is_alone = f"copies > 0 AND NOT ({_IS_FOLDED})"
-    results = {
-        name: f"IF({is_alone}, {value}, {name})"
-        for name, value in amounts("ask_alone", "price").items()
-    }
-    ledger = derive(folded, is_applied=f"{is_alone} OR is_applied IS TRUE", **results)
-    return ledger.drop("ask_alone")
+    return derive(folded, **OUTCOMES).drop("ask_alone")
 
 
 def stack_links(shares: DataFrame, layout: Layout) -> DataFrame:
@@ -105,45 +118,33 @@ def keep_best_line(ledger: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _links(shares: DataFrame, layout: Layout, labels: Sequence[str]) -> DataFrame:
-    """``is_overflow`` marks an ask that is null only because a figure outgrew 64 bits."""
-    by_rate = rounded_fraction("percent_rate", "price", str(RATE_SCALE))
-    links = derive(
-        shares,
-        ask=f"IF(exact_price IS NULL, share + {by_rate}, exact_price - price)",
-        is_exact="exact_price IS NOT NULL",
-        best_line_only="(once_per_day AND kind NOT IN ('FixedPerSession', 'TotalPercent')) IS TRUE",
-        account_id="coalesce(discount_account_id, product_account_id)",
-    )
-    checked = derive(
-        derive(links, ask_alone=full_ask("cart_total")),
-        is_overflow="ask_alone IS NULL AND price IS NOT NULL AND value IS NOT NULL",
-    )
+    checked = derive(derive(derive(shares, **ASKS), ask_alone=ASK_ALONE), is_overflow=ASK_OVERFLOWS)
     return checked.selectExpr(*layout.key, *_CART_COLUMNS, *_LINK_COLUMNS, *labels)
 
 
+def fold_expressions(labels: Sequence[str]) -> tuple[dict[str, str], str]:
+    """The aggregates that collect a cart's links, and the generator of their results from these."""
+    link = f"struct({', '.join([*_LINK_COLUMNS, 'stands_for', *labels])})"
+    untouched = f"""struct({link} AS link,
+        false AS is_applied, BIGINT(NULL) AS amount, BIGINT(NULL) AS copy_amount)"""
+    lists = {
+        "folded": f"collect_list(IF({_IS_FOLDED}, {link}, NULL))",
+        "passing": f"collect_list(IF({_IS_FOLDED}, NULL, {untouched}))",
+    }
+    applied = applied_links("folded", "cart_total")
+    return lists, f"inline_outer(IF(size(folded) = 0, passing, concat({applied}, passing)))"
+
+
 def _fold(links: DataFrame, key: Sequence[str], labels: Sequence[str]) -> DataFrame:
     """Add the result columns, null for the links that pass by the fold.
 
     A link counts ``stands_for`` times in the cart's running total.
     """
-    link = f"struct({', '.join([*_LINK_COLUMNS, 'stands_for', *labels])})"
-    untouched = f"""struct({link} AS link,
-        false AS is_applied, BIGINT(NULL) AS amount, BIGINT(NULL) AS copy_amount)"""
-    applied = applied_links("folded", "cart_total")
+    lists, results = fold_expressions(labels)
     return (
         links.groupBy(*key)
-        .agg(
-            *named(
-                folded=f"collect_list(IF({_IS_FOLDED}, {link}, NULL))",
-                passing=f"collect_list(IF({_IS_FOLDED}, NULL, {untouched}))",
-                **{column: f"first({column})" for column in _CART_COLUMNS},
-            )
-        )
-        .selectExpr(
-            *key,
-            *_CART_COLUMNS,
-            f"inline_outer(IF(size(folded) = 0, passing, concat({applied}, passing)))",
-        )
+        .agg(*named(**lists, **{column: f"first({column})" for column in _CART_COLUMNS}))
+        .selectExpr(*key, *_CART_COLUMNS, results)
         .selectExpr(
             *key,
             *_CART_COLUMNS,

@@ -17,29 +17,32 @@ STEP = ("discount_order", "is_clone", "candidate_no")
 
 _VALUE_PER_CENT = f"{RATE_SCALE // 100}L"
 
+TERMS = {
+    "fixed_amount": f"""CASE kind
+        WHEN 'Fixed' THEN {rounded_quotient("value", _VALUE_PER_CENT)}
+        WHEN 'FixedPerSession' THEN {rounded_quotient("value", f"{_VALUE_PER_CENT} * min_count")}
+        ELSE 0 END""",
+    "percent_rate": "IF(kind = 'Percent', value, 0)",
+    "total_rate": "IF(kind = 'TotalPercent', value, 0)",
+    "exact_price": f"IF(kind = 'Exact', {rounded_quotient('value', _VALUE_PER_CENT)}, NULL)",
+}
+
+SPLIT_AMOUNT = f"""IF(entity_type = 'Household' AND needs_code AND fixed_amount != 0,
+    coalesce({rounded_quotient("fixed_amount", "nullif(student_count, 0)")}, 0), fixed_amount)"""
+
+# For each path that a candidate is on, whether it is there as a clone.
+ROLES = "IF(is_stackable AND entity_type = 'Student', array(false, true), array(false))"
+PATH_NO = "IF(is_stackable AND NOT is_clone, 0, candidate_no)"
+
 
 def derive_terms(candidates: DataFrame) -> DataFrame:
     """Turn kind and value into a fixed amount, a line rate, a cart rate or a target price."""
-    cents = rounded_quotient("value", _VALUE_PER_CENT)
-    cents_per_session = rounded_quotient("value", f"{_VALUE_PER_CENT} * min_count")
-    return derive(
-        candidates,
-        fixed_amount=f"""CASE kind
-            WHEN 'Fixed' THEN {cents} WHEN 'FixedPerSession' THEN {cents_per_session} ELSE 0 END""",
-        percent_rate="IF(kind = 'Percent', value, 0)",
-        total_rate="IF(kind = 'TotalPercent', value, 0)",
-        exact_price=f"IF(kind = 'Exact', {cents}, NULL)",
-    )
+    return derive(candidates, **TERMS)
 
 
 def split_household_codes(candidates: DataFrame) -> DataFrame:
     """Divide the fixed amount of a coded household discount among all students of the cart."""
-    per_student = rounded_quotient("fixed_amount", "nullif(student_count, 0)")
-    return derive(
-        candidates,
-        fixed_amount=f"""IF(entity_type = 'Household' AND needs_code AND fixed_amount != 0,
-            coalesce({per_student}, 0), fixed_amount)""",
-    )
+    return derive(candidates, fixed_amount=SPLIT_AMOUNT)
 
 
 def assign_paths(candidates: DataFrame, layout: Layout) -> DataFrame:
@@ -49,11 +52,7 @@ def assign_paths(candidates: DataFrame, layout: Layout) -> DataFrame:
     it while another takes an exclusive offer.
     """
     numbered = layout.with_running_total(candidates, [], CANDIDATE, "candidate_no", "INT(is_lead)")
-    roles = "IF(is_stackable AND entity_type = 'Student', array(false, true), array(false))"
-    return derive(
-        numbered.selectExpr("*", f"explode({roles}) AS is_clone"),
-        path_no="IF(is_stackable AND NOT is_clone, 0, candidate_no)",
-    )
+    return derive(numbered.selectExpr("*", f"explode({ROLES}) AS is_clone"), path_no=PATH_NO)
 
 
 def sequence_steps(paths: DataFrame, layout: Layout) -> DataFrame:

@@ -21,6 +21,19 @@ IS_REDEEMED = """(once_per_day AND CASE entity_type
     ELSE array_contains(household_redeemed, ('Customer' AS holder_type, discount_id))
     END IS TRUE)"""
 
+# Whom an invoice counts against.
+HOLDERS = f"""array(
+    struct('Customer' AS holder_type, customer_id AS holder_id),
+    struct({PERSON_TYPE} AS holder_type, person_id AS holder_id))"""
+
+# The sessions that a link takes up, and its copies within the cap, given the ``places_taken``.
+PLACES = "IF(kind = 'FixedPerSession' AND is_known, copies, 0)"
+CAPPED_COPIES = f"copies - least({PLACES}, greatest(places_taken - min_count, 0))"
+
+# The order of a discount's candidates where kinds conflict; null for the other kinds.
+STANDING = """IF(kind IN ('FixedPerSession', 'TotalPercent'),
+    struct(entity_id, line_count, code), NULL)"""
+
 
 def standing_invoices(invoices: DataFrame) -> DataFrame:
     """The invoices that have a date and are not void."""
@@ -38,11 +51,8 @@ def billed_discounts(
 
 def list_by_holder(billed: DataFrame) -> DataFrame:
     """List each billed discount under the paying customer and under the person it is for."""
-    holders = f"""array(
-        struct('Customer' AS holder_type, customer_id AS holder_id),
-        struct({PERSON_TYPE} AS holder_type, person_id AS holder_id))"""
     return billed.selectExpr(
-        "invoice_id", "issued_date", "discount_id", f"inline({holders})"
+        "invoice_id", "issued_date", "discount_id", f"inline({HOLDERS})"
     ).where("holder_type IS NOT NULL AND holder_id IS NOT NULL")
 
 
@@ -67,20 +77,12 @@ def cap_session_lines(offers: DataFrame, layout: Layout) -> DataFrame:
     Codes that miss the minimum take up places too, so this runs before they are dropped. Links
     of unlisted products take up none. Takes the rows of ``count_lines`` and lowers ``copies``.
     """
-    is_capped = "kind = 'FixedPerSession' AND is_known"
-    counted = layout.with_running_total(
-        offers, ENTITY, ["code", "line_id"], "places_taken", f"IF({is_capped}, copies, 0)"
-    )
-    over_cap = "least(copies, greatest(places_taken - min_count, 0))"
-    return derive(counted, copies=f"IF({is_capped}, copies - {over_cap}, copies)").drop(
-        "places_taken"
-    )
+    counted = layout.with_running_total(offers, ENTITY, ["code", "line_id"], "places_taken", PLACES)
+    return derive(counted, copies=CAPPED_COPIES).drop("places_taken")
 
 
 def prune_kind_conflicts(candidates: DataFrame, layout: Layout) -> DataFrame:
     """Where per-session and whole-cart percent discounts meet, cut each to its first candidate."""
-    standing = """IF(kind IN ('FixedPerSession', 'TotalPercent'),
-        struct(entity_id, line_count, code), NULL)"""
     flagged = layout.with_totals(
         candidates,
         [],
@@ -88,7 +90,7 @@ def prune_kind_conflicts(candidates: DataFrame, layout: Layout) -> DataFrame:
         has_total="max(kind <=> 'TotalPercent')",
     )
     return (
-        layout.with_totals(flagged, DISCOUNT, first_standing=f"min({standing})")
-        .where(f"NOT (has_session AND has_total) OR {standing} <=> first_standing")
+        layout.with_totals(flagged, DISCOUNT, first_standing=f"min({STANDING})")
+        .where(f"NOT (has_session AND has_total) OR {STANDING} <=> first_standing")
         .drop("has_session", "has_total", "first_standing")
     )

@@ -13,6 +13,36 @@ from cartquote.sources.schemas import QUOTE_SCHEMA
 
 _QUOTE_ORDER = ("amount", "is_deposit", "product_id", "student_id", "account_id", "waiver_code")
 
+AMOUNT_OVERFLOWS = "is_overflow OR price IS NOT NULL AND (amount IS NULL OR path_total IS NULL)"
+
+# A ledger row's two postings: to its discount row and to its line.
+POSTINGS = """stack(2,
+    false, NULL, discount_id, code, account_id,
+    true, line_id, product_id, '', NULL
+) AS (is_line, line_id, product_id, code, account_id)"""
+
+_LEFT_TO_PAY = "try_add(net_price, IF(additional_deposit, deposit, 0))"
+DEPOSITS = {
+    "deposit_due": f"""CASE
+        WHEN deposit IS NULL THEN 0
+        WHEN {_LEFT_TO_PAY} < deposit THEN greatest({_LEFT_TO_PAY}, 0)
+        ELSE deposit END""",
+    "deposit_account_id": "coalesce(deposit_account_id, product_account_id)",
+}
+DEPOSIT_LABEL = "concat(coalesce(description, ''), ' Deposit')"
+
+# A quote row but for its description.
+QUOTE_FIGURES = (
+    "cart_id",
+    "product_id",
+    "code AS waiver_code",
+    f"coalesce({to_money('IF(is_line, deposit_due, amount)')}, 0) AS amount",
+    "is_line AS is_deposit",
+    "IF(is_line, deposit_account_id, account_id) AS account_id",
+    "coalesce(student_id, 0) AS student_id",
+    f"is_overflow OR amount IS NOT NULL AND {to_money('amount')} IS NULL AS is_overflow",
+)
+
 
 def discount_rows(granted: DataFrame) -> DataFrame:
     """Sum the granted amounts per cart, discount, code, account and student."""
@@ -31,9 +61,8 @@ def post_amounts(
     of a cart gets a row. A discount row has its discount as ``product_id``. ``is_overflow`` marks
     a line on which a figure was too large to hold, on any path, since that can sway the choice.
     """
-    is_lost = "price IS NOT NULL AND (amount IS NULL OR path_total IS NULL)"
     postings = (
-        derive(ranked, is_overflow=f"is_overflow OR {is_lost}")
+        derive(ranked, is_overflow=AMOUNT_OVERFLOWS)
         .where("is_applied AND (is_chosen OR is_overflow)")
         .selectExpr(
             "cart_id",
@@ -41,10 +70,7 @@ def post_amounts(
             "IF(is_chosen, amount, NULL) AS amount",
             "is_overflow",
             "is_chosen",
-            """stack(2,
-                false, NULL, discount_id, code, account_id,
-                true, line_id, product_id, '', NULL
-            ) AS (is_line, line_id, product_id, code, account_id)""",
+            POSTINGS,
         )
         .where("is_chosen OR is_line")
         .drop("is_chosen")
@@ -73,22 +99,12 @@ def deposit_rows(lines: DataFrame) -> DataFrame:
 
     A deposit never exceeds what is left to pay, unless the cart asks for it on top of the price.
     """
-    base = "try_add(net_price, IF(additional_deposit, deposit, 0))"
-    return derive(
-        lines,
-        deposit_due=f"""CASE
-            WHEN deposit IS NULL THEN 0
-            WHEN {base} < deposit THEN greatest({base}, 0)
-            ELSE deposit END""",
-        deposit_account_id="coalesce(deposit_account_id, product_account_id)",
-    )
+    return derive(lines, **DEPOSITS)
 
 
 def deposit_labels(products: DataFrame) -> DataFrame:
     """The text of each product's deposit row."""
-    return products.selectExpr(
-        "product_id", "concat(coalesce(description, ''), ' Deposit') AS product_desc"
-    )
+    return products.selectExpr("product_id", f"{DEPOSIT_LABEL} AS product_desc")
 
 
 def assemble_quote(
@@ -99,17 +115,7 @@ def assemble_quote(
     ``is_overflow`` marks a row whose amount is wrong because it is too large to hold. Descriptions
     can be long, so they are looked up last.
     """
-    rows = entries.selectExpr(
-        "cart_id",
-        "product_id",
-        "code AS waiver_code",
-        f"coalesce({to_money('IF(is_line, deposit_due, amount)')}, 0) AS amount",
-        "is_line AS is_deposit",
-        "IF(is_line, deposit_account_id, account_id) AS account_id",
-        "coalesce(student_id, 0) AS student_id",
-        "cart_day",
-        f"is_overflow OR amount IS NOT NULL AND {to_money('amount')} IS NULL AS is_overflow",
-    )
+    rows = entries.selectExpr(*QUOTE_FIGURES, "cart_day")
     labels = derive(deposit_labels(products), is_deposit="true").union(
         discounts.selectExpr("discount_id", "coalesce(description, '')", "false")
     )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +27,16 @@ def get_session(
     """The running session or a new one. Without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("cartquote").config(map=_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session, and put them back on leaving."""
+    with ExitStack() as restore:
+        for name, value in settings.items():
+            if (earlier := spark.conf.get(name, None)) is None:
+                restore.callback(spark.conf.unset, name)
+            else:
+                restore.callback(spark.conf.set, name, earlier)
+            spark.conf.set(name, value)
+        yield

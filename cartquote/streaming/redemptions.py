@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartquote.functions.columns import derive, named
 from cartquote.operators.pruning import billed_discounts, list_by_holder, standing_invoices
+from cartquote.session import with_settings
 from cartquote.sources.inputs import Source, read_inputs
 from cartquote.sources.schemas import COUNT, DAY, ID, TEXT, schema_of
 from cartquote.sources.stores import BatchLog
@@ -49,14 +49,7 @@ class RedemptionIndexStream(StreamJob):
 
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
         # A stream copies the session's settings as it starts, so they can be put back at once.
-        settings = self.spark.conf
-        with ExitStack() as restore:
-            for name, value in _STATE_SETTINGS.items():
-                if (earlier := settings.get(name, None)) is None:
-                    restore.callback(settings.unset, name)
-                else:
-                    restore.callback(settings.set, name, earlier)
-                settings.set(name, value)
+        with with_settings(self.spark, _STATE_SETTINGS):
             return super().start(*streams, **trigger)
 
     def changes(self, invoices: DataFrame, invoice_items: DataFrame) -> DataFrame:
