@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored results current.
 
-No job has a watermark: a row counts however late it comes. Results do not depend on how rows are
-cut into batches, on their order, or on stops and restarts.
+Reservations and bookings have a watermark, hold only recent rows and keep late ones apart. In the
+other jobs a row counts however late it comes. Results do not depend on how rows are cut into
+batches, or on stops and restarts.
 """
