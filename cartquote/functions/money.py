@@ -34,8 +34,13 @@ def to_rate(ten_thousandths: str) -> str:
 
 
 def total_cents(cents: str) -> str:
-    """Aggregate: the sum of the non-null cents, and 0 if there are none."""
-    return f"coalesce(try_sum({cents}), 0)"
+    """Aggregate: the sum of the non-null cents; 0 if there are none, and null if it overflows."""
+    return f"IF(count({cents}) = 0, 0, try_sum({cents}))"
+
+
+def grand_total(cents: str) -> str:
+    """Aggregate: the sum of totals, null if it or any of them has overflowed."""
+    return f"IF(count({cents}) = count(*), try_sum({cents}), NULL)"
 
 
 def total_money(cents: str) -> str:

@@ -8,7 +8,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartquote.functions.columns import named
+from cartquote.functions.columns import derive, named
 
 # Counted as the rows lie in memory. Files that take an eighth of this are not even measured.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
@@ -80,6 +80,13 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> Dat
     return grouped.selectExpr("key.*", *aggregates)
 
 
+def with_figures(rows: DataFrame, figures: DataFrame, key: str) -> DataFrame:
+    """Left join in which a key without figures gets zeros, while figures that are null stay so."""
+    joined = rows.join(derive(figures, has_figures="true"), key, "left")
+    zeros = {name: f"IF(has_figures, {name}, 0)" for name in figures.columns if name != key}
+    return derive(joined, **zeros).drop("has_figures")
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join on ``keys``, with null as a key value of its own."""
     renamed = {key: f"lookup_{key}" for key in keys}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartquote.functions.columns import derive, named
-from cartquote.functions.money import to_money, total_cents
+from cartquote.functions.money import grand_total, to_money, total_cents
 from cartquote.functions.text import plain
 from cartquote.operators.eligibility import IS_USABLE_CODE
 from cartquote.plans.joins import lookup_table
@@ -85,7 +85,7 @@ def shared_code_exposure(spark: SparkSession, source: Source) -> DataFrame:
                 household_count="count(DISTINCT household_id)",
                 cart_count="count(*)",
                 first_use="min(struct(as_of, cart_id, amount))",
-                total="try_sum(amount)",
+                total=grand_total("amount"),
             )
         )
         .where("household_count > 1")
