@@ -154,6 +154,11 @@ def random_tables(seed: int, carts: int = 400) -> Tables:
     cart_ids = [1, *(cart.cart_id for cart in tables.carts)]
     for invoice_id in [1, *(invoice.invoice_id for invoice in tables.invoices)]:
         tables.add("invoice_carts", invoice_id=invoice_id, cart_id=rng.choice([None, *cart_ids]))
+    for cart_id in cart_ids:
+        on_trial = rng.choice([None, 2, discounts[0], *discounts[1:3] * 5])
+        trial = {"discount_id": on_trial, "is_withheld": rng.choice([None, *[True, False] * 5])}
+        for _ in range(rng.choice([1, 1, 2])):
+            tables.add("discount_trials", cart_id=cart_id, **trial)
     return tables
 
 
