@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartquote.functions.columns import derive, named
 from cartquote.functions.money import to_money, total_cents
 from cartquote.models import DEFAULT_CUTOFF
+from cartquote.plans.joins import with_figures
 from cartquote.plans.pricing import Pricing
 from cartquote.plans.scratch import materialize
 from cartquote.sources.inputs import Source, read_inputs
@@ -27,8 +28,9 @@ _REWEIGHTINGS = 2
 # A day counts half after this long, so that a stray date long ago has no pull on the trend.
 _HALF_LIFE_DAYS = 2 * _YEAR
 
-# Days without carts count as zeros up to this long a run. A longer one is a gap in the records.
-_LONGEST_LULL_DAYS = 90
+# A day without carts is a zero. It counts in full if about this many busy days came before it, each
+# fading as above. So a closed season counts, but not the empty years after a stray date.
+_ESTABLISHED_DAYS = 7
 
 # The penalty on the terms weighs as much as this many days, so it fades as the history grows.
 _PRIOR_DAYS = 0.05
@@ -66,24 +68,22 @@ def forecast_days(daily: DataFrame, series: list[str], cutoff: date, last_day: d
     terms, and a penalty holds back those that a short one cannot settle.
     """
     start = f"DATE '{cutoff}'"
+    first = f"least(min(day), {start} - 1)"
+    span = daily.selectExpr(f"sequence({first}, DATE '{last_day}', INTERVAL 1 DAY) AS days")
+    calendar = span.selectExpr("explode(days) AS day")
+    days = with_figures(calendar, derive(daily, is_busy="1"), "day")
+    days = derive(derive(days, age=f"datediff(day, {start})"), fade=f"pow(2, age / {_HALF_LIFE_DAYS})")
     # One row per calendar day is little enough for a single window.
-    following = f"coalesce(lead(day) OVER (ORDER BY day), {start})"
-    lull = f"IF(datediff(following, day) <= {_LONGEST_LULL_DAYS}, following - 1, day)"
-    eve = daily.sparkSession.sql(f"SELECT {start} - 1 AS day")
-    observed = daily.select("day").where(f"day < {start}").union(eve).distinct()
-    calendar = (
-        derive(observed, following=following)
-        .selectExpr(f"explode(sequence(day, {lull})) AS day")
-        .union(eve.selectExpr(f"explode(sequence({start}, DATE '{last_day}', INTERVAL 1 DAY))"))
-    )
-    days = derive(calendar.join(daily, "day", "left").fillna(0), age=f"datediff(day, {start})")
+    busy_days = "try_divide(sum(is_busy * fade) OVER (ORDER BY day), fade)"
+    established = f"pow(least({busy_days} / {_ESTABLISHED_DAYS}, 1), 2)"
+    days = derive(days, recency=f"fade * IF(is_busy = 1 OR age = -1, 1, {established})")
     terms = _calendar_terms()
     assembler = VectorAssembler(inputCols=list(terms), outputCol="features")
-    encoded = assembler.transform(derive(days, recency=f"pow(2, age / {_HALF_LIFE_DAYS})", **terms))
+    encoded = assembler.transform(derive(days, **terms))
     days = materialize(encoded.select("day", *series, "recency", "features").sort("day"))
     past, future = days.where(f"day < {start}"), days.where(f"day >= {start}")
     for name in series:
-        future = _with_prediction(past, future, name)
+        future = _with_prediction(past.fillna(0), future, name)
     return future.drop("recency", "features")
 
 
@@ -99,7 +99,8 @@ def _calendar_terms() -> dict[str, str]:
 def _with_prediction(past: DataFrame, future: DataFrame, name: str) -> DataFrame:
     # Well above the unit, asinh is a logarithm, which makes the terms multiply. Unlike a logarithm
     # it also takes days without carts and the negative sums of discounts.
-    unit, history = past.selectExpr(f"greatest(avg(abs({name})) / 10, 1)", "sum(recency)").first()
+    usual = f"sum(abs({name}) * recency) / sum(recency)"
+    unit, history = past.selectExpr(f"greatest({usual} / 10, 1)", "sum(recency)").first()
     labelled = derive(past, label=f"asinh({name} / {unit}D)", weight="recency")
     regression = LinearRegression(
         weightCol="weight", regParam=_PRIOR_DAYS / history, solver="normal", standardization=False

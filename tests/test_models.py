@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import math
-import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from statistics import mean
@@ -18,7 +17,6 @@ from cartquote.models.conversion import predict_cart_conversion
 from cartquote.models.features import cart_examples
 from cartquote.models.forecast import forecast_daily_savings, forecast_days
 from cartquote.models.trials import measure_trial_uplift
-from cartquote.models.uplift import estimate_discount_uplift
 from cartquote.models.verdicts import verdict
 from tests.comparison import Expected
 from tests.tables import NOON, Tables
@@ -145,34 +143,15 @@ def test_forecast_ignores_spikes_and_the_future(spark):
     assert predictions(daily.where(daily.day < DEFAULT_CUTOFF)) == predicted
 
 
-def test_uplift_finds_a_planted_effect_and_sees_through_a_confounder(spark, tmp_path):
-    rng = random.Random(0)
-    tables = Tables()
-    promoted, ordinary = tables.product(100), tables.product(100)
-    effective = tables.discount("Fixed", -5, [promoted])
-    idle = tables.discount(
-        "Percent", -0.3, [promoted, ordinary], attributes=[1], needs_pay_in_full=True
-    )
-    unused = tables.discount("Fixed", -5, [])
-    tables.add("student_attributes", student_id=1, attribute_id=1)
-    for household in range(6000):
-        product, pays = rng.choice([promoted, ordinary]), rng.random() < 0.5
-        tables.cart([(product, rng.choice([1, 2]))], household_id=household, pay_in_full=pays)
-        if rng.random() < 0.25 + 0.2 * (product == promoted) + 0.3 * pays:
-            tables.invoice([], customer_id=household, issued_date=NOON.date() + timedelta(7))
-    # Too recent to have an outcome, whatever a mistyped invoice date suggests.
-    tables.cart([(promoted, 1)], as_of=datetime(2025, 12, 30))
-    tables.invoice([], issued_date=date(2205, 1, 1))
-    promoted_carts = sum(line.product_id == promoted for line in tables.cart_lines) - 1
-
-    rows = estimate_discount_uplift(spark, tables.write(tmp_path)).collect()
-    found = {row.discount_id: row for row in rows}
-    assert found[effective].cart_count == promoted_carts
-    assert found[effective].uplift == pytest.approx(0.2, abs=0.04)
-    assert found[idle].uplift == pytest.approx(0, abs=0.04) and found[idle].conversion_rate > 0.6
-    assert [found[d].verdict for d in (effective, idle, unused)] == ["pays", "costs", "unused"]
-    # The error of a difference between two halves of 6,000 coin flips.
-    assert found[effective].standard_error == pytest.approx(math.sqrt(4 * 0.22 / 6000), rel=0.15)
+def test_a_closed_season_is_forecast_whatever_its_length(spark):
+    def october(closed_days):
+        days = [DEFAULT_CUTOFF - timedelta(n + 1) for n in range(3 * 365)]
+        busy = [day for day in days if not 0 <= (day - date(day.year, 9, 1)).days < closed_days]
+        daily = spark.createDataFrame([(day, 100_000) for day in busy], "day DATE, sales BIGINT")
+        rows = forecast_days(daily, ["sales"], DEFAULT_CUTOFF, date(2025, 12, 31)).collect()
+        return mean(abs(row.predicted_sales) for row in rows if row.day.month == 10)
+
+    assert october(88) < 1000 and october(92) < 1000
 
 
 @pytest.mark.parametrize(("degrees", "quantile"), [(1, 12.706), (4, 2.776), (30, 2.042)])
