@@ -8,9 +8,11 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from cartquote.jobs.catalog_history import CatalogHistory
 from cartquote.jobs.current_quotes import CurrentQuotes
 from cartquote.jobs.ingest import ingest_requests
 from cartquote.jobs.price import price_carts
+from cartquote.jobs.purge import purge_lapsed_households
 from cartquote.jobs.quote_store import CARTS_PER_COMMIT, DAYS_PER_COMMIT, QuoteStore
 from cartquote.queries import QUERIES
 from cartquote.session import get_session
@@ -18,10 +20,13 @@ from cartquote.sources import files
 from cartquote.sources.inputs import DEFAULT_RUN_TIME, InputError, Inputs, read_inputs
 from cartquote.sources.schemas import INPUT_SCHEMAS
 from cartquote.streaming.base import StreamJob, read_stream
+from cartquote.streaming.bookings import CartBookingStream
 from cartquote.streaming.guessing import CodeGuessingStream
 from cartquote.streaming.quotes import HourlySavingsStream, LineRequoteStream, QuoteStream
 from cartquote.streaming.redemptions import RedemptionIndexStream
+from cartquote.streaming.reservations import CodeReservationStream
 from cartquote.streaming.sessions import ShoppingSessionStream
+from cartquote.warehouse.tables import Warehouse
 
 _STREAMS: dict[str, Callable[..., StreamJob]] = {
     "quotes": QuoteStream,
@@ -30,6 +35,8 @@ _STREAMS: dict[str, Callable[..., StreamJob]] = {
     "redemption-index": RedemptionIndexStream,
     "code-guessing": CodeGuessingStream,
     "shopping-sessions": lambda spark, _, path: ShoppingSessionStream(spark, path),
+    "code-reservations": CodeReservationStream,
+    "cart-bookings": CartBookingStream,
 }
 
 
@@ -92,6 +99,42 @@ def _ingest(arguments: Namespace) -> None:
         print(f"{count} {status}")
 
 
+def _snapshot(arguments: Namespace) -> None:
+    """Add the catalog of the inputs to a catalog history."""
+    inputs = _inputs(arguments)
+    version = CatalogHistory(inputs.spark, arguments.history).load(inputs, arguments.valid_from)
+    print(f"catalog version {version}")
+
+
+def _replay(arguments: Namespace) -> None:
+    """Price every cart by the catalog of its own time, and write the quotes to a new folder."""
+    inputs = _inputs(arguments)
+    totals = CatalogHistory(inputs.spark, arguments.history).price(inputs, arguments.output)
+    print(f"{totals.count()} carts priced")
+
+
+def _purge(arguments: Namespace) -> None:
+    """Write the tables that hold personal data to a new folder, without lapsed households."""
+    folders = arguments.input, arguments.output
+    for row in sorted(purge_lapsed_households(get_session(), *folders, arguments.cutoff).collect()):
+        print("{}: {} kept, {} removed, {} changed".format(*row))
+
+
+def _load(arguments: Namespace) -> None:
+    """Store the inputs as the tables of a warehouse, in place of any earlier ones."""
+    inputs = _all_inputs(arguments)
+    Warehouse(inputs.spark, arguments.warehouse, arguments.database).load(inputs, arguments.buckets)
+
+
+def _sql(arguments: Namespace) -> None:
+    """Attach a warehouse, run SQL statements and show the first rows of any answer."""
+    spark = get_session()
+    Warehouse(spark, arguments.warehouse, arguments.database).attach()
+    for answer in map(spark.sql, arguments.statements):
+        if answer.columns:
+            answer.show()
+
+
 def _stream(arguments: Namespace) -> None:
     """Start or resume a streaming job on the files that arrive in INBOX/<table>."""
     inputs = _inputs(arguments)
@@ -161,6 +204,16 @@ def _parser() -> ArgumentParser:
     command(_refresh, "before", "input", "store", "output")
     command(_upsert, "input", "store")
     command(_ingest, "requests", "output")
+    snapshot = command(_snapshot, "input", "history")
+    snapshot.add_argument("--valid-from", type=datetime.fromisoformat, default=datetime.min)
+    command(_replay, "input", "history", "output")
+    purge = command(_purge, "input", "output")
+    purge.add_argument("--cutoff", type=date.fromisoformat, required=True)
+    load, sql = command(_load, "input", "warehouse"), command(_sql, "warehouse")
+    load.add_argument("--buckets", type=int, help="by default in proportion to the lines")
+    sql.add_argument("statements", metavar="STATEMENT", nargs="+")
+    for sub in (load, sql):
+        sub.add_argument("--database", default="cartquote", help="(default: %(default)s)")
     stream = command(_stream, "job", "input", "inbox", "store")
     stream.epilog = f"JOB is one of: {', '.join(_STREAMS)}"
     stream.add_argument("--every", type=int, help="seconds between batches; else stop when done")

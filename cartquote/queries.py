@@ -6,26 +6,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cartquote.jobs import price, quote_store, reminders
+from cartquote.jobs import price, purge, quote_store, reminders
 from cartquote.models import conversion, forecast, recommend, trials, uplift
 from cartquote.reports import (
     audits,
     billing,
     bundles,
+    code_support,
     codes,
     discounts,
     finance,
     households,
     outcomes,
     sketches,
+    tracing,
 )
 from cartquote.scenarios import search, settlement, what_if
 from cartquote.stages import carts, eligibility, results, steps
+from cartquote.warehouse import tables
 
 _FUNCTIONS = (
     price.price_carts,
     quote_store.backfill_daily_quotes,
     reminders.abandoned_cart_reminders,
+    purge.purge_lapsed_households,
+    tables.sql_quote_warehouse,
     carts.load_inputs,
     carts.normalize_carts,
     carts.price_lines,
@@ -68,6 +73,7 @@ _FUNCTIONS = (
     finance.savings_rollup,
     billing.invoice_reconciliation,
     billing.once_per_day_breaches,
+    tracing.match_invoices_to_carts,
     outcomes.explain_discount_outcomes,
     outcomes.discount_funnel,
     outcomes.threshold_near_misses,
@@ -77,6 +83,8 @@ _FUNCTIONS = (
     codes.code_entry_outcomes,
     codes.outstanding_code_liability,
     codes.shared_code_exposure,
+    code_support.concurrent_code_sittings,
+    code_support.suggest_code_corrections,
     households.lost_discounts,
     households.linked_households,
     bundles.frequent_product_bundles,
@@ -92,6 +100,7 @@ _FUNCTIONS = (
     recommend.recommend_products,
     forecast.forecast_daily_savings,
     uplift.estimate_discount_uplift,
+    uplift.bootstrap_trial_uplift,
     trials.measure_trial_uplift,
 )
 
