@@ -6,9 +6,16 @@ Windows of the documents' templates are hash-joined to those of the items. Windo
 item at the same spot of a document form an *alignment*, which counts if the *slots* under its
 placeholders are filled consistently: equal values stay equal and different names stay different.
 
-Only DataFrame functions are used. Null and empty texts match nothing, nor do items with fewer than
-four fixed words. Long texts are read whole. Repeated document rows each get their result; items
-with the same words count as one, under the lowest id. Ties for the best item go to the lowest id.
+Templates are joined in two more forms: the items' without names, for copies that show no capitals,
+and those of both sides without any placeholder. That *literal* form finds a copy in any case, and
+items that are mostly numbers, units and names. A window that many items share, like the instruction
+before every question, tells nothing about any of them and is neither joined nor counted.
+
+Only DataFrame functions are used. Null and empty texts match nothing, and an item of fewer than
+four words matches only a document of just these. Long texts are read whole. Repeated document rows
+each get their result. Items that are the same in a form count there as one, under the lowest id.
+Ties for the best item go to the least changed, then to the lowest id. An empty table of documents
+gives no rows and one of items flags nothing. Other columns are not read.
 """
 
 from __future__ import annotations
@@ -18,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cartquote.functions.columns import derive, named
 from cartquote.llm.frames import document_key, stored_lookup, whole_text
-from cartquote.plans.joins import broadcast_if_small
+from cartquote.plans.joins import broadcast_if_small, lookup_table
 from cartquote.plans.scratch import materialize
 
 WINDOW_WORDS = 8
@@ -26,11 +33,16 @@ MIN_WORDS = 13
 MIN_COVERAGE = 0.8
 MAX_CONFLICTS = 0.2
 
+# A window is common if this many times more items share it than share the item's rarest window.
+COMMON_FACTOR = 8
+
+# Placeholders with fewer fixed words around them fit any text. Such a window counts only literally.
 _MIN_FIXED_WORDS = 4
 
 # Kana and ideographs are written without spaces, so each counts as a word.
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _WORD = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[0-9]++(?:[.,][0-9]++)*+|[{_UNSPACED}]"
+_SENTENCE_OPENING = r"(?:^|[.!?:\n])[^\p{L}\p{N}]*+\p{L}*+"
 
 _NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -61,22 +73,26 @@ def find_leaks(
     min_words: int = MIN_WORDS,
     min_coverage: float = MIN_COVERAGE,
     max_conflicts: float = MAX_CONFLICTS,
+    common_factor: float = COMMON_FACTOR,
 ) -> DataFrame:
     """One row per document ``key`` and ``item_id`` of ``benchmark`` that it holds.
 
-    It holds an item if consistent alignments cover ``min_words`` of the item's words, or the share
-    ``min_coverage``; these figures are ``matched_words`` and ``coverage``. ``changed_slots`` is 0
-    for a plain copy. An alignment is consistent if at most the share ``max_conflicts`` of its slots
-    conflict, or if just one slot was changed, as by an edit.
+    It holds an item if consistent alignments cover ``min_words`` of the item's words outside common
+    windows, or the share ``min_coverage``; these figures are ``matched_words`` and ``coverage``.
+    ``changed_slots`` is 0 for a plain copy. An alignment is consistent if at most the share
+    ``max_conflicts`` of its slots conflict, or if just one slot was changed, as by an edit. A word
+    that has a capital only where it opens a sentence of the item is no name, and must stay.
     """
-    windows = materialize(_item_windows(benchmark, window_words))
-    sizes = windows.select(F.size("parts")).distinct()
+    windows = materialize(_telling(_item_windows(benchmark, window_words), common_factor))
+    sizes = windows.where(f"size(parts) >= {_MIN_FIXED_WORDS}").select(F.size("parts")).distinct()
     widths = {window_words, *(size for (size,) in sizes.collect())}
     alignments = (
         _likely_windows(docs, windows, widths)
         .join(broadcast_if_small(windows), "hash")
+        .where("size(flatten(transform(parts.openers, (all, n) -> array_except(all, found[n])))) = 0")
         .selectExpr("*", "posexplode(parts) AS (step, part)")
-        .groupBy("key", "item", "has_names", F.expr("start - item_start"))
+        .where("NOT array_contains(common, part.position)")
+        .groupBy("key", "item", "form", "own_words", F.expr("start - item_start"))
         .agg(
             *named(
                 parts="""collect_set(struct(part.position, part.is_name, part.expected,
@@ -91,12 +107,13 @@ def find_leaks(
         .agg(
             *named(
                 matched_words="size(array_distinct(flatten(collect_list(positions))))",
-                changed_slots="max(struct(size(positions), changed)).changed",
+                changed_slots="min(struct(-size(positions), changed)).changed",
+                own_words="max(own_words)",
             )
         )
     )
     return (
-        derive(covered, coverage="matched_words / item.n_words")
+        derive(covered, coverage="least(matched_words / own_words, 1)")
         .where(f"matched_words >= {min_words} OR coverage >= {min_coverage}")
         .select("key", "item.item_id", "matched_words", "coverage", "changed_slots")
     )
@@ -104,14 +121,14 @@ def find_leaks(
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
     """Per row: ``doc_id``, ``is_contaminated``, ``n_items`` and the leak with the most coverage."""
-    order = "-coverage, -matched_words, item_id"
+    order = "-coverage, changed_slots, -matched_words, item_id"
     per_document = (
         find_leaks(docs, benchmark, **settings)
         .groupBy("key")
         .agg(
             *named(
                 n_items="count(*)",
-                best=f"min(struct({order}, matched_words, coverage, changed_slots))",
+                best=f"min(struct({order}, matched_words, coverage))",
             )
         )
     )
@@ -138,8 +155,8 @@ def _with_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("words", F.regexp_extract_all(whole_text("text"), F.lit(_WORD), 0))
 
 
-def _with_template(rows: DataFrame, has_names: str) -> DataFrame:
-    """Add the ``capitals`` and ``kinds`` of ``words``, and the ``cuts`` around the parts.
+def _with_template(rows: DataFrame, *forms: str) -> DataFrame:
+    """Add per ``form`` the ``capitals`` and ``kinds`` of ``words``, and the ``cuts`` around parts.
 
     A part of a template is a fixed word, which is its own kind, or a run of words with the same
     placeholder. A name has a capital first, but is not all capitals.
@@ -151,12 +168,16 @@ def _with_template(rows: DataFrame, has_names: str) -> DataFrame:
     kinds = f"""zip_with(words, capitals, (word, capital) -> CASE
         WHEN word < 'A' OR capital IN ({listed(_NUMBER_WORDS)}) THEN '<number>'
         WHEN capital IN ({listed(_UNITS)}) THEN '<unit>'
-        WHEN {has_names} AND ascii(word) = ascii(capital) AND word != capital THEN '<name>'
+        WHEN form = 'names' AND ascii(word) = ascii(capital) AND word != capital THEN '<name>'
         ELSE capital END)"""
     cuts = """filter(sequence(0, size(kinds)),
         cut -> NOT (get(kinds, cut) <=> get(kinds, cut - 1) AND get(kinds, cut) LIKE '<%'))"""
     capitalised = derive(rows, capitals="transform(words, word -> upper(word))")
-    return derive(derive(capitalised, kinds=kinds), cuts=cuts)
+    formed = capitalised.withColumn("form", F.explode(F.lit(list(forms))))
+    return derive(
+        derive(formed, kinds=f"IF(form = 'literal', capitals, {kinds})"),
+        cuts=f"IF(form = 'literal', sequence(0, size(kinds)), {cuts})",
+    )
 
 
 def _with_starts(templates: DataFrame, width: int) -> DataFrame:
@@ -182,32 +203,77 @@ def _filling(step: int) -> str:
 
 def _window_hash(width: int) -> str:
     """SQL for the hash of the template from ``start``. Parts past its end change nothing."""
-    return f"xxhash64({', '.join(map(_kind, range(width)))})"
+    return f"xxhash64(form = 'literal', {', '.join(map(_kind, range(width)))})"
 
 
-def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
-    """The windows of the items, whose ``parts`` have the ``expected`` words of each placeholder.
-
-    Each is listed with and without placeholders for names, since a copy all in capitals or all in
-    lower case shows none.
-    """
-    items = _with_words(benchmark.select("item_id", "text")).groupBy("words")
-    variants = items.agg(*named(item_id="min(item_id)")).selectExpr(
-        "struct(item_id, size(words) AS n_words, xxhash64(words) AS content) AS item",
-        "words",
-        "explode(array(true, false)) AS has_names",
+def _item_templates(benchmark: DataFrame) -> DataFrame:
+    """One ``item`` for all that have the same template, ``openers`` and pattern of equal values."""
+    inner_text = F.regexp_replace(whole_text("text"), _SENTENCE_OPENING, " ")
+    items = (
+        _with_words(benchmark.select("item_id", "text"))
+        .withColumn("inner", F.regexp_extract_all(inner_text, F.lit(_WORD), 0))
+        .selectExpr(
+            "struct(item_id, size(words) AS n_words, xxhash64(words) AS content) AS item",
+            "words",
+            "transform(array_except(words, inner), word -> upper(word)) AS openers",
+        )
     )
+    shape = """zip_with(kinds, capitals, (kind, word) -> CASE
+        WHEN kind = '<name>' AND array_contains(openers, word) THEN word
+        WHEN kind LIKE '<%' THEN kind || array_position(capitals, word)
+        ELSE kind END)"""
+    return (
+        _with_template(items, "names", "no names", "literal")
+        .groupBy("form", F.expr(shape))
+        .agg(*named(first="min(struct(item.item_id IS NULL, item, openers, capitals, kinds, cuts))"))
+        .select("form", "first.*")
+    )
+
+
+def _item_windows(benchmark: DataFrame, width: int) -> DataFrame:
+    """The windows of the items, whose ``parts`` have the ``expected`` words of each placeholder."""
     each_part = ", ".join(
         f"""struct({_position(step)} AS position, {_kind(step)} = '<name>' AS is_name,
-            IF({_kind(step)} LIKE '<%', {_filling(step)}, NULL) AS expected)"""
+            IF({_kind(step)} LIKE '<%', {_filling(step)}, NULL) AS expected,
+            IF({_kind(step)} = '<name>', array_intersect({_filling(step)}, openers), array())
+                AS openers)"""
         for step in range(width)
     )
-    parts = f"filter(array({each_part}), part -> part.position < item.n_words)"
     fixed_words = "size(filter(parts, part -> part.expected IS NULL))"
-    windows = _with_starts(_with_template(variants, "has_names"), width)
-    return windows.select(
-        "item", "has_names", *named(item_start="start", hash=_window_hash(width), parts=parts)
-    ).where(f"{fixed_words} >= {min(_MIN_FIXED_WORDS, width)}")
+    windows = _with_starts(_item_templates(benchmark).where("item.n_words > 0"), width).select(
+        "item",
+        "form",
+        *named(
+            item_start="start",
+            hash=_window_hash(width),
+            parts=f"filter(array({each_part}), part -> part.position < item.n_words)",
+            words=f"sequence({_position(0)}, coalesce({_position(width)}, item.n_words) - 1)",
+        ),
+    )
+    return windows.where(f"form = 'literal' OR {fixed_words} >= {min(_MIN_FIXED_WORDS, width)}")
+
+
+def _telling(windows: DataFrame, factor: float) -> DataFrame:
+    """The windows that are not common, so that each item keeps at least its rarest.
+
+    ``common`` lists those of a window's words that lie in common ones too, and ``own_words`` counts
+    the item's others. Where that would leave no word, all count as its own.
+    """
+    windows, item = materialize(windows), ["item", "form"]
+    sharing = lookup_table(windows, ["form", "hash"], holders="count(DISTINCT item)")
+    rarest = "min(holders) OVER (PARTITION BY item, form)"
+    judged = derive(windows.join(sharing, ["form", "hash"]), is_common=f"holders > {factor} * {rarest}")
+    words = judged.groupBy(item).agg(
+        *named(
+            common="array_distinct(flatten(collect_list(IF(is_common, words, NULL))))",
+            telling="size(array_distinct(flatten(collect_list(IF(is_common, NULL, words)))))",
+        )
+    )
+    return derive(
+        judged.where("NOT is_common").join(words, item),
+        common="IF(size(common) < item.n_words, array_intersect(words, common), array())",
+        own_words="coalesce(nullif(item.n_words - size(common), 0), telling)",
+    ).select(*item, "item_start", "hash", "parts", "common", "own_words")
 
 
 def _likely_windows(docs: DataFrame, index: DataFrame, widths: set[int]) -> DataFrame:
@@ -221,7 +287,7 @@ def _likely_windows(docs: DataFrame, index: DataFrame, widths: set[int]) -> Data
     worded = _with_words(docs.select(document_key().alias("key"), "text"))
     found = f"array({', '.join(map(_filling, range(max(widths))))})"
     return (
-        _with_starts(_with_template(worded, "true"), min(widths))
+        _with_starts(_with_template(worded, "names", "literal"), min(widths))
         .selectExpr("*", f"explode(array({', '.join(map(_window_hash, sorted(widths)))})) AS hash")
         .join(F.broadcast(bitmap), F.expr(f"cell = {cell} AND bits & {bit} != 0"), "left_semi")
         .selectExpr("key", "start", "hash", f"{found} AS found")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 from random import Random
 
 import pytest
@@ -89,6 +90,89 @@ def test_values_may_have_any_number_of_words(spark):
     assert found == [(0, 1, 9), (2, 2, 3), (3, 2, 0)]
 
 
+def leaks_of(spark, texts: list[str], items: list[str]) -> list[tuple]:
+    benchmark = table(spark, "item_id long, text string", list(enumerate(items)))
+    leaks = decontamination.find_leaks(documents(spark, list(enumerate(texts))), benchmark)
+    return sorted(map(tuple, leaks.select("key.doc_id", "item_id", "matched_words").collect()))
+
+
+def test_dense_items_and_any_case_are_caught_but_no_mere_likeness(spark):
+    items = [
+        "Convert 12 km to miles and 30 kg to pounds and 5 liters to gallons.",
+        "Who wrote The Old Man And The Sea and For Whom The Bell Tolls?",
+        "Add 1, 2, 3, 4, 5, 6, 7, 8, 9, 10 and 11.",
+        "which of these birds can fly backwards and also hover in one place for long",
+        "What is the capital of France?",
+        "Yes",
+    ]
+    texts = [f"{FILLER} Question 7: {item} 8 Answers" for item in [*items[:3], items[3].title()]]
+    texts += ["So. What is the capital of Peru?", "yes!", "Lima is the capital of Peru, yes"]
+    assert [leak[:2] for leak in leaks_of(spark, texts, items)] == [(no, no) for no in range(6)]
+
+
+def test_a_shared_instruction_flags_nothing_and_a_family_counts_once(spark):
+    random = Random(3)
+    instruction = f"Answer {prose(random, 15)}:"
+    items = [f"{instruction} {prose(random, 2 + no % 20)} q{no}" for no in range(300)]
+    items += [f"how many legs do {no} spiders have when all of them sit together" for no in range(99)]
+    texts = [f"{instruction} {prose(random, 30)}" for _ in range(300)]
+    texts += [f"{FILLER} {items[no]}" for no in (0, 19, 350)] + [items[300].replace("0", "777")]
+    found = [leak[:2] for leak in leaks_of(spark, texts, items)]
+    assert found == [(300, 0), (301, 19), (302, 300), (302, 350), (303, 300)]
+
+
+def test_equally_good_items_go_by_their_id(spark):
+    first, second = prose(Random(5), 20), prose(Random(6), 20)
+    benchmark = table(spark, "item_id long, text string", [(9, first), (4, second)])
+    row = decontamination.flag_contaminated(documents(spark, [(1, f"{first} {second}")]), benchmark)
+    assert row.select("n_items", "item_id").first() == (2, 4)
+
+
+def covered_plainly(text: list[str], item: list[str]) -> set[int]:
+    """For texts whose numbers and names are single words that stand apart."""
+
+    def nameless(word):
+        return "<number>" if word.isdigit() else word
+
+    def kind(word):
+        return "<name>" if word.istitle() else nameless(word)
+
+    covered, forms = set(), [(kind, kind), (nameless, kind), (str, str)]
+    for (form, text_form), shift in product(forms, range(-len(item), len(text))):
+        places = {
+            start + step
+            for start in range(max(-shift, 0), min(len(item), len(text) - shift) - 7)
+            if all(form(item[at]) == text_form(text[at + shift]) for at in range(start, start + 8))
+            for step in range(8)
+        }
+        slots = [(item[at], text[at + shift]) for at in places if form(item[at]) != item[at]]
+        names = {slot for slot in slots if slot[0].istitle()}
+        conflicts = len(set(slots)) - len(dict(slots)) + len(names) - len({new for _, new in names})
+        if conflicts <= 0.2 * len(slots) or sum(old != new for old, new in slots) <= 1:
+            covered |= places
+    return covered
+
+
+def test_random_variants_equal_a_plain_template_matcher(spark):
+    random = Random(7)
+    values = [["Ada", "Ben", "Cy", "Di"], ["1", "2", "3", "4"]]
+    items = [
+        " ".join(f"{prose(random, 2)} {random.choice(sum(values, []))}" for _ in range(8)).split()
+        for _ in range(6)
+    ]
+    texts = []
+    for item in items * 15:
+        swaps = {old: new for kind in values for old, new in zip(kind, random.sample(kind, 4))}
+        slips = random.choice([0, 0.2, 0.5])
+        words = [swaps.get(word, word) if random.random() > slips else word for word in item]
+        words[random.randrange(24)] = "edited"
+        texts.append(["intro", *words[random.randrange(8) :], "outro"])
+    sizes = [(a, b, len(covered_plainly(texts[a], items[b]))) for a in range(90) for b in range(6)]
+    expected = [leak for leak in sizes if leak[2] >= 13]
+    assert leaks_of(spark, *(list(map(" ".join, side)) for side in (texts, items))) == expected
+    assert 15 < len(expected) < 75
+
+
 def test_a_benchmark_too_large_to_broadcast_drops_the_same_rows(spark, benchmark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
     docs = documents(spark, ROWS)
