@@ -5,14 +5,16 @@ recur across distinct pages. Blocks that these cover are removed, and the unique
 are kept. A check of the markup follows, for what never recurs: comments, changing adverts, or a
 host's only page.
 
-A large host is cut into shards with a suffix array each. What is on a share of a host's pages is on
-that share in at least one shard, so every shard's finds are counted again in all shards, and the
-result does not depend on the cut. The text is shuffled once, and that shuffle is read three times.
+A large host is cut by bytes into shards with a suffix array each. Of the pages that hold a recurring
+substring, half at least lie in shards where it has half the required share. So the shards' finds at
+that share are added up, and the few that can still qualify, however large the host, are counted
+again in all shards. The result does not depend on the cut. The text is shuffled once.
 
 Every input row gives one output row, repeated rows and null ids included. Null or empty html gives
 the empty text, and long pages are read whole. Pages with a null url or none of a host count as one
 host. Copies and near copies of an article keep it, also where they fill their host. Of equally good
-articles the first is taken.
+articles the first is taken. An empty table gives an empty one. Other columns are read only if kept,
+and a result replaces one of its name.
 """
 
 from __future__ import annotations
@@ -35,18 +37,17 @@ from cartquote.llm.frames import map_texts, stored_lookup
 from cartquote.llm.markup import Block, read_blocks
 from cartquote.llm.suffix_array import PageStream
 from cartquote.llm.urls import host_of
+from cartquote.plans.scratch import materialize
 
 MIN_TOKENS = 8
 MIN_SHARE = 0.02
 TEMPLATE_SHARE = 0.6
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 
 # A block goes with the substrings that cover this share of its words.
 _COVERED = 0.7
 
-# A shard has enough pages for a substring at the lowest share to be on this many of them. Rarer
-# ones then seldom get that far by chance, and are not sent to all the other shards.
-_PAGES_PER_FIND = 10
+_TASK_BYTES = 8 << 20
 
 # A block's level is 0 if it is unique, and else grows by one when its share of the pages doubles.
 _TEMPLATE_LEVEL = 99
@@ -73,15 +74,16 @@ def extract_main_text(
     """
     results = StructType.fromDDL(_RESULTS)
     kept = [name for name in keep if name.lower() not in results.names]
-    sharded = _sharded_blocks(pages, kept, shard_bytes, _PAGES_PER_FIND / min_share)
+    sharded = _sharded_blocks(pages, kept, shard_bytes)
 
     def stream_of(shard: pa.Table) -> PageStream:
         return PageStream(shard["_lines"].combine_chunks(), min_tokens)
 
     def find(shard: pa.Table) -> pa.Table:
-        fewest = 2 if shard["_shards"][0].as_py() == 1 else 1
-        found = stream_of(shard).recurring_windows(max(fewest, min_share * len(shard) - 1e-6))
-        return _of_host(shard, window=found.view(np.int64))
+        needed = min_share * len(shard) - 1e-6
+        fewest = max(needed, 2) if shard["_shards"][0].as_py() == 1 else needed / 2
+        found, holders = stream_of(shard).recurring_windows(fewest)
+        return _of_host(shard, window=found.view(np.int64), pages=holders)
 
     def count(shard: pa.Table, finds: pa.Table) -> pa.Table:
         windows = np.sort(finds["window"].to_numpy().view(np.uint64))
@@ -102,11 +104,17 @@ def extract_main_text(
 
     level = f"""IF(pages - 1 >= {template_share} * host_pages, {_TEMPLATE_LEVEL},
         1 + floor(log2(pages / ({min_share} * host_pages))))"""
-    of_host = "host long, host_pages long, shards long, window long"
-    finds = sharded.groupBy(*_SHARD).applyInArrow(find, of_host).distinct()
+    of_host = "host long, host_pages long, shards long, window long, pages long"
+    finds = (
+        sharded.groupBy(*_SHARD)
+        .applyInArrow(find, of_host)
+        .groupBy("host", "host_pages", "shards", "window")
+        .agg(*named(pages="sum(pages)"))
+        .where(f"2 * pages >= {min_share} * host_pages")
+    )
     recurring = (
         _beside(sharded, finds)
-        .applyInArrow(count, f"{of_host}, pages long, lowest long, highest long")
+        .applyInArrow(count, f"{of_host}, lowest long, highest long")
         .groupBy("host", "host_pages", "shards", "window")
         .agg(*named(pages="sum(pages)", pages_differ="min(lowest) != max(highest)"))
         .where(f"pages_differ AND pages >= {min_share} * host_pages")
@@ -116,14 +124,14 @@ def extract_main_text(
     return _beside(sharded, recurring).applyInArrow(extract, schema)
 
 
-def _sharded_blocks(
-    pages: DataFrame, kept: Sequence[str], shard_bytes: int, shard_pages: float
-) -> DataFrame:
+def _sharded_blocks(pages: DataFrame, kept: Sequence[str], shard_bytes: int) -> DataFrame:
     """Each page's blocks as ``_lines`` and ``_layout``, partitioned by host and shard."""
     host = F.xxhash64(host_of()).alias("_host")
-    shards = f"""CAST(least(ceil(coalesce(sum(octet_length(html)), 0) / {shard_bytes}),
-        count(*) / {shard_pages}) AS long)"""
-    sizes = pages.groupBy(host).agg(*named(_host_pages="count(*)", _shards=shards))
+    measures = named(_host_pages="count(*)", bytes="coalesce(sum(octet_length(html)), 0)")
+    hosts = materialize(pages.groupBy(host).agg(*measures))
+    sizes = derive(hosts, _shards=f"least(ceil(bytes / {shard_bytes}), _host_pages)").drop("bytes")
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    tasks = max((hosts.agg(F.sum("bytes")).first()[0] or 0) // _TASK_BYTES, cores, 2)
     salted = pages.select(
         *kept, host, F.xxhash64("url", "html", *kept).alias("_salt"), F.col("html").alias("_html")
     )
@@ -133,7 +141,7 @@ def _sharded_blocks(
     sharded = derive(
         sized, _shards="coalesce(_shards, 1)", _shard="coalesce(pmod(_salt, _shards), 0)"
     )
-    return sharded.drop("_salt").repartition(*_SHARD)
+    return sharded.drop("_salt").repartition(tasks, *_SHARD)
 
 
 def _read_pages(pages: pa.Array) -> list:

@@ -45,11 +45,21 @@ _FURNITURE_ROLES = frozenset(
     """navigation banner contentinfo complementary search menu menubar dialog alertdialog alert
     form""".split()
 )
-_FURNITURE_WORDS = frozenset(
-    """navigation pagination pager toolbar topbar skip foot copyright side aside rail widget ad ads
-    sponsor sponsored promo cta banner consent gdpr notice alert disclaimer popup modal overlay
-    paywall subscribe signup login share sharing social tags related recommended trending popular
-    comment reply replies responses discussion disqus""".split()
+_INTRUDING_WORDS = frozenset(
+    """ad ads advert adverts advertisement sponsor sponsored promo comment comments commentlist reply
+    replies disqus""".split()
+)
+_FURNITURE_WORDS = _INTRUDING_WORDS | frozenset(
+    """navigation pagination pager toolbar topbar skip foot copyright side aside rail widget cta
+    banner consent gdpr notice alert disclaimer popup modal overlay paywall subscribe signup login
+    share sharing social tags related recommended trending popular responses discussion""".split()
+)
+
+# Beside any other words, as in "side-effects" or "share-price", those above may be a topic.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box button buttons col column container content
+    entry form icons inline inner item left link links list main page panel post posts reader right
+    section site slot stories thread top unit user wrap wrapper""".split()
 )
 _FURNITURE_PARTS = re.compile(
     "nav(?![a-z])|navbar|menu|breadcrumb|footer|sidebar|advert|cookie|newsletter|comment(s|list)"
@@ -106,6 +116,7 @@ class _Element(NamedTuple):
     main_depth: int = 0
     is_furniture: bool = False
     is_suspect: bool = False
+    is_doubtful: bool = False
 
 
 class _Hints(NamedTuple):
@@ -117,7 +128,9 @@ class _Hints(NamedTuple):
     is_header: bool
     is_furniture: bool
     names_article: bool
+    names_intruder: bool
     names_furniture: bool
+    hints_furniture: bool
 
 
 _remembered: dict[tuple[str, str], _Hints] = {}
@@ -161,7 +174,10 @@ def _read_hints(tag: str, attributes: str) -> _Hints:
         or bool(_HIDING_STYLE.search(values.get("style", "")))
     )
     names = _SERIAL_NUMBER.sub("", _DESCRIBING_CLASS.sub("", names)).strip()
-    words = set(re.findall("[a-z]+", names))
+    by_name = [set(re.findall("[a-z]+", name)) for name in names.split()]
+    words = set().union(*by_name)
+    clear = set().union(*(name for name in by_name if name - _FURNITURE_WORDS <= _LAYOUT_WORDS))
+    has_part = bool(_FURNITURE_PARTS.search(names))
     return _Hints(
         label=f"{tag}.{names}".encode() if tag in _BOXES or tag in _BLOCKS and names else b"",
         is_main="main" in (tag, role),
@@ -169,7 +185,9 @@ def _read_hints(tag: str, attributes: str) -> _Hints:
         is_header=tag == "header" or tag in _BOXES and bool(words & _HEADER_WORDS),
         is_furniture=is_hidden or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES,
         names_article=bool(words & _ARTICLE_WORDS),
-        names_furniture=bool(words & _FURNITURE_WORDS or _FURNITURE_PARTS.search(names)),
+        names_intruder=bool(clear & _INTRUDING_WORDS),
+        names_furniture=has_part or bool(clear & _FURNITURE_WORDS),
+        hints_furniture=has_part or bool(words & _FURNITURE_WORDS),
     )
 
 
@@ -224,7 +242,7 @@ class _Reader:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            holder = self._holder
+            holder, is_links = self._holder, 3 * self._link_length >= 2 * len(text)
             self.texts.append(text)
             self.blocks.append(
                 Block(
@@ -233,15 +251,19 @@ class _Reader:
                     self._shared_depth,
                     holder.article_depth or holder.main_depth,
                     int(holder.block_tag[1]) if holder.block_tag in _HEADINGS else 0,
-                    holder.is_furniture or holder.is_suspect,
-                    3 * self._link_length >= 2 * len(text),
+                    holder.is_furniture or holder.is_suspect or holder.is_doubtful and is_links,
+                    is_links,
                 )
             )
             self._shared_depth = len(self._stack) - 1
         self._pieces, self._link_length = [], 0
 
     def _push(self, tag: str, attributes: str) -> None:
-        """Open an element. Forms and class words only raise a suspicion: they may wrap the page."""
+        """Open an element. Forms and class words only raise a suspicion: they may wrap the page.
+
+        Within an article, only the plain names of adverts and comments do. Any other class word
+        leaves a mere doubt, which removes links. Prose there goes only if the host repeats it.
+        """
         hints, is_block = _hints(tag, attributes), tag in _BLOCKS
         is_page_part = hints.is_header or tag in ("nav", "article")
         is_headline = tag == "h1" and not self._stack[-1].is_furniture
@@ -251,7 +273,10 @@ class _Reader:
         in_article = parent.article_depth or parent.main_depth or hints.names_article
         # Headings are named after their text, and the classes within code after its syntax.
         is_content = hints.is_main or tag in _HEADINGS or self._open["code"]
-        is_suspect = tag == "form" or hints.names_furniture and not is_content
+        is_declared = parent.article_depth or hints.is_article
+        is_named = hints.names_intruder if is_declared else hints.names_furniture
+        is_suspect = tag == "form" or is_named and not is_content
+        is_doubtful = parent.is_doubtful or is_block and hints.hints_furniture
         is_furniture = (
             hints.is_furniture or hints.is_header and not in_article or is_suspect and not is_block
         )
@@ -266,6 +291,7 @@ class _Reader:
                 parent.main_depth or (depth if hints.is_main else 0),
                 parent.is_furniture or is_furniture,
                 parent.is_suspect or is_suspect,
+                is_doubtful and not (hints.is_main or hints.is_article),
             )
         )
 

@@ -59,15 +59,16 @@ class PageStream:
         self._page_nos = owners(page_offsets, np.arange(len(self._tokens)))
         self._page_ends, self._width = page_offsets[1:], width
 
-    def recurring_windows(self, min_pages: float) -> np.ndarray:
-        """The hashes of the windows that start suffixes in ``min_pages`` pages or more."""
+    def recurring_windows(self, min_pages: float) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the windows that start suffixes in ``min_pages`` pages, and in how many."""
         order, ranks = suffix_array(self._tokens, self._width)
         whole = self._is_within_page(order)
         order, ranks = order[whole], ranks[whole]
         is_first = np.diff(ranks, prepend=0) != 0
         is_new_page = is_first | (np.diff(self._page_nos[order], prepend=0) != 0)
         pages = np.bincount(ranks[is_new_page])[ranks[is_first]]
-        return self._window_hashes()[order[is_first][pages >= min_pages]]
+        recurs = pages >= min_pages
+        return self._window_hashes()[order[is_first][recurs]], pages[recurs]
 
     def occurrences(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For sorted window hashes: where each occurrence starts, its page, and which it is."""

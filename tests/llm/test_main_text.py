@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter, defaultdict
 from random import Random
 
 import numpy as np
@@ -69,6 +70,7 @@ ODD = [
         for n in range(5)
         for tag in ("article", "div")
     ),
+    (906, "http://tie.example/", "<article id=a>A<p>B</article><article>C<p>D</article>", "A\nB"),
     (None, "http://alone.example/", "<div class=a>One.</div><div class=b>Three.", "One.\nThree."),
 ]
 
@@ -85,7 +87,7 @@ def test_suffix_array_equals_a_plain_sort(tokens, depth):
 
 def test_a_repeat_counts_only_across_pages():
     stream = PageStream(pa.array(["a b c d\nx y z x y z", "q b c d", ""]), width=3)
-    starts, _, _ = stream.occurrences(np.sort(stream.recurring_windows(2)))
+    starts, _, _ = stream.occurrences(np.sort(stream.recurring_windows(2)[0]))
     assert stream.coverage(starts).tolist() == [0.75, 0, 0.75, 0]
 
 
@@ -126,6 +128,63 @@ def test_a_page_alone_on_its_host_is_judged_by_its_markup(spark):
     assert [row.text for row in sorted(found)] == ["Title\nThe first paragraph.\nAn item"] * 5
 
 
+def test_class_words_take_no_unique_prose_from_an_article(spark):
+    layouts = [
+        "<article><h1>{0}</h1><p>{1}</p><section id=side-effects><p>{2} {3}</section>{4}</article>",
+        "<article><h1>{0}</h1><p>{1}</p><p>{2} <span class=share-price>{3}</span></p>{4}</article>",
+        "<article class='post social-media'><h2>{0}</h2><p>{1}</p><p>{2} {3}</p>{4}</article>",
+        "<article><h1>{0}</h1><p>{1}</p><div id=discussion><p>{2} {3}</div>{4}</article>",
+        "<main><h1>{0}</h1><p>{1}</p><section id=side-effects><p>{2} {3}</section>{4}</main>",
+    ]
+    random, rows = Random(4), []
+    for number, layout in enumerate(layouts * 6):
+        texts = [prose(random, words) for words in (5, 60, 20, 2)]
+        furniture = f"""<div class=share>Tell your friends</div><div class=ad-slot>{prose(random, 9)}
+            </div><div class=related-links><a>{prose(random, 9)}</a></div>"""
+        page = layout.format(*texts, furniture)
+        rows.append((number, "http://a.example/", page, "{}\n{}\n{} {}".format(*texts)))
+    found = main_text.extract_main_text(table(spark, SCHEMA, [row[:3] for row in rows])).collect()
+    assert [row.text for row in sorted(found)] == [row[3] for row in rows]
+
+
+def shares_plainly(pages: list[list[str]]) -> list[list[float]]:
+    """Per block: the highest share of the pages on which 70% of its words recur."""
+    streams = [
+        [(no, word) for no, words in enumerate(map(str.split, blocks))
+         for word in [None] * max(8 - len(words), 1) + words]
+        for blocks in pages
+    ]
+    windows = [[tuple(w for _, w in s[at : at + 8]) for at in range(len(s) - 7)] for s in streams]
+    holders = Counter(window for page in windows for window in set(page))
+    shares = []
+    for stream, page in zip(streams, windows):
+        by_block = defaultdict(list)
+        for at, (no, word) in enumerate(stream):
+            if word:
+                by_block[no].append(max(map(holders.get, page[max(at - 7, 0) : at + 1])))
+        shares.append([sorted(n)[len(n) * 3 // 10] / len(pages) for n in by_block.values()])
+    return shares
+
+
+def test_without_telling_markup_the_repeats_alone_remove_the_furniture(spark):
+    random = Random(6)
+    furniture = [prose(random, words) for words in (1, 3, 9, 25, 12, 12)]
+    articles = [[prose(random, 30) for _ in range(3)] for _ in range(60)]
+    pages = [
+        [*furniture[:3], *article, f"{furniture[3]} {no}", furniture[4 + (no % 4 == 0)]]
+        for no, article in enumerate(articles)
+    ]
+    rows = [(no, "http://a.example/", "<p>".join(blocks)) for no, blocks in enumerate(pages)]
+    found = main_text.extract_main_text(table(spark, SCHEMA, rows), min_share=0.1, shard_bytes=9000)
+    for row, texts, shares, article in zip(
+        sorted(found.collect()), pages, shares_plainly(pages), articles, strict=True
+    ):
+        kept, share_of = set(row.text.split("\n")), dict(zip(texts, shares))
+        assert row.n_recurring_blocks == sum(share >= 0.1 for share in shares) > 0
+        assert all(share_of[text] < 0.61 for text in kept)
+        assert {text for text in article if share_of[text] < 0.1} <= kept
+
+
 def test_shards_change_nothing_and_share_one_shuffle(spark):
     pages = table(spark, SCHEMA, [row[:3] for row in SITES])
     whole = main_text.extract_main_text(pages, min_share=0.2)
