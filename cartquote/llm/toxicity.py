@@ -8,6 +8,7 @@ that suit a language, and so also knows forms of an insult that no label showed.
 
 Scoring gives one row per input row, repeated rows and null ids included, and shuffles nothing. A
 null or empty text has score 0. Long texts are read whole. A tie between grades goes to the lower.
+An empty table gives an empty one, and a result replaces a kept column of its name.
 """
 
 from __future__ import annotations
@@ -36,7 +37,6 @@ from cartquote.llm.frames import map_texts, stored_lookup
 from cartquote.plans.scratch import materialize, scratch_scope
 
 MAX_EXAMPLES = 30_000
-MAX_FEATURES = 2_000
 
 _STEM_BYTES = range(3, 9)
 _PENALTY = 0.5
@@ -67,27 +67,20 @@ class _Examples(NamedTuple):
 
 
 def train_on_grades(
-    docs: DataFrame,
-    grades: DataFrame,
-    max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
+    docs: DataFrame, grades: DataFrame, max_examples: int = MAX_EXAMPLES
 ) -> SeverityModel:
     """Fit a model to ``grades``: a ``doc_id`` and a whole ``grade`` from 0 up.
 
     It learns from at most ``max_examples`` labelled documents, chosen by a hash of their id, and
-    from the ``max_features`` features that rise most clearly with the grade. Labels with a null are
+    from all of their features that clearly rise with the grade. Labels with a null are
     ignored, and of several labels the highest counts. Copies of a text count once. Without labels
     above 0, the model calls every text clean.
     """
-    return _fit(_sample(docs, grades, max_examples, max_features))
+    return _fit(_sample(docs, grades, max_examples))
 
 
 def train_on_flags(
-    docs: DataFrame,
-    flags: DataFrame,
-    levels: int = 3,
-    max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
+    docs: DataFrame, flags: DataFrame, levels: int = 3, max_examples: int = MAX_EXAMPLES
 ) -> SeverityModel:
     """As :func:`train_on_grades`, where each ``doc_id`` has only a flag ``toxic`` of 0 or 1.
 
@@ -95,7 +88,7 @@ def train_on_flags(
     it into ``levels`` grades of equal size, and the model is fitted to these grades.
     """
     grades = flags.selectExpr("doc_id", "sign(CAST(toxic AS int)) AS grade")
-    examples = _sample(docs, grades, max_examples, max_features)
+    examples = _sample(docs, grades, max_examples)
     flagged = examples.grades > 0
     if flagged.any():
         scores = examples.scores(_fit(examples).weights)[flagged]
@@ -153,7 +146,7 @@ def _feature_sets(texts: pa.Array) -> list:
 
 
 @scratch_scope()
-def _sample(docs: DataFrame, grades: DataFrame, max_examples: int, max_features: int) -> _Examples:
+def _sample(docs: DataFrame, grades: DataFrame, max_examples: int) -> _Examples:
     labels = (
         grades.where("doc_id IS NOT NULL AND grade >= 0")
         .groupBy("doc_id")
@@ -166,7 +159,7 @@ def _sample(docs: DataFrame, grades: DataFrame, max_examples: int, max_features:
     examples = materialize(
         labelled.withColumn("content", F.xxhash64("text", "grade")).dropDuplicates(["content"])
     )
-    features = _rising_features(examples, max_features)
+    features = _rising_features(examples)
 
     def columns_of(texts: pa.Array) -> list:
         return [_as_lists(*_known(*_text_features(texts), features), len(texts))]
@@ -178,8 +171,8 @@ def _sample(docs: DataFrame, grades: DataFrame, max_examples: int, max_features:
     return _Examples(features, rows, lists.flatten().to_numpy(), np.array(table["grade"], int))
 
 
-def _rising_features(examples: DataFrame, most: int) -> np.ndarray:
-    """The features that go most clearly with any abuse or with higher grades (Cochran-Armitage)."""
+def _rising_features(examples: DataFrame) -> np.ndarray:
+    """The features that clearly go with any abuse or with higher grades (Cochran-Armitage)."""
     trends = []
     for outcome in ("sign(grade)", "grade"):
         summary = examples.selectExpr("count(*)", f"avg({outcome})", f"var_pop({outcome})")
@@ -192,10 +185,8 @@ def _rising_features(examples: DataFrame, most: int) -> np.ndarray:
         .groupBy("feature")
         .agg(*named(texts="count(*)", trend=f"round(greatest({', '.join(trends)}), 6)"))
         .where(f"texts > 1 AND trend >= {_MIN_TREND}")
-        .orderBy(F.desc("trend"), "feature")
-        .limit(most)
     )
-    return np.sort(np.array([row.feature for row in rising.collect()], np.int64).view(np.uint64))
+    return np.sort(rising.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cartquote.llm import toxicity
@@ -41,6 +42,53 @@ def test_held_out_grades_and_expected_severity(spark, model):
     assert all(row.is_toxic == (row.toxic_probability > 0.5) == (row.grade > 0) for row in graded)
 
 
+def chances_plainly(score: float, thresholds) -> np.ndarray:
+    return np.diff([0, *(1 / (1 + np.exp(score - cut)) for cut in thresholds), 1])
+
+
+def test_no_small_step_improves_the_plain_likelihood_of_a_fit():
+    random = np.random.default_rng(0)
+    present = random.random((400, 5)) < 0.4
+    grades = np.searchsorted([1, 2, 4], present @ [0, 1, 2, 3, -1] + random.logistic(size=400))
+    fitted = toxicity._fit(toxicity._Examples(np.arange(5), *np.nonzero(present), grades))
+
+    def loss(values):
+        scored = zip(present @ values[:5], grades)
+        likelihoods = [chances_plainly(score, values[5:])[grade] for score, grade in scored]
+        return 0.5 * np.abs(values[:5]).sum() - np.log(likelihoods).sum()
+
+    best = np.r_[fitted.weights, fitted.thresholds]
+    assert all(loss(best + step) > loss(best) for step in np.r_[np.eye(8), -np.eye(8)] / 50)
+
+
+def test_scores_equal_a_plain_version_and_a_tie_goes_to_the_lower_grade(spark):
+    weights, thresholds = {"aa": 1.0, "bb": 0.5, "cc": 2.5}, np.array([1.0, 2.0, 3.5])
+    hashes = toxicity._text_features(pa.array(list(weights)))[1]
+    order = np.argsort(hashes)
+    model = toxicity.SeverityModel(hashes[order], np.array([*weights.values()])[order], thresholds)
+    texts = ["aa", "AA, bb aa", "cc bb", "cc bb aa", "dd"]
+    graded = toxicity.grade_texts(documents(spark, list(enumerate(texts))), model).collect()
+    for text, row in zip(texts, graded):
+        chances = chances_plainly(sum(w for word, w in weights.items() if word in text), thresholds)
+        assert row.expected_severity == pytest.approx(chances @ range(4))
+        assert row.toxic_probability == pytest.approx(1 - chances[0])
+    assert [row.grade for row in graded] == [0, 1, 2, 3, 0]
+
+
+def test_severity_learnt_from_flags_follows_a_grading_that_it_never_saw(spark):
+    random, insults = Random(8), "grumble nitwit dolt vermin wretch oaf lout cad".split()
+    counts = random.choices(range(5), weights=[8, 1, 1, 1, 1], k=900)
+    rows = [
+        (doc_id, " ".join([prose(random, 20), *random.sample(insults, count)]), min(count, 1))
+        for doc_id, count in enumerate(counts)
+    ]
+    schema = "doc_id long, text string, toxic int"
+    known, unseen = table(spark, schema, rows[:600]), table(spark, schema, rows[600:])
+    graded = toxicity.grade_texts(unseen.where("toxic = 1"), toxicity.train_on_flags(known, known))
+    pairs = [(counts[row.doc_id], row.expected_severity) for row in graded.collect()]
+    assert np.corrcoef(np.transpose(pairs))[0, 1] > 0.85
+
+
 def test_odd_rows_are_clean_and_length_hides_nothing(spark, model):
     rows = [*odd_documents(), (1, prose(Random(1), 40_000) + " vermin")]
     graded = toxicity.grade_texts(documents(spark, rows), model, keep=["doc_id", "grade"]).collect()
