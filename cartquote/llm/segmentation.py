@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from math import log
 from typing import NamedTuple
@@ -10,12 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartquote.functions.columns import named
+from cartquote.functions.columns import derive, named
 from cartquote.llm.frames import map_blocks, whole_text
 from cartquote.plans.scratch import materialize
 
-_LONGEST_WORD = 24
-
 # A small corpus is taken as part of one with this many more words, lest its words seem common.
 _UNSEEN_WORDS = 1_000_000
 _LISTED_SHARE = 1e-4
@@ -37,7 +36,7 @@ def count_words(texts: DataFrame, listed: Sequence[str] = ()) -> Unigrams:
     words = F.regexp_extract_all(F.lower(whole_text("text")), F.lit(r"\p{L}++"), 0)
     counted = materialize(
         texts.select(F.explode(words).alias("word"))
-        .where(f"length(word) BETWEEN 2 AND {_LONGEST_WORD}")
+        .where("length(word) > 1")
         .groupBy("word")
         .count()
     )
@@ -52,24 +51,26 @@ def count_words(texts: DataFrame, listed: Sequence[str] = ()) -> Unigrams:
 def segment_names(names: DataFrame, unigrams: Unigrams) -> DataFrame:
     """The ``words`` of each distinct ``name`` that is neither null nor empty.
 
-    The substrings of the names are joined to the counts, so the vocabulary can have any size. Names
-    should be short, like the labels of a host: the work grows with the square of their length.
+    The substrings of the names are joined to the counts, so the vocabulary can have any size. Only
+    lengths that its words have are tried, so the work is linear in the length of a name.
     """
+    sizes = unigrams.counts.select(F.length("word")).distinct().collect()
+    lengths = F.lit(sorted(size for (size,) in sizes)).cast("array<int>")
+    distinct = names.select("name").where("name != ''").distinct()
+    keyed = materialize(derive(distinct, key="unhex(md5(name))"))
     pieces = (
-        names.select("name")
-        .where("name != ''")
-        .distinct()
-        .selectExpr("name", "explode(sequence(0, length(name) - 1)) AS start")
-        .selectExpr(
-            "*", f"explode(sequence(1, least({_LONGEST_WORD}, length(name) - start))) AS letters"
-        )
-        .withColumn("word", F.expr("substring(name, start + 1, letters)"))
+        keyed.selectExpr("key", "split(name, '') AS characters")
+        .selectExpr("*", "explode(sequence(0, size(characters) - 1)) AS start")
+        .withColumn("letters", F.explode(lengths))
+        .where("start + letters <= size(characters)")
+        .withColumn("word", F.expr("array_join(slice(characters, start + 1, letters), '')"))
     )
-    lattices = (
-        pieces.join(unigrams.counts, "word", "left")
-        .groupBy("name")
-        .agg(*named(known="collect_list(IF(count > 0, struct(start, letters, count), NULL))"))
+    known = (
+        pieces.join(unigrams.counts, "word")
+        .groupBy("key")
+        .agg(*named(known="collect_list(struct(start, letters, count))"))
     )
+    lattices = derive(keyed.join(known, "key", "left"), known="coalesce(known, array())")
     total = unigrams.total
 
     def compute(texts: pa.Array, known: pa.Array) -> list:
@@ -84,19 +85,17 @@ def _viterbi(name: str, known: list[dict], total: int) -> list[str]:
 
     An unknown word is as likely as one seen once, and ten times less with every further letter.
     """
-    counts: dict[tuple[int, int], int] = {}
+    ending_at = defaultdict(Counter)
     for piece in known:
-        span = piece["start"], piece["start"] + piece["letters"]
-        counts[span] = counts.get(span, 0) + piece["count"]
-
-    def cost(start: int, end: int) -> float:
-        if count := counts.get((start, end)):
-            return log(total / count)
-        return log(total) + _UNKNOWN_LETTER_COST * (end - start - 1)
+        ending_at[piece["start"] + piece["letters"]][piece["start"]] += piece["count"]
 
-    best = [(0.0, 0)]
+    # Per end: the lowest cost and where the last word starts. ``unknown`` has an unknown last word.
+    best, unknown = [(0.0, 0)], (log(total), 0)
     for end in range(1, len(name) + 1):
-        best.append(min((best[start][0] + cost(start, end), start) for start in range(end)))
+        counts = ending_at[end].items()
+        best.append(min([unknown, *((best[at][0] + log(total / n), at) for at, n in counts)]))
+        longer = unknown[0] + _UNKNOWN_LETTER_COST, unknown[1]
+        unknown = min(longer, (best[end][0] + log(total), end))
     words, end = [], len(name)
     while end:
         words.append(name[best[end][1] : end])

@@ -6,8 +6,8 @@ counts a word once per host, so that a host with many pages does not speak for t
 
 Every input row gives one output row, repeated rows and null ids included. A null url, or one
 without ``://``, has an empty host and path. An address without known words is allowed, and so is
-one with even odds. Of equally long rules the blocking one wins. Runs of letters are read 63 at a
-time, the longest label that a host can have.
+one with even odds. Of equally long rules the blocking one wins. Long addresses are read whole. An
+empty table gives an empty one, and a result replaces a kept column of its name.
 """
 
 from __future__ import annotations
@@ -152,7 +152,7 @@ def _words(addresses: DataFrame, unigrams: Unigrams) -> DataFrame:
     """One row per ``word`` of each ``address``, with ``in_host`` and a digest as its ``host``."""
 
     def names(text: Column) -> Column:
-        return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{1,63}+"), 0)
+        return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}++"), 0)
 
     path = F.coalesce(F.try_url_decode("path"), "path")
     runs = (

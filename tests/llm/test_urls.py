@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from itertools import pairwise, product
 from math import log
 from random import Random
@@ -71,6 +73,52 @@ def test_held_out_hosts_are_judged_by_their_words(judge):
     assert [verdicts[n] == "block" for n in range(60)] == [is_blocked for _, is_blocked in sites]
 
 
+def test_odds_equal_plain_naive_bayes_wherever_a_word_stands(judge):
+    words = "|".join([*WANTED, *UNWANTED, "world", "online", "test"])
+    seen = {
+        (url.split("/")[2], word, is_blocked)
+        for url, is_blocked in made_up_sites(1, 90)
+        for word in re.findall(words, url)
+    }
+    counts, sizes = Counter(row[1:] for row in seen), Counter([True, False, *(r[2] for r in seen)])
+    hosts = Counter([True, False, *(label for _, label in {row[::2] for row in seen})])
+
+    def share(word, label):
+        return counts[word, label] / sizes[label] + 0.1 / sizes.total()
+
+    addresses = [url for url, _ in made_up_sites(3, 20)] + [f"https://q.test/{'q' * 60}jackpot"]
+    for row in judge(list(enumerate(addresses))):
+        found = re.findall(words, addresses[row.page_id])
+        odds = sum(log(share(word, True) / share(word, False)) for word in found)
+        assert row.log_odds == pytest.approx(odds + log(hosts[True] / hosts[False]), abs=1e-3)
+
+
+def test_even_odds_allow_and_long_words_stay_whole(spark):
+    long_word = "rindfleischetikettierungsgesetz"
+    unigrams = segmentation.count_words(table(spark, "text string", [(f"{long_word} shop",)]))
+    odds = table(spark, "word string, odds double", [(long_word, 2.0), ("shop", -2.0)])
+    model = urls.UrlModel(unigrams, odds.select("word", "odds"), 0.0)
+    rows = [(1, f"http://{long_word}shop/"), (2, f"http://{long_word}{long_word}shop/")]
+    pages, rules = table(spark, "page_id long, url string", rows), spark.sql(queries.URL_RULES_SQL)
+    judged = sorted(urls.judge_urls(pages, rules, model).collect())
+    assert [(row.log_odds, row.verdict) for row in judged] == [(0, "allow"), (2, "block")]
+
+
+def test_hosts_without_a_listed_word_are_blocked_by_the_company_their_words_keep(spark):
+    def pages(sites):
+        title = f"<title>{' '.join(WANTED + UNWANTED)}</title>"
+        rows = [(no, url, title) for no, (url, _) in enumerate(sites)]
+        return table(spark, "page_id long, url string, html string", rows)
+
+    held_out = [("https://luckyspins.org/", True), ("https://spinsbonusclub.org/", True)]
+    held_out += [("https://gardenmuseum.org/", False), ("https://weatherclub.org/", False)]
+    known = pages(made_up_sites(1, 90))
+    model = urls.train_on_words(known, urls.page_unigrams(known))
+    judged = urls.judge_urls(pages(held_out), spark.sql(queries.URL_RULES_SQL), model).collect()
+    assert [row.verdict == "block" for row in sorted(judged)] == [site[1] for site in held_out]
+    assert not any(word in url for url, _ in held_out for word in urls.UNWANTED_WORDS)
+
+
 def test_the_longest_rule_wins_and_odd_addresses_are_allowed(judge):
     cases = [
         ("http://CASINO.com/x?y#z", "casino.com", "/x", "com/", "allow"),
