@@ -9,6 +9,7 @@ level. Any other message replies to the one before it.
 Only DataFrame functions are used, and no step gathers a conversation in one task. Repeated rows
 count once. A null text is empty, and a null role stays null. Null ``conv_id`` values form one
 conversation. A null turn comes first, and equal turns go by role and then by a hash of the text.
+An empty table gives an empty one, and other columns are not read.
 """
 
 from __future__ import annotations
@@ -24,10 +25,12 @@ from cartquote.plans.scratch import materialize
 
 MESSAGES_PER_PART = 64
 
-_CODE_BLOCK = r"^```(?s:.*?)^```"
-_QUOTED_LINE = r"^[ \t]*+>.*+\n*+"
+# No quotes, though they may start like one: fenced code, comparisons, and prompts on their own.
+_VERBATIM = r"^```(?s:.*?)^```|^[ \t]*+>++=.*+|(?:^[ \t]*+>>> .*+\n?+)++(?![ \t]*+>)"
+_QUOTED_LINES = r"(?:^[ \t]*+>++(?!=).*+\n?+)++"
 _ATTRIBUTION = (
-    r"^(?=.*+\n++[ \t]*+>).*(?:wrote|writes|said|schrieb|a écrit|escribió).{0,80}:[ \t]*+\n++"
+    rf"^(?=.*+\n++(?!{_VERBATIM})[ \t]*+>)"
+    r".*(?:wrote|writes|said|schrieb|a écrit|escribió).{0,80}:[ \t]*+\n++"
 )
 _SAME_LEVEL_LINES = r"^(>++).*+(?:\n\1(?!>).*+)*+"
 _SENTENCE_END = r"[.!?:;]\s|\n[> \t]*+\n"
@@ -38,8 +41,9 @@ def thread_messages(messages: DataFrame) -> DataFrame:
 
     ``position`` counts from 0 in reply order: a message is followed by its replies, oldest first,
     each with all of its own. ``text`` has lost its quotes and the lines that introduce them; fenced
-    code is left alone. ``reply_to_turn`` is null for a conversation's first message, ``is_linked``
-    says whether a quote settled it, and ``quote_depth`` is the deepest level in the message.
+    code, lines like ``>= 5`` and ``>>>`` prompts outside a quote are left alone. ``reply_to_turn``
+    is null for a conversation's first message, ``is_linked`` says whether a quote settled it, and
+    ``quote_depth`` is the deepest level in the message.
     """
     keyed = messages.select(
         F.struct("conv_id", "turn", "role", text_hash()).alias("key"),
@@ -85,13 +89,13 @@ def transcripts(threaded: DataFrame, messages_per_part: int = MESSAGES_PER_PART)
 
 
 def _own_text() -> Column:
-    kept = F.regexp_replace("text", f"(?md)({_CODE_BLOCK})|{_QUOTED_LINE}|{_ATTRIBUTION}", "$1")
+    kept = F.regexp_replace("text", rf"(?md)({_VERBATIM})|{_QUOTED_LINES}\n*+|{_ATTRIBUTION}", "$1")
     return F.btrim(kept, F.lit("\n"))
 
 
 def _quotes() -> Column:
     """The runs of quoted lines of one level, each line starting with its marks."""
-    prose = F.regexp_replace("text", f"(?md){_CODE_BLOCK}", "")
+    prose = F.regexp_replace("text", f"(?md){_VERBATIM}|({_QUOTED_LINES})", "$1")
     marks_together = F.regexp_replace(prose, r"(?md)(?:^|\G)[ \t]*+>", ">")
     passages = F.regexp_extract_all(marks_together, F.lit(f"(?md){_SAME_LEVEL_LINES}"), 0)
     return F.when(F.col("text").contains(">"), passages)
