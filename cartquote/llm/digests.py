@@ -2,12 +2,14 @@
 
 After Roussev, "Data Fingerprinting with Similarity Digests" (2010). Each 64-byte window of a text
 is ranked by how rare its entropy is. Every run of 64 windows votes for its rarest, and windows with
-16 votes are the text's features. They are put, 160 at a time, into a chain of 2048-bit Bloom
+16 votes are the text's features. Windows of 16 bytes are elected likewise, so that short texts and
+short common passages show too. The features are put, 160 at a time, into a chain of 2048-bit Bloom
 filters. Two digests are as alike as their filters overlap beyond chance.
 
 Every input row gives one output row, repeated rows and null ids included. A null text counts as
-empty and has the empty digest. A text shorter than a window is its own only feature. A long text
-gets a longer chain and is worked through in parts. Nothing is shuffled.
+empty and has the empty digest. A text shorter than any window is its own only feature. A long text
+gets a longer chain and is worked through in parts. Of equally rare windows the first wins. An empty
+table gives an empty one, and a result replaces a kept column of its name. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from cartquote.llm.arrays import hash_slices, owners, text_bytes
 from cartquote.llm.frames import map_texts
 
 WINDOW = 64
-MIN_VOTES = 16
+SHORT_WINDOW = 16
 FILTER_BITS = 2048
 FEATURES_PER_FILTER = 160
 BITS_PER_FEATURE = 5
@@ -35,16 +37,12 @@ _SCORES = np.arange(1001)
 _PADDING_SCORE = 100
 _PROSE_SCORE = 640
 
-# c * log2(c) in 65536ths of a score. Whole numbers keep a running sum free of drift.
-_COUNTS = np.arange(WINDOW + 1)
-_CONCENTRATION = np.rint(
-    _COUNTS * np.log2(np.maximum(_COUNTS, 1)) * (1000 << 16) / (WINDOW * np.log2(WINDOW))
-).astype(np.int32)
-_GAIN = np.diff(_CONCENTRATION)
+# Per size of window: how many vote together. A quarter of that many votes elect one.
+_RUNS = {WINDOW: 64, SHORT_WINDOW: 32}
 
 _PART_BYTES = 1 << 16
 _POSITION_BITS = 20
-_NO_WINDOW = 4095
+_NO_WINDOW = np.uint32(0xFFFFFFFF)
 
 
 def _precedence(commonness: np.ndarray) -> np.ndarray:
@@ -56,44 +54,52 @@ def _precedence(commonness: np.ndarray) -> np.ndarray:
 # measured table, this one keeps digests comparable between corpora.
 PROSE_PRECEDENCE = _precedence(-np.abs(_SCORES - _PROSE_SCORE))
 
+# Few bytes in a row are seldom all different, so a short window is the rarer the more varied it is.
+_SHORT_PRECEDENCE = _precedence(-_SCORES)
 
-def entropy_scores(data: np.ndarray) -> np.ndarray:
+
+def entropy_scores(data: np.ndarray, window: int = WINDOW) -> np.ndarray:
     """The entropy of every window, updated from the byte that enters and the one that leaves."""
-    if len(data) < WINDOW:
+    if len(data) < window:
         return np.zeros(0, np.int32)
     same_before, same_after = np.zeros((2, len(data)), np.uint8)
-    for distance in range(1, WINDOW):
+    for distance in range(1, window):
         same = (data[distance:] == data[:-distance]).view(np.uint8)
         same_before[distance:] += same
         same_after[:-distance] += same
-    changes = _GAIN.take(same_before)
-    changes[WINDOW:] -= _GAIN.take(same_after[:-WINDOW])
-    return 1000 - (np.cumsum(changes, dtype=np.int32)[WINDOW - 1 :] >> 16)
+    # c * log2(c) in 65536ths of a score. Whole numbers keep a running sum free of drift.
+    counts = np.arange(window + 1)
+    concentration = counts * np.log2(np.maximum(counts, 1)) * (1000 << 16) / window / np.log2(window)
+    gain = np.diff(np.rint(concentration).astype(np.int32))
+    changes = gain.take(same_before)
+    changes[window:] -= gain.take(same_after[:-window])
+    return 1000 - (np.cumsum(changes, dtype=np.int32)[window - 1 :] >> 16)
 
 
-def _is_whole_window(size: int, offsets: np.ndarray) -> np.ndarray:
+def _is_whole_window(size: int, offsets: np.ndarray, window: int = WINDOW) -> np.ndarray:
     """Whether the window at each position lies within one text."""
     whole = np.ones(size, bool)
-    whole[np.maximum(offsets[1:, None] - np.arange(1, WINDOW + 1), 0)] = False
+    whole[np.maximum(offsets[1:, None] - np.arange(1, window + 1), 0)] = False
     return whole
 
 
 def _popular_windows(
-    data: np.ndarray, offsets: np.ndarray, precedence: np.ndarray
+    data: np.ndarray, offsets: np.ndarray, window: int, precedence: np.ndarray
 ) -> Iterator[np.ndarray]:
-    """Where the features start. Texts are a whole run of windows apart, so no vote crosses over."""
-    whole = _is_whole_window(len(data), offsets)
+    """Where the features start. Each text's windows are moved a run apart, so no vote crosses."""
+    whole, run = _is_whole_window(len(data), offsets, window), _RUNS[window]
     for first in range(0, len(data), _PART_BYTES):
-        low = max(first - WINDOW, 0)
-        scores = entropy_scores(data[low : first + _PART_BYTES + 2 * WINDOW])
-        ranks = np.full(len(scores) + 2 * WINDOW, _NO_WINDOW, np.uint32)
-        np.copyto(ranks[WINDOW:-WINDOW], precedence.take(scores), where=whole[low:][: len(scores)])
-        best = ranks << _POSITION_BITS | np.arange(len(ranks), dtype=np.uint32)
-        for doubling in range(WINDOW.bit_length() - 1):
+        low = max(first - run, 0)
+        scores = entropy_scores(data[low : first + _PART_BYTES + run + window], window)
+        starts = np.flatnonzero(whole[low:][: len(scores)])
+        places = starts + run * np.cumsum(np.diff(starts, prepend=-2) != 1)
+        best = np.full(places.max(initial=0) + run + 1, _NO_WINDOW)
+        best[places] = precedence.take(scores[starts]) << _POSITION_BITS | starts.astype(np.uint32)
+        for doubling in range(run.bit_length() - 1):
             best = np.minimum(best[: -(1 << doubling)], best[1 << doubling :])
         changes = np.flatnonzero(np.r_[True, best[1:] != best[:-1], True])
-        winners = best[changes[:-1][np.diff(changes) >= MIN_VOTES]]
-        starts = (winners % (1 << _POSITION_BITS)).astype(np.int64) + low - WINDOW
+        winners = best[changes[:-1][np.diff(changes) >= run // 4]]
+        starts = (winners[winners != _NO_WINDOW] % (1 << _POSITION_BITS)).astype(np.int64) + low
         yield starts[(starts >= first) & (starts < first + _PART_BYTES)]
 
 
@@ -101,10 +107,12 @@ def digest_block(texts: pa.Array, precedence: np.ndarray = PROSE_PRECEDENCE) ->
     """The chain of Bloom filters of each text."""
     data, offsets = text_bytes(texts)
     sizes = np.diff(offsets) - 1
-    short = offsets[:-1][(sizes > 0) & (sizes < WINDOW)]
-    starts = np.sort(np.concatenate([short, *_popular_windows(data, offsets, precedence)]))
-    text_nos = owners(offsets, starts)
-    hashes = hash_slices(data, starts, starts + np.minimum(sizes[text_nos], WINDOW))
+    spans = [np.stack([offsets[:-1], offsets[1:] - 1])[:, (sizes > 0) & (sizes < SHORT_WINDOW)]]
+    for window, ranks in ((SHORT_WINDOW, _SHORT_PRECEDENCE), (WINDOW, precedence)):
+        spans += [np.stack([at, at + window]) for at in _popular_windows(data, offsets, window, ranks)]
+    spans = np.hstack(spans)
+    starts, ends = spans[:, np.argsort(spans[0], kind="stable")]
+    text_nos, hashes = owners(offsets, starts), hash_slices(data, starts, ends)
 
     # A feature counts once per text, where it first occurs.
     order = np.argsort(hashes, kind="stable")

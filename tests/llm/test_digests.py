@@ -17,15 +17,18 @@ from tests.llm.samples import documents, odd_documents, prose, table
 
 def plain_digest(text: str) -> bytes:
     data = np.frombuffer(text.encode(), np.uint8)
-    ranks = digests.PROSE_PRECEDENCE[digests.entropy_scores(data)].tolist()
-    votes = Counter(
-        min(range(max(first, 0), min(first + 64, len(ranks))), key=ranks.__getitem__)
-        for first in range(-63, len(ranks))
-        if ranks
-    )
-    popular = [start for start in votes if votes[start] >= 16]
-    starts = np.array([0] if 0 < len(data) < 64 else popular, int)
-    hashes = list(dict.fromkeys(hash_slices(data, starts, starts + min(64, len(data))).tolist()))
+    spans = [(0, len(data))] if 0 < len(data) < 16 else []
+    for window, run in ((16, 32), (64, 64)):
+        scores = digests.entropy_scores(data, window)
+        ranks = (digests.PROSE_PRECEDENCE[scores] if window == 64 else -scores).tolist()
+        votes = Counter(
+            min(range(max(first, 0), min(first + run, len(ranks))), key=ranks.__getitem__)
+            for first in range(1 - run, len(ranks))
+            if ranks
+        )
+        spans += [(start, start + window) for start in votes if 4 * votes[start] >= run]
+    bounds = np.array(sorted(spans), int).reshape(-1, 2).T
+    hashes = list(dict.fromkeys(hash_slices(data, *bounds).tolist()))
     bits = np.zeros((-(-len(hashes) // 160), 2048), bool)
     for number, value in enumerate(hashes):
         bits[number // 160, [value >> 11 * n & 2047 for n in range(5)]] = True
@@ -44,7 +47,7 @@ def test_running_entropy_equals_that_of_each_window():
 def test_digests_equal_the_plain_ones_however_the_block_is_cut(monkeypatch):
     random = Random(2)
     texts = [prose(random, words) for words in (0, 1, 9, 12, 2500, 0, 30, 200)]
-    texts += ["x" * size for size in (63, 64, 65, 500)]
+    texts += ["x" * size for size in (15, 16, 17, 63, 64, 65, 500)]
     monkeypatch.setattr(digests, "_PART_BYTES", 333)
     assert digests.digest_block(pa.array(texts)) == [plain_digest(text) for text in texts]
 
@@ -64,6 +67,18 @@ def test_likeness_follows_the_share_of_common_text(spark):
     assert (near[0], near[-1]) == (1, 0)
 
 
+def test_short_edited_texts_are_alike_by_their_plainly_counted_bits():
+    random = Random(4)
+    texts = [prose(random, 40).encode("ascii", "ignore")[:80].decode() for _ in range(50)]
+    edits = [text[:54] + other[:26] for text, other in zip(texts, texts[1:])]
+    for pair in zip(digests.digest_block(pa.array(texts)), digests.digest_block(pa.array(edits))):
+        ours, theirs = (int.from_bytes(digest) for digest in pair)
+        fewer, more = sorted((ours.bit_count(), theirs.bit_count()))
+        chance = fewer * more / 2048
+        beyond_chance = ((ours & theirs).bit_count() - chance) / (fewer - chance)
+        assert 0 < digests.likeness(*pair) == pytest.approx(beyond_chance * fewer / more)
+
+
 def test_odd_rows_get_their_own_digests(spark):
     found = digests.fingerprint_texts(documents(spark, odd_documents()), versus=["text"]).collect()
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in odd_documents()]
