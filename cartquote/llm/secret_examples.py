@@ -19,6 +19,8 @@ _ALPHABETS = {
     "lower": string.ascii_lowercase + string.digits,
     "hex": "0123456789abcdef",
     "digit": string.digits,
+    "letter": string.ascii_lowercase,
+    "capital": string.ascii_uppercase,
     "sign": "!#%&*@$",
 }
 
@@ -52,7 +54,13 @@ _NEED_A_NAME = (
     "<hex 8>-<hex 4>-<hex 4>-<hex 4>-<hex 12>",
 )
 _PLACEHOLDERS = ("true", "null", "${<WORD>_<WORD>}", "<word>", "<word>.<word>()", "<digit 1-4>")
+_VERSIONED_NAMES = (
+    "<capital 2-3>v<digit 1-2>",
+    "<capital 1><letter 2-5><digit 1-2>",
+    "<WORD>_<capital 2-3><letter 0-1><digit 1-3>",
+)
 _HARMLESS = (
+    *_VERSIONED_NAMES,
     "<digit 1-19>",
     "<digit 1-3>.<digit 1-3>.<digit 1-3>.<digit 1-3>",
     "+<digit 1-2> (<digit 3>) <digit 3>-<digit 4>",
@@ -90,39 +98,117 @@ _ASSIGNMENTS = (
     "?{name}={value}&",
 )
 _CARRIERS = ("Authorization: Bearer {value}", "postgres://<word>:{value}@<word>.example.com/<word>")
-_EXTENSIONS = {True: ("", ".env", ".yaml", ".json", ".py", ".sh"), False: ("", "", ".txt", ".md")}
+_EXTENSIONS = {
+    "prose": ("", "", ".txt", ".md"),
+    "settings": ("", ".env", ".yaml", ".json", ".py", ".sh"),
+    "program": ("", "", ".py", ".js", ".java"),
+}
+
+# Programs speak of keys and tokens all the time, and their identifiers mix cases and digits.
+_PROGRAM_WORDS = """
+    self cls get set data value name type file line text item list map index node error result args
+    read write parse next new any all none str int bytes len object class method default option
+    header buffer stream handler address network encode decode format config context the is a of to
+""".split()
+_IDENTIFIERS = (
+    *["<word>", "<word>_<word>", "{name}"] * 5,
+    *_VERSIONED_NAMES,
+    "_<word>",
+    "<word>_<word>_<word>",
+    "<Word>",
+    "<Word><Word>",
+    "<Word><Word><Word><Word>",
+    "<word><Word><Word>",
+    "<WORD>_<WORD>",
+    "<capital 2-5><Word><Word>",
+    "<capital 2-3>v<digit 1><Word>",
+    "<capital 2-4><digit 1-4>",
+    "<capital 2-4><digit 1-3>_<WORD>",
+    "<Word><digit 1-3><Word>",
+    "<letter 1-4><digit 1-4>",
+    "<letter 2-3><digit 3-4>_<digit 1-2>",
+    "<letter 1><digit 2><word>",
+    "<word>2<word>",
+    "0x<hex 2-8>",
+    "<digit 1-10>",
+)
+_STATEMENTS = (
+    "{name} = @",
+    "{name} = @.@(@)",
+    "{name} = @[@]",
+    "self.{name} = @",
+    "@ = @(@, {name}=@)",
+    "@ = @.@",
+    "@ = '@'",
+    "'@': '@.@',",
+    '"@", "@",',
+    "def @(self, {name}, @=None):",
+    "class @(@.@):",
+    "if {name} is @:",
+    "if not {name}:",
+    "for {name}, @ in @.@():",
+    "return @(@) + @",
+    "raise @('@ {name} @ @')",
+    "from @.@ import @",
+    "# The {name} is @ @, see @ @.",
+    "# https://@.example.org/@/@-@.html#@",
+    "const @ = new @(@);",
+    "@ = @[@:@] * (<digit 1>*<letter 1>/<capital 1>)",
+    '@(@, @="<word>", @="<letter 3-5>-<digit 1-2>")',
+    '@ = "%s%s: %<capital 1>:%<capital 1> {@:0<digit 1>d}" % @',
+    "<Word> @ <word> @ <word>.",
+    "@",
+    "@ = b'\\x<hex 2>\\x<hex 2>\\u<hex 4>'",
+)
+_LITERALS = ('{name} = "{value}"', "{name} = '{value}'", '<word>({name}="{value}")', *_CARRIERS)
 
 
 class Example(NamedTuple):
-    """A text, the name of its file, and the start and end of each secret in it."""
+    """A text, the name of its file, and the start and end of each secret in it.
+
+    A text that is only part of its file has the ``file_kind`` of the whole.
+    """
 
     text: str
     file_name: str
     spans: list[tuple[int, int]]
+    file_kind: int | None = None
 
 
-def planted_example(passage: str, random: Random) -> Example:
-    """A passage of prose with a few values put in, or a settings file made from its words."""
+def planted_example(passage: str, random: Random, file_kind: int | None = None) -> Example:
+    """A passage of prose with a few values put in, or settings or a program made from its words."""
     words = re.findall("[a-z]{2,}", passage.lower()) or _OTHER_NAMES[:-2]
-    is_settings = random.random() < 0.3
-    parts = [(word, "", "") for word in ([] if is_settings else passage.split(" "))]
-    for _ in range(random.randint(1, 6) if is_settings else random.randint(0, 3)):
-        parts.insert(random.randint(0, len(parts)), _insertion(words, random))
+    (genre,) = random.choices(list(_EXTENSIONS), weights=[5, 2, 3])
+    parts, contexts, separator = [], _ASSIGNMENTS + _CARRIERS, "\n"
+    if genre == "prose":
+        parts, separator = [(word, "", "") for word in passage.split(" ")], " "
+    elif genre == "program":
+        words, contexts = words[:10] + _PROGRAM_WORDS, _LITERALS
+        parts = [(_statement(words, random), "", "") for _ in range(random.randint(4, 10))]
+        separator += " " * random.choice([0, 4, 8])
+    for _ in range(random.randint(1, 6) if genre == "settings" else random.randint(0, 3)):
+        parts.insert(random.randint(0, len(parts)), _insertion(words, contexts, random))
     text, spans = "", []
     for before, secret, after in parts:
         if secret:
             spans.append((len(text + before), len(text + before + secret)))
-        text += before + secret + after + ("\n" if is_settings else " ")
-    return Example(text[:-1], random.choice(_EXTENSIONS[is_settings]), spans)
+        text += before + secret + after + separator
+    file_name = random.choice(_EXTENSIONS[genre])
+    return Example(text.rstrip(), file_name, spans, file_kind if genre == "prose" else None)
+
+
+def _statement(words: Sequence[str], random: Random) -> str:
+    line = re.sub("@", lambda _: random.choice(_IDENTIFIERS), random.choice(_STATEMENTS))
+    return _fill(re.sub("{name}", lambda _: random.choice(_SECRET_NAMES), line), words, random)
 
 
-def _insertion(words: Sequence[str], random: Random) -> tuple[str, str, str]:
+def _insertion(words: Sequence[str], carriers: Sequence[str], random: Random) -> tuple[str, ...]:
     """A value between the text around it. A decoy has nothing in the middle."""
     is_secret, contexts, names, values = random.choice(
         [
             (True, ["{value}"], [""], _SELF_EVIDENT),
-            (True, _ASSIGNMENTS + _CARRIERS, _SECRET_NAMES + _OTHER_NAMES[-2:], _SELF_EVIDENT),
-            (True, _ASSIGNMENTS + _CARRIERS, _SECRET_NAMES, _NEED_A_NAME),
+            (True, carriers, _SECRET_NAMES + _OTHER_NAMES[-2:], _SELF_EVIDENT),
+            (True, carriers, _SECRET_NAMES, _NEED_A_NAME),
             (False, ["{value}"], [""], _HARMLESS),
             (False, _ASSIGNMENTS, _OTHER_NAMES, _HARMLESS + _PLACEHOLDERS),
             (False, (*_ASSIGNMENTS, "{name}", "{name}"), _SECRET_NAMES, _PLACEHOLDERS),

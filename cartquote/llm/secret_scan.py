@@ -6,6 +6,7 @@ Three fixed patterns give the *base* spans, which always stand; the tagger adds
 
 Every input row gives one output row, repeated rows and null ids included. A null or empty text has
 no spans, and a null file name has no extension. Long texts are read whole. Nothing is shuffled.
+An empty table gives an empty one, and a result replaces a kept column of its name.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cartquote.llm import crf
 from cartquote.llm.arrays import combine, hash_slices, owners, text_bytes, word_slices
-from cartquote.llm.frames import map_blocks, whole_text
+from cartquote.llm.frames import map_blocks, map_texts, whole_text
 from cartquote.llm.secret_examples import Example, planted_example
 from cartquote.llm.spans import SPANS_TYPE, Span, with_added
 
@@ -52,6 +53,7 @@ _CLASSES[128:] = _FOREIGN | _LOWER
 _CLASSES[ord("0") : ord("9") + 1] = _DIGIT
 for _case, _first in ((_LOWER, ord("a")), (_UPPER, ord("A"))):
     _CLASSES[_first : _first + 26] = [_case] * 6 + [_case | _NOT_HEX] * 20
+_JOINS = np.isin(np.arange(256), list(b"+/-_.!#%&*@$"))
 _LENGTH_STEPS = np.searchsorted([2, 3, 4, 6, 8, 10, 13, 16, 20, 26, 32], np.arange(33), "right")
 _SWITCH_STEPS = np.searchsorted([1, 2, 3, 5, 8, 12, 18], np.arange(19), "right")
 
@@ -75,25 +77,25 @@ def train_on_planted(
     """Fit a tagger without labels, to ``max_examples`` passages with secrets and decoys put in.
 
     The passages have ``example_chars`` characters and are chosen from ``docs`` by hash, so the
-    tagger learns what is ordinary there. If there are fewer, or none, it still gets as many
-    examples.
+    tagger learns what is ordinary there. The kind of file is that of a passage's whole text. If
+    there are fewer passages, or none, the tagger still gets as many examples.
     """
     start = f"1 + pmod(draw, greatest(length(text) - {example_chars}, 1))"
     passage = f"substring(text, {start}, {example_chars})"
     # Only about twice the wanted draws leave their task, however many tasks there are.
     highest = -(2**63) + (2**64 - 1) * 2 * max_examples // max(docs.count(), 2 * max_examples)
-    sample = (
+    drawn = (
         docs.select(whole_text("text").alias("text"))
         .withColumn("draw", F.xxhash64("text"))
         .where(F.col("draw") <= highest)
-        .selectExpr("draw", f"{passage} AS passage")
-        .orderBy("draw")
-        .limit(max_examples)
+        .withColumn("passage", F.expr(passage))
     )
-    passages = pa.array(dict.fromkeys(row.passage for row in sample.collect()), pa.string())
-    clean = [text for text, spans in zip(passages.to_pylist(), _base_spans(passages)) if not spans]
+    sample = map_texts(drawn, lambda texts: [_file_kinds(texts)], "kind int", ["draw", "passage"])
+    kinds = {row.passage: row.kind for row in sample.orderBy("draw").limit(max_examples).collect()}
+    found = base_spans(pa.array(list(kinds), pa.string()))
+    clean = [text for text, spans in zip(kinds, found) if not spans]
     random, backdrops = Random(0), islice(cycle(clean or [""]), max_examples)
-    return _fit([planted_example(text, random) for text in backdrops])
+    return _fit([planted_example(text, random, kinds.get(text)) for text in backdrops])
 
 
 def find_secrets(
@@ -109,7 +111,7 @@ def find_secrets(
     """
 
     def compute(texts: pa.Array, names: pa.Array) -> list:
-        found = zip(_base_spans(texts), tagged_spans(texts, names, tagger))
+        found = zip(base_spans(texts), tagged_spans(texts, names, tagger))
         return [[with_added(base, tagged, KINDS) for base, tagged in found]]
 
     arguments = [whole_text("text"), _names(file_name)]
@@ -127,7 +129,8 @@ def _names(file_name: str | None) -> Column:
     return (whole_text(file_name) if file_name else F.lit("")).alias("file_name")
 
 
-def _base_spans(texts: pa.Array) -> list[list[Span]]:
+def base_spans(texts: pa.Array) -> list[list[Span]]:
+    """What the fixed patterns alone find in each text."""
     spans = [[] for _ in range(len(texts))]
     for kind, (pattern, value, shortest) in zip(BASE_KINDS, _PATTERNS):
         for no in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
@@ -141,6 +144,9 @@ def _fit(examples: Sequence[Example]) -> crf.Chain:
         pa.array([example.text for example in examples], pa.string()),
         pa.array([example.file_name for example in examples], pa.string()),
     )
+    for number, example in enumerate(examples):
+        if example.file_kind is not None:
+            tokens.file_kinds[number] = example.file_kind
     tags = tokens.tags_of(examples)
     if not len(tags):
         raise ValueError("the examples hold no words")
@@ -151,24 +157,34 @@ def _fit(examples: Sequence[Example]) -> crf.Chain:
     return crf.fit_chain(list(tokens.features()), tags, offsets, 1 << _FEATURE_BITS)
 
 
+def _file_kinds(texts: pa.Array) -> np.ndarray:
+    """Per text, as three bits: whether it is rich in assignments, in brackets and in lines."""
+    data, bounds = text_bytes(texts)
+    kinds = np.zeros(len(texts), np.uint64)
+    for first, second in (b"=:", b"{(", b"\n;"):
+        counts = np.diff(np.flatnonzero((data == first) | (data == second)).searchsorted(bounds))
+        kinds = kinds << 1 | (counts > _RICH_SHARE * np.diff(bounds))
+    return kinds
+
+
 class _Tokens:
     """The runs of letters and digits in a block of texts, by their byte positions."""
 
     def __init__(self, texts: pa.Array, names: pa.Array) -> None:
         self._data, self._bounds = text_bytes(texts)
         self._starts, self._ends = word_slices(self._data)
-        self._names = names
+        self._names, self.file_kinds = names, _file_kinds(texts)
         self.offsets = np.searchsorted(self._starts, self._bounds)
         self.text_nos = owners(self._bounds, self._starts)
 
     def features(self) -> Iterator[np.ndarray]:
         """Per feature template, each token's feature number."""
-        classes, switches, length = self._shapes()
+        classes, switches, length, chunk = self._shapes()
         pattern = classes << 3 | switches
         shape = pattern << 4 | length
         word = hash_slices(self._data | np.uint8(0x20), self._starts, self._ends)
         before, after = self._signs()
-        kind, extension = (values[self.text_nos] for values in self._file_features())
+        kind, extension = (values[self.text_nos] for values in (self.file_kinds, self._extensions()))
         word_before = self._neighbours(word, -1)
         templates = (
             *([values] for values in (np.zeros_like(word), shape, pattern, length, word)),
@@ -180,6 +196,9 @@ class _Tokens:
             [after, self._neighbours(shape, 1)],
             [kind << 5 | classes],
             [extension, classes],
+            [chunk],
+            [chunk & 15],
+            [before, chunk >> 7],
         )
         for number, (values, *other) in enumerate(templates):
             values = combine(values, *other) if other else values
@@ -216,16 +235,31 @@ class _Tokens:
             spans[no].append(Span("secret", start - origin, end - origin, is_base=False))
         return spans
 
-    def _shapes(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A token's classes of character and, in steps, how often they switch and its length."""
-        classes = _CLASSES.take(self._data)
-        edges = np.c_[self._starts, self._ends].ravel()
+    def _shapes(self) -> tuple[np.ndarray, ...]:
+        """A token's classes of character and, in steps, how often they switch and its length.
+
+        Last come the same three in one number for its chunk: the tokens that signs join it to.
+        """
+        starts, ends, classes = self._starts, self._ends, _CLASSES.take(self._data)
         cases = classes & (_LOWER | _UPPER | _DIGIT)
         switched = np.cumsum(np.r_[False, cases[1:] != cases[:-1]], dtype=np.int32)
+        switches = switched[ends - 1] - switched[starts]
+        classes = np.bitwise_or.reduceat(classes, np.c_[starts, ends].ravel())[::2].astype(int)
+
+        opens = np.ones(len(starts), bool)
+        is_joined = _JOINS.take(self._data[ends[:-1]]) & _JOINS.take(self._data[starts[1:] - 1])
+        opens[1:] = ~is_joined | (starts[1:] - ends[:-1] > 2)
+        firsts = np.flatnonzero(opens)
+        chunks = (
+            np.bitwise_or.reduceat(classes, firsts) << 7
+            | _SWITCH_STEPS.take(np.add.reduceat(switches, firsts), mode="clip") << 4
+            | _LENGTH_STEPS.take(np.add.reduceat(ends - starts, firsts), mode="clip")
+        )
         shapes = (
-            np.bitwise_or.reduceat(classes, edges)[::2],
-            _SWITCH_STEPS.take(switched[self._ends - 1] - switched[self._starts], mode="clip"),
-            _LENGTH_STEPS.take(self._ends - self._starts, mode="clip"),
+            classes,
+            _SWITCH_STEPS.take(switches, mode="clip"),
+            _LENGTH_STEPS.take(ends - starts, mode="clip"),
+            np.repeat(chunks, np.diff(firsts, append=len(starts))),
         )
         return tuple(values.astype(np.uint64) for values in shapes)
 
@@ -239,16 +273,10 @@ class _Tokens:
             hash_slices(self._data, ends, np.minimum(until, ends + 2)),
         )
 
-    def _file_features(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per text: whether it is rich in assignments, brackets and lines; and its extension."""
-        kinds = np.zeros(len(self._names), np.uint64)
-        for first, second in (b"=:", b"{(", b"\n;"):
-            found = np.flatnonzero((self._data == first) | (self._data == second))
-            counts = np.diff(found.searchsorted(self._bounds))
-            kinds = kinds << 1 | (counts > _RICH_SHARE * np.diff(self._bounds))
+    def _extensions(self) -> np.ndarray:
         extensions = pc.replace_substring_regex(self._names, r"(?s)^.*?(\.\w+)?$", r"\1")
         data, bounds = text_bytes(pc.ascii_lower(extensions))
-        return kinds, hash_slices(data, bounds[:-1], bounds[1:])
+        return hash_slices(data, bounds[:-1], bounds[1:])
 
     def _neighbours(self, values: np.ndarray, step: int) -> np.ndarray:
         """The value of the token ``step`` places on, or 0 beyond the text."""
