@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -97,16 +98,22 @@ def find_personal_data(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> Da
     return map_texts(docs, compute, f"spans {SPANS_TYPE}", keep)
 
 
-def redact_personal_data(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def redact_personal_data(
+    docs: DataFrame,
+    keep: Sequence[str] = ("doc_id",),
+    also: Callable[[pa.Array], list[list[Span]]] | None = None,
+) -> DataFrame:
     """The ``keep`` columns and ``redacted``, the ``text`` with a label in place of each span.
 
-    ``redacted`` is null for a text without personal data.
+    ``also`` finds further spans to mask in each of some texts. ``redacted`` is null for a text
+    without any span.
     """
 
-    def redact(text: str) -> str | None:
-        return mask(text, spans) if (spans := personal_spans(text)) else None
+    def redact(text: str, further: Sequence[Span]) -> str | None:
+        spans = sorted([*personal_spans(text), *further], key=lambda span: span.start)
+        return mask(text, spans) if spans else None
 
     def compute(texts: pa.Array) -> list:
-        return [[redact(text) for text in texts.to_pylist()]]
+        return [list(map(redact, texts.to_pylist(), also(texts) if also else repeat(())))]
 
     return map_texts(docs, compute, "redacted string", keep)

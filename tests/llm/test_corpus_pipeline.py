@@ -1,4 +1,4 @@
-"""The pipeline on planted cases. Insults, addresses and questions are made up for the tests."""
+"""The pipeline on planted cases. Insults, addresses, secrets and questions are made up."""
 
 from __future__ import annotations
 
@@ -28,8 +28,8 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     toxic = [(100 + n, f"{prose(random, 50)} you wretch") for n in range(30)]
     copies = [(200, clean[0][1]), (201, clean[1][1].replace(" ", "\n")), clean[2], (302, "")]
     leaked = [(210, f"{prose(random, 50)} {QUESTION.replace('3', '5').replace('Ada', 'Lee')}")]
-    private = [(220, "write to jo [at] example.org or call +1 (202) 555-0142")]
-    masked = [(220, "write to [EMAIL] or call [PHONE]")]
+    private = [(220, "write to jo [at] example.org or call +1 (202) 555-0142, token = madeup1234")]
+    masked = [(220, "write to [EMAIL] or call [PHONE], [ASSIGN]")]
     labels = [(n, 0) for n in range(60)] + [(100 + n, 1) for n in range(20)]
     folder = write_inputs(spark, tmp_path, clean + odd + toxic + copies + leaked + private, labels)
 
