@@ -1,9 +1,9 @@
 """From raw documents to tokens for training.
 
 Toxic documents go, one document of each group of near duplicates stays, documents that hold
-benchmark items go, personal data is masked, and what is left is tokenized. Each stage reads all
-that the one before it wrote. The folder ``sf_dir`` holds the tables ``documents``, ``labels`` and
-``benchmark``.
+benchmark items go, personal data and secrets are masked, and what is left is tokenized. Each stage
+reads all that the one before it wrote. The folder ``sf_dir`` holds the tables ``documents``,
+``labels`` and ``benchmark``.
 
 Every stage takes a null text as empty and reads long texts whole. Columns other than those of
 ``documents`` are dropped, and an empty table gives an empty one.
@@ -16,7 +16,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 
 from cartquote.functions.columns import derive
-from cartquote.llm import bpe, decontamination, personal_data, simhash, toxicity
+from cartquote.llm import bpe, decontamination, personal_data, secret_scan, simhash, toxicity
 from cartquote.llm.frames import read_table
 from cartquote.plans.scratch import scratch_path, scratch_scope
 from cartquote.session import get_session
@@ -51,12 +51,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All rows, with labels in place of personal data and ``n_chars`` to match.
+    """All rows, with labels in place of personal data and plain secrets, and ``n_chars`` to match.
 
-    A row without personal data is unchanged, nulls included.
+    A row without either is unchanged, nulls included.
     """
     masked = derive(
-        personal_data.redact_personal_data(docs, keep=DOCUMENT_COLUMNS),
+        personal_data.redact_personal_data(docs, DOCUMENT_COLUMNS, also=secret_scan.base_spans),
         text="coalesce(redacted, text)",
         n_chars="coalesce(length(redacted), n_chars)",
     )
