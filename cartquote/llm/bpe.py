@@ -5,7 +5,8 @@ tokens by :mod:`cartquote.llm.merges`. A word is encoded once per block of texts
 occurs there. Decoding concatenates the vocabulary's byte strings.
 
 Every input row gives one output row, repeated rows and null ids included. A null text or id list
-counts as empty. Texts of any length are encoded whole. Nothing is shuffled.
+counts as empty. Texts of any length are encoded whole. Nothing is shuffled. An empty table gives an
+empty one, and a result replaces a kept column of its name.
 """
 
 from __future__ import annotations

@@ -86,10 +86,11 @@ def find_leaks(
     windows = materialize(_telling(_item_windows(benchmark, window_words), common_factor))
     sizes = windows.where(f"size(parts) >= {_MIN_FIXED_WORDS}").select(F.size("parts")).distinct()
     widths = {window_words, *(size for (size,) in sizes.collect())}
+    lost_openers = "transform(parts, (part, step) -> array_except(part.openers, found[step]))"
     alignments = (
         _likely_windows(docs, windows, widths)
         .join(broadcast_if_small(windows), "hash")
-        .where("size(flatten(transform(parts.openers, (all, n) -> array_except(all, found[n])))) = 0")
+        .where(f"size(flatten({lost_openers})) = 0")
         .selectExpr("*", "posexplode(parts) AS (step, part)")
         .where("NOT array_contains(common, part.position)")
         .groupBy("key", "item", "form", "own_words", F.expr("start - item_start"))
@@ -222,10 +223,11 @@ def _item_templates(benchmark: DataFrame) -> DataFrame:
         WHEN kind = '<name>' AND array_contains(openers, word) THEN word
         WHEN kind LIKE '<%' THEN kind || array_position(capitals, word)
         ELSE kind END)"""
+    lowest_id = "min(struct(item.item_id IS NULL, item, openers, capitals, kinds, cuts))"
     return (
         _with_template(items, "names", "no names", "literal")
         .groupBy("form", F.expr(shape))
-        .agg(*named(first="min(struct(item.item_id IS NULL, item, openers, capitals, kinds, cuts))"))
+        .agg(*named(first=lowest_id))
         .select("form", "first.*")
     )
 
@@ -261,8 +263,8 @@ def _telling(windows: DataFrame, factor: float) -> DataFrame:
     """
     windows, item = materialize(windows), ["item", "form"]
     sharing = lookup_table(windows, ["form", "hash"], holders="count(DISTINCT item)")
-    rarest = "min(holders) OVER (PARTITION BY item, form)"
-    judged = derive(windows.join(sharing, ["form", "hash"]), is_common=f"holders > {factor} * {rarest}")
+    is_common = f"holders > {factor} * min(holders) OVER (PARTITION BY item, form)"
+    judged = derive(windows.join(sharing, ["form", "hash"]), is_common=is_common)
     words = judged.groupBy(item).agg(
         *named(
             common="array_distinct(flatten(collect_list(IF(is_common, words, NULL))))",

@@ -68,9 +68,8 @@ def entropy_scores(data: np.ndarray, window: int = WINDOW) -> np.ndarray:
         same_before[distance:] += same
         same_after[:-distance] += same
     # c * log2(c) in 65536ths of a score. Whole numbers keep a running sum free of drift.
-    counts = np.arange(window + 1)
-    concentration = counts * np.log2(np.maximum(counts, 1)) * (1000 << 16) / window / np.log2(window)
-    gain = np.diff(np.rint(concentration).astype(np.int32))
+    counts, scale = np.arange(window + 1), (1000 << 16) / (window * np.log2(window))
+    gain = np.diff(np.rint(scale * counts * np.log2(np.maximum(counts, 1))).astype(np.int32))
     changes = gain.take(same_before)
     changes[window:] -= gain.take(same_after[:-window])
     return 1000 - (np.cumsum(changes, dtype=np.int32)[window - 1 :] >> 16)
@@ -109,7 +108,8 @@ def digest_block(texts: pa.Array, precedence: np.ndarray = PROSE_PRECEDENCE) ->
     sizes = np.diff(offsets) - 1
     spans = [np.stack([offsets[:-1], offsets[1:] - 1])[:, (sizes > 0) & (sizes < SHORT_WINDOW)]]
     for window, ranks in ((SHORT_WINDOW, _SHORT_PRECEDENCE), (WINDOW, precedence)):
-        spans += [np.stack([at, at + window]) for at in _popular_windows(data, offsets, window, ranks)]
+        elected = _popular_windows(data, offsets, window, ranks)
+        spans += [np.stack([starts, starts + window]) for starts in elected]
     spans = np.hstack(spans)
     starts, ends = spans[:, np.argsort(spans[0], kind="stable")]
     text_nos, hashes = owners(offsets, starts), hash_slices(data, starts, ends)

@@ -118,8 +118,8 @@ class _PackedRows:
     def best(self, bands: DataFrame, keys: list[str], count: int, same_label: bool) -> DataFrame:
         """For each band, by its ``keys``: the first rows with their ``score`` and ``rank``.
 
-        A band is an anchor with a ``lowest`` and a ``highest`` score. It takes other rows, either of
-        its own label or of all others.
+        A band is an anchor with a ``lowest`` and a ``highest`` score. It takes other rows, either
+        of its own label or of all others.
         """
         blocks, slices = self._tiling(bands.count())
         width, depth = self._width, self._depth
@@ -189,7 +189,8 @@ class _Tile:
         sums = subset_sums(_matrix(bands["vector"], self._width)[firsts])
         lowest, highest = bands["lowest"].to_numpy().copy(), bands["highest"].to_numpy()
         best = np.zeros((3, 0), np.int64)
-        for rows in _growing_parts(np.flatnonzero(np.isin(self._labels, labels) | (not same_label))):
+        may_fit = np.isin(self._labels, labels) | (not same_label)
+        for rows in _growing_parts(np.flatnonzero(may_fit)):
             scores = inner_products(sums, self._planes[rows]).take(anchor_of, axis=1)
             row, band = np.nonzero((scores >= lowest) & (scores <= highest))
             found = np.stack([band, self._ids[rows[row]], scores[row, band]])

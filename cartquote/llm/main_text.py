@@ -5,10 +5,11 @@ recur across distinct pages. Blocks that these cover are removed, and the unique
 are kept. A check of the markup follows, for what never recurs: comments, changing adverts, or a
 host's only page.
 
-A large host is cut by bytes into shards with a suffix array each. Of the pages that hold a recurring
-substring, half at least lie in shards where it has half the required share. So the shards' finds at
-that share are added up, and the few that can still qualify, however large the host, are counted
-again in all shards. The result does not depend on the cut. The text is shuffled once.
+A large host is cut by bytes into shards with a suffix array each. Of the pages that hold a
+recurring substring, half at least lie in shards where it has half the required share. So the
+shards' finds at that share are added up, and the few that can still qualify, however large the
+host, are counted again in all shards. The result does not depend on the cut. The text is shuffled
+once.
 
 Every input row gives one output row, repeated rows and null ids included. Null or empty html gives
 the empty text, and long pages are read whole. Pages with a null url or none of a host count as one

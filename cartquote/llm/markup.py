@@ -46,8 +46,8 @@ _FURNITURE_ROLES = frozenset(
     form""".split()
 )
 _INTRUDING_WORDS = frozenset(
-    """ad ads advert adverts advertisement sponsor sponsored promo comment comments commentlist reply
-    replies disqus""".split()
+    """ad ads advert adverts advertisement sponsor sponsored promo comment comments commentlist
+    reply replies disqus""".split()
 )
 _FURNITURE_WORDS = _INTRUDING_WORDS | frozenset(
     """navigation pagination pager toolbar topbar skip foot copyright side aside rail widget cta

@@ -5,7 +5,8 @@ characters, spelled digits and "at" and "dot" have been normalised. What only th
 is mapped back to the characters of the source, so that it can be cut out exactly.
 
 Every input row gives one output row, repeated rows and null ids included. A null or empty text has
-no spans. Texts of any length are read whole, in linear time. Nothing is shuffled.
+no spans. Texts of any length are read whole, in linear time. Nothing is shuffled. An empty table
+gives an empty one, and a result replaces a kept column of its name.
 """
 
 from __future__ import annotations

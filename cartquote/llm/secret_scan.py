@@ -184,7 +184,7 @@ class _Tokens:
         shape = pattern << 4 | length
         word = hash_slices(self._data | np.uint8(0x20), self._starts, self._ends)
         before, after = self._signs()
-        kind, extension = (values[self.text_nos] for values in (self.file_kinds, self._extensions()))
+        kind, extension = self.file_kinds[self.text_nos], self._extensions()[self.text_nos]
         word_before = self._neighbours(word, -1)
         templates = (
             *([values] for values in (np.zeros_like(word), shape, pattern, length, word)),

@@ -7,7 +7,7 @@ distance.
 
 A null, empty or blank text has fingerprint zero and links like any other. Long texts are read
 whole. Repeated rows are copies of each other. A null ``doc_id`` never names a group that has
-another id.
+another id. An empty table gives an empty one, and other columns never clash with those used here.
 """
 
 from __future__ import annotations

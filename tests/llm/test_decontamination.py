@@ -114,7 +114,7 @@ def test_a_shared_instruction_flags_nothing_and_a_family_counts_once(spark):
     random = Random(3)
     instruction = f"Answer {prose(random, 15)}:"
     items = [f"{instruction} {prose(random, 2 + no % 20)} q{no}" for no in range(300)]
-    items += [f"how many legs do {no} spiders have when all of them sit together" for no in range(99)]
+    items += [f"how many legs do {no} spiders have when they all sit together" for no in range(99)]
     texts = [f"{instruction} {prose(random, 30)}" for _ in range(300)]
     texts += [f"{FILLER} {items[no]}" for no in (0, 19, 350)] + [items[300].replace("0", "777")]
     found = [leak[:2] for leak in leaks_of(spark, texts, items)]

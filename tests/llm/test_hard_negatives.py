@@ -28,7 +28,7 @@ def test_lookups_give_the_exact_inner_products(depth):
 def mine_plainly(rows):
     usable = {}
     for vec_id, label, vector in rows:
-        if None not in (vec_id, label, vector) and all(x is not None and isfinite(x) for x in vector):
+        if None not in (vec_id, label, vector, *(vector or ())) and all(map(isfinite, vector)):
             row = label, [floor(256 * x) for x in vector]
             if sum(x * x for x in row[1]) < 1 << 62:
                 usable[vec_id] = min(usable.get(vec_id, row), row)

@@ -139,8 +139,9 @@ def test_class_words_take_no_unique_prose_from_an_article(spark):
     random, rows = Random(4), []
     for number, layout in enumerate(layouts * 6):
         texts = [prose(random, words) for words in (5, 60, 20, 2)]
-        furniture = f"""<div class=share>Tell your friends</div><div class=ad-slot>{prose(random, 9)}
-            </div><div class=related-links><a>{prose(random, 9)}</a></div>"""
+        furniture = f"""<div class=share>Tell your friends</div>
+            <div class=ad-slot>{prose(random, 9)}</div>
+            <div class=related-links><a>{prose(random, 9)}</a></div>"""
         page = layout.format(*texts, furniture)
         rows.append((number, "http://a.example/", page, "{}\n{}\n{} {}".format(*texts)))
     found = main_text.extract_main_text(table(spark, SCHEMA, [row[:3] for row in rows])).collect()

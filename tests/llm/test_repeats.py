@@ -49,7 +49,8 @@ def test_copies_edits_and_odd_rows_equal_a_plain_version(spark):
             start = random.choice([0, random.randrange(200)])
             words += random.choice(sources)[start : start + random.choice([49, 50, 51, 120, 300])]
             words += prose(random, random.choice([0, 1, 30])).split()
-        rows.append((doc_id, "".join(word + random.choice([" ", "\n", "\t\x0b "]) for word in words)))
+        spaced = (word + random.choice([" ", "\n", "\t\x0b "]) for word in words)
+        rows.append((doc_id, "".join(spaced)))
     copied = " ".join(sources[0])
     rows += [(None, copied), (-99, copied), (-99, copied), (7000, rows[3][1]), (7000, copied)]
     assert_as_plain(spark, rows, 50)
