@@ -102,7 +102,8 @@ class CatalogHistory:
                 discount_total=total_money("discount_amount"),
                 deposit_total=total_money("deposit_due"),
             )
-            lines = editions.dated(entries.where("is_line"), "price", "discount_amount", "deposit_due")
+            amounts = "price", "discount_amount", "deposit_due"
+            lines = editions.dated(entries.where("is_line"), *amounts)
             totals = union_all([editions.carts, lines]).groupBy(editions.carts.columns).agg(*sums)
             return files.write_table(totals, f"{output}/totals")
 
@@ -134,17 +135,16 @@ class _Editions:
 
     def __init__(self, inputs: Inputs, starts: list[datetime]) -> None:
         self._inputs = inputs
-        self._starts = f"CAST(array({', '.join(map(time_literal, starts))}) AS ARRAY<TIMESTAMP_NTZ>)"
+        listed = ", ".join(map(time_literal, starts))
+        self._starts = f"CAST(array({listed}) AS ARRAY<TIMESTAMP_NTZ>)"
         self.carts = self.dated(normalized_carts(inputs))
         last = f"IF(valid_to IS NULL, {len(starts)}, {self._version('valid_to')} - 1)"
         versions = f"explode(sequence({self._version('valid_from')}, {last}))"
         products, discounts, coverage = (
             derive(inputs.tables[name], catalog_version=versions) for name in CATALOG_TABLES
         )
-        ids = union_all(
-            rows.selectExpr("catalog_version", f"{key} AS true_id")
-            for rows, key in zip((products, coverage, discounts), 2 * ["product_id"] + ["discount_id"])
-        )
+        keyed = (products, "product_id"), (coverage, "product_id"), (discounts, "discount_id")
+        ids = union_all(rows.select("catalog_version", *named(true_id=key)) for rows, key in keyed)
         numbered = derive(ids.dropna().distinct(), edition="monotonically_increasing_id()")
         self._ids = broadcast_if_small(materialize(numbered))
         self._products = materialize(self._renumbered(products, "product_id"))

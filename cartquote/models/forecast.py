@@ -72,7 +72,8 @@ def forecast_days(daily: DataFrame, series: list[str], cutoff: date, last_day: d
     span = daily.selectExpr(f"sequence({first}, DATE '{last_day}', INTERVAL 1 DAY) AS days")
     calendar = span.selectExpr("explode(days) AS day")
     days = with_figures(calendar, derive(daily, is_busy="1"), "day")
-    days = derive(derive(days, age=f"datediff(day, {start})"), fade=f"pow(2, age / {_HALF_LIFE_DAYS})")
+    age = f"datediff(day, {start})"
+    days = derive(days, age=age, fade=f"pow(2, {age} / {_HALF_LIFE_DAYS})")
     # One row per calendar day is little enough for a single window.
     busy_days = "try_divide(sum(is_busy * fade) OVER (ORDER BY day), fade)"
     established = f"pow(least({busy_days} / {_ESTABLISHED_DAYS}, 1), 2)"

@@ -54,9 +54,9 @@ _RESULT_COLUMNS = ("is_applied", "amount", "copy_amount")
 # An exclusive path has one step, so its links matter to each other only if it must pick one line.
 _IS_FOLDED = "copies > 0 AND (path_no = 0 OR best_line_only)"
 
+_BY_RATE = rounded_fraction("percent_rate", "price", str(RATE_SCALE))
 ASKS = {
-    "ask": f"""IF(exact_price IS NULL,
-        share + {rounded_fraction("percent_rate", "price", str(RATE_SCALE))}, exact_price - price)""",
+    "ask": f"IF(exact_price IS NULL, share + {_BY_RATE}, exact_price - price)",
     "is_exact": "exact_price IS NOT NULL",
     "best_line_only": "(once_per_day AND kind NOT IN ('FixedPerSession', 'TotalPercent')) IS TRUE",
     "account_id": "coalesce(discount_account_id, product_account_id)",
@@ -69,7 +69,8 @@ ASK_OVERFLOWS = "ask_alone IS NULL AND price IS NOT NULL AND value IS NOT NULL"
 # The results of all links: from the fold, or worked out alone for those that passed by it.
 _IS_ALONE = f"copies > 0 AND NOT ({_IS_FOLDED})"
 OUTCOMES = {"is_applied": f"{_IS_ALONE} OR is_applied IS TRUE"} | {
-    name: f"IF({_IS_ALONE}, {value}, {name})" for name, value in amounts("ask_alone", "price").items()
+    name: f"IF({_IS_ALONE}, {value}, {name})"
+    for name, value in amounts("ask_alone", "price").items()
 }
 
 # A ledger row stands for the copies from the first to the last given here. The last one has its

@@ -25,7 +25,11 @@ _SAMPLED_PER_TASK = 200
 # Column names, each with one of "sum", "min" and "max" and the expression to aggregate.
 Aggregates = Mapping[str, tuple[str, str]]
 
-_MERGES = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({}, {})", "max": "greatest({}, {})"}
+_MERGES = {
+    "sum": "coalesce({0} + {1}, {0}, {1})",
+    "min": "least({0}, {1})",
+    "max": "greatest({0}, {1})",
+}
 
 
 def sweep(
@@ -61,9 +65,8 @@ def _along(
 ) -> DataFrame:
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     for aggregates in passes:
-        rows = rows.withColumns(
-            {name: F.expr(f"{how}({what})").over(earlier) for name, (how, what) in aggregates.items()}
-        )
+        calls = {name: F.expr(f"{how}({what})") for name, (how, what) in aggregates.items()}
+        rows = rows.withColumns({name: call.over(earlier) for name, call in calls.items()})
     return rows
 
 

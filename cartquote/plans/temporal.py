@@ -103,6 +103,8 @@ def with_rivals(
     """
     start, end = span
     entry = f"struct({start}, {label} AS label, {owner} AS owner)"
+    # The first span that is not the leading owner's has lost to a leader or been ousted by one.
+    loser = f"IF(is_end AND {owner} != leader.owner, greatest({entry}, leader), NULL)"
     swept = sweep(
         holds.selectExpr("*", f"stack(2, {end}, true, {start}, false) AS (moment, is_end)"),
         keys,
@@ -112,8 +114,7 @@ def with_rivals(
             "started": ("sum", "INT(NOT is_end)"),
             "leader": ("min", f"IF(is_end, {entry}, NULL)"),
         },
-        # The first span that is not the leading owner's has lost to a leader or been ousted by one.
-        {"second": ("min", f"IF(is_end AND {owner} != leader.owner, greatest({entry}, leader), NULL)")},
+        {"second": ("min", loser)},
     )
     all_owners = swept.selectExpr(
         *holds.columns,

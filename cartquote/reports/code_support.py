@@ -29,6 +29,7 @@ def suggest_code_corrections(
     """
     inputs = read_inputs(spark, source, "cart_codes", "discount_codes")
     listed = inputs.discount_codes.where("discount_id IS NOT NULL")
+    # Spark would move an anti join below the count, where a public code is still a hot key.
     unknown = materialize(
         inputs.cart_codes.groupBy(*named(plain_code=plain("code")))
         .agg(*named(entry_count="count(*)"))

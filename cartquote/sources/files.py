@@ -77,7 +77,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def publish_table(rows: DataFrame, parent: str, name: str | int) -> None:
-    """Write ``rows`` as Parquet to a new folder that appears in ``parent`` only when it is whole."""
+    """Write ``rows`` as Parquet to a new folder that appears in ``parent`` only when whole."""
     draft = f"{parent}-drafts/{uuid.uuid4().hex}"
     rows.write.parquet(draft)
     file_system, location = _locate(rows.sparkSession, f"{parent}/{name}")

@@ -27,10 +27,10 @@ _OUTCOME = StructType([*_CART, *schema_of(invoice_count=COUNT, first=_FIRST, set
 class CartBookingStream(StreamJob):
     """Keeps for each cart with a time how many invoices booked it, and which was the first.
 
-    An invoice books the cart that ``invoice_carts`` links it to, if it is not void and is dated from
-    the cart's day to ``window_days`` later. The watermark is ``lateness_days`` behind the newest day
-    of the slower stream. A row waits until the watermark is past its window. Then a cart's outcome
-    is stored, and the row is let go.
+    An invoice books the cart that ``invoice_carts`` links it to, if it is not void and is dated
+    from the cart's day to ``window_days`` later. The watermark is ``lateness_days`` behind the
+    newest day of the slower stream. A row waits until the watermark is past its window. Then a
+    cart's outcome is stored, and the row is let go.
 
     Spark's own watermark would drop a row that arrives behind it, and leave no trace. Here such a
     row goes to :meth:`late_rows` and is settled into the stored outcomes, which it marks as

@@ -94,8 +94,8 @@ class CodeReservationStream(PricingStream):
 
     def late_requests(self) -> DataFrame:
         """The requests that came too late to count."""
-        as_of = f"{from_micros('reserved_at')} AS as_of"
-        return self.late.read().selectExpr(*_CODE, "first_cart_id AS cart_id", "household_id", as_of)
+        late = derive(self.late.read(), cart_id="first_cart_id", as_of=from_micros("reserved_at"))
+        return late.select(*_CODE, "cart_id", "household_id", "as_of")
 
     def _requests(self, carts: DataFrame) -> DataFrame:
         typed = key_filter(carts, "cart_id")(self.inputs.cart_codes).select("cart_id").distinct()

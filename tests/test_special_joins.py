@@ -46,11 +46,9 @@ def minutes(count):
 @pytest.mark.parametrize(("forward", "strict"), [(False, False), (False, True), (True, False)])
 def test_as_of_join_equals_a_search_of_all_rows(splitting, forward, strict):
     random = Random(1)
+    keys, times = [None, 1, 1, 1, *range(8)], [None, *[9] * 9, *range(20)]
     left, right = (
-        [
-            (random.choice([None, 1, 1, 1, *range(8)]), random.choice([None, *[9] * 9, *range(20)]), n)
-            for n in [*range(200), 0, 0]
-        ]
+        [(random.choice(keys), random.choice(times), number) for number in [*range(200), 0, 0]]
         for _ in range(2)
     )
     precedes = operator.lt if strict else operator.le
@@ -71,7 +69,12 @@ def test_as_of_join_equals_a_search_of_all_rows(splitting, forward, strict):
 
 def test_a_hot_key_is_split_even_within_one_instant(splitting, monkeypatch):
     stored = []
-    monkeypatch.setattr(sweeps, "materialize", lambda r: stored.append(materialize(r)) or stored[-1])
+
+    def store(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(sweeps, "materialize", store)
     rows = splitting.range(900).selectExpr("IF(id < 600, NULL, id) AS key", "0 AS time", "id")
     swept = sweeps.sweep(rows, ["key"], [F.col("time")], {"earlier": ("sum", "1")}).collect()
     assert Counter(row.earlier for row in swept) == Counter([None] * 301 + [*range(1, 600)])
@@ -110,11 +113,12 @@ def test_rivals_are_counted_as_if_they_were_paired(splitting):
     holds = []
     for label in random.sample(range(1000), 300):
         key, owner = random.choice([0] * 40 + [*range(30)]), random.choice([1, 1, 1, 2, 3, label])
-        start = 10 * random.randrange(80)
-        holds.append((key, owner, minutes(start), minutes(start + random.choice([0, 10, 90])), label))
+        start, length = 10 * random.randrange(80), random.choice([0, 10, 90])
+        holds.append((key, owner, minutes(start), minutes(start + length), label))
     expected = Counter()
     for key, owner, start, end, label in holds:
-        rivals = [h[2::2] for h in holds if h[0] == key and h[1] != owner and h[2] <= end and start <= h[3]]
+        others = (hold[2:] for hold in holds if hold[0] == key and hold[1] != owner)
+        rivals = [(since, name) for since, until, name in others if since <= end and start <= until]
         expected[label, len(rivals), min(rivals)[1] if rivals else None] += 1
     rows = frame(splitting, "key who since until id", holds)
     found = with_rivals(rows, ["key"], "who", ("since", "until"), "id", timedelta(hours=1))
@@ -126,7 +130,8 @@ def edits(one, other):
     for letter in one:
         above, costs = costs, [costs[0] + 1]
         for place, wanted in enumerate(other):
-            costs.append(min(above[place] + (letter != wanted), above[place + 1] + 1, costs[-1] + 1))
+            replaced = above[place] + (letter != wanted)
+            costs.append(min(replaced, above[place + 1] + 1, costs[-1] + 1))
     return costs[-1]
 
 

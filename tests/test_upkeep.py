@@ -83,7 +83,7 @@ def test_a_purge_erases_only_the_lapsed_and_a_second_one_nothing(spark, tmp_path
     for customer, person, kind in named:
         people = {"customer_id": customer, "person_id": person, "person_type": kind}
         invoice_id = tables.invoice([], issued_date=old.date(), **people)
-        tables.add("invoice_carts", invoice_id=invoice_id, cart_id=lapsed if customer == 1 else None)
+        tables.add("invoice_carts", invoice_id=invoice_id, cart_id={1: lapsed}.get(customer))
     for student in (50, 50, 51, 52, None):
         tables.add("student_attributes", student_id=student, attribute_id=1)
     first, cutoff = str(tmp_path / "first"), date(2025, 1, 1)

@@ -79,7 +79,8 @@ def test_each_call_prices_what_the_views_hold_then(spark, tmp_path):
     def amounts(quotes):
         return sorted(quotes.select("product_id", "amount", "priced_at").collect())
 
-    define("carts", "1 cart_id, 7 household_id, NULL additional_deposit, NULL pay_in_full, NULL as_of")
+    unstated = "NULL additional_deposit, NULL pay_in_full, NULL as_of"
+    define("carts", f"1 cart_id, 7 household_id, {unstated}")
     define("lines", f"1 cart_id, 1 line_id, {camp} product_id, 3 student_id, 'extra' price")
     with pytest.raises(AnalysisException, match="request_codes"):
         sql(f"SELECT * FROM {CALL}")
