@@ -3,5 +3,6 @@
 from cartquote.jobs.price import price_carts
 from cartquote.plans.pricing import Pricing
 from cartquote.sources.inputs import InputError, Inputs
+from cartquote.warehouse.tables import Warehouse
 
-__all__ = ["InputError", "Inputs", "Pricing", "price_carts"]
+__all__ = ["InputError", "Inputs", "Pricing", "Warehouse", "price_carts"]
