@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartquote.functions.columns import derive, named
@@ -32,6 +32,11 @@ _MERGES = {
 }
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The number of rows above which a key is too large for one task."""
+    return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def sweep(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], *passes: Aggregates
 ) -> DataFrame:
@@ -40,7 +45,7 @@ def sweep(
     Each of the ``passes`` can use the columns of those before it. Rows that tie in ``order`` come
     in any order. Null is a key like any other. ``rows`` are read several times.
     """
-    limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))
+    limit = rows_per_task(rows.sparkSession)
     fraction = min(_SAMPLED_PER_TASK / limit, 1.0)
     sampled = rows.sample(fraction, seed=0).groupBy(F.struct(*keys).alias("hot_key")).count()
     hot = materialize(sampled.where(f"count > {limit * fraction}"))

@@ -29,7 +29,7 @@ class Claim(NamedTuple):
 
 
 def reserve(claims: Iterable[tuple]) -> Iterator[Claim]:
-    """The reservations that ordered claims lead to."""
+    """The reservations that ordered claims lead to. A holder's claim adds its counts to them."""
     held = None
     for claim in map(Claim._make, claims):
         if not held or claim[:2] != held[:2] or claim.reserved_at >= held.released_at:
@@ -37,8 +37,11 @@ def reserve(claims: Iterable[tuple]) -> Iterator[Claim]:
                 yield held
             held = claim
         elif claim.household_id == held.household_id:
-            accepted = held.accepted_count + 1
-            held = held._replace(released_at=claim.released_at, accepted_count=accepted)
+            held = held._replace(
+                released_at=claim.released_at,
+                accepted_count=held.accepted_count + claim.accepted_count,
+                refused_count=held.refused_count + claim.refused_count,
+            )
         else:
             held = held._replace(refused_count=held.refused_count + 1)
     if held:

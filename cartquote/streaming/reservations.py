@@ -11,8 +11,10 @@ from pyspark.sql.types import StructType
 
 from cartquote.functions.clock import from_micros, interval_literal, to_micros
 from cartquote.functions.columns import derive, named, union_all
-from cartquote.plans.joins import key_filter
+from cartquote.plans.joins import broadcast_if_small, key_filter
+from cartquote.plans.leases import with_leases
 from cartquote.plans.scratch import materialize
+from cartquote.plans.sweeps import rows_per_task
 from cartquote.sources import files
 from cartquote.sources.inputs import Source
 from cartquote.sources.schemas import COUNT, TEXT, schema_of
@@ -44,6 +46,9 @@ class CodeReservationStream(PricingStream):
     ``lateness`` behind the newest cart, has passed them. Then they go to Spark's keyed state, which
     holds one row and one timer per running reservation, however busy a code is. A request that
     arrives behind the watermark takes no part and is listed by :meth:`late_requests`.
+
+    Where a code has more due requests than a task should take, the whole cluster first condenses
+    them into reservations. Its task then gets at most one row for each ``timeout`` that has passed.
     """
 
     streamed_tables = ("carts",)
@@ -56,6 +61,8 @@ class CodeReservationStream(PricingStream):
         timeout: timedelta = timedelta(minutes=30),
         lateness: timedelta = timedelta(days=30),
     ) -> None:
+        if timeout <= timedelta(0):
+            raise ValueError("the timeout must be positive")
         super().__init__(spark, source, path)
         self.timeout, self.lateness = timeout, lateness
         self.store = BatchLog(spark, f"{path}/waiting", _CLAIM, "reserved_at", self._not_yet_due)
@@ -80,7 +87,7 @@ class CodeReservationStream(PricingStream):
 
     def result(self) -> DataFrame:
         """All reservations. Those that have not ended are as they stand if no more carts come."""
-        unsettled = self._running().unionByName(self.store.read())
+        unsettled = self._running().unionByName(self._condensed(self.store.read()))
         in_order = unsettled.repartition(*_CODE).sortWithinPartitions(_CLAIM.names)
         return _readable(self._ended().union(in_order.mapInPandas(claims.replay, _CLAIM)))
 
@@ -122,8 +129,22 @@ class CodeReservationStream(PricingStream):
         if not files.exists(self.spark, f"{self.path}/due/{batch_id}"):
             blank = self.spark.range(1).select(named(**dict.fromkeys(_CLAIM.names, "0L")))
             clock = derive(blank, code="''", watermark=f"{min(max(watermark, 0), _LAST_TIMER)}L")
-            due = union_all([waiting.where(f"reserved_at < {watermark}"), clock])
-            files.publish_table(due, f"{self.path}/due", batch_id)
+            due = self._condensed(waiting.where(f"reserved_at < {watermark}"))
+            files.publish_table(union_all([due, clock]), f"{self.path}/due", batch_id)
+
+    def _condensed(self, requests: DataFrame) -> DataFrame:
+        """The requests, with those of a busy code as one claim per reservation that they fall in.
+
+        The claim for a running reservation holds only what they add to it.
+        """
+        sizes = requests.groupBy(*_CODE).count()
+        busy = sizes.where(f"count > {rows_per_task(self.spark)}").drop("count")
+        if busy.isEmpty():
+            return requests
+        busy, code = broadcast_if_small(materialize(busy)), list(_CODE)
+        running = derive(self._running(), accepted_count="0L", refused_count="0L")
+        crowd = materialize(requests.unionByName(running).join(busy, code, "left_semi"))
+        return requests.join(busy, code, "left_anti").unionByName(_reservations_of(crowd))
 
     def _advance_state(self) -> None:
         """Work off what was handed over, and fire the timers that the watermark has passed."""
@@ -157,6 +178,22 @@ class CodeReservationStream(PricingStream):
         return state.select("key.*", "value.groupState.*")
 
 
+def _reservations_of(requests: DataFrame) -> DataFrame:
+    span = ("reserved_at", "released_at")
+    is_accepted = "household_id = lease.owner"
+    return (
+        with_leases(requests, _CODE, "household_id", span, "first_cart_id")
+        .groupBy(*_CODE, "lease.start", "lease.label", "lease.owner", "lease.end")
+        .agg(
+            *named(
+                accepted_count=f"sum(IF({is_accepted}, accepted_count, 0))",
+                refused_count=f"count_if(NOT {is_accepted})",
+            )
+        )
+        .toDF(*_CLAIM.names)
+    )
+
+
 def _readable(reservations: DataFrame) -> DataFrame:
     return reservations.select(
         *_CODE,

@@ -1,4 +1,4 @@
-"""As-of, overlap and edit-distance joins against comparing every two rows."""
+"""As-of, overlap and edit-distance joins, chains and leases against their plain versions."""
 
 from __future__ import annotations
 
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cartquote.plans import sweeps
+from cartquote.plans.chains import follow_chains
+from cartquote.plans.leases import with_leases
 from cartquote.plans.scratch import materialize
 from cartquote.plans.spelling import edit_distance_join
 from cartquote.plans.temporal import as_of_join, overlap_join, with_rivals
@@ -125,6 +127,39 @@ def test_rivals_are_counted_as_if_they_were_paired(splitting):
     assert counted(found.select("id", "rival_count", "first_rival")) == expected
 
 
+def test_chains_that_run_together_equal_a_plain_walk(spark):
+    random, starts, expected = Random(5), {0, 7, 150, 299}, set()
+    successors = {node: min(node + random.randint(1, 20), 299) for node in range(299)}
+    for node in starts:
+        while node is not None:
+            expected.add((node,))
+            node = successors.get(node)
+    rows = [(node, successors.get(node), node in starts) for node in range(300)]
+    links = frame(spark, "node successor is_start", rows)
+    assert counted(follow_chains(links)) == Counter(expected)
+    assert follow_chains(links.where("NOT is_start")).collect() == []
+
+
+def test_leases_equal_serving_the_requests_one_by_one(splitting):
+    random, requests = Random(6), []
+    for label in random.sample(range(1000), 300):
+        key, owner = random.choice([0] * 20 + [*range(20)]), random.choice([1, 2, label, label])
+        start = random.randrange(60)
+        requests.append((start, label, owner, start + random.choice([1, 3, 8]), key))
+    running, expected = {}, {}
+    for start, label, owner, end, key in sorted(requests):
+        if key not in running or start >= running[key][3]:
+            running[key] = [start, label, owner, end]
+        elif owner == running[key][2]:
+            running[key][3] = end
+        expected[label] = running[key]
+    rows = frame(splitting, "since id who until key", requests)
+    found = with_leases(rows, ["key"], "who", ("since", "until"), "id").select("id", "lease.*")
+    assert counted(found) == Counter((label, *lease) for label, lease in expected.items())
+    with pytest.raises(ValueError, match="later"):
+        with_leases(rows, ["key"], "who", ("since", "since"), "id")
+
+
 def edits(one, other):
     costs = list(range(len(other) + 1))
     for letter in one:
