@@ -128,6 +128,9 @@ _AT, _DOT = "at|arroba|arobase", "dot|punkt|punto"
 _IN_BRACKETS = r"[\[({<] ?(?i:%s) ?[\])}>]"
 _DISGUISED_DOT = rf"(?: ?{_IN_BRACKETS % rf'{_DOT}|point|\.'}| (?i:{_DOT}) )"
 
+# After "at" these start a phrase, as in "at the dot com party", and not a domain.
+_DETERMINER = "(?i:the|an|this|that|some|any|every|another) "
+
 # Each alternative takes one character and then looks back at it, which lets the matcher skip
 # ahead. A bare "at" is an everyday word, so it counts only before a name with a disguised dot.
 _SIGNS = re.compile(
@@ -135,7 +138,8 @@ _SIGNS = re.compile(
     r"(?:(?<!\s)|(?<=\s)\s{0,3}+[\[({<])"
     rf" ?(?i:(?P<bracketed_at>{_AT}|@)|{_DOT}|point|\.) ?[\])}}>]\s{{0,4}}+"
     r"|(?=[aAdDpP@])(?<=\w )(?:"
-    rf"(?P<bare_at>(?i:{_AT}) (?=[\w.-]{{1,253}}+{_DISGUISED_DOT})|@ )|(?i:{_DOT}) )(?=\w)"
+    rf"(?P<bare_at>(?i:{_AT}) (?!{_DETERMINER}\w)(?=[\w.-]{{1,253}}+{_DISGUISED_DOT})|@ )"
+    rf"|(?i:{_DOT}) )(?=\w)"
     r")"
 )
 

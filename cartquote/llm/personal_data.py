@@ -70,6 +70,12 @@ def _identifiers(text: str) -> Iterator[Span]:
             yield from (Span(kind, *match.span()) for match in matches if is_valid(match[0]))
 
 
+def _is_recital(number: str) -> bool:
+    """A stuttered word such as "un un un" spells digits too, and so does counting up or down."""
+    is_counting = number in string.digits or number[::-1] in string.digits
+    return is_counting or len(set(_DIGIT.findall(number))) == 1
+
+
 def _disguised(text: str) -> Iterator[Span]:
     plain = PlainText(text)
     if plain.text == text:
@@ -79,9 +85,8 @@ def _disguised(text: str) -> Iterator[Span]:
     for span in with_added(_identifiers(plain.text), national, KINDS):
         start, end = plain.source_span(span.start, span.end)
         found = plain.text[span.start : span.end]
-        # A stuttered word such as "un un un" spells digits too.
-        is_stutter = span.kind in ("card", "phone") and len(set(_DIGIT.findall(found))) == 1
-        if text[start:end] != found and not is_stutter:
+        is_recital = span.kind in ("card", "phone") and _is_recital(found)
+        if text[start:end] != found and not is_recital:
             yield Span(span.kind, start, end, is_base=False)
 
 

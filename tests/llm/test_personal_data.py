@@ -56,6 +56,8 @@ def test_base_spans_equal_the_plain_patterns(text):
         ("email", "jo.doe [at] example [dot] com"),
         ("email", "jo(AT)mail(.)example{dot}org"),
         ("email", "jo dot doe at example dot com"),
+        ("email", "jo at theatre dot org"),
+        ("email", "jo at the [dot] example"),
         ("email", "jo @ example.com"),
         ("email", "jо\u200be＠ехample．com"),
         ("email", "oﬃce@example.org"),
@@ -67,6 +69,7 @@ def test_base_spans_equal_the_plain_patterns(text):
         ("email", "jo\r\n[at]  example  [dot]\tcom"),
         ("card", "4111 l111 1I11 1111"),
         ("phone", "+44 2O 7946 O958"),
+        ("phone", "plus one two three four five six seven eight nine"),
         ("phone", "oh double seven double oh nine triple oh one two"),
         ("ip", "one nine two dot zero dot two dot Seven"),
         ("ip", "192[.]0[.]2[.]٤٢"),
@@ -87,11 +90,14 @@ def test_a_disguise_is_mapped_back_to_its_characters(kind, disguised):
         "Look at example.com at one or two. The dot is red.",
         "one plus two is three; order 1234567890 came on 2024-01-02",
         "un " * 12,
+        "We met at the dot com party, and worked at another dot com firm.",
+        "Say one, two, three, four, five, six, seven, eight, nine. Then: "
+        "neun acht sieben sechs fünf vier drei zwei eins null!",
         "example.com/a-look-at-the-dot-com-years, 100%40, 1234567890l, oh, double 2 trains 12345",
         "a_at_" * 20_000 + " " * 100_000 + "&#" * 50_000 + "&#9999999; " + "1O" * 50_000,
         "a" * 300_000 + "@ " + "1" * 300_000 + ".1.1.1 " + "at " * 50_000 + "two " * 50_000,
     ],
-    ids=["everyday words", "numbers", "stutter", "links and code", "half disguises", "long runs"],
+    ids=["words", "numbers", "stutter", "phrases", "counting", "links", "half hidden", "long runs"],
 )
 def test_ordinary_text_is_left_alone(text):
     assert personal_data.personal_spans(text) == []
