@@ -7,8 +7,9 @@ from random import Random
 import duckdb
 import pytest
 
-from cartquote.llm import queries
+from cartquote.llm import queries, repeats
 from cartquote.llm.repeats import locate_passages, remove_repeats
+from cartquote.plans import joins
 from tests.comparison import assert_same
 from tests.llm.samples import documents, in_any_order, odd_documents, prose
 
@@ -68,6 +69,16 @@ def test_crowded_anchors_and_busy_shards_lose_nothing(spark, size, shard_passage
     assert_as_plain(spark, rows, size, shard_passages=shard_passages)
 
 
+def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr(repeats, "stored_lookup", repeats.materialize)
+    session, random = spark.newSession(), Random(3)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    common = prose(random, 70)
+    rows = [(doc_id, f"{prose(random, doc_id % 7)} {common}") for doc_id in range(40)]
+    assert_as_plain(session, [*rows, rows[5], (None, common), (41, None)], 50)
+
+
 def test_spacing_and_kept_columns_stay(spark):
     rows = [(1, "one two three one two three"), (2, "\n Zero\tone two  three\nfour.\n"), (3, " ")]
     docs = documents(spark, rows).withColumnRenamed("row", "removed")
