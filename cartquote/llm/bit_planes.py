@@ -19,9 +19,13 @@ def pack_planes(vectors: np.ndarray, depth: int) -> np.ndarray:
 
 
 def subset_sums(anchors: np.ndarray) -> np.ndarray:
-    """By group, byte and anchor: the sum of the group's components whose bit the byte has set."""
-    components = anchors.T.reshape(-1, GROUP, len(anchors))
-    sums = np.zeros((len(components), 1 << GROUP, len(anchors)), np.int64)
+    """By group, byte and anchor: the sum of the group's components whose bit the byte has set.
+
+    Lookups are bound by memory, so the type is the narrowest that holds a whole plane's sum.
+    """
+    narrowest = np.min_scalar_type(-1 - np.abs(anchors).sum(axis=1).max())
+    components = anchors.T.reshape(-1, GROUP, len(anchors)).astype(narrowest, order="C")
+    sums = np.zeros((len(components), 1 << GROUP, len(anchors)), narrowest)
     for bit in range(GROUP):
         sums[:, 1 << bit : 2 << bit] = sums[:, : 1 << bit] + components[:, bit, None]
     return sums
@@ -29,10 +33,13 @@ def subset_sums(anchors: np.ndarray) -> np.ndarray:
 
 def inner_products(sums: np.ndarray, planes: np.ndarray) -> np.ndarray:
     """The score of every packed vector, by row, with every anchor, by column."""
-    scores = np.zeros((len(planes), sums.shape[2]), np.int64)
-    for plane in range(planes.shape[1]):
+    count, depth, groups = planes.shape
+    score_type = np.int32 if 8 * sums.itemsize + depth <= 32 else np.int64
+    scores = np.zeros((count, sums.shape[2]), score_type)
+    for plane in range(depth):
+        looked_up = sums[0].take(planes[:, plane, 0], axis=0)
+        for group in range(1, groups):
+            looked_up += sums[group].take(planes[:, plane, group], axis=0)
         scores <<= 1
-        accumulate = np.add if plane else np.subtract
-        for group, table in enumerate(sums):
-            accumulate(scores, table.take(planes[:, plane, group], axis=0), out=scores)
+        scores += looked_up if plane else -looked_up
     return scores

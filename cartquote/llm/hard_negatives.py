@@ -191,9 +191,9 @@ class _Tile:
         best = np.zeros((3, 0), np.int64)
         may_fit = np.isin(self._labels, labels) | (not same_label)
         for rows in _growing_parts(np.flatnonzero(may_fit)):
-            scores = inner_products(sums, self._planes[rows]).take(anchor_of, axis=1)
-            row, band = np.nonzero((scores >= lowest) & (scores <= highest))
-            found = np.stack([band, self._ids[rows[row]], scores[row, band]])
+            scores = inner_products(sums, self._planes[rows]).T.take(anchor_of, axis=0)
+            band, row = _within(scores, lowest, highest)
+            found = np.stack([band, self._ids[rows[row]], scores[band, row]])
             fits = (self._labels[rows[row]] == labels[band]) == same_label
             best = np.hstack([best, found[:, fits & (found[1] != anchor_ids[band])]])
             best = best[:, np.lexsort((best[1], -best[2], best[0]))]
@@ -208,6 +208,13 @@ class _Tile:
         return pc.index_in(rows["label"], self._known_labels).fill_null(-1).to_numpy()
 
 
+def _within(scores: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The band and the row of each score in its band's bounds, compared in the scores' own type."""
+    limits = np.iinfo(scores.dtype)
+    low, high = np.clip([lowest, highest], limits.min, limits.max).astype(scores.dtype)[..., None]
+    return np.divmod(np.flatnonzero((scores >= low) & (scores <= high)), scores.shape[1])
+
+
 def _growing_parts(rows: np.ndarray) -> Iterator[np.ndarray]:
     """Small parts come first, as nearly every row is among the best until the bands are full."""
     start = 0

@@ -25,6 +25,15 @@ def test_lookups_give_the_exact_inner_products(depth):
     assert (scores == vectors @ vectors[:7].T).all()
 
 
+@pytest.mark.parametrize("depth", [9, 16, 17, 24, 25])
+@pytest.mark.parametrize("total", [0, 127, 128, 2**15 - 1, 2**15, 2**31 - 1, 2**31])
+def test_anchors_at_the_edge_of_a_narrow_type_do_not_overflow(depth, total):
+    anchors = np.diff(np.arange(17) * total // 16) * np.array([[1], [-1]])
+    vectors = np.repeat([[-1 << depth - 1], [(1 << depth - 1) - 1], [-1]], 16, axis=1)
+    scores = inner_products(subset_sums(anchors), pack_planes(vectors, depth))
+    assert (scores == vectors @ anchors.T).all()
+
+
 def mine_plainly(rows):
     usable = {}
     for vec_id, label, vector in rows:
