@@ -6,10 +6,11 @@ conversation that first wrote them, so a quote may be partial, rewrapped or in a
 message replies to the source of its shallowest quote, and that source to the source of the next
 level. Any other message replies to the one before it.
 
-Only DataFrame functions are used, and no step gathers a conversation in one task. Repeated rows
-count once. A null text is empty, and a null role stays null. Null ``conv_id`` values form one
-conversation. A null turn comes first, and equal turns go by role and then by a hash of the text.
-An empty table gives an empty one, and other columns are not read.
+Only DataFrame functions are used. Texts are shuffled once; linking and ordering work on numbers and
+hashes, and no task gathers a long conversation. Repeated rows count once. A null text is empty, and
+a null role stays null. Null ``conv_id`` values form one conversation. A null turn comes first, and
+equal turns go by role and then by a hash of the text. An empty table gives an empty one, and other
+columns are not read.
 """
 
 from __future__ import annotations
@@ -21,10 +22,14 @@ from cartquote.functions.columns import derive, named, union_all
 from cartquote.llm.frames import number_rows, stored_lookup, text_hash, whole_text
 from cartquote.plans.joins import attach, lookup_table
 from cartquote.plans.ranges import with_previous
-from cartquote.plans.scratch import materialize
+from cartquote.plans.scratch import materialize, scratch_path, scratch_scope
+from cartquote.sources.files import write_table
 
 MESSAGES_PER_PART = 64
 
+# The ancestries of this many messages take a few megabytes at most. No result depends on it.
+GATHERED_MESSAGES = 1024
+
 # No quotes, though they may start like one: fenced code, comparisons, and prompts on their own.
 _VERBATIM = r"^```(?s:.*?)^```|^[ \t]*+>++=.*+|(?:^[ \t]*+>>> .*+\n?+)++(?![ \t]*+>)"
 _QUOTED_LINES = r"(?:^[ \t]*+>++(?!=).*+\n?+)++"
@@ -36,37 +41,26 @@ _SAME_LEVEL_LINES = r"^(>++).*+(?:\n\1(?!>).*+)*+"
 _SENTENCE_END = r"[.!?:;]\s|\n[> \t]*+\n"
 
 
-def thread_messages(messages: DataFrame) -> DataFrame:
+def thread_messages(messages: DataFrame, gathered_messages: int = GATHERED_MESSAGES) -> DataFrame:
     """The rows of ``conv_id``, ``turn``, ``role`` and ``text``, placed in their threads.
 
     ``position`` counts from 0 in reply order: a message is followed by its replies, oldest first,
     each with all of its own. ``text`` has lost its quotes and the lines that introduce them; fenced
     code, lines like ``>= 5`` and ``>>>`` prompts outside a quote are left alone. ``reply_to_turn``
     is null for a conversation's first message, ``is_linked`` says whether a quote settled it, and
-    ``quote_depth`` is the deepest level in the message.
+    ``quote_depth`` is the deepest level in the message. A conversation of more than
+    ``gathered_messages`` is put in order by many tasks.
     """
     keyed = messages.select(
         F.struct("conv_id", "turn", "role", text_hash()).alias("key"),
         F.replace(whole_text("text"), F.lit("\r\n"), F.lit("\n")).alias("text"),
     )
-    tree = materialize(_reply_tree(keyed))
-    placed = (
-        tree.join(_branched_positions(tree), "number", "left")
-        .join(tree.selectExpr("number AS parent", "key.turn AS parent_turn"), "parent", "left")
-        .selectExpr(
-            "key",
-            "coalesce(position, number - first) AS position",
-            "IF(number > first, parent_turn, NULL) AS reply_to_turn",
-            "is_linked",
-        )
-    )
-    unquoted = keyed.select(
-        "key",
-        _own_text().alias("text"),
-        F.coalesce(F.array_max(F.transform(_quotes(), _level)), F.lit(0)).alias("quote_depth"),
-    )
+    path = scratch_path(messages.sparkSession, "places")
+    with scratch_scope():
+        placed = write_table(_places(materialize(_reply_tree(keyed)), gathered_messages), path)
     return (
-        unquoted.dropDuplicates(["key"])
+        keyed.select("key", _own_text().alias("text"))
+        .dropDuplicates(["key"])
         .join(placed, "key")
         .select(
             *("key.conv_id", "position", "key.turn", "key.role", "text"),
@@ -88,9 +82,13 @@ def transcripts(threaded: DataFrame, messages_per_part: int = MESSAGES_PER_PART)
     )
 
 
+def _has_marks() -> Column:
+    return F.col("text").contains(">") & F.col("text").rlike(r"(?md)^[ \t]*+>")
+
+
 def _own_text() -> Column:
     kept = F.regexp_replace("text", rf"(?md)({_VERBATIM})|{_QUOTED_LINES}\n*+|{_ATTRIBUTION}", "$1")
-    return F.btrim(kept, F.lit("\n"))
+    return F.btrim(F.when(_has_marks(), kept).otherwise(F.col("text")), F.lit("\n"))
 
 
 def _quotes() -> Column:
@@ -98,88 +96,129 @@ def _quotes() -> Column:
     prose = F.regexp_replace("text", f"(?md){_VERBATIM}|({_QUOTED_LINES})", "$1")
     marks_together = F.regexp_replace(prose, r"(?md)(?:^|\G)[ \t]*+>", ">")
     passages = F.regexp_extract_all(marks_together, F.lit(f"(?md){_SAME_LEVEL_LINES}"), 0)
-    return F.when(F.col("text").contains(">"), passages)
-
+    return F.when(_has_marks(), passages)
 
-def _level(quote: Column) -> Column:
-    return F.length(F.regexp_extract(quote, "^>++", 0))
 
-
-def _hashed(passages: DataFrame) -> DataFrame:
-    """Replace ``passage`` by the ``hash`` and ``length`` of each of its lines and sentences."""
+def _units(passage: Column) -> Column:
+    """The ``hash`` and ``length`` of each distinct line and sentence of a passage."""
     units = F.transform(
-        F.array_union(F.split("passage", r"\n"), F.split("passage", _SENTENCE_END)),
+        F.array_union(F.split(passage, "\n"), F.split(passage, _SENTENCE_END)),
         lambda unit: F.regexp_replace(F.upper(unit), r"[^\p{L}\p{N}]++", ""),
     )
-    exploded = passages.withColumn("unit", F.explode(F.array_distinct(units))).where("unit != ''")
-    hashed = derive(
-        exploded, hash="struct(key.conv_id, xxhash64(unit) AS unit_hash)", length="length(unit)"
+    return F.transform(
+        F.array_remove(F.array_distinct(units), ""),
+        lambda unit: F.struct(F.xxhash64(unit).alias("hash"), F.length(unit).alias("length")),
     )
-    return hashed.drop("passage", "unit")
 
 
-def _quoted_parents(keyed: DataFrame) -> DataFrame:
-    """The ``source`` that each message's ``key`` replies to, as far as quotes tell.
+def _hashed_quote(quote: Column) -> Column:
+    level = F.length(F.regexp_extract(quote, "^>++", 0))
+    return F.struct(level.alias("level"), _units(quote).alias("units"))
+
+
+def _hashed_messages(keyed: DataFrame, members: DataFrame) -> DataFrame:
+    """By ``number``: the hashes of what a message has ``written``, and its hashed ``quotes``.
 
     Only conversations with a quote need their passages hashed.
     """
-    quotes = keyed.select("key", F.explode(_quotes()).alias("passage"))
     conversation = F.xxhash64("key.conv_id").alias("conversation")
-    quotable = keyed.select("*", conversation).join(
-        stored_lookup(quotes.select(conversation).distinct()), "conversation", "left_semi"
+    quoting = stored_lookup(members.where("has_marks").select(conversation).distinct())
+    return (
+        keyed.select("*", conversation)
+        .join(quoting, "conversation", "left_semi")
+        .withColumns({"own": _own_text(), "quotes": F.transform(_quotes(), _hashed_quote)})
+        .select("key", "quotes", _units(F.col("own"))["hash"].alias("written"))
+        .dropDuplicates(["key"])
+        .join(members, "key")
+        .select("first", "number", "written", "quotes")
     )
-    written = _hashed(quotable.select("key", _own_text().alias("passage")))
+
+
+def _quoted_parents(hashed: DataFrame) -> DataFrame:
+    """Per ``number``: the message that it replies to as far as quotes tell, and its ``depth``."""
+    written = hashed.selectExpr("first", "number", "explode(written) AS hash")
     sources = (
-        _hashed(quotes.withColumn("level", _level(F.col("passage"))))
-        .join(lookup_table(written, ["hash"], source="min(key)"), "hash")
-        .where("source < key")
-        .groupBy("key", "level", "source")
+        hashed.selectExpr("first", "number", "inline(quotes)")
+        .selectExpr("first", "number", "level", "inline(units)")
+        .join(lookup_table(written, ["first", "hash"], source="min(number)"), ["first", "hash"])
+        .where("source < number")
+        .repartition("number")
+        .groupBy("number", "level", "source")
         .agg(*named(length="sum(length)"))
-        .groupBy("key", "level")
+        .groupBy("number", "level")
         .agg(*named(source="max(struct(length, source)).source"))
     )
-    quoting = "coalesce(lag(source) OVER (PARTITION BY key ORDER BY level), key)"
+    quoting = "coalesce(lag(source) OVER (PARTITION BY number ORDER BY level), number)"
     # A message's own quote counts before what the nested quotes of later ones say about it.
+    told = sources.select(*named(reply=quoting, evidence="struct(number, level, source)"))
+    depths = hashed.select(*named(reply="number", depth="array_max(quotes.level)"))
     return (
-        sources.selectExpr(f"{quoting} AS reply", "key AS witness", "level", "source")
-        .where("source < reply")
-        .groupBy(*named(key="reply"))
-        .agg(*named(source="min(struct(witness, level, source)).source"))
+        union_all([told.where("evidence.source < reply"), depths.dropna()])
+        .groupBy(*named(number="reply"))
+        .agg(*named(quoted="min(evidence).source", depth="max(depth)"))
     )
 
 
 def _reply_tree(keyed: DataFrame) -> DataFrame:
     """Each message's ``number`` in the table, and those of its ``parent`` and the ``first`` one."""
-    numbered = number_rows(keyed.select("key").distinct(), ["key"], "number")
-    quoted = _quoted_parents(keyed).join(numbered.toDF("source", "quoted"), "source")
-    links = quoted.join(numbered, "key").select("number", "quoted")
-    members = derive(numbered, conv_id="key.conv_id")
-    firsts = members.groupBy("conv_id").agg(*named(first="min(number)"))
+    distinct = keyed.select("key", _has_marks().alias("has_marks")).distinct()
+    numbered = derive(number_rows(distinct, ["key"], "number"), conv_id="key.conv_id")
+    conversations = numbered.groupBy("conv_id").agg(*named(first="min(number)", size="count(*)"))
+    members = attach(numbered, stored_lookup(conversations), ["conv_id"])
+    links = _quoted_parents(materialize(_hashed_messages(keyed, members)))
+    return members.join(stored_lookup(links), "number", "left").select(
+        *("key", "number", "first", "size"),
+        *named(
+            parent="coalesce(quoted, number - 1)",
+            is_linked="quoted IS NOT NULL",
+            quote_depth="coalesce(depth, 0)",
+        ),
+    )
+
+
+def _places(tree: DataFrame, gathered_messages: int) -> DataFrame:
+    """All result columns but the text, by ``key``. Only conversations that branch need sorting."""
+    positions = [tree.selectExpr("number", "0L AS position").limit(0)]
+    is_short = F.col("size") <= gathered_messages
+    for fits, positions_of in ((is_short, _positions_by_ancestry), (~is_short, _positions_by_walk)):
+        if not (branches := tree.where(fits).where("parent != number - 1")).isEmpty():
+            branched = lookup_table(branches, ["first"], branches="count(*)")
+            replies = tree.where(fits).where("number > first").join(branched, "first")
+            positions.append(positions_of(replies.select("number", "first", "parent")))
     return (
-        attach(members, stored_lookup(firsts), ["conv_id"])
-        .join(stored_lookup(links), "number", "left")
-        .select(
+        tree.join(union_all(positions), "number", "left")
+        .join(tree.selectExpr("number AS parent", "key.turn AS parent_turn"), "parent", "left")
+        .selectExpr(
             "key",
-            "number",
-            "first",
-            *named(parent="coalesce(quoted, number - 1)", is_linked="quoted IS NOT NULL"),
+            "coalesce(position, number - first) AS position",
+            "IF(number > first, parent_turn, NULL) AS reply_to_turn",
+            "is_linked",
+            "quote_depth",
         )
     )
 
 
-def _branched_positions(tree: DataFrame) -> DataFrame:
-    """The ``position`` of each reply in the conversations that are not a single chain.
+def _positions_by_ancestry(replies: DataFrame) -> DataFrame:
+    """Each message's ``position``, by sorting the lists of messages that lead down to them."""
+    parents = "sort_array(collect_list(struct(number, INT(parent - first) AS parent))).parent"
+    ancestries = """aggregate(parents, array(array(0)),
+        (known, parent) -> array_append(known, array_append(known[parent], size(known))))"""
+    return (
+        replies.groupBy("first")
+        .agg(*named(parents=parents))
+        .selectExpr("first", f"posexplode(sort_array({ancestries})) AS (place, ancestry)")
+        .selectExpr("first + element_at(ancestry, -1) AS number", "BIGINT(place) AS position")
+    )
+
+
+def _positions_by_walk(replies: DataFrame) -> DataFrame:
+    """Each reply's ``position``, in conversations of any length.
 
     A walk around the tree enters message n at stop 2n and leaves it at stop 2n + 1. Each stop knows
     the one before it, and doubles its reach in every pass until it sees the start, counting the
     messages entered on the way. The passes grow with the logarithm of a conversation's length.
     """
-    branched = tree.where("parent != number - 1").select("first")
-    if branched.isEmpty():
-        return tree.selectExpr("number", "0L AS position").limit(0)
-    conversations = lookup_table(branched, ["first"], branches="count(*)")
-    replies = tree.where("number > first").join(conversations, "first")
-    stops = materialize(_walk(materialize(replies.select("number", "first", "parent"))))
+    stops = materialize(_walk(materialize(replies)))
     has_arrived, arrived = F.expr("earlier = 2 * first"), []
     while not (walking := stops.where(~has_arrived)).isEmpty():
         arrived.append(stops.where(has_arrived))
@@ -192,7 +231,7 @@ def _branched_positions(tree: DataFrame) -> DataFrame:
             )
         )
     entries = union_all([*arrived, stops]).where("stop % 2 = 0")
-    return stored_lookup(entries.selectExpr("stop DIV 2 AS number", "entered AS position"))
+    return entries.selectExpr("stop DIV 2 AS number", "entered AS position")
 
 
 def _walk(replies: DataFrame) -> DataFrame:
