@@ -10,9 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cartquote.scenarios import stacks
 from cartquote.scenarios.search import best_possible_savings
 from cartquote.scenarios.settlement import enforce_daily_limits, redeem_codes_once
 from cartquote.scenarios.stacks import Link, best_plan
+from cartquote.scenarios.what_if import marginal_discount_cost
 from cartquote.sources.stores import BatchLog
 from tests.by_hand import HandPricer, plain, saved, time_of
 from tests.comparison import counted, with_spread_carts
@@ -158,6 +160,52 @@ def test_search_against_trying_every_mix_and_order(spark, odd_tables, odd_folder
     assert sum(reached) == len(reached) > 100
 
 
+def test_a_saving_that_overflows_is_null_and_not_left_out(spark, tmp_path):
+    tables, expected, costs = Tables(), {}, {}
+    camp = tables.product(100)
+    # Pricing passes over a stack whose total overflows, so that cart is quoted no saving.
+    for is_stackable, option, quoted in ((True, "stack", 0), (False, "exclusive", None)):
+        castle = tables.product("9000000000000000.00")
+        huge = tables.discount("Percent", -0.9, [castle], is_stackable=is_stackable)
+        expected[tables.cart([(castle, 1)] * 12), quoted, None, None, option, str(huge)] = 1
+        costs[huge, 0, 0, quoted, quoted] = 1
+    usual = tables.discount("Percent", -0.1, [camp])
+    expected[tables.cart([(camp, 1)]), -10, -10, 0, "stack", str(usual)] = 1
+    costs |= {(usual, 1, 0, 10, -10): 1, (tables.discount("Fixed", -1, []), 0, 0, 0, 0): 1}
+
+    folder = tables.write(tmp_path)
+    assert counted(best_possible_savings(spark, folder)) == expected
+    assert counted(marginal_discount_cost(spark, folder)) == costs
+
+
+def test_fixed_amounts_are_not_tried_between_cart_rates_in_every_order(monkeypatch):
+    prices, bound, bounds = [41_999, 25_050, 18_725], stacks._Search._bound, []
+    terms = [(0, -113 * n) for n in range(1, 6)] + [(-317 * n, 0) for n in range(1, 9)]
+    links = [
+        Link(step_no, line, step_no, price, 1, 1, ask, 0, rate, 3, False, False)
+        for step_no, (ask, rate) in enumerate(terms)
+        for line, price in enumerate(prices)
+    ]
+    monkeypatch.setattr(stacks._Search, "_bound", lambda *state: bounds.append(1) or bound(*state))
+    rates_alone, _ = best_plan([link for link in links if link.total_rate], sum(prices))
+    assert best_plan(links, sum(prices))[0] == rates_alone + sum(link.ask for link in links)
+    assert len(bounds) < 5_000
+
+
+@st.composite
+def compounding_stacks(draw):
+    """Cart rates among plain savings, on lines that may or may not reach zero."""
+    prices = draw(st.lists(st.integers(0, 900), min_size=1, max_size=3))
+    links = []
+    for step_no in range(draw(st.integers(2, 5))):
+        rate = draw(st.just(0) | st.integers(-3000, -1) | st.integers(-12000, -1))
+        once, line_count = not rate and draw(st.booleans()), draw(st.integers(1, 3))
+        for line in draw(st.sets(st.sampled_from(range(len(prices))), min_size=1)):
+            terms = 0 if rate else draw(st.integers(-90, 0)), 0, rate, line_count, False, once
+            links.append(Link(step_no, line, step_no, prices[line], 1, 1, *terms))
+    return links, sum(prices) + draw(st.sampled_from([-50, 0, 200]))
+
+
 @st.composite
 def tangled_stacks(draw):
     """Discounts that overshoot, charge, repeat and compound on a few cheap lines."""
@@ -174,10 +222,11 @@ def tangled_stacks(draw):
     return links, sum(prices) + draw(st.sampled_from([0, 200]))
 
 
+@pytest.mark.parametrize("kind", [tangled_stacks, compounding_stacks])
 @settings(max_examples=600, deadline=None, database=None)
-@given(tangled_stacks())
-def test_no_bound_cuts_off_the_best_stack(stack):
-    links, cart_total = stack
+@given(st.data())
+def test_no_bound_cuts_off_the_best_stack(kind, data):
+    links, cart_total = data.draw(kind())
     steps = {number: list(step) for number, step in groupby(links, lambda link: link.step_no)}
 
     def total_of(plan) -> int:
