@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import groupby, permutations
+from math import inf
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -192,6 +194,58 @@ def test_fixed_amounts_are_not_tried_between_cart_rates_in_every_order(monkeypat
     assert len(bounds) < 5_000
 
 
+def cart_rates(rates, prices) -> list[Link]:
+    return [
+        Link(step_no, line, step_no, price, 1, 1, 0, 0, rate, len(prices), False, False)
+        for step_no, rate in enumerate(rates)
+        for line, price in enumerate(prices)
+    ]
+
+
+@pytest.mark.parametrize("prices", [[41_999, 25_050, 18_725], [90_001, 7_013, 499]])
+def test_the_table_of_cart_rates_equals_the_general_search(prices):
+    links = cart_rates([-113 * n for n in (1, 2, 3, 3, 3, 4, 5, 6, 7)], prices)
+    search = stacks._Search(links)
+    expected, _ = search.best(tuple(search.steps), dict(enumerate(prices)), sum(prices), inf)
+    assert search.rates_first(dict(enumerate(prices)), sum(prices))[0] == expected
+
+
+@pytest.mark.parametrize("rates", [[-37 * n for n in range(1, 21)], [-50, -100, -150] * 30])
+def test_many_cart_rates_are_ordered_without_branching(rates, monkeypatch):
+    prices = [41_999, 25_050, 18_725]
+    monkeypatch.setattr(stacks._Search, "_bound", lambda *state: pytest.fail("it branches"))
+
+    def total_of(plan) -> int:
+        balances = prices
+        for rate in map(rates.__getitem__, plan):
+            ask = (-rate * sum(balances) + 15_000) // 30_000
+            balances = [max(balance - ask, 0) for balance in balances]
+        return sum(balances) - sum(prices)
+
+    total, plan = best_plan(cart_rates(rates, prices), sum(prices))
+    assert sorted(plan) == [*range(len(rates))] and total == total_of(plan)
+    assert total < min(total_of(Random(seed).sample(plan, len(plan))) for seed in range(20))
+
+
+@st.composite
+def rates_on_the_same_lines(draw):
+    """Cart rates, some of them equal, among other savings on lines that may stand for several."""
+    price_and_count = st.tuples(st.integers(0, 900), st.integers(1, 2))
+    lines = draw(st.lists(price_and_count, min_size=1, max_size=3))
+    some_lines = st.sets(st.sampled_from(range(len(lines))), min_size=1)
+    rates = draw(st.lists(st.just(-1500) | st.integers(-10_000, -1), min_size=2, max_size=5))
+    links, rated = [], draw(some_lines)
+    line_count = sum(lines[line][1] for line in rated) + draw(st.integers(0, 1))
+    for step_no, rate in enumerate([*rates, 0, 0, 0][:5]):
+        once = not rate and draw(st.booleans())
+        for line in rated if rate else draw(some_lines):
+            ask = 0 if rate else draw(st.none() | st.integers(-300, 0) | st.integers(-20, 0))
+            terms = 1, ask, 0, rate, line_count, False, once
+            if not once or lines[line][1] == 1:
+                links.append(Link(step_no, line, step_no, *lines[line], *terms))
+    return links, sum(price * count for price, count in lines) + draw(st.sampled_from([0, 200]))
+
+
 @st.composite
 def compounding_stacks(draw):
     """Cart rates among plain savings, on lines that may or may not reach zero."""
@@ -222,7 +276,7 @@ def tangled_stacks(draw):
     return links, sum(prices) + draw(st.sampled_from([0, 200]))
 
 
-@pytest.mark.parametrize("kind", [tangled_stacks, compounding_stacks])
+@pytest.mark.parametrize("kind", [tangled_stacks, compounding_stacks, rates_on_the_same_lines])
 @settings(max_examples=600, deadline=None, database=None)
 @given(st.data())
 def test_no_bound_cuts_off_the_best_stack(kind, data):
@@ -235,7 +289,7 @@ def test_no_bound_cuts_off_the_best_stack(kind, data):
             taken = [(it.amount(balances[it.line_id], cart_total + total), it) for it in step]
             for amount, link in sorted(taken)[: 1 if step[0].best_line_only else None]:
                 balances[link.line_id] += amount
-                total += amount
+                total += amount * link.stands_for
         return total
 
     total, plan = best_plan(links, cart_total)
