@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from cartquote.functions.clock import to_micros
 from cartquote.functions.columns import derive, named, union_all
+from cartquote.plans.joins import broadcast_if_small
+from cartquote.plans.scratch import materialize
 from cartquote.plans.sweeps import sweep
 
 
@@ -63,24 +65,43 @@ def overlap_join(
 
     A span is a start and an end; one that is null or runs backwards matches nothing. Each is listed
     under the bins of time that it touches, which makes this an equi-join, and a pair counts in the
-    bin where its overlap starts. So a busy key spreads over its bins. ``bin_width`` changes no
-    result, and is best a little longer than a usual span.
+    bin where its overlap starts. So a busy key spreads over its bins.
+
+    Bins come in levels, each 16 times as wide as the one below. A span has the level at which it
+    touches at most 17 bins, however long it is, and a pair meets at the higher of its two levels.
+    ``bin_width`` is the lowest level's. It changes no result, and is best a little longer than a
+    usual span. Both sides are read several times.
     """
     _own_columns(right, left, keys)
+    place = [*keys, "bin_level", "time_bin"]
+
+    def bin_of(moment: str, level: str = "bin_level") -> str:
+        lowest = f"{to_micros(moment)} div {bin_width // timedelta(microseconds=1)}"
+        return f"shiftright({lowest}, 4 * {level})"
 
-    def bin_of(moment: str) -> str:
-        return f"{to_micros(moment)} div {bin_width // timedelta(microseconds=1)}"
+    def levelled(rows: DataFrame, start: str, end: str) -> DataFrame:
+        level = f"length(hex({bin_of(end, '0')} - {bin_of(start, '0')})) - 1"
+        return derive(rows.dropna(subset=list(keys)).where(f"{start} <= {end}"), bin_level=level)
 
     def binned(rows: DataFrame, start: str, end: str) -> DataFrame:
-        bins = f"explode(sequence({bin_of(start)}, {bin_of(end)}))"
-        return derive(rows.where(f"{start} <= {end}"), time_bin=bins)
+        return derive(rows, time_bin=f"explode(sequence({bin_of(start)}, {bin_of(end)}))")
+
+    left, right = levelled(left, *left_span), levelled(right, *right_span)
+    meetings = [binned(left, *left_span).join(binned(right, *right_span), place)]
+    sides = (left, left_span), (right, right_span)
+    for (longer, long_span), (shorter, short_span) in (sides, sides[::-1]):
+        longer = longer.where("bin_level > 0")
+        if levels := [str(level) for (level,) in longer.select("bin_level").distinct().collect()]:
+            above = f"explode(filter(array({', '.join(levels)}), level -> level > bin_level))"
+            long_bins = broadcast_if_small(materialize(binned(longer, *long_span)))
+            raised = binned(derive(shorter, bin_level=above), *short_span)
+            meetings.append(raised.join(long_bins, place))
 
     start, end = (", ".join(bounds) for bounds in zip(left_span, right_span))
     return (
-        binned(left, *left_span)
-        .join(binned(right, *right_span), [*keys, "time_bin"])
+        union_all(meetings)
         .where(f"greatest({start}) <= least({end}) AND time_bin = {bin_of(f'greatest({start})')}")
-        .drop("time_bin")
+        .drop("bin_level", "time_bin")
     )
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cartquote.plans import sweeps
+from cartquote.plans import joins, sweeps
 from cartquote.plans.chains import follow_chains
 from cartquote.plans.leases import with_leases
 from cartquote.plans.scratch import materialize
@@ -110,6 +110,27 @@ def test_overlap_join_gives_each_pair_once_without_a_nested_loop(spark, bin_minu
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_LIMIT_BYTES])
+def test_spans_from_an_instant_to_millennia_meet_in_few_bins(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_bytes)
+    random, left, right = Random(8), [], []
+    for number in range(240):
+        start = random.choice([-1, 1]) * random.randrange(10 ** random.randrange(9))
+        length = random.choice([15, 16, 255, 256, random.randrange(10 ** random.randrange(10))])
+        span = random.choice([None, 1, 2]), minutes(start), minutes(start + length), number
+        random.choice([left, right]).append(span)
+    left.append((1, datetime.min, datetime.max, 240))
+    sides = frame(spark, "key a b no", left), frame(spark, "key c d id", right)
+    pairs = overlap_join(*sides, ["key"], ("a", "b"), ("c", "d"), timedelta(minutes=1))
+    assert pairs.columns == ["key", "a", "b", "no", "c", "d", "id"]
+    assert counted(pairs.select("no", "id")) == Counter(
+        (one, other)
+        for key, a, b, one in left
+        for other_key, c, d, other in right
+        if key and key == other_key and max(a, c) <= min(b, d)
+    )
+
+
 def test_rivals_are_counted_as_if_they_were_paired(splitting):
     random = Random(3)
     holds = []
