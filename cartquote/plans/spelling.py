@@ -1,21 +1,24 @@
-"""Joining short texts by edit distance, through an index of their deletion neighbourhoods.
+"""Joining texts by edit distance, through an index of their deletion neighbourhoods.
 
 Two texts within d edits become equal when at most d characters are deleted from each. So both sides
 are listed under the hashes of all such variants, those are joined for equality, and the few pairs
 that meet are measured exactly. Distances count code points.
+
+The same holds for any *window* at the same place in both texts, counted from either end. A long
+text is therefore looked up by one window, the one with the fewest partners. Its variants then grow
+in step with its length, and links that differ only in a few characters do not all meet.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cartquote.functions.columns import derive
-from cartquote.plans.joins import broadcast_if_small
+from cartquote.functions.columns import derive, named
+from cartquote.plans.joins import broadcast_if_small, lookup_table
 from cartquote.plans.scratch import materialize
 
-# The same holds for equally long beginnings of the texts. Indexing no more than this loses no pair,
-# and keeps the variants of a pasted paragraph few.
-INDEXED_CHARACTERS = 64
+# The size of a window. Texts up to this length are looked up whole. No result depends on it.
+INDEXED_CHARACTERS = 24
 
 
 def edit_distance_join(
@@ -27,35 +30,87 @@ def edit_distance_join(
     inserts, deletes or replaces one character. Null matches nothing. The variants of ``left`` are
     broadcast if they are few, so it should be the smaller side.
     """
-    (ours,), (theirs,) = left.columns, right.columns
-    probes = _variants(_of_reachable_length(left, right, max_distance), max_distance, indexed)
-    index = _variants(_of_reachable_length(right, left, max_distance), max_distance, indexed)
-    pairs = index.join(broadcast_if_small(materialize(probes)), "variant").selectExpr(
-        ours, theirs, f"levenshtein({ours}, {theirs}, {max_distance}) AS edit_distance"
+    ours = _of_reachable_length(left.toDF("ours"), right, max_distance)
+    theirs = _of_reachable_length(right.toDF("theirs"), left, max_distance)
+    short_ours = ours.where(f"length(ours) <= {indexed}")
+    short_theirs = theirs.where(f"length(theirs) <= {indexed + max_distance}")
+    pairs = _neighbours(short_ours, short_theirs, max_distance)
+    if not (long_ours := ours.where(f"length(ours) > {indexed}")).isEmpty():
+        long_theirs = theirs.where(f"length(theirs) > {indexed - max_distance}")
+        pairs = pairs.unionByName(_by_rarest_window(long_ours, long_theirs, max_distance, indexed))
+    measured = pairs.selectExpr(
+        "ours", "theirs", f"levenshtein(ours, theirs, {max_distance}) AS edit_distance"
     )
-    return pairs.where("edit_distance >= 0").distinct()
+    near = measured.where("edit_distance >= 0").distinct()
+    return near.toDF(*left.columns, *right.columns, "edit_distance")
 
 
 def _of_reachable_length(texts: DataFrame, others: DataFrame, distance: int) -> DataFrame:
-    lengths = others.selectExpr(f"length({others.columns[0]}) AS size").distinct()
+    lengths = others.toDF("other").selectExpr("length(other) AS size").distinct()
     reachable = lengths.selectExpr(f"explode(sequence(size - {distance}, size + {distance}))")
     sizes = broadcast_if_small(materialize(reachable.toDF("text_size").distinct()))
     sized = derive(texts, text_size=f"length({texts.columns[0]})")
     return sized.join(sizes, "text_size", "left_semi").drop("text_size")
 
 
-def _variants(texts: DataFrame, deletions: int, indexed: int) -> DataFrame:
-    """Each text with the hash of every ``variant``.
+def _neighbours(ours: DataFrame, theirs: DataFrame, distance: int, *keys: str) -> DataFrame:
+    """The rows with equal ``keys``, once per variant that ``ours`` and ``theirs`` share."""
+    probes = broadcast_if_small(materialize(_variants(ours, "ours", distance)))
+    return _variants(theirs, "theirs", distance).join(probes, [*keys, "variant"]).drop("variant")
+
+
+def _by_rarest_window(ours: DataFrame, theirs: DataFrame, distance: int, size: int) -> DataFrame:
+    """Pair each of our texts with those that are near in its least crowded window.
+
+    Partners are counted before any are paired, and the texts travel as digests until then.
+    """
+    ours, theirs = derive(ours, our_id="sha2(ours, 256)"), derive(theirs, id="sha2(theirs, 256)")
+    asking = materialize(_windows(ours, "ours", size, spare=0))
+    offered = materialize(_windows(theirs, "theirs", size, spare=distance))
+    index = materialize(offered.groupBy("place", "theirs").count())
+    crowds = lookup_table(
+        _variants(index, "theirs", distance), ["place", "variant"], partners="sum(count)"
+    )
+    probes = _variants(asking.select("place", "ours").distinct(), "ours", distance)
+    costs = lookup_table(
+        probes.join(crowds, ["place", "variant"], "left"),
+        ["place", "ours"],
+        cost="coalesce(sum(partners), 0)",
+    )
+    rarest = materialize(
+        asking.join(costs, ["place", "ours"])
+        .groupBy("our_id")
+        .agg(*named(best="min(struct(cost, place, ours))"))
+        .select("our_id", "best.place", "best.ours")
+    )
+    near = _neighbours(rarest.drop("our_id").distinct(), index.drop("count"), distance, "place")
+    ids = rarest.join(near.distinct(), ["place", "ours"]).join(offered, ["place", "theirs"])
+    pairs = ids.select("our_id", "id").join(ours, "our_id").join(theirs, "id")
+    return pairs.select("ours", "theirs")
+
+
+def _windows(texts: DataFrame, name: str, size: int, spare: int) -> DataFrame:
+    """Replace each text by its end and by its windows, which overlap by half, with their ``place``.
+
+    The places are those of a text that is ``spare`` characters longer.
+    """
+    last = f"length({name}) + {spare + 1 - size}"
+    places = f"array_append(sequence(1, greatest({last}, 1), {max(size // 2, 1)}), {-size})"
+    placed = derive(texts, place=f"explode({places})")
+    return derive(placed, **{name: f"substr({name}, place, {size})"})
+
+
+def _variants(texts: DataFrame, name: str, deletions: int) -> DataFrame:
+    """Each row with the hash of every ``variant`` of its text.
 
     Characters go from left to right, and only the first of equal neighbours does, so that few
     variants come twice. A cut behind the last character deletes nothing.
     """
-    (name,) = texts.columns
-    rows = texts.selectExpr(name, f"left({name}, {indexed}) AS rest", "1 AS done")
+    rows, kept = derive(texts, rest=name, done="1"), texts.columns
     for _ in range(deletions):
         rows = (
             derive(rows, cut="explode(sequence(done, length(rest) + 1))")
             .where("cut = done OR substr(rest, cut, 1) != substr(rest, cut - 1, 1)")
-            .selectExpr(name, "left(rest, cut - 1) || substr(rest, cut + 1) AS rest", "cut AS done")
+            .select(*kept, *named(rest="left(rest, cut - 1) || substr(rest, cut + 1)", done="cut"))
         )
-    return rows.selectExpr(name, "xxhash64(rest) AS variant")
+    return rows.selectExpr(*kept, "xxhash64(rest) AS variant")

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cartquote.plans import joins, sweeps
+from cartquote.plans import joins, spelling, sweeps
 from cartquote.plans.chains import follow_chains
 from cartquote.plans.leases import with_leases
 from cartquote.plans.scratch import materialize
@@ -207,6 +207,28 @@ def test_edit_distance_join_equals_measuring_all_pairs(spark, distance, indexed)
     assert counted(edit_distance_join(*sides, distance, indexed)) == expected
 
 
+def test_links_that_share_their_beginning_and_end_do_not_all_meet(spark, monkeypatch):
+    # The links and their codes are made up.
+    link = f"https://camps.example/{'summer/' * 9}redeem?code={{}}&from={'newsletter' * 4}".format
+    random, by_window, met = Random(9), spelling._by_rarest_window, []
+    codes = [random.randbytes(6).hex() for _ in range(300)]
+    typos = [random.choice([code[1:], f"{code}?", f"x{code[1:-1]}x"]) for code in codes]
+
+    def store(*arguments):
+        met.append(materialize(by_window(*arguments)))
+        return met[-1]
+
+    monkeypatch.setattr(spelling, "_by_rarest_window", store)
+    sides = (
+        frame(spark, name, [(link(code),) for code in texts])
+        for name, texts in (("variant", typos), ("place", codes))
+    )
+    assert counted(edit_distance_join(*sides, 2)) == Counter(
+        (link(typo), link(code), edits(typo, code)) for typo, code in zip(typos, codes)
+    )
+    assert met[0].count() < 2 * len(codes)
+
+
 def test_corrections_of_a_few_typed_codes(spark, tmp_path):
     tables = Tables()
     tables.discount("Fixed", -5, [], codes=["CAMP-B", "camp-a ", "CAMP-A", "Été", "x" * 400])
