@@ -12,10 +12,30 @@ import numpy as np
 GROUP = 8
 
 
-def pack_planes(vectors: np.ndarray, depth: int) -> np.ndarray:
-    """Bytes by vector, plane and group of dimensions. The plane of the signs comes first."""
-    planes = ((vectors >> bit & 1).astype(np.uint8) for bit in reversed(range(depth)))
-    return np.stack([np.packbits(plane, axis=1, bitorder="little") for plane in planes], axis=1)
+def pack_planes(vectors: np.ndarray) -> list[bytes]:
+    """Each vector's bytes by plane and group of dimensions. The plane of the signs comes first.
+
+    A vector has only the planes that its own components need.
+    """
+    depths = [size.bit_length() + 1 for size in np.maximum(vectors, ~vectors).max(axis=1).tolist()]
+    bits = ((vectors >> bit & 1).astype(np.uint8) for bit in reversed(range(max(depths))))
+    planes = np.stack([np.packbits(plane, axis=1, bitorder="little") for plane in bits], axis=1)
+    return [own[-depth:].tobytes() for own, depth in zip(planes, depths)]
+
+
+class PackedVectors:
+    """Results of :func:`pack_planes` for vectors of one ``width``."""
+
+    def __init__(self, packed: list[bytes], width: int) -> None:
+        self._planes = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, width // GROUP)
+        self._depths = np.fromiter(map(len, packed), np.int64) // (width // GROUP)
+        self._ends = np.cumsum(self._depths)
+
+    def planes(self, rows: np.ndarray) -> np.ndarray:
+        """Bytes by row, plane and group. Rows with fewer planes than others repeat their signs."""
+        depths = self._depths[rows, None]
+        from_end = np.minimum(np.arange(depths.max(), 0, -1), depths)
+        return self._planes.take(self._ends[rows, None] - from_end, axis=0)
 
 
 def subset_sums(anchors: np.ndarray) -> np.ndarray:
@@ -23,7 +43,7 @@ def subset_sums(anchors: np.ndarray) -> np.ndarray:
 
     Lookups are bound by memory, so the type is the narrowest that holds a whole plane's sum.
     """
-    narrowest = np.min_scalar_type(-1 - np.abs(anchors).sum(axis=1).max())
+    narrowest = np.min_scalar_type(-1 - np.abs(anchors.astype(object)).sum(axis=1).max())
     components = anchors.T.reshape(-1, GROUP, len(anchors)).astype(narrowest, order="C")
     sums = np.zeros((len(components), 1 << GROUP, len(anchors)), narrowest)
     for bit in range(GROUP):
@@ -34,8 +54,7 @@ def subset_sums(anchors: np.ndarray) -> np.ndarray:
 def inner_products(sums: np.ndarray, planes: np.ndarray) -> np.ndarray:
     """The score of every packed vector, by row, with every anchor, by column."""
     count, depth, groups = planes.shape
-    score_type = np.int32 if 8 * sums.itemsize + depth <= 32 else np.int64
-    scores = np.zeros((count, sums.shape[2]), score_type)
+    scores = np.zeros((count, sums.shape[2]), _score_type(sums, depth))
     for plane in range(depth):
         looked_up = sums[0].take(planes[:, plane, 0], axis=0)
         for group in range(1, groups):
@@ -43,3 +62,11 @@ def inner_products(sums: np.ndarray, planes: np.ndarray) -> np.ndarray:
         scores <<= 1
         scores += looked_up if plane else -looked_up
     return scores
+
+
+def _score_type(sums: np.ndarray, depth: int) -> np.dtype:
+    """A type that no score can outgrow; beyond 64 bits, that of Python's integers."""
+    if 8 * sums.itemsize + depth <= 32:
+        return np.dtype(np.int32)
+    largest = int(np.abs(sums).max(axis=1).sum(axis=0).max()) << depth
+    return np.result_type(np.int64, sums.dtype, np.min_scalar_type(-1 - largest))

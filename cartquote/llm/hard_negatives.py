@@ -6,9 +6,10 @@ size, dealt by id, so neither is broadcast and a frequent label or vector loads
 another. A tile hands on only its best rows.
 
 Higher scores come first, and ties go to the lower id. A row takes no part if its id, label or
-vector is null, if a component is null or not finite, or if its score with itself would not fit 62
-bits. A short or empty vector is filled up with zeros. Rows with the same id count once, as the one
-with the lowest label and vector. An empty table gives an empty one. Other columns are not read.
+vector is null, or if a component is null, not finite or too large for a ``long``. A pair whose score
+is too large for one is left out, and both rows keep their other pairs. A short or empty vector is
+filled up with zeros. Rows with the same id count once, as the one with the lowest label and vector.
+An empty table gives an empty one. Other columns are not read.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartquote.functions.columns import derive, named
-from cartquote.llm.bit_planes import GROUP, inner_products, pack_planes, subset_sums
+from cartquote.llm.bit_planes import GROUP, PackedVectors, inner_products, pack_planes, subset_sums
 from cartquote.llm.frames import map_blocks
 from cartquote.plans.scratch import materialize
 
@@ -81,10 +82,10 @@ def mine_hard_negatives(
 
 def _quantised(embeddings: DataFrame, is_anchor: Column, scale: float) -> DataFrame:
     scaled = f"{float(scale)}D * DOUBLE(x)"
-    # A null component makes this null, and one that is not finite makes it greater than any number.
-    own_score = f"aggregate(embedding, 0D, (total, x) -> total + pow({scaled}, 2))"
+    # A null component makes this null, and one that is not finite is greater than any number.
+    fits = f"forall(embedding, x -> abs({scaled}) < pow(2, 63))"
     return (
-        embeddings.where(f"vec_id IS NOT NULL AND label IS NOT NULL AND {own_score} < pow(2, 62)")
+        embeddings.where(f"vec_id IS NOT NULL AND label IS NOT NULL AND {fits}")
         .select(
             *named(vec_id="BIGINT(vec_id)", vector=f"transform(embedding, x -> floor({scaled}))"),
             "label",
@@ -100,17 +101,17 @@ class _PackedRows:
     """All rows as bit planes, packed once and stored."""
 
     def __init__(self, rows: DataFrame, tile_bytes: int) -> None:
-        self._count, size, magnitude = rows.selectExpr(
-            "count(*)",
-            "greatest(max(size(vector)), 1)",
-            "greatest(max(array_max(vector)), ~min(array_min(vector)), 0)",
+        depth = "length(bin(greatest(array_max(vector), ~array_min(vector), 0))) + 1"
+        count, size, planes = rows.selectExpr(
+            "count(*)", "greatest(max(size(vector)), 1)", f"coalesce(sum({depth}), 0)"
         ).first()
-        width, depth = -(-size // GROUP) * GROUP, magnitude.bit_length() + 1
-        self._width, self._depth, self._tile_bytes = width, depth, tile_bytes
+        width = -(-size // GROUP) * GROUP
+        self._width, self._tile_bytes = width, tile_bytes
+        self._bytes = planes * width // GROUP + count * _ROW_OVERHEAD_BYTES
         self._filled = F.expr(f"concat(vector, array_repeat(0L, {width} - size(vector)))")
 
         def pack(vectors: pa.Array) -> list:
-            return [[planes.tobytes() for planes in pack_planes(_matrix(vectors, width), depth)]]
+            return [pack_planes(_matrix(vectors, width))]
 
         packed = map_blocks(rows, pack, "planes binary", ["vec_id", "label"], [self._filled])
         self._rows = materialize(packed)
@@ -122,11 +123,11 @@ class _PackedRows:
         of its own label or of all others.
         """
         blocks, slices = self._tiling(bands.count())
-        width, depth = self._width, self._depth
+        width = self._width
 
         def search(bands: pa.Table, rows: pa.Table) -> pa.Table:
             bands = bands.sort_by([("label", "ascending"), ("anchor_id", "ascending")])
-            found = _Tile(bands, rows.sort_by("vec_id"), width, depth).best(count, same_label)
+            found = _Tile(bands, rows.sort_by("vec_id"), width).best(count, same_label)
             return pa.table([*bands.select(keys).take(found[0]).columns, *found[1:]], names)
 
         names = [*keys, "vec_id", "score"]
@@ -154,10 +155,9 @@ class _PackedRows:
     def _tiling(self, bands: int) -> tuple[int, int]:
         """Enough blocks of bands and slices of rows to bound a tile and to busy all cores."""
         band_bytes = 8 * self._width + _ROW_OVERHEAD_BYTES
-        row_bytes = self._depth * self._width // GROUP + _ROW_OVERHEAD_BYTES
         blocks = bands * band_bytes // self._tile_bytes + 1
         cores = self._rows.sparkSession.sparkContext.defaultParallelism
-        return blocks, max(self._count * row_bytes // self._tile_bytes + 1, cores // blocks)
+        return blocks, max(self._bytes // self._tile_bytes + 1, cores // blocks)
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -167,12 +167,11 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 class _Tile:
     """Some bands against some rows, which come by rising id."""
 
-    def __init__(self, bands: pa.Table, rows: pa.Table, width: int, depth: int) -> None:
+    def __init__(self, bands: pa.Table, rows: pa.Table, width: int) -> None:
         self._bands, self._width, self._ids = bands, width, rows["vec_id"].to_numpy()
         self._known_labels = bands["label"].unique()
         self._labels = self._label_numbers(rows)
-        packed = np.frombuffer(b"".join(rows["planes"].to_pylist()), np.uint8)
-        self._planes = packed.reshape(-1, depth, width // GROUP)
+        self._packed = PackedVectors(rows["planes"].to_pylist(), width)
 
     def best(self, count: int, same_label: bool) -> np.ndarray:
         """Three arrays with the band, the id and the score of each band's first rows."""
@@ -191,9 +190,9 @@ class _Tile:
         best = np.zeros((3, 0), np.int64)
         may_fit = np.isin(self._labels, labels) | (not same_label)
         for rows in _growing_parts(np.flatnonzero(may_fit)):
-            scores = inner_products(sums, self._planes[rows]).T.take(anchor_of, axis=0)
+            scores = inner_products(sums, self._packed.planes(rows)).T.take(anchor_of, axis=0)
             band, row = _within(scores, lowest, highest)
-            found = np.stack([band, self._ids[rows[row]], scores[band, row]])
+            found = np.stack([band, self._ids[rows[row]], scores[band, row].astype(np.int64)])
             fits = (self._labels[rows[row]] == labels[band]) == same_label
             best = np.hstack([best, found[:, fits & (found[1] != anchor_ids[band])]])
             best = best[:, np.lexsort((best[1], -best[2], best[0]))]
@@ -210,7 +209,7 @@ class _Tile:
 
 def _within(scores: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> tuple[np.ndarray, ...]:
     """The band and the row of each score in its band's bounds, compared in the scores' own type."""
-    limits = np.iinfo(scores.dtype)
+    limits = np.iinfo(np.int64 if scores.dtype == object else scores.dtype)
     low, high = np.clip([lowest, highest], limits.min, limits.max).astype(scores.dtype)[..., None]
     return np.divmod(np.flatnonzero((scores >= low) & (scores <= high)), scores.shape[1])
 

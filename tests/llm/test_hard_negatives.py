@@ -9,29 +9,39 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartquote.llm.bit_planes import inner_products, pack_planes, subset_sums
+from cartquote.llm.bit_planes import PackedVectors, inner_products, pack_planes, subset_sums
 from cartquote.llm.hard_negatives import TILE_BYTES, mine_hard_negatives
 from tests.llm.samples import table
 
 SCHEMA = "vec_id long, label string, embedding array<double>"
 
 
-@pytest.mark.parametrize("depth", [1, 2, 9, 28])
+def planes_of(vectors):
+    return PackedVectors(pack_planes(vectors), vectors.shape[1]).planes(np.arange(len(vectors)))
+
+
+@pytest.mark.parametrize("depth", [1, 2, 9, 28, 29, 30, 31, 32, 50, 64])
 def test_lookups_give_the_exact_inner_products(depth):
     limit = 1 << depth - 1
     vectors = np.random.default_rng(depth).integers(-limit, limit, (50, 24))
     vectors[:2] = [[-limit], [limit - 1]]
-    scores = inner_products(subset_sums(vectors[:7]), pack_planes(vectors, depth))
-    assert (scores == vectors @ vectors[:7].T).all()
+    vectors[25:] >>= np.arange(25)[:, None]
+    scores = inner_products(subset_sums(vectors[:7]), planes_of(vectors))
+    assert (scores == vectors.astype(object) @ vectors[:7].T).all()
+
+
+def test_a_huge_vector_does_not_enlarge_the_others():
+    vectors = np.repeat([[0], [-128], [127], [128], [1 << 40]], 16, axis=1)
+    assert [len(packed) // 2 for packed in pack_planes(vectors)] == [1, 8, 8, 9, 42]
 
 
-@pytest.mark.parametrize("depth", [9, 16, 17, 24, 25])
+@pytest.mark.parametrize("depth", [9, 16, 17, 24, 25, 32, 33, 34])
 @pytest.mark.parametrize("total", [0, 127, 128, 2**15 - 1, 2**15, 2**31 - 1, 2**31])
 def test_anchors_at_the_edge_of_a_narrow_type_do_not_overflow(depth, total):
     anchors = np.diff(np.arange(17) * total // 16) * np.array([[1], [-1]])
     vectors = np.repeat([[-1 << depth - 1], [(1 << depth - 1) - 1], [-1]], 16, axis=1)
-    scores = inner_products(subset_sums(anchors), pack_planes(vectors, depth))
-    assert (scores == vectors @ anchors.T).all()
+    scores = inner_products(subset_sums(anchors), planes_of(vectors))
+    assert (scores == vectors.astype(object) @ anchors.T).all()
 
 
 def mine_plainly(rows):
@@ -39,11 +49,12 @@ def mine_plainly(rows):
     for vec_id, label, vector in rows:
         if None not in (vec_id, label, vector, *(vector or ())) and all(map(isfinite, vector)):
             row = label, [floor(256 * x) for x in vector]
-            if sum(x * x for x in row[1]) < 1 << 62:
+            if all(abs(x) < 1 << 63 for x in row[1]):
                 usable[vec_id] = min(usable.get(vec_id, row), row)
     for anchor, (label, vector) in usable.items():
         scores = {no: sum(x * y for x, y in zip(vector, row[1])) for no, row in usable.items()}
-        ranked = sorted(usable.keys() - {anchor}, key=lambda no: (-scores[no], no))
+        fitting = {no for no, score in scores.items() if -1 << 63 <= score < 1 << 63}
+        ranked = sorted(fitting - {anchor}, key=lambda no: (-scores[no], no))
         for positive in [no for no in ranked if usable[no][0] == label and anchor % 5 == 0][:5]:
             others = (no for no in ranked if usable[no][0] != label)
             top = scores[positive]
@@ -64,11 +75,13 @@ def test_odd_rows_and_ties_equal_a_plain_version(spark, tile_bytes):
     rows += [(400 + 5 * no, "a", vector) for no, vector in enumerate(broken)]
     rows += [(None, "a", shared[0]), (500, None, shared[0]), (505, "alone", shared[0])]
     rows += [rows[20], (5, "", shared[1]), (510, "a", [3e6, -4e6]), (511, "b", [2e6, -1e6])]
+    rows += [(515, "a", [1e9, 1.0]), (516, "b", [6e8]), (520, "b", [3e16, -3e16, 3e16])]
     embeddings = table(spark, SCHEMA, rows)
     result = mine_hard_negatives(embeddings, F.expr("vec_id % 5 = 0"), tile_bytes=tile_bytes)
     expected = sorted(mine_plainly(rows))
     assert sorted(result.collect()) == expected and len(expected) > 1000
     assert max(row[-1] for row in expected) * 100 > 1 << 63
+    assert any((positive, negative) == (515, 516) for _, positive, _, negative, _, _ in expected)
 
 
 def test_both_ends_of_the_band_count(spark):
