@@ -6,10 +6,10 @@ size, dealt by id, so neither is broadcast and a frequent label or vector loads
 another. A tile hands on only its best rows.
 
 Higher scores come first, and ties go to the lower id. A row takes no part if its id, label or
-vector is null, or if a component is null, not finite or too large for a ``long``. A pair whose score
-is too large for one is left out, and both rows keep their other pairs. A short or empty vector is
-filled up with zeros. Rows with the same id count once, as the one with the lowest label and vector.
-An empty table gives an empty one. Other columns are not read.
+vector is null, or if a component is null, not finite or too large for a ``long``. A pair whose
+score is too large for one is left out, and both rows keep their other pairs. A short or empty
+vector is filled up with zeros. Rows with the same id count once, as the one with the lowest label
+and vector. An empty table gives an empty one. Other columns are not read.
 """
 
 from __future__ import annotations
