@@ -27,8 +27,7 @@ def edit_distance_join(
     """The pairs of texts within ``max_distance``, each once, with their ``edit_distance``.
 
     Each side is a stored table with one column of distinct texts, under a name of its own. An edit
-    inserts, deletes or replaces one character. Null matches nothing. The variants of ``left`` are
-    broadcast if they are few, so it should be the smaller side.
+    inserts, deletes or replaces one character. Null matches nothing.
     """
     ours = _of_reachable_length(left.toDF("ours"), right, max_distance)
     theirs = _of_reachable_length(right.toDF("theirs"), left, max_distance)
@@ -54,8 +53,11 @@ def _of_reachable_length(texts: DataFrame, others: DataFrame, distance: int) ->
 
 
 def _neighbours(ours: DataFrame, theirs: DataFrame, distance: int, *keys: str) -> DataFrame:
-    """The rows with equal ``keys``, once per variant that ``ours`` and ``theirs`` share."""
-    probes = broadcast_if_small(materialize(_variants(ours, "ours", distance)))
+    """The rows with equal ``keys``, once per variant that ``ours`` and ``theirs`` share.
+
+    A text has dozens of variants, which Spark's estimates miss, so neither side may be broadcast.
+    """
+    probes = _variants(ours, "ours", distance).hint("merge")
     return _variants(theirs, "theirs", distance).join(probes, [*keys, "variant"]).drop("variant")
 
 

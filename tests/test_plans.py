@@ -13,6 +13,7 @@ from cartquote.plans.layouts import Colocated, Spread
 from cartquote.plans.lookups import Lookups
 from cartquote.plans.pricing import normalized_carts, only_carts
 from cartquote.plans.scratch import materialize
+from cartquote.plans.spelling import edit_distance_join
 from tests.by_hand import quotes_by_hand
 from tests.comparison import counted, with_spread_carts
 from tests.tables import Tables
@@ -67,6 +68,15 @@ def test_a_small_file_of_very_many_rows_is_not_broadcast(spark, odd_folder):
     assert has_hint(inputs.discount_products) and not has_hint(many)
 
 
+def test_the_variants_of_a_small_file_of_texts_are_not_broadcast(spark):
+    typed = materialize(spark.sql("SELECT 'cmap' AS typed"))
+    listed = materialize(spark.sql("SELECT 'camp' AS listed"))
+    near = edit_distance_join(typed, listed, 2)
+
+    assert near.collect() == [("cmap", "camp", 2)]
+    assert re.findall(r"(\w+Join) \[variant#", plan_of(near)) == ["SortMergeJoin"]
+
+
 def test_codes_of_a_spread_cart_are_joined_by_discount(large_tables_session):
     rows = large_tables_session.range(5000).selectExpr("id % 2 AS cart_id", "id AS discount_id")
     matches = rows.selectExpr("*", "true AS needs_code", "1 AS copies")
