@@ -14,6 +14,7 @@ from cartquote.plans.lookups import Lookups
 from cartquote.plans.pricing import normalized_carts, only_carts
 from cartquote.plans.scratch import materialize
 from cartquote.plans.spelling import edit_distance_join
+from cartquote.queries import QUERIES
 from tests.by_hand import quotes_by_hand
 from tests.comparison import counted, with_spread_carts
 from tests.tables import Tables
@@ -55,6 +56,26 @@ def test_partitions_grow_with_the_lines(spark):
     assert large == 100 * small > 100
 
 
+def lines_per_task(query: str, inputs: Inputs) -> float:
+    """How many of a million lines, which take next to no space, a task of the query prices."""
+    lines = inputs.spark.range(1_000_000).selectExpr(
+        "id DIV 100 AS cart_id", "INT(id % 100) AS line_id", "1L AS product_id", "1L AS student_id"
+    )
+    rows = QUERIES[query](inputs.spark, inputs.replace(cart_lines=materialize(lines)))
+    tasks = re.findall(r"\(cart_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan_of(rows))
+    return 1_000_000 / min(map(int, tasks))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "assemble_quote",
+    ],
+)
+def test_a_task_prices_few_lines_however_well_they_compress(spark, odd_folder, query):
+    assert lines_per_task(query, Inputs.from_folder(spark, odd_folder)) == 125_000
+
+
 def test_a_small_file_of_very_many_rows_is_not_broadcast(spark, odd_folder):
     inputs = Inputs.from_folder(spark, odd_folder)
     pairs = spark.range(12_000_000).selectExpr("id DIV 4000", "id % 4000")
