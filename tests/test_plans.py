@@ -71,6 +71,7 @@ def lines_per_task(query: str, inputs: Inputs) -> float:
     [
         "assemble_quote",
         "cart_summaries",
+        "household_monthly_savings",
     ],
 )
 def test_a_task_prices_few_lines_however_well_they_compress(spark, odd_folder, query):
