@@ -16,6 +16,7 @@ from cartquote.jobs.ingest import ingest_requests
 from cartquote.jobs.quote_store import QuoteStore
 from cartquote.jobs.reminders import abandoned_cart_reminders
 from cartquote.jobs.stale import carts_touched
+from cartquote.plans.lookups import Lookups
 from tests.by_hand import quotes_by_hand, time_of
 from tests.comparison import counted, rows_written
 from tests.stops import Stopped, stop_at_commit
@@ -39,6 +40,31 @@ def test_backfill_resumes_with_the_unfinished_days(spark, odd_tables, odd_folder
     assert stored_quotes(store) == quotes_by_hand(odd_tables)
 
 
+def test_a_commit_of_a_backfill_reads_only_the_facts_of_its_carts(spark, tmp_path, monkeypatch):
+    tables = Tables()
+    camp = tables.product(100)
+    tables.discount("Fixed", -5, [camp], codes=["k0", "k1", "All"], attributes=[1])
+    daily = tables.discount("Fixed", -7, [camp], once_per_day=True)
+    for no in range(2):
+        time = NOON + timedelta(days=no)
+        tables.cart([(camp, no), (camp, 2)], [f"K{no} ", "all"], as_of=time)
+        tables.invoice([daily], customer_id=7, issued_date=time.date())
+    for student_id in range(3):
+        tables.add("student_attributes", student_id=student_id, attribute_id=1)
+    enrich, sizes = Lookups.enrich, []
+
+    def measure(lookups, *arguments):
+        sizes.append((lookups.codes.count(), lookups.students.count(), lookups.households.count()))
+        return enrich(lookups, *arguments)
+
+    monkeypatch.setattr(Lookups, "enrich", measure)
+    store = QuoteStore(spark, str(tmp_path / "store"))
+    store.backfill(Inputs.from_folder(spark, tables.write(tmp_path)), days_per_commit=1)
+
+    assert sizes == [(2, 2, 1), (2, 2, 1)]
+    assert stored_quotes(store) == quotes_by_hand(tables)
+
+
 def test_stores_list_overflowed_carts_until_their_prices_are_mended(spark, tmp_path):
     tables = Tables()
     camp, castle = tables.product(100), tables.product("9000000000000000.00")
