@@ -79,6 +79,14 @@ def test_a_task_prices_few_lines_however_well_they_compress(spark, odd_folder, q
     assert lines_per_task(query, Inputs.from_folder(spark, odd_folder)) == 125_000
 
 
+def test_a_task_prices_fewer_lines_where_each_discount_is_withdrawn_in_turn(spark, tmp_path):
+    tables = Tables()
+    for _ in range(4):
+        tables.discount("Fixed", -5, [1])
+    inputs = Inputs.from_folder(spark, tables.write(tmp_path))
+    assert 125_000 <= 4 * lines_per_task("marginal_discount_cost", inputs) <= 131_072
+
+
 def test_a_small_file_of_very_many_rows_is_not_broadcast(spark, odd_folder):
     inputs = Inputs.from_folder(spark, odd_folder)
     pairs = spark.range(12_000_000).selectExpr("id DIV 4000", "id % 4000")
