@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 
 from cartquote import Inputs
+from cartquote.jobs import quote_store
 from cartquote.jobs.current_quotes import CurrentQuotes
 from cartquote.jobs.ingest import ingest_requests
 from cartquote.jobs.quote_store import QuoteStore
@@ -234,6 +235,33 @@ def test_repricing_equals_pricing_everything_anew(spark, odd_tables, odd_folder,
     assert stored_quotes(store) == new
 
 
+def test_a_moved_expiry_reprices_only_the_carts_in_between(spark, tmp_path, monkeypatch):
+    tables = Tables()
+    times = [NOON + timedelta(microseconds=no) for no in range(4)]
+    carts = []
+    for _ in range(4):
+        camp = tables.product(100)
+        tables.discount("Fixed", -5, [camp], expires_at=times[1])
+        carts.append([tables.cart([(camp, 1)], as_of=time) for time in times])
+    store = QuoteStore(spark, str(tmp_path / "store"))
+    store.backfill(Inputs.from_folder(spark, tables.write(tmp_path / "before")))
+    for rule, expiry in zip(tables.discounts, [times[2], times[0], None, times[2]]):
+        rule.expires_at = expiry
+    tables.discounts[3].discount_value = Decimal(-6)
+    only_carts, priced = quote_store.only_carts, set()
+
+    def note(inputs, wanted):
+        priced.update(row.cart_id for row in wanted.select("cart_id").collect())
+        return only_carts(inputs, wanted)
+
+    monkeypatch.setattr(quote_store, "only_carts", note)
+    store.reprice(Inputs.from_folder(spark, tables.write(tmp_path / "after")))
+
+    later, earlier, endless, raised = carts
+    assert priced == {later[2], earlier[1], *endless[2:], *raised}
+    assert stored_quotes(store) == quotes_by_hand(tables)
+
+
 def test_current_quotes_survive_a_stop_and_a_repeat(spark, odd_tables, odd_folder, tmp_path):
     inputs = Inputs.from_folder(spark, odd_folder)
     paid, unpaid = (
