@@ -7,6 +7,8 @@ import re
 import pytest
 
 from cartquote import Inputs, Pricing
+from cartquote.jobs.quote_store import QuoteStore
+from cartquote.jobs.stale import carts_touched
 from cartquote.operators import eligibility
 from cartquote.plans import joins, ranges
 from cartquote.plans.layouts import Colocated, Spread
@@ -188,3 +190,42 @@ def test_ordered_functions_carry_a_large_group_across_blocks(spark):
     previous = ranges.with_previous(rows, ["team"], ["turn"], "result", "turn")
     assert counted(totals) == counted(rows.selectExpr("*", f"sum(turn) {in_order}"))
     assert counted(previous) == counted(rows.selectExpr("*", f"lag(turn) {in_order}"))
+
+
+def test_a_refresh_shuffles_neither_kept_quotes_by_cart_nor_unchanged_lines(
+    large_tables_session, tmp_path, monkeypatch
+):
+    tables = Tables()
+    for deposit in (10, 20):
+        tables.cart([(tables.product(100, deposit=deposit), 1)])
+    before = Inputs.from_folder(large_tables_session, tables.write(tmp_path / "before"))
+    store = QuoteStore(large_tables_session, str(tmp_path / "store"))
+    store.backfill(before)
+    tables.products[0].deposit += 5
+    changed = Inputs.from_folder(large_tables_session, tables.write(tmp_path / "after"))
+    after = before.replace(products=changed.products)
+    plans, replace = [], store.table.replace
+
+    def recorded(days, rows, notes):
+        plans.append(plan_of(rows))
+        replace(days, rows, notes)
+
+    monkeypatch.setattr(store.table, "replace", recorded)
+    assert store.refresh(before, after).count() == 2
+    assert counted(store.quotes().drop("cart_day")) == quotes_by_hand(tables)
+    assert len(plans) == 1 and "Exchange " not in plans[0]
+    assert "line_id" not in plan_of(carts_touched(before, after))
+
+
+@pytest.mark.parametrize("count", [0, 10, 3000])
+def test_a_key_filter_keeps_or_drops_exactly_the_keys_of_its_batch(spark, count):
+    edges = [-(2**63), 2**63 - 1]
+    wanted = [*edges, *range(-4500, 4500, 3)][:count]
+    keys = [None, *edges, *range(-5000, 5000), -4500]
+    batch, rows = (
+        spark.createDataFrame([(key,) for key in some], "id BIGINT")
+        for some in ([*wanted, *wanted[:3], None], keys)
+    )
+    kept, others = (counted(joins.key_filter(batch, "id", drop)(rows)) for drop in (False, True))
+
+    assert set(kept) == {(key,) for key in wanted} and kept + others == counted(rows)
