@@ -17,6 +17,8 @@ from cartquote.plans.pricing import normalized_carts, only_carts
 from cartquote.plans.scratch import materialize
 from cartquote.plans.spelling import edit_distance_join
 from cartquote.queries import QUERIES
+from cartquote.sources import files
+from cartquote.streaming.quotes import LineRequoteStream
 from tests.by_hand import quotes_by_hand
 from tests.comparison import counted, with_spread_carts
 from tests.tables import Tables
@@ -229,3 +231,24 @@ def test_a_key_filter_keeps_or_drops_exactly_the_keys_of_its_batch(spark, count)
     kept, others = (counted(joins.key_filter(batch, "id", drop)(rows)) for drop in (False, True))
 
     assert set(kept) == {(key,) for key in wanted} and kept + others == counted(rows)
+
+
+def test_a_requote_picks_the_earlier_lines_of_its_carts_once(spark, tmp_path, monkeypatch):
+    tables = Tables()
+    camp = tables.product(100)
+    for _ in range(1500):
+        tables.cart([(camp, 1)])
+    inputs = Inputs.from_folder(spark, tables.write(tmp_path / "inputs"))
+    plans, write_table = [], files.write_table
+
+    def recorded(rows, path):
+        if "line_id" in rows.columns:
+            plans.append(plan_of(rows))
+        return write_table(rows, path)
+
+    monkeypatch.setattr(files, "write_table", recorded)
+    job = LineRequoteStream(spark, inputs, str(tmp_path / "job"))
+    job.merge(inputs.cart_lines, 0)
+
+    assert counted(job.result().drop("cart_id")) == {(1, 100, 0, 0): 1500}
+    assert "".join(plans).count("LeftSemi") == 1
