@@ -192,7 +192,6 @@ def _steps() -> dict[str, str]:
 
 def _ledger() -> dict[str, str]:
     """What each step of each path takes off each line."""
-    lists, results = ledger.fold_expressions(ledger.LABEL_COLUMNS)
     return {
         "links": f"SELECT * EXCEPT (copies), {_listed(**allocation.SPREADING)} FROM steps",
         "shares": f"""
@@ -206,16 +205,21 @@ def _ledger() -> dict[str, str]:
                 IF(line_id = {allocation.RECEIVER} {_per(*STEP)}, remainder, 0) AS adjustment
             FROM remainders""",
         "collected": f"""
-            SELECT cart_id, first(cart_total) AS cart_total, {_listed(**lists)} FROM (
-                SELECT *, {ledger.ASK_OVERFLOWS} AS is_overflow
-                FROM (SELECT *, {ledger.ASK_ALONE} AS ask_alone FROM asks)
-                WHERE copies > 0 OR is_lead
+            SELECT cart_id, first(cart_total) AS cart_total, {_listed(**ledger.LINK_LISTS)} FROM (
+                SELECT *, {ledger.packed_link(ledger.LABEL_COLUMNS)} AS link FROM (
+                    SELECT *, {ledger.ASK_OVERFLOWS} AS is_overflow
+                    FROM (SELECT *, {ledger.ASK_ALONE} AS ask_alone FROM asks)
+                    WHERE copies > 0 OR is_lead
+                )
             )
             GROUP BY cart_id""",
         "ledger": f"""
             SELECT * EXCEPT ({_listed(ledger.OUTCOMES)}), {_listed(**ledger.OUTCOMES)} FROM (
                 SELECT cart_id, link.*, {_listed(ledger.OUTCOMES)}
-                FROM (SELECT cart_id, {results} FROM collected)
+                FROM (
+                    SELECT cart_id, {ledger.LINK_RESULTS}
+                    FROM (SELECT *, {ledger.FOLD} FROM collected)
+                )
             )""",
     }
 

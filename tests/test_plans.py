@@ -252,3 +252,9 @@ def test_a_requote_picks_the_earlier_lines_of_its_carts_once(spark, tmp_path, mo
 
     assert counted(job.result().drop("cart_id")) == {(1, 100, 0, 0): 1500}
     assert "".join(plans).count("LeftSemi") == 1
+
+
+def test_links_are_collected_as_packed_rows(spark, odd_folder):
+    plan = plan_of(QUERIES["cart_summaries"](spark, odd_folder))
+    collected = re.findall(r"partial_collect_list\(if .*", plan)
+    assert len(collected) == 1 and "struct(" not in collected[0]
