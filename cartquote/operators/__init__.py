@@ -36,10 +36,11 @@ order, starting from ``cart_lines``, they add:
 ``Lookups.enrich``         the cart's columns, ``unlocked`` and the two ``*_redeemed`` sets
 ``look_up_products``       ``is_known``, ``price``, ``deposit`` and the accounts
 ``with_cart_figures``      ``cart_total``, ``student_count``
+``list_codes``             ``entered``, where colocated; optional
 ``match_products``         the rule's terms, ``copies``, ``entity_type``, ``entity_id``
 ``filter_attributes``      nothing; uses up ``unlocked``
 ``exclude_redeemed``       nothing; uses up the ``*_redeemed`` sets
-``attach_codes``           ``code``
+``attach_codes``           ``code``; uses up ``entered``
 ``count_lines``            ``line_count``, ``is_lead``
 ``cap_session_lines``      nothing; lowers ``copies``
 ``candidates``             nothing; drops rows, as does ``prune_kind_conflicts`` after it

@@ -258,3 +258,16 @@ def test_links_are_collected_as_packed_rows(spark, odd_folder):
     plan = plan_of(QUERIES["cart_summaries"](spark, odd_folder))
     collected = re.findall(r"partial_collect_list\(if .*", plan)
     assert len(collected) == 1 and "struct(" not in collected[0]
+
+
+def test_codes_are_joined_before_the_lines_fan_out(large_tables_session, odd_folder):
+    (batch,) = Pricing(Inputs.from_folder(large_tables_session, odd_folder)).batches
+    assert re.search(r"Join \[(\w+)#", plan_of(batch.offers))[1] == "product_id"
+
+
+def test_very_many_codes_of_a_cart_without_lines_are_not_collected(spark, tmp_path):
+    tables = Tables()
+    tables.cart([], list("abcdefghij"))
+    inputs = Inputs.from_folder(with_spread_carts(spark, above=10), tables.write(tmp_path))
+    codes = {type(part.layout): part.inputs.cart_codes.count() for part in Pricing(inputs).batches}
+    assert codes == {Colocated: 0, Spread: 10}
