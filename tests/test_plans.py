@@ -271,3 +271,12 @@ def test_very_many_codes_of_a_cart_without_lines_are_not_collected(spark, tmp_pa
     inputs = Inputs.from_folder(with_spread_carts(spark, above=10), tables.write(tmp_path))
     codes = {type(part.layout): part.inputs.cart_codes.count() for part in Pricing(inputs).batches}
     assert codes == {Colocated: 0, Spread: 10}
+
+
+def test_lines_over_a_session_cap_are_not_sorted_into_steps(spark, tmp_path):
+    tables = Tables()
+    camp = tables.product(100)
+    tables.discount("FixedPerSession", -10, [camp], min_count=2)
+    tables.cart([(camp, 1)] * 50)
+    (batch,) = Pricing(Inputs.from_folder(spark, tables.write(tmp_path))).batches
+    assert counted(batch.contest.steps.select("line_id", "line_count")) == {(2, 50): 1, (4, 50): 1}
