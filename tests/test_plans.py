@@ -280,3 +280,20 @@ def test_lines_over_a_session_cap_are_not_sorted_into_steps(spark, tmp_path):
     tables.cart([(camp, 1)] * 50)
     (batch,) = Pricing(Inputs.from_folder(spark, tables.write(tmp_path))).batches
     assert counted(batch.contest.steps.select("line_id", "line_count")) == {(2, 50): 1, (4, 50): 1}
+
+
+def columns_into(rows, operator: str) -> list[list[str]]:
+    """The input columns of each ``operator`` in the plan, from the last one to the first."""
+    found, nodes = [], [rows._jdf.queryExecution().executedPlan().initialPlan()]
+    for node in nodes:
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName() == operator:
+            found.append(list(children[0].schema().fieldNames()))
+        nodes += children
+    return found
+
+
+def test_windows_do_not_copy_idle_columns_one_by_one(spark, odd_folder):
+    windows = columns_into(Pricing(Inputs.from_folder(spark, odd_folder)).entries, "Window")
+    idle = {"value", "once_per_day", "percent_rate", "total_rate", "exact_price", "account_id"}
+    assert windows and not any(idle.intersection(columns) for columns in windows)
