@@ -297,3 +297,8 @@ def test_windows_do_not_copy_idle_columns_one_by_one(spark, odd_folder):
     windows = columns_into(Pricing(Inputs.from_folder(spark, odd_folder)).entries, "Window")
     idle = {"value", "once_per_day", "percent_rate", "total_rate", "exact_price", "account_id"}
     assert windows and not any(idle.intersection(columns) for columns in windows)
+
+
+def test_the_fold_runs_once_and_binds_names_without_copying(spark, odd_folder):
+    plan = plan_of(QUERIES["apply_discounts"](spark, odd_folder))
+    assert plan.count("slice(lambda links") == 1 and "transform(array(" not in plan
