@@ -302,3 +302,10 @@ def test_windows_do_not_copy_idle_columns_one_by_one(spark, odd_folder):
 def test_the_fold_runs_once_and_binds_names_without_copying(spark, odd_folder):
     plan = plan_of(QUERIES["apply_discounts"](spark, odd_folder))
     assert plan.count("slice(lambda links") == 1 and "transform(array(" not in plan
+
+
+@pytest.mark.parametrize("query", ["explain_discount_outcomes", "discount_funnel"])
+def test_the_matches_of_a_cart_are_judged_without_moving(large_tables_session, odd_folder, query):
+    shuffles = columns_into(QUERIES[query](large_tables_session, odd_folder), "Exchange")
+    of_pairs = [set(columns) for columns in shuffles if {"cart_id", "discount_id"} <= set(columns)]
+    assert of_pairs == [{"cart_id", "discount_id", "pair_count"}]
