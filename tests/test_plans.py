@@ -9,7 +9,7 @@ import pytest
 from cartquote import Inputs, Pricing
 from cartquote.jobs.quote_store import QuoteStore
 from cartquote.jobs.stale import carts_touched
-from cartquote.operators import eligibility
+from cartquote.operators import eligibility, pruning
 from cartquote.plans import joins, ranges
 from cartquote.plans.layouts import Colocated, Spread
 from cartquote.plans.lookups import Lookups
@@ -309,3 +309,9 @@ def test_the_matches_of_a_cart_are_judged_without_moving(large_tables_session, o
     shuffles = columns_into(QUERIES[query](large_tables_session, odd_folder), "Exchange")
     of_pairs = [set(columns) for columns in shuffles if {"cart_id", "discount_id"} <= set(columns)]
     assert of_pairs == [{"cart_id", "discount_id", "pair_count"}]
+
+
+def test_kind_conflicts_are_found_and_cut_in_one_pass(spark, odd_folder):
+    (batch,) = Pricing(Inputs.from_folder(spark, odd_folder)).batches
+    pruned = pruning.prune_kind_conflicts(batch.offers, batch.layout)
+    assert plan_of(pruned).count("Window ") == plan_of(batch.offers).count("Window ") + 1
