@@ -315,3 +315,12 @@ def test_kind_conflicts_are_found_and_cut_in_one_pass(spark, odd_folder):
     (batch,) = Pricing(Inputs.from_folder(spark, odd_folder)).batches
     pruned = pruning.prune_kind_conflicts(batch.offers, batch.layout)
     assert plan_of(pruned).count("Window ") == plan_of(batch.offers).count("Window ") + 1
+
+
+@pytest.mark.parametrize("gap, join", [(3, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_many_keys_are_broadcast_if_their_bits_fit(large_tables_session, monkeypatch, gap, join):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 10_000)
+    batch = large_tables_session.range(-1000 * gap, 2000 * gap, gap)
+    kept = joins.key_filter(batch, "id")(large_tables_session.range(-300_000, 300_000))
+
+    assert counted(kept) == counted(batch) and join in plan_of(kept)
