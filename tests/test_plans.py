@@ -324,3 +324,9 @@ def test_many_keys_are_broadcast_if_their_bits_fit(large_tables_session, monkeyp
     kept = joins.key_filter(batch, "id")(large_tables_session.range(-300_000, 300_000))
 
     assert counted(kept) == counted(batch) and join in plan_of(kept)
+
+
+def test_paths_are_ranked_by_numbers_alone(spark, odd_folder):
+    (batch,) = Pricing(Inputs.from_folder(spark, odd_folder)).batches
+    scopes = batch.contest.ranked.selectExpr("IF(path_no = 0, 'Stack', entity_type)", "scope")
+    assert set(counted(scopes)) == {("Stack", -1), ("Household", 0), ("Student", 1), (None, None)}
