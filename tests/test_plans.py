@@ -330,3 +330,8 @@ def test_paths_are_ranked_by_numbers_alone(spark, odd_folder):
     (batch,) = Pricing(Inputs.from_folder(spark, odd_folder)).batches
     scopes = batch.contest.ranked.selectExpr("IF(path_no = 0, 'Stack', entity_type)", "scope")
     assert set(counted(scopes)) == {("Stack", -1), ("Household", 0), ("Student", 1), (None, None)}
+
+
+def test_the_prices_of_a_small_catalog_are_not_shuffled(large_tables_session, odd_folder):
+    shuffles = columns_into(QUERIES["choose_paths"](large_tables_session, odd_folder), "Exchange")
+    assert shuffles and not any("price" in columns for columns in shuffles)
