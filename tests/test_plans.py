@@ -335,3 +335,10 @@ def test_paths_are_ranked_by_numbers_alone(spark, odd_folder):
 def test_the_prices_of_a_small_catalog_are_not_shuffled(large_tables_session, odd_folder):
     shuffles = columns_into(QUERIES["choose_paths"](large_tables_session, odd_folder), "Exchange")
     assert shuffles and not any("price" in columns for columns in shuffles)
+
+
+def test_the_funnel_sums_wins_apart_from_the_far_more_matches(spark, odd_folder):
+    plan = plan_of(QUERIES["discount_funnel"](spark, odd_folder))
+    by_cart = re.findall(r"HashAggregate\(keys=\[cart_id.*", plan)
+    of_amounts = [aggregate for aggregate in by_cart if "try_sum(amount" in aggregate]
+    assert of_amounts and not any("max(" in aggregate for aggregate in of_amounts)
