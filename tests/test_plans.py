@@ -9,7 +9,7 @@ import pytest
 from cartquote import Inputs, Pricing
 from cartquote.jobs.quote_store import QuoteStore
 from cartquote.jobs.stale import carts_touched
-from cartquote.operators import eligibility, pruning
+from cartquote.operators import allocation, eligibility, paths, pruning
 from cartquote.plans import joins, ranges
 from cartquote.plans.layouts import Colocated, Spread
 from cartquote.plans.lookups import Lookups
@@ -342,3 +342,16 @@ def test_the_funnel_sums_wins_apart_from_the_far_more_matches(spark, odd_folder)
     by_cart = re.findall(r"HashAggregate\(keys=\[cart_id.*", plan)
     of_amounts = [aggregate for aggregate in by_cart if "try_sum(amount" in aggregate]
     assert of_amounts and not any("max(" in aggregate for aggregate in of_amounts)
+
+
+def test_steps_are_numbered_gated_and_prorated_in_one_pass(spark, odd_folder):
+    (batch,) = Pricing(Inputs.from_folder(spark, odd_folder)).batches
+    linked = batch.contest.rivals.where("copies > 0 OR is_lead")
+    one_by_one = on_paths = paths.assign_paths(paths.split_household_codes(linked), batch.layout)
+    for operator in paths.sequence_steps, allocation.proration_gate, allocation.prorate_fixed:
+        one_by_one = operator(one_by_one, batch.layout)
+    at_once = allocation.prorate_fixed(batch.contest.steps, batch.layout)
+
+    assert plan_of(at_once).count("Window ") == plan_of(on_paths).count("Window ") + 1
+    figures = "cart_id", "step_no", "line_id", "fixed_links", "spread_base", "share"
+    assert counted(at_once.select(*figures)) == counted(one_by_one.select(*figures))
