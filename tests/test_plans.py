@@ -355,3 +355,8 @@ def test_steps_are_numbered_gated_and_prorated_in_one_pass(spark, odd_folder):
     assert plan_of(at_once).count("Window ") == plan_of(on_paths).count("Window ") + 1
     figures = "cart_id", "step_no", "line_id", "fixed_links", "spread_base", "share"
     assert counted(at_once.select(*figures)) == counted(one_by_one.select(*figures))
+
+
+def test_offers_are_packed_once_for_counting_and_pruning(spark, odd_folder):
+    (batch,) = Pricing(Inputs.from_folder(spark, odd_folder)).batches
+    assert len(set(re.findall(r"carried#\d+", plan_of(batch.contest.rivals)))) == 1
