@@ -9,7 +9,7 @@ import pytest
 from cartquote import Inputs, Pricing
 from cartquote.jobs.quote_store import QuoteStore
 from cartquote.jobs.stale import carts_touched
-from cartquote.operators import allocation, eligibility, paths, pruning
+from cartquote.operators import allocation, eligibility, ledger, paths, pruning
 from cartquote.plans import joins, ranges
 from cartquote.plans.layouts import Colocated, Spread
 from cartquote.plans.lookups import Lookups
@@ -360,3 +360,23 @@ def test_steps_are_numbered_gated_and_prorated_in_one_pass(spark, odd_folder):
 def test_offers_are_packed_once_for_counting_and_pruning(spark, odd_folder):
     (batch,) = Pricing(Inputs.from_folder(spark, odd_folder)).batches
     assert len(set(re.findall(r"carried#\d+", plan_of(batch.contest.rivals)))) == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "pay_in_full_offers",
+        "discount_funnel",
+        "invoice_reconciliation",
+    ],
+)
+def test_sums_of_savings_fold_no_booking_labels(spark, odd_folder, monkeypatch, query):
+    packed, packed_link = set(), ledger.packed_link
+
+    def recorded(labels):
+        packed.update(labels)
+        return packed_link(labels)
+
+    monkeypatch.setattr(ledger, "packed_link", recorded)
+    QUERIES[query](spark, odd_folder)
+    assert packed == {"is_lead", "discount_id", "entity_type", "entity_id", "ask_alone"}
