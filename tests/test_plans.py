@@ -368,6 +368,7 @@ def test_offers_are_packed_once_for_counting_and_pruning(spark, odd_folder):
         "pay_in_full_offers",
         "discount_funnel",
         "invoice_reconciliation",
+        "savings_rollup",
     ],
 )
 def test_sums_of_savings_fold_no_booking_labels(spark, odd_folder, monkeypatch, query):
@@ -380,3 +381,8 @@ def test_sums_of_savings_fold_no_booking_labels(spark, odd_folder, monkeypatch,
     monkeypatch.setattr(ledger, "packed_link", recorded)
     QUERIES[query](spark, odd_folder)
     assert packed == {"is_lead", "discount_id", "entity_type", "entity_id", "ask_alone"}
+
+
+def test_lines_are_summed_before_they_are_rolled_up(spark, odd_folder):
+    (repeated,) = columns_into(QUERIES["savings_rollup"](spark, odd_folder), "Expand")
+    assert "cents" in repeated and "amount" not in repeated
