@@ -386,3 +386,8 @@ def test_sums_of_savings_fold_no_booking_labels(spark, odd_folder, monkeypatch,
 def test_lines_are_summed_before_they_are_rolled_up(spark, odd_folder):
     (repeated,) = columns_into(QUERIES["savings_rollup"](spark, odd_folder), "Expand")
     assert "cents" in repeated and "amount" not in repeated
+
+
+def test_the_scopes_of_a_cart_are_totalled_and_compared_in_one_pass(spark, odd_folder):
+    windows = columns_into(QUERIES["deposit_rows"](spark, odd_folder), "Window")
+    assert sum("is_best_path" in columns for columns in windows) == 1
