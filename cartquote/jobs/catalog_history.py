@@ -173,9 +173,10 @@ class _Editions:
         dated = derive(entries, catalog_version=self._version("as_of"), discount_id="product_id")
         dated = self._renumbered(dated, "discount_id")
         editions = derive(dated, product_id="IF(is_line, product_id, discount_id)")
-        quotes = assemble_quote(editions, self._products, self._discounts, Spread())
-        columns = [*QUOTE_SCHEMA.names, "priced_at", "catalog_version", "is_overflow"]
-        return self._restored(quotes, "product_id").join(self.carts, "cart_id").select(columns)
+        dating = "as_of", "catalog_version"
+        quotes = assemble_quote(editions, self._products, self._discounts, Spread(), dating)
+        columns = [*QUOTE_SCHEMA.names, "as_of AS priced_at", "catalog_version", "is_overflow"]
+        return self._restored(quotes, "product_id").selectExpr(*columns)
 
     def _version(self, moment: str) -> str:
         return f"size(filter({self._starts}, start -> start <= {moment}))"

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cartquote import Inputs, Pricing
+from cartquote.jobs.catalog_history import CatalogHistory
 from cartquote.jobs.quote_store import QuoteStore
 from cartquote.jobs.stale import carts_touched
 from cartquote.operators import allocation, eligibility, ledger, paths, pruning
@@ -391,3 +393,25 @@ def test_lines_are_summed_before_they_are_rolled_up(spark, odd_folder):
 def test_the_scopes_of_a_cart_are_totalled_and_compared_in_one_pass(spark, odd_folder):
     windows = columns_into(QUERIES["deposit_rows"](spark, odd_folder), "Window")
     assert sum("is_best_path" in columns for columns in windows) == 1
+
+
+def test_dated_quotes_are_written_without_a_shuffle(large_tables_session, tmp_path, monkeypatch):
+    tables = Tables()
+    camp = tables.product(100, deposit=20)
+    tables.discount("Fixed", -5, [camp])
+    tables.cart([(camp, 1)])
+    folder = tables.write(tmp_path / "inputs")
+    history = CatalogHistory(large_tables_session, str(tmp_path / "history"))
+    history.load(folder)
+    plans, parquet = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans[path] = plan_of(writer._df)
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    history.price(folder, f"{tmp_path}/priced")
+    quotes = large_tables_session.read.parquet(path := f"{tmp_path}/priced/quotes")
+
+    assert counted(quotes.select("priced_at", "catalog_version")) == {(tables.carts[0].as_of, 1): 2}
+    assert not re.search(r"\bExchange ", plans[path])
