@@ -416,3 +416,12 @@ def test_dated_quotes_are_written_without_a_shuffle(large_tables_session, tmp_pa
 
     assert counted(quotes.select("priced_at", "catalog_version")) == {(tables.carts[0].as_of, 1): 2}
     assert not re.search(r"\bExchange ", plans[path])
+
+
+def test_net_lines_are_summed_without_discount_rows(large_tables_session, odd_folder):
+    pricing = Pricing(Inputs.from_folder(large_tables_session, odd_folder))
+    after_selection = plan_of(pricing.lines).partition("Window ")[0]
+    among_entries = pricing.entries.where("is_line")
+
+    assert "Generate " not in after_selection and "Exchange " not in after_selection
+    assert counted(pricing.lines.select(among_entries.columns)) == counted(among_entries)
