@@ -372,6 +372,7 @@ def test_offers_are_packed_once_for_counting_and_pruning(spark, odd_folder):
         "invoice_reconciliation",
         "savings_rollup",
         "fixed_amount_drift",
+        "approx_saving_quantiles",
     ],
 )
 def test_sums_of_savings_fold_no_booking_labels(spark, odd_folder, monkeypatch, query):
