@@ -426,3 +426,16 @@ def test_net_lines_are_summed_without_discount_rows(large_tables_session, odd_fo
 
     assert "Generate " not in after_selection and "Exchange " not in after_selection
     assert counted(pricing.lines.select(among_entries.columns)) == counted(among_entries)
+
+
+def test_amounts_of_students_without_attributes_are_not_shuffled(large_tables_session, tmp_path):
+    tables = Tables()
+    camp = tables.product(100)
+    discount = tables.discount("Fixed", -10, [camp])
+    for student in range(0, 3000, 2):
+        tables.cart([(camp, student), (camp, student + 1)])
+        tables.add("student_attributes", student_id=student, attribute_id=1)
+    top = QUERIES["top_discounts_by_attribute"](large_tables_session, tables.write(tmp_path))
+
+    assert "LeftSemi" in plan_of(top).partition("Window [try_sum")[0].rpartition(" Exchange ")[2]
+    assert top.collect() == [(1, 1, discount, -7500, 1500)]
