@@ -439,3 +439,13 @@ def test_amounts_of_students_without_attributes_are_not_shuffled(large_tables_se
 
     assert "LeftSemi" in plan_of(top).partition("Window [try_sum")[0].rpartition(" Exchange ")[2]
     assert top.collect() == [(1, 1, discount, -7500, 1500)]
+
+
+def test_exclusive_paths_rank_the_same_without_the_stack(spark, odd_folder):
+    (batch,) = Pricing(Inputs.from_folder(spark, odd_folder)).batches
+    alone = batch.contest.ranked_exclusive
+    beside_stack = batch.contest.ranked.where("path_no > 0").select(alone.columns)
+    assert counted(alone) == counted(beside_stack)
+
+    plan = plan_of(QUERIES["best_path_per_entity"](spark, odd_folder))
+    assert re.search(r"Filter .*\(path_no#\d+L > 0\)", plan.partition("partial_collect_list(if")[2])
