@@ -449,3 +449,20 @@ def test_exclusive_paths_rank_the_same_without_the_stack(spark, odd_folder):
 
     plan = plan_of(QUERIES["best_path_per_entity"](spark, odd_folder))
     assert re.search(r"Filter .*\(path_no#\d+L > 0\)", plan.partition("partial_collect_list(if")[2])
+
+
+@pytest.mark.parametrize("query", ["product_net_revenue", "net_lines", "deposit_rows"])
+def test_lookups_and_postings_share_one_shuffle_of_the_lines(
+    large_tables_session, odd_folder, monkeypatch, query
+):
+    large_tables_session.conf.set("spark.sql.adaptive.enabled", False)
+    large_tables_session.conf.set("spark.cartquote.linesPerTask", 300)
+    plans = []
+
+    def recorded(rows, path):
+        plans.append(plan_of(rows))
+        return files.empty_frame(rows.sparkSession, rows.schema)
+
+    monkeypatch.setattr(files, "write_table", recorded)
+    plans.append(plan_of(QUERIES[query](large_tables_session, odd_folder)))
+    assert "".join(plans).count("cart_lines.parquet") == 1
